@@ -1,0 +1,77 @@
+"""Parquet tables that a stream writes batch by batch.
+
+Batch n publishes version n + 1, version 0 being what the table starts with. A batch that comes
+again reads the table as it was before and skips the write that it has already made, so a batch can
+update several tables and still take effect exactly once.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfrank.operators.ranking import stack
+from shelfrank.operators.upserts import latest
+from shelfrank.sources.scratch import stage
+from shelfrank.sources.tables import empty_table
+from shelfrank.sources.versions import VersionedFolder
+
+# Every so many versions a keyed table is written whole, which bounds the folders that a read needs.
+SNAPSHOT_EVERY = 16
+
+
+class AppendTable:
+    """All rows that the batches have written."""
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str):
+        self._folder = VersionedFolder(spark, path)
+        self._empty = empty_table(spark, f"{ddl}, version bigint")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as batch number ``before`` found it."""
+        return self._rows(self._versions(before)).drop("version")
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        if batch + 1 not in self._folder.versions():
+            with self._folder.publish(batch + 1) as folder:
+                rows.withColumn("version", F.lit(batch + 1)).to(self._empty.schema).write.parquet(folder)
+
+    def start_with(self, make_rows: Callable[[], DataFrame]) -> None:
+        """Give a table that has no version yet its first rows."""
+        if not self._folder.versions():
+            self.write(-1, make_rows())
+
+    def _versions(self, before: int | None) -> dict[int, str]:
+        versions = self._folder.versions()
+        return {n: folder for n, folder in versions.items() if before is None or n <= before}
+
+    def _rows(self, versions: dict[int, str]) -> DataFrame:
+        if not versions:
+            return self._empty
+        return self._folder.spark.read.schema(self._empty.schema).parquet(*versions.values())
+
+
+class KeyedTable(AppendTable):
+    """The row that was written last for each key. A batch writes only the rows that it changes."""
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str]):
+        super().__init__(spark, path, ddl)
+        self._keys = list(keys)
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """``matching``, with some or all of the key columns, picks rows before they are resolved."""
+        versions = self._versions(before)
+        snapshot = max((n for n in versions if n % SNAPSHOT_EVERY == 0), default=0)
+        needed = {n: folder for n, folder in versions.items() if n >= snapshot}
+        rows = self._rows(needed)
+        if needed and matching is not None:
+            rows = rows.join(stage(matching.distinct()), matching.columns, "left_semi")
+        if len(needed) > 1:
+            rows = latest(rows, self._keys, ["version"])
+        return rows.select(*self._empty.columns[:-1])
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        if batch >= 0 and (batch + 1) % SNAPSHOT_EVERY == 0:
+            both = stack([self.read(batch), rows.withColumn("is_new", F.lit(True))])
+            rows = latest(both, self._keys, ["is_new"])
+        super().write(batch, rows)
