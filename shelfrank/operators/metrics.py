@@ -182,9 +182,17 @@ def _similarity_within_lists(
         .selectExpr(*keys, "times * similarity AS similarity")
     )
 
+    squares = light.groupBy("id").agg(F.expr("sum(weight * weight) AS square"))
+    repeats = (
+        short.where("times > 1")
+        .join(squares, "id")
+        .selectExpr(*keys, "square * times * (times - 1) / 2 AS similarity")
+    )
+
     def by_reader(rows: DataFrame, cells: DataFrame) -> DataFrame:
         share = "(pow(sum(times * weight), 2) - sum(times * weight * weight)) / 2 AS similarity"
         return rows.join(cells, "id").groupBy(*keys, "feature").agg(F.expr(share))
 
-    shares = [looked_up, by_reader(short, heavy), by_reader(listed.join(long_lists, keys), vectors)]
+    long = listed.join(long_lists, keys, "left_semi")
+    shares = [looked_up, repeats, by_reader(short, heavy), by_reader(long, vectors)]
     return stack(shares).groupBy(*keys).agg(F.sum("similarity").alias("similarity"))
