@@ -9,9 +9,9 @@ from shelfrank.functions.scores import NEUTRAL_STARS, best_first, clip, stars_fr
 from shelfrank.models.base import LIST_COLUMNS, Component
 from shelfrank.operators.catalog import Catalog, best_by_catalog
 from shelfrank.operators.cleaning import PAIR
-from shelfrank.operators.ranking import as_array, hand_out, stack, top_k, top_n
+from shelfrank.operators.ranking import hand_out, stack, top_k
 from shelfrank.operators.tfidf import TextSettings, fit_vocabulary, vectorize, weigh_terms
-from shelfrank.search.anchors import pairs_above, search_heaviest_terms
+from shelfrank.search.anchors import RECALL, pairs_above, search_heaviest_terms
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.tiles import Queries, Vectors, entries, search_all
 from shelfrank.sources.bundles import load_bundle, save_bundle
@@ -29,8 +29,9 @@ def _as_vectors(weights: DataFrame, size: int) -> Vectors:
 class BookVectors:
     """The rated catalog books in term space.
 
-    ``books`` lists them all with their ``average_rating``; ``weights`` has ``size`` rows, none for
-    a book without a term of the ``vocabulary``. No vector is longer than the vocabulary.
+    ``books`` lists them all with their ``average_rating``. ``weights`` has no row for a book without
+    a term of the ``vocabulary``; ``size`` counts the rows of both. No vector is longer
+    than the vocabulary.
     """
 
     books: DataFrame
@@ -55,8 +56,9 @@ class BookVectors:
             Catalog(books, catalog.only(books).tags), stop_words, settings
         )
         weights = stage(weigh_terms(counts, vocabulary))
-        size = weights.count()
-        if require_terms and not size:
+        rows = stack([weights.select("book_id", "term_id"), books.select("book_id")])
+        cells, size = rows.selectExpr("count(term_id)", "count(*)").first()
+        if require_terms and not cells:
             raise ValueError(
                 "No term is left for the content model: the rated catalog books have only stop "
                 "words, or terms outside the document limits"
@@ -67,6 +69,11 @@ class BookVectors:
     def targets(self) -> Vectors:
         return _as_vectors(self.weights, self.size)
 
+    @property
+    def all_targets(self) -> Vectors:
+        """``targets`` together with the books that have no term."""
+        return _as_vectors(stack([self.weights, self.books]), self.size)
+
     def top_terms(self, n: int) -> DataFrame:
         """``book_id, rank, term, score`` for each book's ``n`` heaviest terms."""
         best = top_k(self.weights, ["book_id"], [best_first("weight"), "term"], n)
@@ -74,14 +81,13 @@ class BookVectors:
 
     def similar_books(self, n: int) -> DataFrame:
         """Each book's ``n`` nearest other books; those at 0 fill the list in the order of their ids."""
-        found = search_all(self.targets.as_queries(), self.targets, MatchRule(n, skip_self=True))
-        ids = self.books.selectExpr("book_id AS id")
-        return _book_lists(self.fill_with_zeros(found, ids, n, skip_self=True))
+        rule = MatchRule(n, fill=True, skip_self=True)
+        return _book_lists(search_all(self.all_targets.as_queries(), self.all_targets, rule))
 
-    def probably_similar_books(self, n: int) -> DataFrame:
+    def probably_similar_books(self, n: int, recall: float = RECALL) -> DataFrame:
         """Most of each book's ``n`` nearest other books above 0, in a catalog of any size."""
-        rule = MatchRule(n, skip_self=True, exact=False)
-        return _book_lists(search_heaviest_terms(self.targets.as_queries(), self.targets, rule))
+        rule = MatchRule(n, skip_self=True)
+        return _book_lists(search_heaviest_terms(self.targets.as_queries(), self.targets, rule, recall))
 
     def place(self, newcomers: Catalog, n: int) -> DataFrame:
         """The ``n`` nearest fitted books, above 0, of books that took no part in the fit."""
@@ -95,25 +101,6 @@ class BookVectors:
             "id AS book_a", "match_id AS book_b", "similarity", "shared AS shared_terms"
         )
 
-    def fill_with_zeros(
-        self, found: DataFrame, ids: DataFrame, length: int, skip_self: bool = False
-    ) -> DataFrame:
-        """Bring the match list of every ``id`` to ``length`` with the lowest other book ids, at 0."""
-        found = stage(found.drop("shared"))
-        short = ids.join(found.where(f"rank = {int(length)}"), "id", "left_anti")
-        taken = (
-            stack([found.join(short, "id", "left_semi"), short])
-            .groupBy("id")
-            .agg(F.collect_list("match_id").alias("taken"))
-            .withColumn("lowest", as_array(top_n(self.books, ["book_id"], length + 1)))
-        )
-        barred = "array_append(taken, id)" if skip_self else "taken"
-        spare = f"slice(array_except(lowest.book_id, {barred}), 1, {int(length)} - size(taken))"
-        zeros = taken.selectExpr("id", "size(taken) AS last", f"posexplode({spare})").selectExpr(
-            "id", "col AS match_id", "last + pos + 1 AS rank", "0D AS similarity"
-        )
-        return stack([found, zeros])
-
     def save(self, folder: str) -> None:
         tables = {name: getattr(self, name) for name in ("books", "vocabulary", "weights")}
         settings = {"size": self.size, "text": asdict(self.settings)}
@@ -206,10 +193,8 @@ class ContentModel(Component):
         """Users without a fitted book get the best books of the catalog."""
         history = self.history(users)
         readers, profiles = self._summed_profiles(history)
-        pool_size = POOL_FACTOR * n
-        found = search_all(profiles, self.vectors.targets, MatchRule(pool_size))
-        pool = self.vectors.fill_with_zeros(found, readers.selectExpr("user_id AS id"), pool_size)
-        pool = pool.selectExpr("id AS user_id", "match_id AS book_id", "rank AS place", "similarity")
+        found = search_all(profiles, self.vectors.all_targets, MatchRule(POOL_FACTOR * n, fill=True))
+        pool = found.selectExpr("id AS user_id", "match_id AS book_id", "rank AS place", "similarity")
         if not keep_rated:
             pool = pool.join(self.pairs, PAIR, "left_anti")
         personal = top_k(pool, ["user_id"], ["place"], n).withColumns(
@@ -224,13 +209,13 @@ class ContentModel(Component):
         lists = stack([personal, popular.withColumn("min_n", F.col("rank"))])
         return lists.select(*LIST_COLUMNS, "min_n")
 
-    def probably_best_unread(self, n: int) -> DataFrame:
+    def probably_best_unread(self, n: int, recall: float = RECALL) -> DataFrame:
         """Most of each user's ``n`` nearest unrated books above 0, in a catalog of any size."""
         history = self.history()
         _, profiles = self._summed_profiles(history)
         rated = history.selectExpr("user_id AS id", "book_id AS barred_id")
-        rule = MatchRule(n, exact=False)
-        return search_heaviest_terms(profiles, self.vectors.targets, rule, barred=rated).select(
+        found = search_heaviest_terms(profiles.barring(rated), self.vectors.targets, MatchRule(n), recall)
+        return found.select(
             F.col("id").alias("user_id"),
             F.col("match_id").alias("book_id"),
             "rank",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.scores import snap_to_zero
 from shelfrank.operators.catalog import book_means
 from shelfrank.operators.cleaning import PAIR, drop_sparse
-from shelfrank.operators.similarity import unit_vectors
+from shelfrank.operators.similarity import center_vectors, unit_vectors
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.neighbors import nearest_neighbors
 from shelfrank.search.tiles import Vectors
@@ -16,6 +16,8 @@ from shelfrank.session import concurrently
 from shelfrank.sources.bundles import load_bundle, save_bundle
 from shelfrank.sources.scratch import stage
 
+METRICS = ("cosine", "pearson")
+
 
 @dataclass(frozen=True)
 class MatrixTotals:
@@ -88,14 +90,20 @@ class RatingMatrix:
     def vectors(
         self, side: str, metric: str = "cosine", centered: bool = True, keep_zeros: bool = False
     ) -> DataFrame:
-        """Unit vectors of the users (``side`` 'user') or of the books ('book').
+        """The vectors of the users (``side`` 'user') or books ('book') whose cosine is the metric.
 
         A zero cell counts as unrated, unless ``keep_zeros`` lets it count as rated in common.
         """
+        if metric not in METRICS:
+            raise ValueError(f"Unknown similarity metric {metric!r}; choose from {', '.join(METRICS)}")
         own, other = {"user": PAIR, "book": PAIR[::-1]}[side]
         weight = "centered" if centered else "rating"
         cells = self.cells.selectExpr(f"{own} AS id", f"{other} AS feature", f"{weight} AS weight")
-        return unit_vectors(cells if keep_zeros else cells.where("weight != 0"), metric)
+        rated = cells if keep_zeros else cells.where("weight != 0")
+        return center_vectors(rated) if metric == "pearson" else rated
+
+    def unit_vectors(self, side: str, metric: str = "cosine", keep_zeros: bool = False) -> DataFrame:
+        return unit_vectors(self.vectors(side, metric, keep_zeros=keep_zeros))
 
     def neighbors(
         self,

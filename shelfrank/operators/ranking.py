@@ -51,15 +51,10 @@ def number_rows(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
     return ranged.withColumn("position", position).drop("_range", "_serial"), ends[-1]
 
 
-def as_array(short_list: DataFrame) -> Column:
-    """The rows of a ``top_n`` result as one array value, in rank order."""
-    return short_list.agg(F.sort_array(F.collect_list(F.struct(*short_list.columns)))).scalar()
-
-
 def hand_out(recipients: DataFrame, short_list: DataFrame) -> DataFrame:
-    """Give every recipient the same ``top_n`` result."""
-    carrying = recipients.withColumn("_list", as_array(short_list))
-    return carrying.select(*recipients.columns, F.inline("_list"))
+    """Give every recipient the rows of the same ``top_n`` result."""
+    rows = short_list.agg(F.collect_list(F.struct(*short_list.columns))).scalar()
+    return recipients.withColumn("_list", rows).select(*recipients.columns, F.inline("_list"))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

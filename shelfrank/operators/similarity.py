@@ -8,8 +8,6 @@ from shelfrank.operators.ranking import stack
 from shelfrank.session import tasks_for
 from shelfrank.sources.scratch import stage
 
-METRICS = ("cosine", "pearson")
-
 _PIECE_CELLS = 256
 
 # An estimate skips products below this much per entry of their posting list, up to a limit.
@@ -17,16 +15,15 @@ _SKIP_PER_ENTRY = 0.0004
 _MAX_SKIP = 0.05
 
 
-def unit_vectors(cells: DataFrame, metric: str = "cosine") -> DataFrame:
-    """Scale vectors so that their dot product is the metric; zero vectors are dropped.
+def center_vectors(cells: DataFrame) -> DataFrame:
+    """Centre each vector on the mean of its cells, which turns a cosine into a correlation."""
+    means = stage(cells.groupBy("id").agg(F.avg("weight").alias("mean")))
+    centered = snap_to_zero(F.expr("weight - mean")).alias("weight")
+    return cells.join(means, "id").select("id", "feature", centered)
 
-    'pearson' first centres each vector on the mean of its cells.
-    """
-    if metric not in METRICS:
-        raise ValueError(f"Unknown similarity metric {metric!r}; choose from {', '.join(METRICS)}")
-    if metric == "pearson":
-        means = stage(cells.groupBy("id").agg(F.avg("weight").alias("mean")))
-        cells = cells.join(means, "id").withColumn("weight", snap_to_zero(F.expr("weight - mean")))
+
+def unit_vectors(cells: DataFrame) -> DataFrame:
+    """Scale vectors so that their dot product is their cosine; zero vectors are dropped."""
     lengths = cells.groupBy("id").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
     scaled = cells.join(stage(lengths.where("length > 0")), "id")
     return scaled.selectExpr("id", "feature", "weight / length AS weight")

@@ -1,6 +1,6 @@
 """The input tables of a job, and what several jobs derive from them in the same way."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.cleaning import rating_pairs, valid_ratings
 from shelfrank.operators.splits import TEST_SHARE, random_split, sides, stable_split, temporal_split
 from shelfrank.operators.tfidf import TextSettings
+from shelfrank.session import concurrently
 from shelfrank.sources.scratch import stage
 from shelfrank.sources.tables import read_table, table_path
 
@@ -42,7 +43,8 @@ class Inputs:
 
     @cached_property
     def catalog(self) -> Catalog:
-        return Catalog.from_tables(*map(self.table, ("books", "book_tags", "tag_names")))
+        reads = (partial(self.table, name) for name in ("books", "book_tags", "tag_names"))
+        return Catalog.from_tables(*concurrently(self.spark, *reads))
 
     @cached_property
     def rated_catalog(self) -> Catalog:

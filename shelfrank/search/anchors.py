@@ -7,14 +7,12 @@ simply searched in full.
 """
 
 import math
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scores import NOISE, best_first, bucket
-from shelfrank.operators.ranking import stack, top_k
+from shelfrank.functions.scores import NOISE, bucket
+from shelfrank.operators.ranking import stack, top_n
 from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
 from shelfrank.search.kernels.tile import tile_function
 from shelfrank.search.tiles import (
@@ -22,92 +20,83 @@ from shelfrank.search.tiles import (
     Vectors,
     cell,
     each_below,
-    entries,
     merge_matches,
     run_tiles,
     search_all,
     shard_count,
     tile_cells,
 )
-from shelfrank.session import concurrently
 from shelfrank.sources.scratch import stage
 
-TARGET_ANCHORS = 6
-QUERY_ANCHORS = 24
+RECALL = 0.95
+
+_PROBE_QUERIES = 1000
 
 # Shards are a fraction of a tile, because a query pays for the size of each one that it visits.
 _SHARDS_PER_TILE = 16
 
 
 def search_heaviest_terms(
-    queries: Queries,
-    targets: Vectors,
-    rule: MatchRule,
-    *,
-    barred: DataFrame | None = None,
-    query_anchors: int = QUERY_ANCHORS,
-    target_anchors: int = TARGET_ANCHORS,
+    queries: Queries, targets: Vectors, rule: MatchRule, recall: float = RECALL
 ) -> DataFrame:
-    """Most of each query's best targets, with true cosines; more anchors find more of them."""
+    """About the share ``recall`` of all queries' best targets, or more, with true cosines.
+
+    How many of its heaviest terms a vector needs as anchors depends on the data, so it is measured:
+    a few queries are searched exactly, and the depth is the one that finds enough of their matches.
+    """
+    if not 0 < recall <= 1:
+        raise ValueError(f"The recall must be above 0 and at most 1, not {recall}")
     if shard_count(targets) == 1:
-        return search_all(queries if barred is None else queries.barring(barred), targets, rule)
-
-    def heaviest(count: int) -> Callable[[DataFrame], DataFrame]:
-        return lambda cells: top_k(cells, ["id"], [best_first("weight"), "feature"], count)
-
-    cells = queries.rows.select("id", F.inline("entries"))
-    return _search_anchored(
-        stage(cells.groupBy("id", "feature").agg(F.sum("weight").alias("weight"))),
-        targets.cells,
-        heaviest(query_anchors),
-        heaviest(target_anchors),
-        rule,
-        barred,
+        return search_all(queries, targets, rule)
+    queries = Queries(stage(queries.rows), queries.size)
+    summed = queries.rows.select("id", F.inline("entries")).groupBy("id", "feature")
+    heaviest_first = [F.desc("weight"), "feature"]
+    asked = _with_depth(summed.agg(F.sum("weight").alias("weight")), heaviest_first)
+    offered = _with_depth(targets.cells, heaviest_first)
+
+    probed = top_n(asked.where("depth = 0").select("id"), [F.xxhash64("id"), "id"], _PROBE_QUERIES)
+    probes = stage(queries.rows.join(probed, "id", "left_semi"))
+    size = probes.selectExpr("coalesce(sum(coalesce(array_size(entries), 1)), 0)").first()[0]
+    needed = (
+        search_all(Queries(probes, size), targets, rule)
+        .join(asked, "id")
+        .join(offered.selectExpr("id AS match_id", "feature", "depth AS theirs"), ["match_id", "feature"])
+        .groupBy("id", "match_id")
+        .agg(F.min(F.greatest("depth", "theirs")).alias("depth"))
     )
+    is_anchor = F.col("depth") <= F.lit(needed.agg(F.percentile("depth", recall)).first()[0])
+    return _search_anchored(queries, targets, asked.where(is_anchor), offered.where(is_anchor), rule)
 
 
 def pairs_above(vectors: Vectors, threshold: float) -> DataFrame:
-    """Every two unit vectors whose cosine reaches the threshold, once, with ``id < match_id``.
+    """Every two vectors whose cosine reaches the threshold, once, with ``id < match_id``.
 
-    Terms are ordered rarest first. A cosine is at most the length of either vector from their
+    Terms are ordered rarest first. A cosine is at most the length of either unit vector from their
     first common term on, so only terms with enough length after them are anchors, and no pair is
     lost (prefix filtering, Bayardo et al., WWW 2007).
     """
     rule = MatchRule(k=None, min_similarity=threshold, min_shared=1, skip_self=True)
     if shard_count(vectors) == 1:
         return search_all(vectors.as_queries(), vectors, rule).where("id < match_id")
-    rarity = stage(vectors.cells.groupBy("feature").count())
+    counted = vectors.cells.join(stage(vectors.cells.groupBy("feature").count()), "feature")
+    anchors = _with_depth(counted, ["count", "feature"]).where(1 - F.col("depth") >= rule.floor**2 - NOISE)
+    return _search_anchored(vectors.as_queries(), vectors, anchors, anchors, rule).where("id < match_id")
 
-    def prefix(cells: DataFrame) -> DataFrame:
-        commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), F.desc("feature"))
-        rest = F.sqrt(F.sum(F.expr("weight * weight")).over(commonest_first))
-        reaching = cells.join(rarity, "feature").withColumn("rest", rest)
-        return reaching.where(F.col("rest") >= threshold - NOISE)
 
-    found = _search_anchored(vectors.cells, vectors.cells, prefix, prefix, rule, None)
-    return found.where("id < match_id")
+def _with_depth(cells: DataFrame, order: list) -> DataFrame:
+    """Each cell's ``depth``, the share of its vector's squared length ahead of it, and its ``size``."""
+    vector, square = Window.partitionBy("id"), F.sum(F.expr("weight * weight"))
+    ahead = square.over(vector.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    depth = F.coalesce(ahead / square.over(vector), F.lit(0.0))
+    return stage(cells.select("id", "feature", depth.alias("depth"), F.count("*").over(vector).alias("size")))
 
 
 def _search_anchored(
-    queries: DataFrame,
-    targets: DataFrame,
-    pick_for_query: Callable[[DataFrame], DataFrame],
-    pick_for_target: Callable[[DataFrame], DataFrame],
-    rule: MatchRule,
-    barred: DataFrame | None,
+    queries: Queries, targets: Vectors, query_anchors: DataFrame, target_anchors: DataFrame, rule: MatchRule
 ) -> DataFrame:
-    spark = targets.sparkSession
-    budget = tile_cells(spark)
+    budget = tile_cells(targets.cells.sparkSession)
     shard_size = math.ceil(budget / _SHARDS_PER_TILE)
 
-    def anchors(cells: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        sized = cells.withColumn("size", F.count("*").over(Window.partitionBy("id")))
-        return stage(pick(sized).select("id", "feature", "size"))
-
-    query_anchors, target_anchors = concurrently(
-        spark, partial(anchors, queries, pick_for_query), partial(anchors, targets, pick_for_target)
-    )
-
     # An anchor with more targets than fit a shard is cut into parts; its queries visit them all.
     parts = stage(
         target_anchors.groupBy("feature").agg(
@@ -133,12 +122,12 @@ def _search_anchored(
     copies = stage(visits.groupBy("shard").agg(F.ceil(F.sum("size") / budget).alias("blocks")))
     tile = F.expr(f"block * {shards} + shard").alias("tile")
     seats = visits.join(copies, "shard").withColumn("block", bucket(F.col("blocks"), "id"))
-    asked = [queries.groupBy("id").agg(entries()).join(seats, "id")]
-    if barred is not None:
-        where_barred = barred.join(homes.withColumnRenamed("id", "barred_id"), "barred_id")
+    asked = [queries.rows.where("entries IS NOT NULL").join(seats, "id")]
+    if "barred_id" in queries.rows.columns:
+        where_barred = queries.rows.join(homes.withColumnRenamed("id", "barred_id"), "barred_id")
         asked.append(where_barred.join(seats, ["id", "shard"]))
     parcels = (
-        targets.groupBy("id")
+        targets.cells.groupBy("id")
         .agg(F.collect_list(cell()).alias("cells"))
         .join(homes, "id")
         .join(copies, "shard")

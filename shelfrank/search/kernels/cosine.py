@@ -1,7 +1,8 @@
-"""Best cosines of sparse queries with sparse unit-length targets, through an inverted index."""
+"""Best cosines of sparse queries with sparse targets, through an inverted index."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,15 +15,17 @@ _LONG_LIST = 512
 class MatchRule:
     """Which targets a query keeps. Ties go to the smaller id.
 
-    ``k`` limits the matches per query; None keeps all that reach ``min_similarity``. With
-    ``signed``, zero scores take places without being returned, and negative ones follow them;
-    otherwise only positive scores match. From 1, ``min_shared`` asks for that many common
-    features and has them counted. Without ``exact``, long posting lists are read only to their head.
+    ``k`` limits the matches per query; None keeps all that reach ``min_similarity``. Only positive
+    scores match, with two exceptions. With ``signed``, zero scores take places without being
+    returned, and negative ones follow them. With ``fill``, for vectors without negative weights,
+    targets at zero complete the list. From 1, ``min_shared`` asks for that many common features
+    and has them counted. Without ``exact``, long posting lists are read only to their head.
     """
 
     k: int | None
     min_similarity: float = 0.0
     signed: bool = False
+    fill: bool = False
     min_shared: int = 0
     skip_self: bool = False
     exact: bool = True
@@ -42,12 +45,19 @@ class MatchRule:
         return 4 * (self.k or 0)
 
 
+class _Candidates(NamedTuple):
+    targets: np.ndarray
+    scores: np.ndarray
+    shared: np.ndarray | None
+    to_beat: float
+
+
 class _LongList:
     """A posting list that is looked up by target and read from either end, instead of scanned."""
 
     def __init__(self, targets: np.ndarray, weights: np.ndarray, target_count: int):
-        self.weight_of = np.full(target_count, np.nan)
-        self.weight_of[targets] = weights
+        self.weight_of, self.has = np.zeros(target_count), np.zeros(target_count, bool)
+        self.weight_of[targets], self.has[targets] = weights, True
         self._ends = {}
         for sign in (1, -1):
             side = np.flatnonzero(weights * sign > 0)
@@ -62,7 +72,7 @@ class _LongList:
 
 class _Scorer:
     def __init__(self, tile: Tile, rule: MatchRule):
-        self.tile, self.rule = tile, rule
+        self.tile, self.rule, self.floor, self.head = tile, rule, rule.floor, rule.head
         # The share bounds the lookup tables at eight times the size of the tile.
         self.is_long = tile.postings.lengths > max(_LONG_LIST, tile.target_count // 8)
         self.long_lists = {
@@ -70,32 +80,34 @@ class _Scorer:
             for feature in np.flatnonzero(self.is_long)
         }
 
-    def score(self, features: np.ndarray, weights: np.ndarray, barred: np.ndarray):
-        """Targets, scores and shared features of all candidates that can make the query's list."""
-        is_long = self.is_long[features]
-        looked_up = [(self.long_lists[f], w) for f, w in zip(features[is_long], weights[is_long])]
-        scanned, theirs, ours = self.tile.postings.chain(features[~is_long], weights[~is_long])
-        products = theirs * ours
+    def score(self, features: np.ndarray, weights: np.ndarray, barred: np.ndarray) -> _Candidates:
+        """All candidates that can make the query's list."""
+        looked_up = []
+        if self.long_lists and (is_long := self.is_long[features]).any():
+            lists = map(self.long_lists.get, features[is_long].tolist())
+            looked_up = list(zip(lists, weights[is_long].tolist()))
+            features, weights = features[~is_long], weights[~is_long]
+        scanned, products, ours = self.tile.postings.chain(features, weights)
+        products *= ours
         mass = sum(weight * weight for _, weight in looked_up)
         if not mass or len(looked_up) < self.rule.min_shared:
             return self._add_up(scanned, products, looked_up, barred)
 
         # A target that shares only long lists with the query scores sum(q * w). To reach a score s
         # it needs w >= s * q / sum(q * q) on at least one of them, so reading can stop there.
-        def candidates(score: float) -> np.ndarray:
-            head = self.rule.head
-            ends = (end.read(w, head, score * abs(w) / mass) for end, w in looked_up if w)
-            return np.concatenate([scanned, *ends])
-
-        targets, scores, shared = self._add_up(candidates(np.inf), products, looked_up, barred)
-        to_beat = max(self.rule.floor, entry_score(scores, self.rule.k))
-        if self.rule.exact and to_beat**2 <= mass:
-            deeper = candidates(to_beat)
-            if len(deeper) > len(targets):
-                return self._add_up(deeper, products, looked_up, barred)
-        return targets, scores, shared
-
-    def _add_up(self, targets: np.ndarray, products: np.ndarray, looked_up: list, barred: np.ndarray):
+        def reaching(score: float) -> list[np.ndarray]:
+            return [scanned, *(end.read(w, self.head, score * abs(w) / mass) for end, w in looked_up if w)]
+
+        found = self._add_up(np.concatenate(reaching(np.inf)), products, looked_up, barred)
+        if self.rule.exact and found.to_beat**2 <= mass:
+            deeper = reaching(found.to_beat)
+            if sum(map(len, deeper)) > len(found.targets):
+                return self._add_up(np.concatenate(deeper), products, looked_up, barred)
+        return found
+
+    def _add_up(
+        self, targets: np.ndarray, products: np.ndarray, looked_up: list, barred: np.ndarray
+    ) -> _Candidates:
         """Sum per target into one of its places; its other places, and barred targets, score 0."""
         count = len(targets)
         slots = self.tile.slots(targets, barred)
@@ -103,39 +115,46 @@ class _Scorer:
         scores = np.bincount(scanned, products, count + 1)[:count].astype(float, copy=False)
         shared = np.bincount(scanned, None, count + 1)[:count] if self.rule.min_shared else None
         for long_list, weight in looked_up:
-            theirs = long_list.weight_of[targets]
-            counts = (slots == np.arange(count)) & ~np.isnan(theirs)
-            scores += np.where(counts, weight * theirs, 0)
+            scores += weight * long_list.weight_of[targets]
             if shared is not None:
-                shared += counts
+                shared += long_list.has[targets]
+        if looked_up:
+            scores *= slots == np.arange(count)
         if shared is not None:
-            scores[shared < self.rule.min_shared] = 0
-        return targets, scores, shared
+            scores *= shared >= self.rule.min_shared
+        return _Candidates(targets, scores, shared, max(self.floor, entry_score(scores, self.rule.k)))
 
 
-def cosine_matches(tile: Tile, rule: MatchRule, population: int | None = None) -> Iterator[Matches]:
+def cosine_matches(
+    tile: Tile, rule: MatchRule, whole_targets: bool = True, population: int | None = None
+) -> Iterator[Matches]:
     """The matches of each query, which the tile must hold whole.
 
-    ``population`` counts the targets, zero vectors included, where the tile holds all others.
+    Targets that it holds only in part must come scaled to unit length. ``population`` counts the
+    targets, zero vectors included, where the tile holds all others.
     """
+    tile.queries.scale_to_unit(tile.queries.owners)
+    if whole_targets:
+        tile.postings.scale_to_unit(tile.postings.members)
     scorer, floor = _Scorer(tile, rule), rule.floor
     own_targets = codes(tile.query_ids, tile.target_ids) if rule.skip_self else None
-    lengths = np.sqrt(np.bincount(tile.queries.owners, tile.queries.weights**2))
-    for query in np.flatnonzero(lengths).tolist():
-        features, weights = tile.queries.of(query)
+    for query in range(tile.query_count):
         barred, _ = tile.barred.of(query)
         if rule.skip_self and own_targets[query] >= 0:
-            barred = np.append(barred, own_targets[query])
-        targets, scores, shared = scorer.score(features, weights / lengths[query], barred)
-        picked = np.flatnonzero(scores >= max(floor, entry_score(scores, rule.k)))
+            barred = np.concatenate([barred, own_targets[query : query + 1]])
+        targets, scores, shared, to_beat = scorer.score(*tile.queries.of(query), barred)
+        (picked,) = (scores >= to_beat).nonzero()
         overlap = zeros = 0
         if rule.signed and len(picked) < rule.k:
-            non_zero = np.flatnonzero(np.abs(scores) >= floor)
+            (non_zero,) = (np.abs(scores) >= floor).nonzero()
             overlap = len(non_zero)
             zeros = (population or tile.target_count) - len(barred) - overlap
             if len(picked) + zeros < rule.k:
                 picked = best_places(non_zero, targets, scores, rule.k - zeros)
         picked = best_places(picked, targets, scores, rule.k)
-        ranks = np.arange(1, len(picked) + 1) + zeros * (scores[picked] < 0)
-        common = np.zeros_like(picked) if shared is None else shared[picked]
-        yield Matches(query, targets[picked], scores[picked], ranks, common, overlap)
+        targets, scores = targets[picked], scores[picked]
+        if rule.fill and len(picked) < rule.k:
+            lowest = np.arange(min(rule.k + len(barred), tile.target_count))
+            spare = np.setdiff1d(lowest, np.concatenate([targets, barred]))[: rule.k - len(picked)]
+            targets, scores = np.concatenate([targets, spare]), np.pad(scores, (0, len(spare)))
+        yield Matches(query, targets, scores, None if shared is None else shared[picked], overlap, zeros)

@@ -25,11 +25,11 @@ def product_matches(tile: Tile, k: int) -> Iterator[Matches]:
     targets, turn_of = targets[visit], np.argsort(visit)
     for first in range(0, tile.query_count, _QUERY_BLOCK):
         block = queries[first : first + _QUERY_BLOCK]
-        bars = tile.barred.span(first, first + len(block) - 1)
+        bars = slice(tile.barred.starts[first], tile.barred.ends[first + len(block) - 1])
         barred = tile.barred.owners[bars] - first, turn_of[tile.barred.members[bars]]
         for query, (scores, turns) in enumerate(zip(*_best(block, targets, barred, k)), first):
             picked = np.lexsort((visit[turns], -scores))[: np.isfinite(scores).sum()]
-            yield Matches.in_order(query, visit[turns[picked]], scores[picked])
+            yield Matches(query, visit[turns[picked]], scores[picked])
 
 
 def _best(queries: np.ndarray, targets: np.ndarray, barred: tuple, k: int):

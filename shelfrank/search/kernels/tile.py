@@ -14,18 +14,17 @@ _OUTPUT_ROWS = 100_000
 
 
 class Matches(NamedTuple):
-    """One query's result; ``overlap`` counts its non-zero scores when they are few enough to matter."""
+    """One query's targets in order; ``zeros`` places are skipped ahead of the negative scores.
+
+    ``overlap`` counts the query's non-zero scores when they are few enough to matter for that.
+    """
 
     query: int
     targets: np.ndarray
     scores: np.ndarray
-    ranks: np.ndarray
-    shared: np.ndarray
-    overlap: int
-
-    @classmethod
-    def in_order(cls, query: int, targets: np.ndarray, scores: np.ndarray) -> "Matches":
-        return cls(query, targets, scores, np.arange(1, len(targets) + 1), np.zeros_like(targets), 0)
+    shared: np.ndarray | None = None
+    overlap: int = 0
+    zeros: int = 0
 
 
 class Lists:
@@ -44,13 +43,15 @@ class Lists:
         self.weights = np.add.reduceat(weights, firsts) if add else weights[firsts]
         self.lengths = np.bincount(self.owners, minlength=owner_count)
         self.ends = self.lengths.cumsum()
+        self.starts = self.ends - self.lengths
 
-    def span(self, first: int, last: int | None = None) -> slice:
-        """Where the list of an owner is, or those of the owners from ``first`` to ``last``."""
-        return slice(self.ends[first] - self.lengths[first], self.ends[last or first])
+    def scale_to_unit(self, vectors: np.ndarray) -> None:
+        """Give each vector length 1, where ``vectors`` names the vector of every entry."""
+        lengths = np.sqrt(np.bincount(vectors, self.weights**2))
+        self.weights /= np.where(lengths > 0, lengths, 1)[vectors]
 
     def of(self, owner: int) -> tuple[np.ndarray, np.ndarray]:
-        span = self.span(owner)
+        span = slice(self.starts[owner], self.ends[owner])
         return self.members[span], self.weights[span]
 
     def chain(self, owners: np.ndarray, factors: np.ndarray):
@@ -115,17 +116,19 @@ def best_places(places: np.ndarray, targets: np.ndarray, scores: np.ndarray, k:
 
 
 def _record_batch(tile: Tile, found: list[Matches]) -> pa.RecordBatch:
-    queries, targets, scores, ranks, shared, overlaps = zip(*found)
+    queries, targets, scores, shared, overlaps, zeros = zip(*found)
     sizes = np.array([len(part) for part in targets])
-    overlap = np.zeros(sizes.sum(), np.int64)
-    overlap[sizes.cumsum() - sizes] = overlaps
+    firsts, scores = sizes.cumsum() - sizes, np.concatenate(scores)
+    ranks = np.arange(len(scores)) + 1 - firsts.repeat(sizes) + np.repeat(zeros, sizes) * (scores < 0)
+    overlap = np.zeros_like(ranks)
+    overlap[firsts] = overlaps
     return pa.record_batch(
         {
             "id": tile.query_ids.take(np.repeat(queries, sizes)),
             "match_id": tile.target_ids.take(np.concatenate(targets)),
-            "rank": np.concatenate(ranks).astype(np.int32),
-            "similarity": np.concatenate(scores),
-            "shared": np.concatenate(shared),
+            "rank": ranks.astype(np.int32),
+            "similarity": scores,
+            "shared": np.zeros_like(ranks) if shared[0] is None else np.concatenate(shared),
             "overlap": overlap,
         }
     )

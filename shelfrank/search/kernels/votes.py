@@ -39,7 +39,7 @@ def vote_matches(tile: Tile, rule: VoteRule) -> Iterator[Matches]:
         targets, theirs, ours = tile.postings.chain(*tile.queries.of(query))
         slots = tile.slots(targets, barred)
         masses = np.bincount(slots, np.abs(ours if rule.weighted_by_query else theirs))
-        places = np.flatnonzero(masses[: len(targets)])
+        (places,) = (masses[: len(targets)] > 0).nonzero()
         voted = targets[places]
         estimates = np.bincount(slots, theirs * ours)[places] / masses[places]
         if rule.relative:
@@ -51,6 +51,6 @@ def vote_matches(tile: Tile, rule: VoteRule) -> Iterator[Matches]:
 
         targets = np.concatenate([voted, unvoted])
         scores = np.concatenate([estimates.clip(*rule.limits), base + target_bases[unvoted]])
-        contenders = np.flatnonzero(scores >= entry_score(scores, rule.n))
+        (contenders,) = (scores >= entry_score(scores, rule.n)).nonzero()
         picked = best_places(contenders, targets, scores, rule.n)
-        yield Matches.in_order(query, targets[picked], scores[picked])
+        yield Matches(query, targets[picked], scores[picked])

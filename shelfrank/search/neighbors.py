@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import bucket, rank_key
 from shelfrank.operators.ranking import stack, top_k
+from shelfrank.operators.similarity import unit_vectors
 from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
 from shelfrank.search.kernels.tile import tile_function
 from shelfrank.search.tiles import (
@@ -42,15 +43,20 @@ _MAX_CARRIED = 32
 def nearest_neighbors(
     vectors: Vectors, rule: MatchRule, population: int, only: DataFrame | None = None
 ) -> DataFrame:
-    """Each unit vector's ``rule.k`` best matches among the same vectors.
+    """Each vector's ``rule.k`` best matches by cosine among the same vectors.
 
     ``population`` counts all ids, those with a zero vector too. ``only``, a frame with the column
     ``id``, restricts whose neighbours are wanted but not who can be one.
     """
-    queries = vectors.cells if only is None else vectors.cells.join(only, "id", "left_semi")
+
+    def wanted(cells: DataFrame) -> DataFrame:
+        return cells if only is None else cells.join(only, "id", "left_semi")
+
     if shard_count(vectors) == 1:
-        return search_all(Vectors(queries, vectors.size).as_queries(), vectors, rule, population)
-    parts = _search_by_feature(queries, _PostingLists.build(vectors.cells, rule), rule)
+        queries = Vectors(wanted(vectors.cells), vectors.size).as_queries()
+        return search_all(queries, vectors, rule, population)
+    scaled = unit_vectors(vectors.cells)
+    parts = _search_by_feature(wanted(scaled), _PostingLists.build(scaled, rule), rule)
     return merge_matches(stack(parts), rule, population)
 
 
@@ -127,7 +133,7 @@ def _search_by_feature(queries: DataFrame, lists: _PostingLists, rule: MatchRule
     tiles = tasks_for(spark, light_work, budget)
     tile = bucket(tiles, "id").alias("tile")
     parcels = light.cells.select(tile, "feature").distinct().join(lists.parcels, "feature")
-    search = tile_function(cosine_matches, rule=rule)
+    search = tile_function(cosine_matches, rule=rule, whole_targets=False)
     found = stage(run_tiles(light.as_queries().rows.select("*", tile), parcels, tiles, search))
 
     parts = [found]

@@ -47,7 +47,10 @@ class Queries:
 
 @dataclass(frozen=True)
 class Vectors:
-    """Rows of ``id, feature, weight``, and a measured upper bound on their number."""
+    """Rows of ``id, feature, weight``, and a measured upper bound on their number.
+
+    A row without a feature only says that its id exists, even if as a zero vector.
+    """
 
     cells: DataFrame
     size: int
@@ -128,7 +131,7 @@ def run_grid(queries: Queries, targets: Vectors, function: Callable) -> DataFram
 def search_all(
     queries: Queries, targets: Vectors, rule: MatchRule, population: int | None = None
 ) -> DataFrame:
-    """Each query's best unit-length targets by cosine, looking in every shard.
+    """Each query's best targets by cosine, looking in every shard.
 
     ``population``, which a signed rule needs, counts the targets including those without cells.
     """
