@@ -5,6 +5,7 @@ list holds twice counts twice.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from shelfrank.functions.scores import NOISE, as_column
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.ranking import stack, top_k
 from shelfrank.operators.similarity import similarity_matrix
-from shelfrank.session import tasks_for
+from shelfrank.session import concurrently, tasks_for
 from shelfrank.sources.scratch import stage
 
 RELEVANT_STARS = 3.0
@@ -125,23 +126,35 @@ def diversity(
 
     Also ``unique_share``, its share of distinct books. ``vectors`` are the books' unit vectors.
     """
-    books = stage(
-        entries.groupBy(*keys, "book_id")
-        .agg(F.count("*").alias("times"))
-        .join(known_books.selectExpr("book_id", "true AS is_known"), "book_id", "left")
-    )
-    lists = stage(
-        books.groupBy(*keys).agg(
+
+    def count_books() -> tuple[DataFrame, DataFrame]:
+        books = stage(
+            entries.groupBy(*keys, "book_id")
+            .agg(F.count("*").alias("times"))
+            .join(known_books.selectExpr("book_id", "true AS is_known"), "book_id", "left")
+        )
+        lists = books.groupBy(*keys).agg(
             F.count("*").alias("books"),
             F.sum("times").alias("length"),
             F.expr("sum(if(is_known, times, 0)) AS known"),
         )
+        return books, stage(lists.withColumn("list", F.monotonically_increasing_id()))
+
+    (books, lists), (cells, matrix) = concurrently(
+        entries.sparkSession, count_books, partial(_split_by_reader, vectors)
+    )
+    listed = books.where("is_known").join(lists, list(keys))
+    pairs = lists.selectExpr(f"coalesce(sum(pow(least(books, {_SHORT_LIST}), 2) / 2), 0)").first()[0]
+    totals = _similarity_within_lists(
+        listed.selectExpr("list", "book_id AS id", "times", f"books > {_SHORT_LIST} AS is_long"),
+        cells,
+        matrix,
+        tasks_for(entries.sparkSession, pairs),
     )
-    totals = _similarity_within_lists(books.where("is_known"), lists, vectors, list(keys))
     mean = "1 - try_divide(coalesce(similarity, 0), pair_count)"
     return (
         lists.withColumn("pair_count", F.expr("known * (known - 1) div 2"))
-        .join(totals, list(keys), "left")
+        .join(totals, "list", "left")
         .selectExpr(
             *keys,
             "pair_count",
@@ -151,48 +164,43 @@ def diversity(
     )
 
 
-def _similarity_within_lists(
-    books: DataFrame, lists: DataFrame, vectors: DataFrame, keys: list[str]
-) -> DataFrame:
-    """The sum of the cosines of every two positions of a list.
+def _split_by_reader(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells, marked ``is_heavy`` for long histories, and the matrix of the others with its diagonal."""
+    heavy = stage(vectors.groupBy("feature").count().where(f"count > {_SHORT_HISTORY}"))
+    cells = stage(
+        vectors.join(heavy, "feature", "left").selectExpr(*vectors.columns, "count IS NOT NULL AS is_heavy")
+    )
+    light = cells.where("NOT is_heavy")
+    diagonal = light.groupBy(F.col("id").alias("id_a"), F.col("id").alias("id_b")).agg(
+        F.expr("sum(weight * weight) AS similarity")
+    )
+    return cells, stage(stack([similarity_matrix(light).drop("shared"), diagonal]))
+
+
+def _similarity_within_lists(listed: DataFrame, cells: DataFrame, matrix: DataFrame, tasks: int) -> DataFrame:
+    """The sum of the cosines of every two positions of each ``list``.
 
     A cosine is a sum over readers, so it can be split by reader. Short lists look their pairs up in
     the matrix of the short histories. A long list or a long history is never paired up: one
     reader's share of a list is ((sum of w)^2 - sum of w^2) / 2 over the books they have in common.
     """
-    vectors = stage(vectors)
-    heavy_readers = stage(vectors.groupBy("feature").count().where(f"count > {_SHORT_HISTORY}"))
-    light = vectors.join(heavy_readers, "feature", "left_anti")
-    heavy = vectors.join(heavy_readers, "feature", "left_semi")
-    long_lists = lists.where(f"books > {_SHORT_LIST}")
-    listed = books.selectExpr(*keys, "book_id AS id", "times")
-    pair_count = lists.selectExpr(f"coalesce(sum(pow(least(books, {_SHORT_LIST}), 2)), 0)").first()[0]
-    short = listed.join(long_lists, keys, "left_anti").repartition(
-        tasks_for(books.sparkSession, pair_count), *keys
-    )
-
+    short = listed.where("NOT is_long")
+    position_pairs = "double(a.times) * if(a.id = b.id, (a.times - 1) / 2, b.times) AS times"
     looked_up = (
-        short.groupBy(*keys)
+        short.repartition(tasks, "list")
+        .groupBy("list")
         .agg(F.collect_list(F.struct("id", "times")).alias("books"))
-        .selectExpr(*keys, "books", "explode(books) AS a")
-        .selectExpr(*keys, "a", "explode(books) AS b")
-        .where("a.id < b.id")
-        .selectExpr(*keys, "a.id AS id_a", "b.id AS id_b", "double(a.times) * b.times AS times")
-        .join(similarity_matrix(light), ["id_a", "id_b"])
-        .selectExpr(*keys, "times * similarity AS similarity")
+        .selectExpr("list", "books", "explode(books) AS a")
+        .selectExpr("list", "a", "explode(books) AS b")
+        .where("a.id < b.id OR (a.id = b.id AND a.times > 1)")
+        .selectExpr("list", "a.id AS id_a", "b.id AS id_b", position_pairs)
+        .join(matrix.hint("shuffle_hash"), ["id_a", "id_b"])
+        .selectExpr("list", "times * similarity AS similarity")
     )
-
-    squares = light.groupBy("id").agg(F.expr("sum(weight * weight) AS square"))
-    repeats = (
-        short.where("times > 1")
-        .join(squares, "id")
-        .selectExpr(*keys, "square * times * (times - 1) / 2 AS similarity")
+    share = "(pow(sum(times * weight), 2) - sum(times * weight * weight)) / 2 AS similarity"
+    by_reader = (
+        stack([short.join(cells.where("is_heavy"), "id"), listed.where("is_long").join(cells, "id")])
+        .groupBy("list", "feature")
+        .agg(F.expr(share))
     )
-
-    def by_reader(rows: DataFrame, cells: DataFrame) -> DataFrame:
-        share = "(pow(sum(times * weight), 2) - sum(times * weight * weight)) / 2 AS similarity"
-        return rows.join(cells, "id").groupBy(*keys, "feature").agg(F.expr(share))
-
-    long = listed.join(long_lists, keys, "left_semi")
-    shares = [looked_up, repeats, by_reader(short, heavy), by_reader(long, vectors)]
-    return stack(shares).groupBy(*keys).agg(F.sum("similarity").alias("similarity"))
+    return stack([looked_up, by_reader]).groupBy("list").agg(F.sum("similarity").alias("similarity"))

@@ -16,6 +16,12 @@ _RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every partition is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Many small stages feed a join that fans out, so keep them spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Ids and stars compress well, so judge what may be broadcast by more than its size on disk.
+    "spark.sql.sources.fileCompressionFactor": "5",
+    # Lower-case with the JVM's tables: loading those of ICU stalls each new executor for seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 _STARTUP_SETTINGS = {
@@ -43,7 +49,7 @@ def build_session(
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Give a session made elsewhere the join settings, unless its owner chose values for them."""
+    """Give a session made elsewhere the runtime settings, unless its owner chose values for them."""
     for key, value in _RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -59,7 +59,7 @@ def run_sql(name, data_dir):
             files = table / "*.parquet" if table.is_dir() else table
             # Parquet statistics leave NaN out, so filters pushed into a view would let it through.
             database.sql(f"CREATE TABLE {table.stem} AS SELECT * FROM '{files}'")
-        return database.sql(SQL_FILES[name].read_text()).to_arrow_table()
+        return database.sql(SQL_FILES[name].read_text("utf-8")).to_arrow_table()
 
 
 def json_records(folder):
