@@ -157,7 +157,7 @@ class ContentModel(Component):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Also adds ``basis``: 'content', 'history_mean' without common terms, or 'neutral'."""
-        history = self.history(pairs.select("user_id").distinct())
+        history = self.history(stage(pairs.select("user_id").distinct()))
         weights = self.vectors.weights.select("book_id", "term_id", "weight")
         sums = (
             history.join(weights, "book_id")
@@ -196,7 +196,7 @@ class ContentModel(Component):
         found = search_all(profiles, self.vectors.all_targets, MatchRule(POOL_FACTOR * n, fill=True))
         pool = found.selectExpr("id AS user_id", "match_id AS book_id", "rank AS place", "similarity")
         if not keep_rated:
-            pool = pool.join(self.pairs, PAIR, "left_anti")
+            pool = pool.join(history, PAIR, "left_anti")
         personal = top_k(pool, ["user_id"], ["place"], n).withColumns(
             {
                 "predicted_rating": stars_from_similarity("similarity"),

@@ -64,7 +64,7 @@ def _sum_products(vectors: DataFrame, negligible: Column) -> DataFrame:
         .withColumn("bands", F.expr("if(pieces > 1 AND negligible > 0, floor(-2 * log2(negligible)), 0)"))
     )
     products = lists.selectExpr("coalesce(sum(double(count) * count / 2), 0)").first()[0]
-    pieces = (
+    pieces = stage(
         vectors.join(lists, "feature")
         .withColumn("band", F.expr("if(bands > 0, greatest(floor(-2 * log2(abs(weight))), 0), 0)"))
         .where("band <= bands")

@@ -31,8 +31,8 @@ def ingest_rating_files(
 ) -> DataFrame:
     """Read each file by its own header into one standard ratings table.
 
-    Publishes ``ratings``, the rejected lines in ``quarantine`` and the names of the files without
-    a rating column in ``unloadable_files``. A rerun replaces all three.
+    Publishes ``ratings.parquet``, the rejected lines in ``quarantine`` and the names of the files
+    without a rating column in ``unloadable_files``. A rerun replaces all three.
     """
     lines = _lines(spark, data_dir, files_dir)
     layouts = file_layouts(lines)
@@ -44,13 +44,13 @@ def ingest_rating_files(
     with VersionedFolder(spark, output_dir).publish() as folder:
         concurrently(
             spark,
-            lambda: accepted.write.parquet(f"{folder}/ratings"),
+            lambda: accepted.write.parquet(f"{folder}/ratings.parquet"),
             lambda: rejected.write.parquet(f"{folder}/quarantine"),
             lambda: unloadable.write.parquet(f"{folder}/unloadable_files"),
         )
     if skipped := spark.read.schema(unloadable.schema).parquet(f"{folder}/unloadable_files").count():
         log.warning("%d file(s) have no rating column; see %s/unloadable_files", skipped, folder)
-    return spark.read.schema(accepted.schema).parquet(f"{folder}/ratings")
+    return spark.read.schema(accepted.schema).parquet(f"{folder}/ratings.parquet")
 
 
 def rating_file_audit(spark: SparkSession, data_dir: str, *, files_dir: str | None = None) -> DataFrame:

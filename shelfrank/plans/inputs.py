@@ -2,6 +2,7 @@
 
 from functools import cached_property, partial
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +15,19 @@ from shelfrank.operators.tfidf import TextSettings
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import stage
 from shelfrank.sources.tables import read_table, table_path
+from shelfrank.sources.versions import VersionedFolder
 
 
 class Inputs:
-    """Reads each table when a job first asks for it."""
+    """Reads each table when a job first asks for it.
+
+    ``data_dir`` may also be the output folder of an earlier job, whose current version is then read.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = data_dir
+        published = VersionedFolder(spark, data_dir)
+        self.data_dir = published.current() if published.versions() else data_dir
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -32,14 +38,18 @@ class Inputs:
 
     @cached_property
     def review_ratings(self) -> DataFrame:
-        """The reviews in the layout of the ratings: reviewers as users and titles as books."""
+        """The reviews in the layout of the ratings: their writers as users and titles as books."""
         return self.table("reviews").selectExpr(
             "reviewer_id AS user_id", "title AS book_id", "score AS rating"
         )
 
     @cached_property
     def stop_words(self) -> DataFrame:
-        return self.table("stop_words")
+        """The table of that name or, without one, Spark's English list."""
+        if table_path(self.spark, self.data_dir, "stop_words"):
+            return self.table("stop_words")
+        words = StopWordsRemover.loadDefaultStopWords("english")
+        return self.spark.range(1).select(F.explode(F.lit(words)).alias("word"))
 
     @cached_property
     def catalog(self) -> Catalog:

@@ -35,6 +35,7 @@ def prepare_datasets(
     """Publish clean ratings, books with tags and both tag tables as CSV, and report what was kept.
 
     An empty table gets no folder. The rows out are counted in the files that were written.
+    Other jobs can take ``output_dir`` as their input.
     """
     inputs = Inputs(spark, data_dir)
     ratings = clean_ratings(inputs.ratings, min_user_ratings, min_book_ratings)
@@ -49,8 +50,8 @@ def prepare_datasets(
     def save(folder: str, name: str, raw: DataFrame, processed: DataFrame) -> DataFrame:
         counts = [raw.selectExpr("count(*) AS rows_in", "0L AS rows_out")]
         if not processed.isEmpty():
-            write_csv(processed, f"{folder}/{name}")
-            saved = read_csv(spark, f"{folder}/{name}", processed.schema)
+            write_csv(processed, f"{folder}/{name}.csv")
+            saved = read_csv(spark, f"{folder}/{name}.csv", processed.schema)
             counts.append(saved.selectExpr("count(*) AS rows_out"))
         return stack(counts).withColumn("dataset", F.lit(name))
 

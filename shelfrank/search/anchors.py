@@ -7,12 +7,13 @@ simply searched in full.
 """
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import NOISE, bucket
-from shelfrank.operators.ranking import stack, top_n
+from shelfrank.operators.ranking import top_n
 from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
 from shelfrank.search.kernels.tile import tile_function
 from shelfrank.search.tiles import (
@@ -48,17 +49,15 @@ def search_heaviest_terms(
         raise ValueError(f"The recall must be above 0 and at most 1, not {recall}")
     if shard_count(targets) == 1:
         return search_all(queries, targets, rule)
-    queries = Queries(stage(queries.rows), queries.size)
+    queries = replace(queries, rows=stage(queries.rows))
     summed = queries.rows.select("id", F.inline("entries")).groupBy("id", "feature")
     heaviest_first = [F.desc("weight"), "feature"]
     asked = _with_depth(summed.agg(F.sum("weight").alias("weight")), heaviest_first)
     offered = _with_depth(targets.cells, heaviest_first)
 
     probed = top_n(asked.where("depth = 0").select("id"), [F.xxhash64("id"), "id"], _PROBE_QUERIES)
-    probes = stage(queries.rows.join(probed, "id", "left_semi"))
-    size = probes.selectExpr("coalesce(sum(coalesce(array_size(entries), 1)), 0)").first()[0]
     needed = (
-        search_all(Queries(probes, size), targets, rule)
+        search_all(_some(queries, stage(probed)), targets, rule)
         .join(asked, "id")
         .join(offered.selectExpr("id AS match_id", "feature", "depth AS theirs"), ["match_id", "feature"])
         .groupBy("id", "match_id")
@@ -68,6 +67,12 @@ def search_heaviest_terms(
     return _search_anchored(queries, targets, asked.where(is_anchor), offered.where(is_anchor), rule)
 
 
+def _some(queries: Queries, ids: DataFrame) -> Queries:
+    rows = stage(queries.rows.join(ids, "id", "left_semi"))
+    chosen = Queries(rows, rows.agg(F.sum(F.array_size("entries"))).first()[0] or 0)
+    return chosen if queries.barred is None else chosen.barring(queries.barred.join(ids, "id", "left_semi"))
+
+
 def pairs_above(vectors: Vectors, threshold: float) -> DataFrame:
     """Every two vectors whose cosine reaches the threshold, once, with ``id < match_id``.
 
@@ -122,10 +127,10 @@ def _search_anchored(
     copies = stage(visits.groupBy("shard").agg(F.ceil(F.sum("size") / budget).alias("blocks")))
     tile = F.expr(f"block * {shards} + shard").alias("tile")
     seats = visits.join(copies, "shard").withColumn("block", bucket(F.col("blocks"), "id"))
-    asked = [queries.rows.where("entries IS NOT NULL").join(seats, "id")]
-    if "barred_id" in queries.rows.columns:
-        where_barred = queries.rows.join(homes.withColumnRenamed("id", "barred_id"), "barred_id")
-        asked.append(where_barred.join(seats, ["id", "shard"]))
+    barred = None
+    if queries.barred is not None:
+        where_barred = queries.barred.join(homes.withColumnRenamed("id", "barred_id"), "barred_id")
+        barred = where_barred.join(seats, ["id", "shard"]).select("*", tile)
     parcels = (
         targets.cells.groupBy("id")
         .agg(F.collect_list(cell()).alias("cells"))
@@ -136,7 +141,7 @@ def _search_anchored(
     )
     tiles = copies.agg(F.sum("blocks")).first()[0] or 1
     search = tile_function(cosine_matches, rule=rule)
-    found = run_tiles(stack(asked).select("*", tile), parcels, tiles, search)
+    found = run_tiles(queries.rows.join(seats, "id").select("*", tile), parcels, tiles, search, barred)
     once = found.groupBy("id", "match_id").agg(
         F.max("similarity").alias("similarity"), F.max("shared").alias("shared")
     )

@@ -6,9 +6,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfrank.search.kernels.tile import STEP, Matches, Tile, best_places, codes, entry_score
+from shelfrank.search.kernels.tile import STEP, Lists, Matches, Tile, best_places, entry_score
 
 _LONG_LIST = 512
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class MatchRule:
 
     @property
     def floor(self) -> float:
-        """The lowest score that rounds to a positive value of at least ``min_similarity``."""
+        """The lowest score that, to 9 decimals, is positive and at least ``min_similarity``."""
         return (max(1, round(self.min_similarity / STEP)) - 0.5) * STEP
 
     @property
@@ -46,11 +47,18 @@ class MatchRule:
 
 
 class _Candidates(NamedTuple):
+    """Scored targets; none below ``to_beat`` is among the best."""
+
     targets: np.ndarray
     scores: np.ndarray
     shared: np.ndarray | None
     to_beat: float
 
+    def best(self, query: int, eligible: np.ndarray, k: int | None) -> Matches:
+        picked = best_places(eligible.nonzero()[0], self.targets, self.scores, k)
+        shared = None if self.shared is None else self.shared[picked]
+        return Matches(query, self.targets[picked], self.scores[picked], shared)
+
 
 class _LongList:
     """A posting list that is looked up by target and read from either end, instead of scanned."""
@@ -70,37 +78,66 @@ class _LongList:
         return targets[: max(at_least, negated.searchsorted(-down_to, "right"))]
 
 
+def _without_spare_copies(postings: Lists, target_count: int, keep: int) -> Lists:
+    """Of targets with equal vectors only the first ``keep``; the others lose every tie to them."""
+    hashes = postings.owners.astype(np.uint64)
+    for addend in (1, np.rint(postings.weights * 1e12).astype(np.int64).view(np.uint64), 0):
+        hashes = (hashes + addend) * _HASH_FACTOR
+        hashes ^= hashes >> 32
+    prints = np.zeros(target_count, np.uint64)
+    np.add.at(prints, postings.members, hashes)
+    order = np.argsort(prints, kind="stable")
+    is_needed = np.ones(target_count, bool)
+    is_needed[order[keep:]] = prints[order[keep:]] != prints[order[:-keep]]
+    kept = is_needed[postings.members]
+    if kept.mean() > 0.99:
+        return postings
+    return Lists(postings.owners[kept], postings.members[kept], postings.weights[kept], len(postings.lengths))
+
+
 class _Scorer:
     def __init__(self, tile: Tile, rule: MatchRule):
-        self.tile, self.rule, self.floor, self.head = tile, rule, rule.floor, rule.head
+        self.tile, self.rule, self.postings = tile, rule, tile.postings
+        if rule.k and tile.postings.lengths.max(initial=0) > _LONG_LIST:
+            keep = rule.k + tile.barred.lengths.max(initial=0)
+            self.postings = _without_spare_copies(tile.postings, tile.target_count, keep)
         # The share bounds the lookup tables at eight times the size of the tile.
-        self.is_long = tile.postings.lengths > max(_LONG_LIST, tile.target_count // 8)
+        self.is_long = self.postings.lengths > max(_LONG_LIST, tile.target_count // 8)
         self.long_lists = {
-            feature: _LongList(*tile.postings.of(feature), tile.target_count)
+            feature: _LongList(*self.postings.of(feature), tile.target_count)
             for feature in np.flatnonzero(self.is_long)
         }
 
-    def score(self, features: np.ndarray, weights: np.ndarray, barred: np.ndarray) -> _Candidates:
-        """All candidates that can make the query's list."""
+    def everything(self, features: np.ndarray, weights: np.ndarray, barred: np.ndarray) -> _Candidates:
+        """Every target that shares a feature with the query."""
+        targets, theirs, ours = self.tile.postings.chain(features, weights)
+        return self._add_up(targets, theirs * ours, [], barred)
+
+    def contenders(
+        self, features: np.ndarray, weights: np.ndarray, barred: np.ndarray, floor: float
+    ) -> _Candidates:
+        """At least those targets that can make the query's list with a score from ``floor`` up."""
         looked_up = []
         if self.long_lists and (is_long := self.is_long[features]).any():
             lists = map(self.long_lists.get, features[is_long].tolist())
             looked_up = list(zip(lists, weights[is_long].tolist()))
             features, weights = features[~is_long], weights[~is_long]
-        scanned, products, ours = self.tile.postings.chain(features, weights)
+        scanned, products, ours = self.postings.chain(features, weights)
         products *= ours
         mass = sum(weight * weight for _, weight in looked_up)
-        if not mass or len(looked_up) < self.rule.min_shared:
+        if mass < floor**2 or len(looked_up) < self.rule.min_shared:
             return self._add_up(scanned, products, looked_up, barred)
 
         # A target that shares only long lists with the query scores sum(q * w). To reach a score s
         # it needs w >= s * q / sum(q * q) on at least one of them, so reading can stop there.
         def reaching(score: float) -> list[np.ndarray]:
-            return [scanned, *(end.read(w, self.head, score * abs(w) / mass) for end, w in looked_up if w)]
+            ends = (end.read(w, self.rule.head, score * abs(w) / mass) for end, w in looked_up if w)
+            return [scanned, *ends]
 
         found = self._add_up(np.concatenate(reaching(np.inf)), products, looked_up, barred)
-        if self.rule.exact and found.to_beat**2 <= mass:
-            deeper = reaching(found.to_beat)
+        to_beat = max(floor, found.to_beat)
+        if self.rule.exact and to_beat**2 <= mass:
+            deeper = reaching(to_beat)
             if sum(map(len, deeper)) > len(found.targets):
                 return self._add_up(np.concatenate(deeper), products, looked_up, barred)
         return found
@@ -122,7 +159,7 @@ class _Scorer:
             scores *= slots == np.arange(count)
         if shared is not None:
             scores *= shared >= self.rule.min_shared
-        return _Candidates(targets, scores, shared, max(self.floor, entry_score(scores, self.rule.k)))
+        return _Candidates(targets, scores, shared, entry_score(scores, self.rule.k))
 
 
 def cosine_matches(
@@ -131,30 +168,30 @@ def cosine_matches(
     """The matches of each query, which the tile must hold whole.
 
     Targets that it holds only in part must come scaled to unit length. ``population`` counts the
-    targets, zero vectors included, where the tile holds all others.
+    targets, zero vectors included, where the tile holds all others. A query's base is a score that
+    ``rule.k`` targets are already known to reach.
     """
     tile.queries.scale_to_unit(tile.queries.owners)
     if whole_targets:
         tile.postings.scale_to_unit(tile.postings.members)
-    scorer, floor = _Scorer(tile, rule), rule.floor
-    own_targets = codes(tile.query_ids, tile.target_ids) if rule.skip_self else None
-    for query in range(tile.query_count):
-        barred, _ = tile.barred.of(query)
-        if rule.skip_self and own_targets[query] >= 0:
-            barred = np.concatenate([barred, own_targets[query : query + 1]])
-        targets, scores, shared, to_beat = scorer.score(*tile.queries.of(query), barred)
-        (picked,) = (scores >= to_beat).nonzero()
-        overlap = zeros = 0
-        if rule.signed and len(picked) < rule.k:
-            (non_zero,) = (np.abs(scores) >= floor).nonzero()
-            overlap = len(non_zero)
-            zeros = (population or tile.target_count) - len(barred) - overlap
-            if len(picked) + zeros < rule.k:
-                picked = best_places(non_zero, targets, scores, rule.k - zeros)
-        picked = best_places(picked, targets, scores, rule.k)
-        targets, scores = targets[picked], scores[picked]
-        if rule.fill and len(picked) < rule.k:
+    if rule.skip_self:
+        tile.bar_own_ids()
+    scorer = _Scorer(tile, rule)
+    for query, floor in enumerate(np.maximum(tile.query_bases() - STEP, rule.floor).tolist()):
+        (features, weights), (barred, _) = tile.queries.of(query), tile.barred.of(query)
+        found = scorer.contenders(features, weights, barred, floor)
+        best = found.best(query, found.scores >= max(floor, found.to_beat), rule.k)
+        missing = (rule.k or 0) - len(best.targets)
+        if missing > 0 and rule.fill:
             lowest = np.arange(min(rule.k + len(barred), tile.target_count))
-            spare = np.setdiff1d(lowest, np.concatenate([targets, barred]))[: rule.k - len(picked)]
-            targets, scores = np.concatenate([targets, spare]), np.pad(scores, (0, len(spare)))
-        yield Matches(query, targets, scores, None if shared is None else shared[picked], overlap, zeros)
+            spare = np.setdiff1d(lowest, np.concatenate([best.targets, barred]))[:missing]
+            best = Matches(query, np.concatenate([best.targets, spare]), np.pad(best.scores, (0, len(spare))))
+        elif missing > 0 and rule.signed:
+            others = (population or tile.target_count) - len(barred)
+            if others - tile.postings.lengths[features].sum() < missing:
+                found = scorer.everything(features, weights, barred)
+                overlapping = np.abs(found.scores) >= rule.floor
+                zeros = others - overlapping.sum()
+                best = found.best(query, overlapping, rule.k - min(zeros, missing))
+                best = best._replace(overlap=others - zeros, zeros=zeros)
+        yield best

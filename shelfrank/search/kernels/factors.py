@@ -37,20 +37,21 @@ def _best(queries: np.ndarray, targets: np.ndarray, barred: tuple, k: int):
     barring, barred_rows = barred
     lengths = np.linalg.norm(queries, axis=1)
     best = np.full((len(queries), k), -np.inf)
-    best_rows = np.zeros(best.shape, np.int64)
+    best_rows, to_beat = np.zeros(best.shape, np.int64), best[:, 0].copy()
     for start in range(0, len(targets), _TARGET_SLAB):
         slab = targets[start : start + _TARGET_SLAB]
-        active = np.flatnonzero(lengths * np.linalg.norm(slab[0]) > best.min(axis=1))
-        if not len(active):
+        is_active = lengths * np.linalg.norm(slab[0]) > to_beat
+        if not is_active.any():
             break
-        is_barred = np.zeros((len(queries), len(slab)), bool)
-        inside = (barred_rows >= start) & (barred_rows < start + len(slab))
-        is_barred[barring[inside], barred_rows[inside] - start] = True
-        products = np.einsum("qf,tf->qt", queries[active], slab)
-        scores = np.hstack([best[active], np.where(is_barred[active], -np.inf, products)])
+        products = queries[is_active] @ slab.T
+        inside = is_active[barring] & (barred_rows >= start) & (barred_rows < start + len(slab))
+        products[is_active.cumsum()[barring[inside]] - 1, barred_rows[inside] - start] = -np.inf
+        gains = products.max(axis=1) > to_beat[is_active]
+        gaining, products = np.flatnonzero(is_active)[gains], products[gains]
         slab_rows = np.broadcast_to(np.arange(start, start + len(slab)), products.shape)
-        rows = np.hstack([best_rows[active], slab_rows])
+        scores, rows = np.hstack([best[gaining], products]), np.hstack([best_rows[gaining], slab_rows])
         kept = np.argpartition(scores, -k, axis=1)[:, -k:]
-        best[active] = np.take_along_axis(scores, kept, axis=1)
-        best_rows[active] = np.take_along_axis(rows, kept, axis=1)
+        best[gaining] = np.take_along_axis(scores, kept, axis=1)
+        best_rows[gaining] = np.take_along_axis(rows, kept, axis=1)
+        to_beat[gaining] = best[gaining].min(axis=1)
     return best, best_rows

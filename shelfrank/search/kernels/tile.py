@@ -34,13 +34,15 @@ class Lists:
     """
 
     def __init__(self, owners, members, weights, owner_count: int, add: bool = False):
-        known = (owners >= 0) & (members >= 0)
-        keys, weights = (owners[known] << 32) | members[known], weights[known]
+        keys = (owners << 32) | members
         order = np.argsort(keys)
+        # An unknown owner or member has the code -1, which makes the key negative.
+        order = order[np.count_nonzero(keys < 0) :]
         keys, weights = keys[order], weights[order]
-        firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-        self.owners, self.members = keys[firsts] >> 32, keys[firsts] & 0xFFFFFFFF
-        self.weights = np.add.reduceat(weights, firsts) if add else weights[firsts]
+        if (repeats := keys[1:] == keys[:-1]).any():
+            firsts = np.flatnonzero(np.concatenate([[True], ~repeats]))
+            keys, weights = keys[firsts], np.add.reduceat(weights, firsts) if add else weights[firsts]
+        self.owners, self.members, self.weights = keys >> 32, keys & 0xFFFFFFFF, weights
         self.lengths = np.bincount(self.owners, minlength=owner_count)
         self.ends = self.lengths.cumsum()
         self.starts = self.ends - self.lengths
@@ -62,7 +64,7 @@ class Lists:
         return self.members[places], self.weights[places], factors.repeat(lengths)
 
 
-def codes(values, dictionary) -> np.ndarray:
+def _codes(values, dictionary) -> np.ndarray:
     """Each value's place in the dictionary, or -1."""
     return pc.index_in(values, dictionary).fill_null(-1).to_numpy().astype(np.int64)
 
@@ -82,22 +84,35 @@ class Tile:
         vocabulary = vocabulary.drop_null().sort()
         self.target_ids, self.query_ids = pc.unique(ids).sort(), pc.unique(rows["id"]).drop_null()
         self.target_count, self.query_count = len(self.target_ids), len(self.query_ids)
-        self.cell_targets = codes(ids, self.target_ids)
-        self.row_queries = codes(rows["id"], self.query_ids)
+        self.cell_targets = _codes(ids, self.target_ids)
+        self.row_queries = _codes(rows["id"], self.query_ids)
         self.postings = Lists(
-            codes(features, vocabulary), self.cell_targets, weights.to_numpy(), len(vocabulary)
+            _codes(features, vocabulary), self.cell_targets, weights.to_numpy(), len(vocabulary)
         )
-        self.queries = Lists(
-            self.row_queries.repeat(pc.list_value_length(rows["entries"]).to_numpy()),
-            codes(asked_features, vocabulary),
-            asked_weights.to_numpy(),
-            self.query_count,
-            add=True,
-        )
-        barred = codes(rows["barred_id"], self.target_ids)
-        self.barred = Lists(self.row_queries, barred, np.zeros(len(rows)), self.query_count)
+        askers, asked = self._owners("entries"), _codes(asked_features, vocabulary)
+        self.queries = Lists(askers, asked, asked_weights.to_numpy(), self.query_count, add=True)
+        barred = _codes(pc.list_flatten(rows["barred"]), self.target_ids)
+        self.barred = Lists(self._owners("barred"), barred, np.zeros(len(barred)), self.query_count)
         self._slots = np.zeros(self.target_count, np.int64)
 
+    def _owners(self, column: str) -> np.ndarray:
+        """The query of each element of a column of lists."""
+        return self.row_queries.repeat(pc.list_value_length(self.rows[column]).to_numpy())
+
+    def bar_own_ids(self) -> None:
+        """Bar each query from the target of the same id too."""
+        owners = np.concatenate([self.barred.owners, np.arange(self.query_count)])
+        members = np.concatenate([self.barred.members, _codes(self.query_ids, self.target_ids)])
+        self.barred = Lists(owners, members, np.zeros(len(members)), self.query_count)
+
+    def query_bases(self) -> np.ndarray:
+        """The ``base`` that one of each query's rows may carry, or 0."""
+        bases = np.zeros(self.query_count)
+        if "base" in self.rows.column_names:
+            given = self.rows["base"]
+            bases[self.row_queries[pc.is_valid(given).to_numpy()]] = given.drop_null().to_numpy()
+        return bases
+
     def slots(self, targets: np.ndarray, barred: np.ndarray) -> np.ndarray:
         """For each entry, the one place of its target at which to sum; past the end if barred."""
         self._slots[targets] = np.arange(len(targets))

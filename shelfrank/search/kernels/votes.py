@@ -26,15 +26,13 @@ class VoteRule:
 
 def vote_matches(tile: Tile, rule: VoteRule) -> Iterator[Matches]:
     """The best of all targets in the tile for each query, with votes or without."""
-    query_bases, target_bases = np.zeros(tile.query_count), np.zeros(tile.target_count)
-    has_base = pc.is_valid(tile.rows["base"]).to_numpy()
-    query_bases[tile.row_queries[has_base]] = tile.rows["base"].drop_null().to_numpy()
+    target_bases = np.zeros(tile.target_count)
     target_bases[tile.cell_targets] = pc.struct_field(tile.cells, "base").to_numpy()
     everyone = np.arange(tile.target_count)
     by_base = best_places(everyone, everyone, target_bases, None)
     taken_by = np.full(tile.target_count, -1)
 
-    for query, base in enumerate(query_bases):
+    for query, base in enumerate(tile.query_bases().tolist()):
         barred, _ = tile.barred.of(query)
         targets, theirs, ours = tile.postings.chain(*tile.queries.of(query))
         slots = tile.slots(targets, barred)

@@ -8,13 +8,14 @@ A popular feature sends only the heaviest entries of its list. Every target that
 weights on the popular features along, so its score is exact. A target that was not sent shares
 only popular features with the query, which bounds its score (the threshold algorithm of Fagin et
 al., PODS 2001); the queries for which that bound does not settle the list are searched again in
-full. Vectors too large for any of this are multiplied by a plain join.
+every shard, for scores from their last match up.
+Vectors too large for any of this are multiplied by a plain join.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import bucket, rank_key
@@ -24,6 +25,7 @@ from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
 from shelfrank.search.kernels.tile import tile_function
 from shelfrank.search.tiles import (
     MAX_TILE_SHARE,
+    Queries,
     Vectors,
     cell,
     merge_matches,
@@ -135,15 +137,22 @@ def _search_by_feature(queries: DataFrame, lists: _PostingLists, rule: MatchRule
     parcels = light.cells.select(tile, "feature").distinct().join(lists.parcels, "feature")
     search = tile_function(cosine_matches, rule=rule, whole_targets=False)
     found = stage(run_tiles(light.as_queries().rows.select("*", tile), parcels, tiles, search))
+    last = found.where(f"rank = {rule.k} AND similarity > 0").selectExpr(
+        "id", "similarity AS base", "match_id AS last_id"
+    )
+
+    def in_every_shard(asking: Vectors, kind: str) -> DataFrame:
+        rows = asking.as_queries().rows.join(last, "id", "left")
+        return run_grid(Queries(rows, asking.size), lists.vectors(kind), search)
 
     parts = [found]
     if rule.exact:
-        unsettled = stage(light.cells.join(_unsettled(light.cells, found, lists, rule), "id"))
+        unsettled = stage(light.cells.join(_unsettled(light.cells, last, lists, rule), "id"))
         if size := unsettled.count():
-            again = run_grid(Vectors(unsettled, size).as_queries(), lists.vectors("ordinary"), search)
+            again = in_every_shard(Vectors(unsettled, size), "ordinary")
             parts = [found.join(unsettled, "id", "left_anti"), again]
     if "wide" in lists.sizes:
-        parts.append(run_grid(light.as_queries(), lists.vectors("wide"), search))
+        parts.append(in_every_shard(light, "wide"))
     if "giant" in lists.sizes:
         parts.append(_join_matches(light.cells, lists.vectors("giant").cells, rule))
     if heavy_count:
@@ -152,11 +161,11 @@ def _search_by_feature(queries: DataFrame, lists: _PostingLists, rule: MatchRule
     return parts
 
 
-def _unsettled(queries: DataFrame, found: DataFrame, lists: _PostingLists, rule: MatchRule) -> DataFrame:
+def _unsettled(queries: DataFrame, last: DataFrame, lists: _PostingLists, rule: MatchRule) -> DataFrame:
     """Ids of the queries whose list a target that was not sent could still enter.
 
     Such a target weighs at most the ``edge`` on each list. To win a tie it also needs a smaller
-    id than the last match; where the first id not sent is already larger, it must then weigh
+    id than the ``last`` match; where the first id not sent is already larger, it must then weigh
     ``below`` the edge. This settles even huge groups of equal vectors at once.
     """
     end = ["feature", "sign"]
@@ -169,19 +178,16 @@ def _unsettled(queries: DataFrame, found: DataFrame, lists: _PostingLists, rule:
         .groupBy(*edges.columns)
         .agg(F.expr("max(if(level < edge, level, 0)) AS below"))
     )
-    last = found.where(f"rank = {rule.k} AND similarity > 0").select(
-        "id", rank_key("similarity").alias("last_key"), F.col("match_id").alias("last_id")
-    )
     length = F.sqrt(F.sum(F.expr("weight * weight")))
 
-    def bound(weight: str):
+    def bound(weight: str) -> Column:
         return F.least(F.sum(F.expr(f"abs(weight) * coalesce({weight}, 0)")), length)
 
     bounds = (
         _list_ends(queries.join(edges, "feature", "left_semi"))
         .join(stage(limits), end, "left")
         .join(last, "id", "left")
-        .groupBy("id", "last_key")
+        .groupBy("id", rank_key("base").alias("last_key"))
         .agg(
             F.count("*").alias("lists"),
             bound("edge").alias("any_id"),

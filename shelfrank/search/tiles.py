@@ -33,16 +33,16 @@ _DEFAULT_TILE_CELLS = 4_000_000
 class Queries:
     """Rows of ``id`` and ``entries``, a list of features and weights; rows of one id add up.
 
-    Instead of entries a row may have a ``barred_id``, a target that the query must not get.
-    ``size`` is a measured upper bound on the entries of all rows.
+    ``barred`` rows of ``id, barred_id`` name targets that a query must not get. ``size`` is a
+    measured upper bound on the entries and bars together.
     """
 
     rows: DataFrame
     size: int
+    barred: DataFrame | None = None
 
     def barring(self, barred: DataFrame) -> "Queries":
-        """With rows of ``id, barred_id``."""
-        return Queries(stack([self.rows, barred]), self.size + barred.count())
+        return Queries(self.rows, self.size + barred.count(), barred)
 
 
 @dataclass(frozen=True)
@@ -83,20 +83,24 @@ def each_below(count: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count).cast("int") - 1))
 
 
-def run_tiles(queries: DataFrame, parcels: DataFrame, tasks: int, function: Callable) -> DataFrame:
-    """Score every tile. Rows of ``Queries`` and parcels of target ``cells`` name their ``tile``."""
+def run_tiles(
+    queries: DataFrame, parcels: DataFrame, tasks: int, function: Callable, barred: DataFrame | None = None
+) -> DataFrame:
+    """Score every tile. Query rows, bars and parcels of target ``cells`` all name their ``tile``."""
     target_type = parcels.schema["cells"].dataType.elementType["id"].dataType.simpleString()
     schema = (
         f"id {queries.schema['id'].dataType.simpleString()}, match_id {target_type}, rank int, "
         "similarity double, shared bigint, overlap bigint"
     )
-    asked = queries.select(
-        *(name for name in ("tile", "id", "entries", "barred_id", "base") if name in queries.columns)
-    )
-    offered = parcels.selectExpr("tile", "cells", f"CAST(NULL AS {target_type}) AS barred_id")
+    parts = [
+        queries.select(*(name for name in ("tile", "id", "entries", "base") if name in queries.columns)),
+        parcels.selectExpr("tile", "cells", f"CAST(NULL AS array<{target_type}>) AS barred"),
+    ]
+    if barred is not None:
+        parts.append(barred.groupBy("tile", "id").agg(F.collect_list("barred_id").alias("barred")))
     # Arrow takes a long run of empty lists many times faster than one of null lists.
-    lists = {name: F.expr(f"coalesce({name}, array())") for name in ("entries", "cells")}
-    rows = stack([asked, offered]).repartitionById(tasks, "tile").withColumns(lists)
+    lists = {name: F.expr(f"coalesce({name}, array())") for name in ("entries", "cells", "barred")}
+    rows = stack(parts).repartitionById(tasks, "tile").withColumns(lists)
     return rows.groupBy("tile").applyInArrow(function, schema)
 
 
@@ -117,15 +121,13 @@ def run_grid(queries: Queries, targets: Vectors, function: Callable) -> DataFram
         .withColumn("block", each_below(blocks))
         .withColumn("tile", tile)
     )
-    visited = F.sequence(F.lit(0), F.lit(shards - 1))
-    if "barred_id" in queries.rows.columns:
-        visited = F.when(F.isnull("barred_id"), visited).otherwise(F.array(bucket(shards, "barred_id")))
-    asked = (
-        queries.rows.withColumn("block", bucket(blocks, "id"))
-        .withColumn("shard", F.explode(visited))
-        .withColumn("tile", tile)
-    )
-    return run_tiles(asked, parcels, blocks * shards, function)
+
+    def seated(rows: DataFrame, shard: Column) -> DataFrame:
+        placed = rows.select("*", bucket(blocks, "id").alias("block"), shard.alias("shard"))
+        return placed.withColumn("tile", tile)
+
+    barred = None if queries.barred is None else seated(queries.barred, bucket(shards, "barred_id"))
+    return run_tiles(seated(queries.rows, each_below(shards)), parcels, blocks * shards, function, barred)
 
 
 def search_all(

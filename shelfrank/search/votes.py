@@ -47,11 +47,10 @@ class Election:
 def best_by_votes(election: Election, rule: VoteRule) -> DataFrame:
     """``id, match_id, rank, score``: the exact ``rule.n`` best of all targets for each asker."""
     if election.fixed_rows <= tile_cells(election.askers.sparkSession):
-        rows = stack([election.ballots.groupBy("id").agg(entries()), election.barred, election.askers])
+        rows = stack([election.ballots.groupBy("id").agg(entries()), election.askers])
         cells = Vectors(stack([election.postings, election.targets]), election.fixed_rows)
-        found = run_grid(
-            Queries(rows, election.asker_rows), cells, tile_function(vote_matches, rule=rule)
-        )
+        queries = Queries(rows, election.asker_rows, election.barred)
+        found = run_grid(queries, cells, tile_function(vote_matches, rule=rule))
     else:
         found = _vote_by_feature(election, rule)
     return found.selectExpr("id", "match_id", "rank", "similarity AS score")
@@ -96,16 +95,13 @@ def _vote_in_lanes(
 
     ballots = election.ballots.join(askers, "id", "left_semi")
     lists = stage(
-        election.postings.join(ballots.select("feature").distinct(), "feature", "left_semi")
+        election.postings.join(stage(ballots.select("feature").distinct()), "feature", "left_semi")
         .groupBy("feature", bucket(lanes, "id").alias("lane"))
         .agg(cells)
     )
     cast = stage(seated(ballots.join(lists.select("feature", "lane"), "feature")))
-    asked = [
-        cast.groupBy("tile", "id").agg(entries()),
-        seated(election.barred.join(askers, "id").withColumn("lane", bucket(lanes, "barred_id"))),
-        seated(askers.withColumn("lane", each_below(lanes))),
-    ]
+    asked = [cast.groupBy("tile", "id").agg(entries()), seated(askers.withColumn("lane", each_below(lanes)))]
+    barred = seated(election.barred.join(askers, "id").withColumn("lane", bucket(lanes, "barred_id")))
     unvoted = (
         stack([election.postings.limit(0), head])
         .groupBy(bucket(lanes, "id").alias("lane"), F.expr(f"position div {PARCEL_CELLS} AS piece"))
@@ -116,7 +112,7 @@ def _vote_in_lanes(
     )
     voted = cast.select("tile", "feature", "lane").distinct().join(lists, ["feature", "lane"])
     function = tile_function(vote_matches, rule=rule)
-    found = run_tiles(stack(asked), stack([voted, unvoted]), blocks * lanes, function)
+    found = run_tiles(stack(asked), stack([voted, unvoted]), blocks * lanes, function, barred)
     if lanes == 1:
         return found
     return top_k(found, ["id"], [best_first("similarity"), "match_id"], rule.n)

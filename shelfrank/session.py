@@ -18,7 +18,7 @@ _RUNTIME_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Many small stages feed a join that fans out, so keep them spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Ids and stars compress well, so judge what may be broadcast by more than its size on disk.
+    # Ids and stars compress well, so their size on disk understates what a broadcast would take.
     "spark.sql.sources.fileCompressionFactor": "5",
     # Lower-case with the JVM's tables: loading those of ICU stalls each new executor for seconds.
     "spark.sql.icu.caseMappings.enabled": "false",

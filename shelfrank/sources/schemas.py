@@ -9,13 +9,14 @@ class Layout:
 
     A file must have the ``required`` columns. Of the others, those in ``if_present`` are left out
     when the file lacks them, because jobs then work differently; the rest are filled with nulls.
-    An ``optional`` table may be absent altogether.
+    An ``optional`` table may be absent altogether. ``alias`` is another name for its file.
     """
 
     columns: dict[str, str]
     required: tuple[str, ...]
     if_present: tuple[str, ...] = ()
     optional: bool = False
+    alias: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -31,6 +32,9 @@ RATING_HEADERS = {
     "rated_at": ("timestamp",),
 }
 
+# Patterns for what catalog suppliers call these columns. The leftmost match is taken.
+CATALOG_HEADERS = {"source_book_id": r".+_book_id", "tag_count": "count"}
+
 # The shop's review export: what its file name contains, and the only headers that count in it.
 REVIEW_FILE_MARK = "Books_rating.csv"
 REVIEW_HEADERS = {"user_id": "User_id", "title": "Title", "rating": "review/score"}
@@ -82,7 +86,7 @@ LAYOUTS = {
         optional=True,
     ),
     "tag_names": Layout(
-        {"tag_id": "bigint", "tag_name": "string"}, ("tag_id", "tag_name"), optional=True
+        {"tag_id": "bigint", "tag_name": "string"}, ("tag_id", "tag_name"), optional=True, alias="tags"
     ),
     "stop_words": Layout({"word": "string"}, ("word",)),
     "score_pairs": Layout({"user_id": "bigint", "book_id": "bigint"}, ("user_id", "book_id")),

@@ -1,7 +1,6 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import contextvars
-import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,11 +13,6 @@ from shelfrank.sources.files import OwnFolder
 _scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch", default=None)
 
 
-@functools.cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="shelfrank-", ignore_cleanup_errors=True)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -26,7 +20,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_folder().name
+    folder = tempfile.mkdtemp(prefix="shelfrank-")
+    context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -1,5 +1,6 @@
 """Input tables: ``NAME.parquet`` or ``NAME.csv`` in one folder, each a file or a folder of files."""
 
+import re
 import warnings
 from dataclasses import replace
 
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.session import apply_defaults
 from shelfrank.sources import files
-from shelfrank.sources.schemas import LAYOUTS, RATING_HEADERS, Layout
+from shelfrank.sources.schemas import CATALOG_HEADERS, LAYOUTS, RATING_HEADERS, Layout
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """Where the table is, or None if the folder lacks it."""
-    paths = (f"{data_dir}/{name}.{kind}" for kind in ("parquet", "csv"))
+    names = filter(None, (name, LAYOUTS[name].alias))
+    paths = (f"{data_dir}/{stem}.{kind}" for stem in names for kind in ("parquet", "csv"))
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
@@ -37,6 +39,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         found = _with_standard_rating_columns(found)
         text_ids = dict.fromkeys(_text_ids(found, is_csv), "string")
         layout = replace(layout, columns=layout.columns | text_ids)
+    for column, pattern in CATALOG_HEADERS.items():
+        spellings = [header for header in found.columns if re.fullmatch(pattern, header)]
+        if spellings and column not in found.columns:
+            found = found.withColumnRenamed(spellings[0], column)
     return _conform(found, layout, name)
 
 

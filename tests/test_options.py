@@ -90,7 +90,8 @@ def test_ratings_by_title_use_the_catalog_by_title(spark, tmp_path):
     write_site(tmp_path, books=books, book_tags=[], tag_names=[], stop_words=[])
     (tmp_path / "ratings.csv").write_text("user_id,title,rating\nx,Aa,5\ny,Bb,4\ny,Cc,2")
     lists = recommendation.recommend_content(spark, str(tmp_path), user_id="x")
-    assert_same_rows(lists.selectExpr("rank", "book_id", "confidence > 0"), [(1, "Bb", True), (2, "Cc", False)])
+    found = lists.selectExpr("rank", "book_id", "confidence > 0")
+    assert_same_rows(found, [(1, "Bb", True), (2, "Cc", False)])
 
 
 def test_quality_warnings_are_logged(spark, tmp_path, caplog):

@@ -77,6 +77,17 @@ def test_zeros_take_places_ahead_of_negative_matches(spark, tile_cells, cells):
     assert_same_rows(found.drop("shared"), expected)
 
 
+@pytest.mark.parametrize("cells", [ONE_TILE, 1000])
+def test_a_lone_dissenter_gets_negative_neighbors(spark, tile_cells, cells):
+    tile_cells(cells)
+    vectors = np.abs(random_vectors(700, [1.0, 0.5, 0.1]))
+    vectors[5], vectors[6] = -vectors[5], 0
+    expected = exact_matches(vectors, SIGNED)
+    assert [rank for own, _, rank, _ in expected if own == 5] == [2, 3]
+    found = nearest_neighbors(as_vectors(spark, vectors), SIGNED, len(vectors))
+    assert_same_rows(found.drop("shared"), expected)
+
+
 @pytest.mark.parametrize("cells", [ONE_TILE, 1000])
 def test_largest_products_skip_barred_targets(spark, tile_cells, cells):
     tile_cells(cells)

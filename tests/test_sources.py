@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from shelfrank.plans import catalogs, content, ingestion, preparation, profiling, similarity
+from shelfrank.plans import catalogs, content, ingestion, preparation, profiling, recommendation, similarity
 from shelfrank.sources.exports import read_csv
 from shelfrank.sources.rating_files import read_lines
 from shelfrank.sources.scratch import scratch_path, scratch_scope, stage
 from shelfrank.sources.tables import read_table
 from shelfrank.sources.versions import VersionedFolder
+from tests import brute_force as bf
 from tests.helpers import assert_same_rows, json_records, rows_of
 from tests.small_site import START, odd_tables, write_site, write_table
 
@@ -57,14 +58,40 @@ def test_prepared_csv_reads_back_and_a_rerun_replaces_it(spark, odd_site, tmp_pa
     preparation.prepare_datasets(spark, odd_site.data_dir, output_dir=output)
     for name, job in (("books", catalogs.books_with_tags), ("ratings", preparation.preprocess_ratings)):
         saved = job(spark, odd_site.data_dir)
-        read = read_csv(spark, f"{current(spark, output)}/{name}", saved.schema)
+        read = read_csv(spark, f"{current(spark, output)}/{name}.csv", saved.schema)
         assert_same_rows(blanks_alike(read), blanks_alike(saved))
 
     only_ratings = write_site(tmp_path / "in", ratings=odd_tables()["ratings"])
     with pytest.warns(UserWarning, match="going on without it"):
         report = preparation.prepare_datasets(spark, only_ratings, output_dir=output)
     assert ("books", 0, 0, None) in rows_of(report)
-    assert os.listdir(current(spark, output)) == ["ratings"]
+    assert os.listdir(current(spark, output)) == ["ratings.csv"]
+
+
+def test_jobs_can_start_from_the_prepared_csv(spark, odd_site, tmp_path):
+    keep_all = {"min_user_ratings": 1, "min_book_ratings": 1}
+    preparation.prepare_datasets(spark, odd_site.data_dir, output_dir=str(tmp_path), **keep_all)
+    for job in (preparation.split_temporal, content.content_strings):
+        assert_same_rows(job(spark, str(tmp_path)), job(spark, odd_site.data_dir))
+
+
+def test_delivered_files_lead_to_lists_for_text_user_ids(spark, odd_site, tmp_path):
+    pairs = {(f"u{user}", book): rating for (user, book), rating in odd_site.pairs.items()}
+    lines = ["User_id,Id,Rating", *(f"{user},{book},{rating}" for (user, book), rating in pairs.items())]
+    (tmp_path / "drop.csv").write_text("\r\n".join(lines))
+    table = str(tmp_path / "table")
+    ingestion.ingest_rating_files(spark, "", files_dir=str(tmp_path / "drop.csv"), output_dir=table)
+    model = bf.Collaborative(pairs, minimum=3)
+    users = {user for user, _ in pairs}
+    expected = [(u, rank, *entry) for u in users for rank, entry in enumerate(model.recommend(u, 10), 1)]
+    assert_same_rows(recommendation.recommend_collaborative(spark, table), expected)
+
+
+def test_a_suppliers_own_headers_are_recognised(spark, tmp_path):
+    (tmp_path / "books.csv").write_text("book_id,shop_book_id,best_book_id,title\n1,70,2,One")
+    (tmp_path / "book_tags.csv").write_text("shop_book_id,tag_id,count\n70,5,9\n1,6,9")
+    (tmp_path / "tags.csv").write_text("tag_id,tag_name\n5,right\n6,wrong")
+    assert catalogs.books_with_tags(spark, str(tmp_path)).first().tags == "right"
 
 
 def test_tags_match_on_the_book_id_without_a_source_id(spark, tmp_path):
@@ -92,7 +119,7 @@ def test_ingestion_quarantines_reports_and_can_be_rerun(spark, odd_site, tmp_pat
         ingestion.ingest_rating_files(spark, odd_site.data_dir, output_dir=str(tmp_path))
     ratings, quarantine, unloadable = (
         spark.read.parquet(f"{current(spark, tmp_path)}/{part}")
-        for part in ("ratings", "quarantine", "unloadable_files")
+        for part in ("ratings.parquet", "quarantine", "unloadable_files")
     )
     audit = odd_site.rating_file_audit()
     assert_same_rows(ratings, odd_site.ingest_rating_files())

@@ -37,7 +37,8 @@ def hybrid(session, tmp_path_factory):
     ratings = [(user, book, stars) for user, read in HISTORIES.items() for book, stars in read.items()]
     books = [(book, None, text) for book, text in TEXTS.items()]
     empty = dict.fromkeys(("book_tags", "tag_names", "stop_words"), ())
-    inputs = Inputs(session, write_site(tmp_path_factory.mktemp("six"), ratings=ratings, books=books, **empty))
+    data_dir = write_site(tmp_path_factory.mktemp("six"), ratings=ratings, books=books, **empty)
+    inputs = Inputs(session, data_dir)
     with scratch_scope(session):
         yield HybridModel.fit(inputs.pairs, inputs.catalog, inputs.stop_words)
 
