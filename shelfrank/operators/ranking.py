@@ -52,7 +52,7 @@ def number_rows(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
 
 
 def hand_out(recipients: DataFrame, short_list: DataFrame) -> DataFrame:
-    """Give every recipient the rows of the same ``top_n`` result."""
+    """Give every recipient the same few rows, such as a ``top_n`` result."""
     rows = short_list.agg(F.collect_list(F.struct(*short_list.columns))).scalar()
     return recipients.withColumn("_list", rows).select(*recipients.columns, F.inline("_list"))
 

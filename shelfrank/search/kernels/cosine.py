@@ -124,6 +124,8 @@ class _Scorer:
             features, weights = features[~is_long], weights[~is_long]
         scanned, products, ours = self.postings.chain(features, weights)
         products *= ours
+        if len(scanned) > self.tile.target_count // 6 and not self.rule.min_shared:
+            return self._add_up_densely(scanned, products, looked_up, barred)
         mass = sum(weight * weight for _, weight in looked_up)
         if mass < floor**2 or len(looked_up) < self.rule.min_shared:
             return self._add_up(scanned, products, looked_up, barred)
@@ -142,6 +144,16 @@ class _Scorer:
                 return self._add_up(np.concatenate(deeper), products, looked_up, barred)
         return found
 
+    def _add_up_densely(
+        self, targets: np.ndarray, products: np.ndarray, looked_up: list, barred: np.ndarray
+    ) -> _Candidates:
+        """Score all targets, which is quickest for a query that touches many of them anyway."""
+        scores = np.bincount(targets, products, self.tile.target_count)
+        for long_list, weight in looked_up:
+            scores += weight * long_list.weight_of
+        scores[barred] = 0
+        return _Candidates(self.tile.everyone, scores, None, entry_score(scores, self.rule.k))
+
     def _add_up(
         self, targets: np.ndarray, products: np.ndarray, looked_up: list, barred: np.ndarray
     ) -> _Candidates:
@@ -183,7 +195,7 @@ def cosine_matches(
         best = found.best(query, found.scores >= max(floor, found.to_beat), rule.k)
         missing = (rule.k or 0) - len(best.targets)
         if missing > 0 and rule.fill:
-            lowest = np.arange(min(rule.k + len(barred), tile.target_count))
+            lowest = tile.everyone[: rule.k + len(barred)]
             spare = np.setdiff1d(lowest, np.concatenate([best.targets, barred]))[:missing]
             best = Matches(query, np.concatenate([best.targets, spare]), np.pad(best.scores, (0, len(spare))))
         elif missing > 0 and rule.signed:

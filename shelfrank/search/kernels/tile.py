@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 STEP = 1e-9
 
 _OUTPUT_ROWS = 100_000
+_STRIPES_PER_PLACE = 32
 
 
 class Matches(NamedTuple):
@@ -93,6 +94,7 @@ class Tile:
         self.queries = Lists(askers, asked, asked_weights.to_numpy(), self.query_count, add=True)
         barred = _codes(pc.list_flatten(rows["barred"]), self.target_ids)
         self.barred = Lists(self._owners("barred"), barred, np.zeros(len(barred)), self.query_count)
+        self.everyone = np.arange(self.target_count)
         self._slots = np.zeros(self.target_count, np.int64)
 
     def _owners(self, column: str) -> np.ndarray:
@@ -122,7 +124,12 @@ class Tile:
 
 def entry_score(scores: np.ndarray, k: int | None) -> float:
     """No score below this is among the ``k`` best, not even by a tie."""
-    return -np.inf if k is None or len(scores) < k else np.partition(scores, -k)[-k] - STEP
+    if k is None or len(scores) < k:
+        return -np.inf
+    if len(scores) > 4 * (stripes := _STRIPES_PER_PLACE * k):
+        # The k best stripes hold k scores as high as their maxima, which are far quicker to select from.
+        scores = scores[: len(scores) // stripes * stripes].reshape(-1, stripes).max(axis=0)
+    return np.partition(scores, -k)[-k] - STEP
 
 
 def best_places(places: np.ndarray, targets: np.ndarray, scores: np.ndarray, k: int | None):

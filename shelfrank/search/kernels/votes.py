@@ -28,8 +28,7 @@ def vote_matches(tile: Tile, rule: VoteRule) -> Iterator[Matches]:
     """The best of all targets in the tile for each query, with votes or without."""
     target_bases = np.zeros(tile.target_count)
     target_bases[tile.cell_targets] = pc.struct_field(tile.cells, "base").to_numpy()
-    everyone = np.arange(tile.target_count)
-    by_base = best_places(everyone, everyone, target_bases, None)
+    by_base = best_places(tile.everyone, tile.everyone, target_bases, None)
     taken_by = np.full(tile.target_count, -1)
 
     for query, base in enumerate(tile.query_bases().tolist()):

@@ -15,7 +15,12 @@ pytest.register_assert_rewrite("tests.helpers", "tests.quality")
 def session(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.default.parallelism": "3",
+        "spark.driver.memory": "2g",
+        # The inputs are tiny, so quick compilation counts for more than quick code.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+        ),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Results must not depend on the time zone, so the tests use one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",

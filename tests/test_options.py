@@ -11,6 +11,7 @@ from shelfrank.operators.splits import random_split
 from shelfrank.plans import (
     content,
     evaluation,
+    learning,
     prediction,
     preparation,
     profiling,
@@ -94,6 +95,12 @@ def test_ratings_by_title_use_the_catalog_by_title(spark, tmp_path):
     assert_same_rows(found, [(1, "Bb", True), (2, "Cc", False)])
 
 
+def test_fewer_books_than_themes_get_one_each(spark, tmp_path):
+    data_dir = write_site(tmp_path, **odd_tables() | {"ratings": [(1, book, 4) for book in (6, 7, 10, 11)]})
+    themes = dict(row[:2] for row in rows_of(learning.book_content_clusters(spark, data_dir)))
+    assert themes[6] == themes[7] and len(set(themes.values())) == 3
+
+
 def test_quality_warnings_are_logged(spark, tmp_path, caplog):
     data_dir = write_site(tmp_path, ratings=[(n, n, 5) for n in range(200)])
     assert profiling.validation_report(spark, data_dir).first().warning_count == 4
