@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import clip
-from shelfrank.operators.profiling import side_by_side
+from shelfrank.operators.combining import side_by_side
 from shelfrank.sources.bundles import load_bundle, save_bundle
 from shelfrank.sources.scratch import stage
 

@@ -10,7 +10,8 @@ from shelfrank.models.base import LIST_COLUMNS, Component
 from shelfrank.models.matrix import RatingMatrix
 from shelfrank.operators.catalog import best_by_ratings
 from shelfrank.operators.cleaning import PAIR
-from shelfrank.operators.ranking import hand_out, stack, top_k
+from shelfrank.operators.combining import hand_out, stack
+from shelfrank.operators.ranking import top_k
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.kernels.votes import VoteRule
 from shelfrank.search.votes import Election, best_by_votes

@@ -9,7 +9,8 @@ from shelfrank.functions.scores import NEUTRAL_STARS, best_first, clip, stars_fr
 from shelfrank.models.base import LIST_COLUMNS, Component
 from shelfrank.operators.catalog import Catalog, best_by_catalog
 from shelfrank.operators.cleaning import PAIR
-from shelfrank.operators.ranking import hand_out, stack, top_k
+from shelfrank.operators.combining import hand_out, stack
+from shelfrank.operators.ranking import top_k
 from shelfrank.operators.tfidf import TextSettings, fit_vocabulary, vectorize, weigh_terms
 from shelfrank.search.anchors import RECALL, pairs_above, search_heaviest_terms
 from shelfrank.search.kernels.cosine import MatchRule

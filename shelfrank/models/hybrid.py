@@ -14,7 +14,8 @@ from shelfrank.models.content import ContentModel
 from shelfrank.models.matrix import RatingMatrix
 from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.cleaning import PAIR
-from shelfrank.operators.ranking import stack, top_k
+from shelfrank.operators.combining import stack
+from shelfrank.operators.ranking import top_k
 from shelfrank.operators.tfidf import TextSettings
 from shelfrank.session import concurrently
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.models.base import LIST_COLUMNS, Component, Recommender, shorten
 from shelfrank.models.hybrid import DEPTH_FACTOR, HybridModel
-from shelfrank.operators.ranking import stack
+from shelfrank.operators.combining import stack
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import stage
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from shelfrank.functions.scores import rank_key
 from shelfrank.models.content import BookVectors
-from shelfrank.operators.ranking import hand_out, stack
+from shelfrank.operators.combining import hand_out, stack
 from shelfrank.operators.splits import SEED
 from shelfrank.sources.bundles import save_bundle
 from shelfrank.sources.scratch import stage

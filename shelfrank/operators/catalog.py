@@ -18,7 +18,8 @@ from shelfrank.functions.scores import (
     without_nan,
 )
 from shelfrank.operators.cleaning import valid_ratings
-from shelfrank.operators.ranking import stack, top_n
+from shelfrank.operators.combining import stack
+from shelfrank.operators.ranking import top_n
 from shelfrank.sources.scratch import stage
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import MAX_STARS, MIN_STARS, is_valid_rating, without_nan
-from shelfrank.operators.ranking import stack
+from shelfrank.operators.combining import stack
 from shelfrank.sources.scratch import stage
 
 PAIR = ["user_id", "book_id"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.cleaning import PAIR
-from shelfrank.operators.ranking import stack
+from shelfrank.operators.combining import stack
 from shelfrank.sources.scratch import stage
 
 _STEPS_PER_PASS = 8

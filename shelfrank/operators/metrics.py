@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import NOISE, as_column
 from shelfrank.operators.cleaning import PAIR
-from shelfrank.operators.ranking import stack, top_k
+from shelfrank.operators.combining import stack
+from shelfrank.operators.ranking import top_k
 from shelfrank.operators.similarity import similarity_matrix
 from shelfrank.session import concurrently, tasks_for
 from shelfrank.sources.scratch import stage

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.dates import utc_month
 from shelfrank.functions.scores import MAX_STARS, MIN_STARS, finite, spread
 from shelfrank.operators.cleaning import PAIR, valid_ratings
-from shelfrank.operators.ranking import stack
+from shelfrank.operators.combining import side_by_side, stack
 
 
 class QualityRule(NamedTuple):
@@ -105,12 +105,6 @@ def _sparsity(ratings: DataFrame) -> DataFrame:
     )
 
 
-def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row frames."""
-    rows = stack(summaries)
-    return rows.selectExpr(*(f"max({name}) AS {name}" for name in rows.columns))
-
-
 def profile(ratings: DataFrame) -> DataFrame:
     """One wide row: size, star distribution, sparsity, and activity per user and per book."""
     rows = _with_finite_stars(ratings)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import bucket, rank_key, reaches, snap_to_zero
-from shelfrank.operators.ranking import stack
+from shelfrank.operators.combining import stack
 from shelfrank.session import tasks_for
 from shelfrank.sources.scratch import stage
 

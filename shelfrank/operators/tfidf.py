@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.text import squeeze_spaces, terms_of
 from shelfrank.operators.catalog import Catalog
-from shelfrank.operators.ranking import stack, top_n
+from shelfrank.operators.combining import stack
+from shelfrank.operators.ranking import top_n
 from shelfrank.sources.scratch import stage
 
 MAX_TERMS = 5000

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.cleaning import PAIR, valid_ratings
-from shelfrank.operators.ranking import stack
+from shelfrank.operators.combining import stack
 
 # What decides between two versions, in order. Null is lowest.
 RATING_VERSION = ("rated_at", "update_id", "rating")

@@ -17,7 +17,7 @@ from shelfrank.operators.catalog import (
     rated_book_ids,
 )
 from shelfrank.operators.cleaning import rating_pairs, valid_ratings
-from shelfrank.operators.profiling import side_by_side
+from shelfrank.operators.combining import side_by_side
 from shelfrank.operators.ranking import top_n
 from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.exports import publish_json

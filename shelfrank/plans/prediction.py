@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.models.collaborative import NEIGHBORS, NeighborSettings
 from shelfrank.models.hybrid import Blend
 from shelfrank.operators.cleaning import rating_pairs
-from shelfrank.operators.ranking import stack
+from shelfrank.operators.combining import stack
 from shelfrank.operators.tfidf import MAX_TERMS, TextSettings
 from shelfrank.plans.fitting import Recipe
 from shelfrank.plans.inputs import Inputs

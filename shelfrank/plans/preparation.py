@@ -14,9 +14,9 @@ from shelfrank.operators.cleaning import (
     retention,
     sweep_min_counts,
 )
+from shelfrank.operators.combining import stack
 from shelfrank.operators.metrics import RELEVANT_STARS
 from shelfrank.operators.normalization import normalize, summed_cells
-from shelfrank.operators.ranking import stack
 from shelfrank.operators.splits import SEED, TEST_SHARE, random_split, stable_split, temporal_split
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import concurrently

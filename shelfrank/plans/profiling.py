@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.cleaning import PAIR
+from shelfrank.operators.combining import stack
 from shelfrank.operators.profiling import (
     QUALITY_RULES,
     monthly_size_estimates,
@@ -15,7 +16,6 @@ from shelfrank.operators.profiling import (
     rating_stats,
     star_distribution,
 )
-from shelfrank.operators.ranking import stack
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import stage

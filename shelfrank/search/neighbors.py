@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import bucket, rank_key
-from shelfrank.operators.ranking import stack, top_k
+from shelfrank.operators.combining import stack
+from shelfrank.operators.ranking import top_k
 from shelfrank.operators.similarity import unit_vectors
 from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
 from shelfrank.search.kernels.tile import tile_function

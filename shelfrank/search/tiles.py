@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import best_first, bucket
-from shelfrank.operators.ranking import stack, top_k
+from shelfrank.operators.combining import stack
+from shelfrank.operators.ranking import top_k
 from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
 from shelfrank.search.kernels.factors import product_matches
 from shelfrank.search.kernels.tile import tile_function

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import best_first, bucket
-from shelfrank.operators.ranking import number_rows, stack, top_k
+from shelfrank.operators.combining import stack
+from shelfrank.operators.ranking import number_rows, top_k
 from shelfrank.search.kernels.tile import tile_function
 from shelfrank.search.kernels.votes import VoteRule, vote_matches
 from shelfrank.search.tiles import (

@@ -27,9 +27,13 @@ _RUNTIME_SETTINGS = {
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Preferences for a session that the library starts itself.
+_OWN_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # The feeds accept redeliveries of any age, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,13 +48,14 @@ def build_session(
     builder = SparkSession.builder.appName("shelfrank")
     if master:
         builder = builder.master(master)
-    chosen = {**_STARTUP_SETTINGS, **_RUNTIME_SETTINGS, **(settings or {})}
-    return builder.config(map=chosen).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark, _RUNTIME_SETTINGS | _OWN_SESSION_SETTINGS)
+    return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Give a session made elsewhere the runtime settings, unless its owner chose values for them."""
-    for key, value in _RUNTIME_SETTINGS.items():
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = _RUNTIME_SETTINGS) -> None:
+    """Give a session the settings for which its owner has not chosen a value."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

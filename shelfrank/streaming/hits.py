@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import DAY_MICROS, period_number
 from shelfrank.operators.cleaning import PAIR, valid_ratings
+from shelfrank.operators.combining import stack
 from shelfrank.operators.metrics import RELEVANT_STARS
-from shelfrank.operators.ranking import stack
 from shelfrank.session import concurrently
 from shelfrank.sources.schemas import LAYOUTS
 from shelfrank.sources.scratch import stage
@@ -50,13 +50,10 @@ def stream_list_hits(
             .groupBy(*PAIR, period_number("rated_at", window).alias("period"))
             .agg(F.min(time).alias("first"), F.max(time).alias("last"))
         )
-        matched = stack(
-            [
-                _followed(new_entries, stack([spans.read(batch), new_spans]), window),
-                _followed(entries.read(batch), new_spans, window),
-            ]
-        )
-        new_hits = matched.distinct().join(hits.read(batch), "entry_id", "left_anti")
+        their_spans = stack([spans.read(batch, new_entries.select(*PAIR)), new_spans])
+        meetings = (new_entries, their_spans), (entries.read(batch), new_spans)
+        found = stage(stack(_followed(*sides, window) for sides in meetings).distinct())
+        new_hits = found.join(hits.read(batch, found.select("entry_id")), "entry_id", "left_anti")
         writes = {entries: new_entries, spans: new_spans, hits: new_hits}
         concurrently(spark, *(partial(table.write, batch, new) for table, new in writes.items()))
 

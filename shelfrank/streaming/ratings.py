@@ -14,8 +14,8 @@ from shelfrank.models.collaborative import CollaborativeModel, NeighborSettings
 from shelfrank.models.matrix import RatingMatrix
 from shelfrank.operators.catalog import published_users
 from shelfrank.operators.cleaning import PAIR, valid_ratings
+from shelfrank.operators.combining import stack
 from shelfrank.operators.profiling import QUALITY_RULES
-from shelfrank.operators.ranking import stack
 from shelfrank.operators.upserts import RATING_VERSION, latest
 from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.scratch import stage

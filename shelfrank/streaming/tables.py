@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators.ranking import stack
+from shelfrank.operators.combining import stack
 from shelfrank.operators.upserts import latest
 from shelfrank.sources.scratch import stage
 from shelfrank.sources.tables import empty_table
@@ -27,9 +27,13 @@ class AppendTable:
         self._folder = VersionedFolder(spark, path)
         self._empty = empty_table(spark, f"{ddl}, version bigint")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as batch number ``before`` found it."""
-        return self._rows(self._versions(before)).drop("version")
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table now, or as batch number ``before`` found it.
+
+        ``matching`` keeps the rows that agree with one of its own, so that a small batch filters
+        the table as it is scanned and never has it shuffled.
+        """
+        return self._rows(self._versions(before), matching).drop("version")
 
     def write(self, batch: int, rows: DataFrame) -> None:
         if batch + 1 not in self._folder.versions():
@@ -45,10 +49,13 @@ class AppendTable:
         versions = self._folder.versions()
         return {n: folder for n, folder in versions.items() if before is None or n <= before}
 
-    def _rows(self, versions: dict[int, str]) -> DataFrame:
+    def _rows(self, versions: dict[int, str], matching: DataFrame | None) -> DataFrame:
         if not versions:
             return self._empty
-        return self._folder.spark.read.schema(self._empty.schema).parquet(*versions.values())
+        rows = self._folder.spark.read.schema(self._empty.schema).parquet(*versions.values())
+        if matching is None:
+            return rows
+        return rows.join(stage(matching.distinct()), matching.columns, "left_semi").select(*rows.columns)
 
 
 class KeyedTable(AppendTable):
@@ -59,16 +66,13 @@ class KeyedTable(AppendTable):
         self._keys = list(keys)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """``matching``, with some or all of the key columns, picks rows before they are resolved."""
+        """Here ``matching`` may have key columns only."""
         versions = self._versions(before)
         snapshot = max((n for n in versions if n % SNAPSHOT_EVERY == 0), default=0)
         needed = {n: folder for n, folder in versions.items() if n >= snapshot}
-        rows = self._rows(needed)
-        if needed and matching is not None:
-            rows = rows.join(stage(matching.distinct()), matching.columns, "left_semi")
-        if len(needed) > 1:
-            rows = latest(rows, self._keys, ["version"])
-        return rows.select(*self._empty.columns[:-1])
+        rows = self._rows(needed, matching)
+        current = latest(rows, self._keys, ["version"]) if len(needed) > 1 else rows
+        return current.select(*rows.columns).drop("version")
 
     def write(self, batch: int, rows: DataFrame) -> None:
         if batch >= 0 and (batch + 1) % SNAPSHOT_EVERY == 0:

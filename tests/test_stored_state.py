@@ -5,10 +5,15 @@ import shutil
 
 import pytest
 
+from shelfrank.models.baseline import BiasModel
+from shelfrank.models.factors import FactorModel
+from shelfrank.models.reranker import Reranker
 from shelfrank.models.store import ServingStore
-from shelfrank.plans import maintenance, serving
+from shelfrank.plans import learning, maintenance, serving
+from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.scratch import scratch_scope
 from shelfrank.sources.versions import VersionedFolder
+from tests import quality
 from tests.helpers import SQL_FILES, assert_same_rows, json_records, rows_of, run_sql
 from tests.small_site import odd_tables, write_site
 
@@ -50,6 +55,28 @@ def test_a_missing_part_is_named(spark, store_dir, tmp_path, part):
         ServingStore.open(spark, str(damaged))
 
 
+def test_saved_biases_predict_the_same(spark, odd_site, tmp_path):
+    predicted = learning.bias_baseline(spark, odd_site.data_dir, model_dir=str(tmp_path))
+    quality.bias_baseline(rows_of(predicted), odd_site)
+    model = BiasModel.load(spark, VersionedFolder(spark, str(tmp_path)).current())
+    assert_same_rows(model.predict(predicted.drop("predicted_rating")), predicted)
+
+
+def test_factors_learned_under_aliases_are_saved_whole(spark, sample_site, tile_cells, tmp_path):
+    tile_cells(500)
+    lists = learning.latent_factor_recommend(spark, sample_site.data_dir, model_dir=str(tmp_path))
+    quality.latent_factor_recommend(rows_of(lists), sample_site)
+    model = FactorModel.load(spark, VersionedFolder(spark, str(tmp_path)).current())
+    train, _ = Inputs(spark, sample_site.data_dir).holdout()
+    assert_same_rows(model.best_unread(train, 10), lists)
+
+
+def test_a_saved_reranker_loads_again(spark, tmp_path):
+    reranker = Reranker({"readers": 0.7, "place": -0.2}, -5.0)
+    reranker.save(spark, str(tmp_path))
+    assert Reranker.load(spark, str(tmp_path)) == reranker
+
+
 @pytest.mark.parametrize(
     ("job", "feed"),
     [
