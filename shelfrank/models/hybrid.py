@@ -37,6 +37,10 @@ class Blend:
     cb_weight: float | None = None
     full_history: int = 10
 
+    def __post_init__(self):
+        if (self.cf_weight is None) != (self.cb_weight is None) or self.full_history < 1:
+            raise ValueError("A blend takes both weights or neither, and a full history of at least 1")
+
     @classmethod
     def fixed(cls, cf_weight: float, cb_weight: float) -> "Blend":
         """The same weights for everybody, rescaled with a warning unless they add up to about 1."""

@@ -1 +1,11 @@
-"""Nearest-vector search: Spark cuts the work into bounded tiles, numpy scores each tile."""
+"""Top-k search: Spark cuts the work into bounded tiles, and numpy scores each tile.
+
+A vector is a set of *cells*, each a weight on a *feature*: a user's centred stars per book, a book's
+per reader, or a book's TF-IDF per term. A *query* is a vector that wants its best *targets*. The
+*posting list* of a feature is the targets' cells on it. A *tile* is what one task gets: a block of
+queries, and the target cells that they need, packed into *parcels*. A *shard* is a tile's worth of
+whole targets.
+
+A join and a window could state the same search, but would shuffle and sort one row for every two
+vectors that overlap, only to keep k of them per query.
+"""

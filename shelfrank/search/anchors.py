@@ -19,6 +19,7 @@ from shelfrank.search.kernels.tile import tile_function
 from shelfrank.search.tiles import (
     Queries,
     Vectors,
+    as_parcels,
     cell,
     each_below,
     merge_matches,
@@ -134,10 +135,11 @@ def _search_anchored(
     parcels = (
         targets.cells.groupBy("id")
         .agg(F.collect_list(cell()).alias("cells"))
+        .transform(as_parcels)
         .join(homes, "id")
         .join(copies, "shard")
         .withColumn("block", each_below(F.col("blocks")))
-        .select(tile, "cells")
+        .select("*", tile)
     )
     tiles = copies.agg(F.sum("blocks")).first()[0] or 1
     search = tile_function(cosine_matches, rule=rule)

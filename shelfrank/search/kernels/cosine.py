@@ -8,7 +8,12 @@ import numpy as np
 
 from shelfrank.search.kernels.tile import STEP, Lists, Matches, Tile, best_places, entry_score
 
+# A posting list is long above this length and this share of the targets. The share bounds the
+# lookup tables of all long lists at eight times the size of the tile.
 _LONG_LIST = 512
+_LONG_SHARE = 1 / 8
+# Products per target from which a query is summed over all targets.
+_DENSE_SHARE = 1 / 6
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -90,19 +95,20 @@ def _without_spare_copies(postings: Lists, target_count: int, keep: int) -> List
     is_needed = np.ones(target_count, bool)
     is_needed[order[keep:]] = prints[order[keep:]] != prints[order[:-keep]]
     kept = is_needed[postings.members]
-    if kept.mean() > 0.99:
+    if kept.all():
         return postings
     return Lists(postings.owners[kept], postings.members[kept], postings.weights[kept], len(postings.lengths))
 
 
 class _Scorer:
+    """Finds and scores the candidates of one query after another."""
+
     def __init__(self, tile: Tile, rule: MatchRule):
         self.tile, self.rule, self.postings = tile, rule, tile.postings
         if rule.k and tile.postings.lengths.max(initial=0) > _LONG_LIST:
             keep = rule.k + tile.barred.lengths.max(initial=0)
             self.postings = _without_spare_copies(tile.postings, tile.target_count, keep)
-        # The share bounds the lookup tables at eight times the size of the tile.
-        self.is_long = self.postings.lengths > max(_LONG_LIST, tile.target_count // 8)
+        self.is_long = self.postings.lengths > max(_LONG_LIST, tile.target_count * _LONG_SHARE)
         self.long_lists = {
             feature: _LongList(*self.postings.of(feature), tile.target_count)
             for feature in np.flatnonzero(self.is_long)
@@ -124,7 +130,7 @@ class _Scorer:
             features, weights = features[~is_long], weights[~is_long]
         scanned, products, ours = self.postings.chain(features, weights)
         products *= ours
-        if len(scanned) > self.tile.target_count // 6 and not self.rule.min_shared:
+        if len(scanned) > self.tile.target_count * _DENSE_SHARE and not self.rule.min_shared:
             return self._add_up_densely(scanned, products, looked_up, barred)
         mass = sum(weight * weight for _, weight in looked_up)
         if mass < floor**2 or len(looked_up) < self.rule.min_shared:

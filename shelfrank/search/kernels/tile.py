@@ -29,12 +29,14 @@ class Matches(NamedTuple):
 
 
 class Lists:
-    """Weighted members grouped by owner; repeats are added up or, without ``add``, counted once.
+    """Weighted members of ``count`` owners; repeats are added up or, without ``add``, counted once.
 
     Members are sorted, so later sums do not depend on the order in which rows were delivered.
     """
 
-    def __init__(self, owners, members, weights, owner_count: int, add: bool = False):
+    def __init__(
+        self, owners: np.ndarray, members: np.ndarray, weights: np.ndarray, count: int, add: bool = False
+    ):
         keys = (owners << 32) | members
         order = np.argsort(keys)
         # An unknown owner or member has the code -1, which makes the key negative.
@@ -44,7 +46,7 @@ class Lists:
             firsts = np.flatnonzero(np.concatenate([[True], ~repeats]))
             keys, weights = keys[firsts], np.add.reduceat(weights, firsts) if add else weights[firsts]
         self.owners, self.members, self.weights = keys >> 32, keys & 0xFFFFFFFF, weights
-        self.lengths = np.bincount(self.owners, minlength=owner_count)
+        self.lengths = np.bincount(self.owners, minlength=count)
         self.ends = self.lengths.cumsum()
         self.starts = self.ends - self.lengths
 
@@ -57,7 +59,7 @@ class Lists:
         span = slice(self.starts[owner], self.ends[owner])
         return self.members[span], self.weights[span]
 
-    def chain(self, owners: np.ndarray, factors: np.ndarray):
+    def chain(self, owners: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Members and weights of several lists in a row, and for each entry its list's factor."""
         lengths = self.lengths[owners]
         places = (self.ends[owners] - lengths.cumsum()).repeat(lengths)
@@ -65,7 +67,7 @@ class Lists:
         return self.members[places], self.weights[places], factors.repeat(lengths)
 
 
-def _codes(values, dictionary) -> np.ndarray:
+def _codes(values: pa.Array | pa.ChunkedArray, dictionary: pa.Array) -> np.ndarray:
     """Each value's place in the dictionary, or -1."""
     return pc.index_in(values, dictionary).fill_null(-1).to_numpy().astype(np.int64)
 
@@ -78,9 +80,8 @@ class Tile:
 
     def __init__(self, batches: Iterable[pa.RecordBatch]):
         self.rows = rows = pa.Table.from_batches(list(batches))
-        self.cells, entries = pc.list_flatten(rows["cells"]), pc.list_flatten(rows["entries"])
-        ids, features, weights = self.cells.flatten()[:3]
-        asked_features, asked_weights = entries.flatten()
+        ids, features, weights = (self.flat(f"cell_{name}") for name in ("id", "feature", "weight"))
+        asked_features, asked_weights = self.flat("entries").flatten()
         vocabulary = pc.unique(pa.chunked_array(features.chunks + asked_features.chunks, features.type))
         vocabulary = vocabulary.drop_null().sort()
         self.target_ids, self.query_ids = pc.unique(ids).sort(), pc.unique(rows["id"]).drop_null()
@@ -92,11 +93,14 @@ class Tile:
         )
         askers, asked = self._owners("entries"), _codes(asked_features, vocabulary)
         self.queries = Lists(askers, asked, asked_weights.to_numpy(), self.query_count, add=True)
-        barred = _codes(pc.list_flatten(rows["barred"]), self.target_ids)
+        barred = _codes(self.flat("barred"), self.target_ids)
         self.barred = Lists(self._owners("barred"), barred, np.zeros(len(barred)), self.query_count)
         self.everyone = np.arange(self.target_count)
         self._slots = np.zeros(self.target_count, np.int64)
 
+    def flat(self, column: str) -> pa.ChunkedArray:
+        return pc.list_flatten(self.rows[column])
+
     def _owners(self, column: str) -> np.ndarray:
         """The query of each element of a column of lists."""
         return self.row_queries.repeat(pc.list_value_length(self.rows[column]).to_numpy())
@@ -132,7 +136,7 @@ def entry_score(scores: np.ndarray, k: int | None) -> float:
     return np.partition(scores, -k)[-k] - STEP
 
 
-def best_places(places: np.ndarray, targets: np.ndarray, scores: np.ndarray, k: int | None):
+def best_places(places: np.ndarray, targets: np.ndarray, scores: np.ndarray, k: int | None) -> np.ndarray:
     """The first ``k`` of the places by rounded score, descending, then by target."""
     return places[np.lexsort((targets[places], -np.rint(scores[places] / STEP)))[:k]]
 

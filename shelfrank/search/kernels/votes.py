@@ -4,7 +4,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow.compute as pc
 
 from shelfrank.search.kernels.tile import Matches, Tile, best_places, entry_score
 
@@ -27,8 +26,9 @@ class VoteRule:
 def vote_matches(tile: Tile, rule: VoteRule) -> Iterator[Matches]:
     """The best of all targets in the tile for each query, with votes or without."""
     target_bases = np.zeros(tile.target_count)
-    target_bases[tile.cell_targets] = pc.struct_field(tile.cells, "base").to_numpy()
+    target_bases[tile.cell_targets] = tile.flat("cell_base").to_numpy()
     by_base = best_places(tile.everyone, tile.everyone, target_bases, None)
+    # The last query that had a vote or a bar on each target, so nothing needs clearing in between.
     taken_by = np.full(tile.target_count, -1)
 
     for query, base in enumerate(tile.query_bases().tolist()):

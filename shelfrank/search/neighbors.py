@@ -1,8 +1,8 @@
 """Exact nearest neighbours among rating vectors, without pairing up all readers of a bestseller.
 
-While all vectors fit one tile, blocks of queries are searched against a copy of them. Beyond that,
-each tile of queries is sent just the posting lists of its own features, so the traffic grows with
-the number of co-ratings and not with the square of the number of vectors.
+While all vectors fit a few tiles, blocks of queries are searched against copies of them. Beyond
+that, each tile of queries is sent just the posting lists of its own features, so the traffic grows
+with the number of co-ratings and not with the square of the number of vectors.
 
 A popular feature sends only the heaviest entries of its list. Every target that is sent brings its
 weights on the popular features along, so its score is exact. A target that was not sent shares
@@ -28,6 +28,7 @@ from shelfrank.search.tiles import (
     MAX_TILE_SHARE,
     Queries,
     Vectors,
+    as_parcels,
     cell,
     merge_matches,
     run_grid,
@@ -39,6 +40,8 @@ from shelfrank.search.tiles import (
 from shelfrank.session import tasks_for
 from shelfrank.sources.scratch import stage
 
+# Up to this many shards, looking in all of them is cheaper than routing the posting lists.
+_MAX_COPIED_SHARDS = 3
 # A target with more popular features than this is too costly to send along with each of its cells.
 _MAX_CARRIED = 32
 
@@ -55,7 +58,7 @@ def nearest_neighbors(
     def wanted(cells: DataFrame) -> DataFrame:
         return cells if only is None else cells.join(only, "id", "left_semi")
 
-    if shard_count(vectors) == 1:
+    if shard_count(vectors) <= _MAX_COPIED_SHARDS:
         queries = Vectors(wanted(vectors.cells), vectors.size).as_queries()
         return search_all(queries, vectors, rule, population)
     scaled = unit_vectors(vectors.cells)
@@ -102,6 +105,7 @@ class _PostingLists:
             .groupBy("feature")
             .agg(F.flatten(F.collect_list(entry)).alias("cells"))
             .withColumn("length", F.array_size("cells"))
+            .transform(as_parcels)
         )
         return cls(cells, dict(cells.groupBy("kind").count().collect()), heads, stage(parcels))
 

@@ -84,23 +84,30 @@ def each_below(count: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count).cast("int") - 1))
 
 
+def as_parcels(packed: DataFrame) -> DataFrame:
+    """Turn the list ``cells`` into one list per field, which is far cheaper to copy to many tiles."""
+    fields = packed.schema["cells"].dataType.elementType.names
+    return packed.selectExpr("*", *(f"cells.{name} AS cell_{name}" for name in fields)).drop("cells")
+
+
 def run_tiles(
     queries: DataFrame, parcels: DataFrame, tasks: int, function: Callable, barred: DataFrame | None = None
 ) -> DataFrame:
-    """Score every tile. Query rows, bars and parcels of target ``cells`` all name their ``tile``."""
-    target_type = parcels.schema["cells"].dataType.elementType["id"].dataType.simpleString()
+    """Score every tile. Query rows, parcels of target cells and bars all name their ``tile``."""
+    target_type = parcels.schema["cell_id"].dataType.elementType.simpleString()
     schema = (
         f"id {queries.schema['id'].dataType.simpleString()}, match_id {target_type}, rank int, "
         "similarity double, shared bigint, overlap bigint"
     )
+    cell_lists = [name for name in parcels.columns if name.startswith("cell_")]
     parts = [
         queries.select(*(name for name in ("tile", "id", "entries", "base") if name in queries.columns)),
-        parcels.selectExpr("tile", "cells", f"CAST(NULL AS array<{target_type}>) AS barred"),
+        parcels.selectExpr("tile", *cell_lists, f"CAST(NULL AS array<{target_type}>) AS barred"),
     ]
     if barred is not None:
         parts.append(barred.groupBy("tile", "id").agg(F.collect_list("barred_id").alias("barred")))
     # Arrow takes a long run of empty lists many times faster than one of null lists.
-    lists = {name: F.expr(f"coalesce({name}, array())") for name in ("entries", "cells", "barred")}
+    lists = {name: F.expr(f"coalesce({name}, array())") for name in ("entries", "barred", *cell_lists)}
     rows = stack(parts).repartitionById(tasks, "tile").withColumns(lists)
     return rows.groupBy("tile").applyInArrow(function, schema)
 
@@ -119,6 +126,7 @@ def run_grid(queries: Queries, targets: Vectors, function: Callable) -> DataFram
         .repartition(shards * min(blocks, pieces), "shard", "piece")
         .groupBy("shard", "piece")
         .agg(F.collect_list(F.struct(*targets.cells.columns)).alias("cells"))
+        .transform(as_parcels)
         .withColumn("block", each_below(blocks))
         .withColumn("tile", tile)
     )

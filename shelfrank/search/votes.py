@@ -16,6 +16,7 @@ from shelfrank.search.tiles import (
     PARCEL_CELLS,
     Queries,
     Vectors,
+    as_parcels,
     each_below,
     entries,
     run_grid,
@@ -99,6 +100,7 @@ def _vote_in_lanes(
         election.postings.join(stage(ballots.select("feature").distinct()), "feature", "left_semi")
         .groupBy("feature", bucket(lanes, "id").alias("lane"))
         .agg(cells)
+        .transform(as_parcels)
     )
     cast = stage(seated(ballots.join(lists.select("feature", "lane"), "feature")))
     asked = [cast.groupBy("tile", "id").agg(entries()), seated(askers.withColumn("lane", each_below(lanes)))]
@@ -107,6 +109,7 @@ def _vote_in_lanes(
         stack([election.postings.limit(0), head])
         .groupBy(bucket(lanes, "id").alias("lane"), F.expr(f"position div {PARCEL_CELLS} AS piece"))
         .agg(cells)
+        .transform(as_parcels)
         .repartition(tasks_for(askers.sparkSession, blocks * lanes, 1), "lane", "piece")
         .withColumn("block", each_below(blocks))
         .withColumn("tile", tile)

@@ -10,13 +10,14 @@ from shelfrank.search.kernels.tile import tile_function
 from tests import brute_force as bf
 from tests.helpers import assert_same_rows
 
-ENTRY = [("feature", pa.int64()), ("weight", pa.float64())]
 TILE = pa.schema(
     {
         "id": pa.int64(),
-        "entries": pa.list_(pa.struct(ENTRY)),
+        "entries": pa.list_(pa.struct({"feature": pa.int64(), "weight": pa.float64()})),
         "barred": pa.list_(pa.int64()),
-        "cells": pa.list_(pa.struct([("id", pa.int64()), *ENTRY])),
+        "cell_id": pa.list_(pa.int64()),
+        "cell_feature": pa.list_(pa.int64()),
+        "cell_weight": pa.list_(pa.float64()),
     }
 )
 
@@ -27,7 +28,9 @@ def search(vectors, is_barred, rule):
             "id": own,
             "entries": [(f, vector[f]) for f in np.flatnonzero(vector)],
             "barred": np.flatnonzero(is_barred[own]),
-            "cells": [(own, None, None), *((own, f, vector[f]) for f in np.flatnonzero(vector))],
+            "cell_id": [own] * (np.count_nonzero(vector) + 1),
+            "cell_feature": [*np.flatnonzero(vector), None],
+            "cell_weight": [*vector[vector != 0], None],
         }
         for own, vector in enumerate(vectors)
     ]

@@ -8,7 +8,7 @@ from shelfrank.operators.similarity import similarity_matrix, strong_similaritie
 from shelfrank.plans import content, recommendation, similarity
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.neighbors import nearest_neighbors
-from shelfrank.search.tiles import Vectors, largest_products
+from shelfrank.search.tiles import Vectors, largest_products, search_all
 from tests import brute_force as bf
 from tests import quality
 from tests.helpers import assert_same_rows, rows_of, run_sql
@@ -73,8 +73,9 @@ def test_zeros_take_places_ahead_of_negative_matches(spark, tile_cells, cells):
     vectors, rule = random_vectors(60, [0.05] * 50), MatchRule(57, signed=True, skip_self=True)
     expected = exact_matches(vectors, rule)
     assert any(score < 0 for *_, score in expected)
-    found = nearest_neighbors(as_vectors(spark, vectors), rule, len(vectors))
-    assert_same_rows(found.drop("shared"), expected)
+    targets = as_vectors(spark, vectors)
+    assert_same_rows(nearest_neighbors(targets, rule, len(vectors)).drop("shared"), expected)
+    assert_same_rows(search_all(targets.as_queries(), targets, rule, len(vectors)).drop("shared"), expected)
 
 
 @pytest.mark.parametrize("cells", [ONE_TILE, 1000])
