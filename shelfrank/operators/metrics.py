@@ -14,7 +14,7 @@ from shelfrank.functions.scores import NOISE, as_column
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.combining import stack
 from shelfrank.operators.ranking import top_k
-from shelfrank.operators.similarity import similarity_matrix
+from shelfrank.operators.similarity import dot_products, similarity_matrix
 from shelfrank.session import concurrently, tasks_for
 from shelfrank.sources.scratch import stage
 
@@ -28,6 +28,8 @@ _MIN_POPULARITY = 1e-10
 # Diversity pairs up the books of a list, or of a reader, only up to these sizes.
 _SHORT_LIST = 64
 _SHORT_HISTORY = 64
+# A list is joined to the long histories that hold one of its books only up to this many per book.
+_SMALL_CROWD = 64
 
 
 def error_measures(predicted: Column | str = "predicted_rating") -> list[Column]:
@@ -184,24 +186,32 @@ def _similarity_within_lists(listed: DataFrame, cells: DataFrame, matrix: DataFr
     A cosine is a sum over readers, so it can be split by reader. Short lists look their pairs up in
     the matrix of the short histories. A long list or a long history is never paired up: one
     reader's share of a list is ((sum of w)^2 - sum of w^2) / 2 over the books they have in common.
+    That would join each list with a bestseller to all its heavy readers, so short lists take the
+    heavy readers' part of such a book's cosines from the matrix as well.
     """
-    short = listed.where("NOT is_long")
-    position_pairs = "double(a.times) * if(a.id = b.id, (a.times - 1) / 2, b.times) AS times"
-    looked_up = (
-        short.repartition(tasks, "list")
-        .groupBy("list")
-        .agg(F.collect_list(F.struct("id", "times")).alias("books"))
+    heavy = cells.where("is_heavy")
+    crowds = stage(heavy.groupBy("id").count())
+    short = listed.where("NOT is_long").join(crowds, "id", "left").fillna(0, ["count"])
+    packed = short.groupBy("list").agg(F.collect_list(F.struct("count", "id", "times")).alias("books"))
+    pairs = (
+        stage(packed)
+        .repartition(tasks, "list")
         .selectExpr("list", "books", "explode(books) AS a")
         .selectExpr("list", "a", "explode(books) AS b")
         .where("a.id < b.id OR (a.id = b.id AND a.times > 1)")
-        .selectExpr("list", "a.id AS id_a", "b.id AS id_b", position_pairs)
-        .join(matrix.hint("shuffle_hash"), ["id_a", "id_b"])
+    )
+    crowded = pairs.where(f"greatest(a.count, b.count) > {_SMALL_CROWD}").selectExpr(
+        "least(a, b).id AS id", "greatest(a, b).id AS other_id"
+    )
+    known = stack([matrix, stage(dot_products(stage(crowded.distinct()), heavy))])
+    position_pairs = "double(a.times) * if(a.id = b.id, (a.times - 1) / 2, b.times) AS times"
+    looked_up = (
+        pairs.selectExpr("list", "a.id AS id_a", "b.id AS id_b", position_pairs)
+        .join(known.hint("shuffle_hash"), ["id_a", "id_b"])
         .selectExpr("list", "times * similarity AS similarity")
     )
+    uncrowded = short.where(f"count <= {_SMALL_CROWD}")
+    met = [uncrowded.join(heavy, "id"), listed.where("is_long").join(cells, "id")]
     share = "(pow(sum(times * weight), 2) - sum(times * weight * weight)) / 2 AS similarity"
-    by_reader = (
-        stack([short.join(cells.where("is_heavy"), "id"), listed.where("is_long").join(cells, "id")])
-        .groupBy("list", "feature")
-        .agg(F.expr(share))
-    )
+    by_reader = stack(met).groupBy("list", "feature").agg(F.expr(share))
     return stack([looked_up, by_reader]).groupBy("list").agg(F.sum("similarity").alias("similarity"))

@@ -29,6 +29,20 @@ def unit_vectors(cells: DataFrame) -> DataFrame:
     return scaled.selectExpr("id", "feature", "weight / length AS weight")
 
 
+def dot_products(wanted: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``id_a <= id_b, similarity`` for just the wanted ``id, other_id`` that share a feature.
+
+    The work is the length of the vector of ``id``, so that should be the shorter of the two.
+    """
+    others = vectors.selectExpr("id AS other_id", "feature", "weight AS other_weight")
+    return (
+        wanted.join(vectors, "id")
+        .join(others, ["other_id", "feature"])
+        .groupBy(F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"))
+        .agg(F.expr("sum(weight * other_weight) AS similarity"))
+    )
+
+
 def similarity_matrix(vectors: DataFrame) -> DataFrame:
     """The non-zero dot products as ``id_a < id_b, similarity, shared``.
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from shelfrank.operators.similarity import similarity_matrix, strong_similarities
-from shelfrank.plans import content, recommendation, similarity
+from shelfrank.plans import content, recommendation, shown_lists, similarity
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.neighbors import nearest_neighbors
 from shelfrank.search.tiles import Vectors, largest_products, search_all
@@ -127,6 +127,12 @@ def test_lists_do_not_depend_on_the_tile_size(spark, tile_cells, odd_site, job):
     assert_same_rows(job(spark, odd_site.data_dir), getattr(odd_site, job.__name__)())
 
 
+def test_diversity_does_not_depend_on_what_counts_as_large(spark, odd_site, monkeypatch):
+    for limit, value in (("_SHORT_LIST", 15), ("_SHORT_HISTORY", 5), ("_SMALL_CROWD", 8)):
+        monkeypatch.setattr(f"shelfrank.operators.metrics.{limit}", value)
+    assert_same_rows(shown_lists.list_diversity(spark, odd_site.data_dir), odd_site.list_diversity())
+
+
 def test_prefix_filtering_loses_no_pair(spark, tile_cells, odd_site):
     tile_cells(300)
     found = content.content_similarity_pairs(spark, odd_site.data_dir)
