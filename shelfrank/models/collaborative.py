@@ -87,16 +87,18 @@ class CollaborativeModel(Component):
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Also adds ``basis``: 'rated', 'neighbors', or the name of the mean that was used."""
         own, base = f"{self.settings.side}_id", f"{self.settings.side}_mean"
-        voters = self._rated_cells().withColumnRenamed(own, "neighbor_id")
+        (other,) = (name for name in PAIR if name != own)
+        # Filtering first lets a small batch of pairs scan the matrix without shuffling it.
+        cells = self._rated_cells().join(stage(pairs.select(other).distinct()), other, "left_semi")
         evidence = (
             pairs.select(*PAIR)
             .join(self.neighbors, own)
-            .join(voters, ["neighbor_id", *(name for name in PAIR if name != own)])
+            .join(cells.withColumnRenamed(own, "neighbor_id"), ["neighbor_id", other])
             .groupBy(*PAIR)
             .agg(F.expr("sum(similarity * cell) / sum(abs(similarity)) AS vote"))
         )
         estimate = clip(F.expr(f"{base} + vote" if self.settings.centered else "vote"))
-        rated = self._rated_cells().selectExpr(*PAIR, "rating AS own_rating")
+        rated = cells.selectExpr(*PAIR, "rating AS own_rating")
         known = (
             pairs.join(self.matrix.users.select("user_id", "user_mean"), "user_id", "left")
             .join(self.matrix.books.select("book_id", "book_mean"), "book_id", "left")

@@ -1,5 +1,6 @@
 """Output folders that are replaced as a whole, or not at all."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,7 +27,8 @@ class VersionedFolder:
     def versions(self) -> dict[int, str]:
         """Folders of the published versions, by ascending number."""
         names = files.child_names(self.spark, f"{self.path}/_published")
-        return {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names}
+        matches = (re.fullmatch(r"v(\d+)-\w+", name) for name in names)
+        return {int(match[1]): f"{self.path}/{match[0]}" for match in matches if match}
 
     def current(self) -> str:
         versions = self.versions()

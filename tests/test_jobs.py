@@ -1,8 +1,11 @@
 """Every job, with its defaults, against SQL, a brute-force version or a bound on its quality."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfrank.jobs import all_jobs
+from shelfrank.sources.scratch import scratch_scope
 from tests import quality
 from tests.expected import Expected
 from tests.helpers import SQL_FILES, assert_same_rows, rows_of, run_sql
@@ -12,25 +15,41 @@ BY_BRUTE_FORCE = [name for name in JOBS if hasattr(Expected, name)]
 BY_QUALITY = [name for name in JOBS if hasattr(quality, name)]
 
 
+@pytest.fixture(scope="module")
+def result_of(request, session, odd_site, sample_site):
+    """Runs the jobs of the selected tests a few at a time, since small jobs leave most cores idle."""
+
+    def run(name):
+        site = sample_site if name in BY_QUALITY else odd_site
+        with scratch_scope(session):
+            return JOBS[name](session, site.data_dir).toArrow()
+
+    selected = [item for item in request.session.items if "result_of" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    running = {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in selected)}
+    yield lambda name: running[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_job_is_checked():
     assert sorted(JOBS) == sorted([*SQL_FILES, *BY_BRUTE_FORCE, *BY_QUALITY])
 
 
 @pytest.mark.parametrize("name", SQL_FILES)
-def test_job_matches_its_sql(spark, odd_site, name):
-    result, stated = JOBS[name](spark, odd_site.data_dir), run_sql(name, odd_site.data_dir)
-    assert result.columns == stated.column_names
+def test_job_matches_its_sql(result_of, odd_site, name):
+    stated = run_sql(name, odd_site.data_dir)
+    assert result_of(name).column_names == stated.column_names
     assert stated.num_rows
-    assert_same_rows(result, stated)
+    assert_same_rows(result_of(name), stated)
 
 
 @pytest.mark.parametrize("name", BY_BRUTE_FORCE)
-def test_job_matches_brute_force(spark, odd_site, name):
+def test_job_matches_brute_force(result_of, odd_site, name):
     expected = getattr(odd_site, name)()
     assert expected
-    assert_same_rows(JOBS[name](spark, odd_site.data_dir), expected)
+    assert_same_rows(result_of(name), expected)
 
 
 @pytest.mark.parametrize("name", BY_QUALITY)
-def test_job_is_good_enough(spark, sample_site, name):
-    getattr(quality, name)(rows_of(JOBS[name](spark, sample_site.data_dir)), sample_site)
+def test_job_is_good_enough(result_of, sample_site, name):
+    getattr(quality, name)(rows_of(result_of(name)), sample_site)
