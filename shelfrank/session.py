@@ -2,15 +2,16 @@
 
 import contextvars
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = 2_000_000
 
-# Settings the jobs count on. They can be changed on a running session.
+# Settings that make the jobs faster. No result depends on them.
 _RUNTIME_SETTINGS = {
     # Split the partition of a bestseller or a bot even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -49,15 +50,23 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_defaults(spark, _RUNTIME_SETTINGS | _OWN_SESSION_SETTINGS)
+    for key, value in (_RUNTIME_SETTINGS | _OWN_SESSION_SETTINGS).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = _RUNTIME_SETTINGS) -> None:
-    """Give a session the settings for which its owner has not chosen a value."""
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give the session those settings for which its owner has chosen no value."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:

@@ -7,7 +7,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.session import apply_defaults
 from shelfrank.sources import files
 from shelfrank.sources.schemas import CATALOG_HEADERS, LAYOUTS, RATING_HEADERS, Layout
 
@@ -25,7 +24,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A missing table or required column is an error, except that jobs go on, with a warning and
     an empty table, when books or tags are missing.
     """
-    apply_defaults(spark)
     layout = LAYOUTS[name]
     path = table_path(spark, data_dir, name)
     if path is None:

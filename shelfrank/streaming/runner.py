@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfrank.session import apply_defaults
 from shelfrank.sources import files
 from shelfrank.sources.schemas import LAYOUTS
 from shelfrank.sources.scratch import scratch_path, scratch_scope, stage
@@ -26,7 +25,6 @@ class StreamRun:
         files_per_batch: int | None = None,
         poll_seconds: int | None = None,
     ):
-        apply_defaults(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.work_dir = work_dir or scratch_path(spark, "stream")

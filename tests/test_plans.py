@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.cleaning import keep_frequent
 from shelfrank.operators.ranking import number_rows, top_k
 from shelfrank.plans import catalogs, preparation
-from shelfrank.session import apply_defaults
+from shelfrank.session import temporary_defaults
 
 
 @pytest.fixture
@@ -61,8 +61,15 @@ def test_rows_are_numbered_across_ranges(spark, configure):
     assert count == 1000 and numbered.where("position = 1000 - id").count() == 1000
 
 
-def test_defaults_leave_the_owners_settings_alone(spark, configure):
-    configure({"spark.sql.sources.fileCompressionFactor": "2"})
-    apply_defaults(spark)
-    assert spark.conf.get("spark.sql.sources.fileCompressionFactor") == "2"
-    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+def test_jobs_leave_the_callers_settings_alone(spark, odd_site):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    all_jobs()["item_similarity"](plain, odd_site.data_dir).count()
+    assert plain.conf.getAll == before
+
+
+def test_temporary_defaults_yield_to_chosen_values_and_end_with_the_block(spark):
+    plain, chosen, free = spark.newSession(), "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
+    with temporary_defaults(plain, {chosen: "5", free: "7"}):
+        assert (plain.conf.get(chosen), plain.conf.get(free)) == ("8", "7")
+    assert plain.conf.get(free, None) is None
