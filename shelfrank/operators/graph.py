@@ -40,22 +40,14 @@ def k_core(pairs: DataFrame, k: int) -> DataFrame:
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``kind, node_id, component_id`` of each user and book; a component's id is its lowest book id.
 
-    Each user first ties their books to their lowest one. Then every book is merged into its lowest
-    neighbour until no edge is left, which takes a logarithmic number of passes even for a chain.
+    Each user ties their books to their lowest one, which leaves a graph of books alone.
     """
     users = stage(pairs.groupBy("user_id").agg(F.min("book_id").alias("low")))
     edges = stage(
         pairs.join(users, "user_id").where("book_id > low").selectExpr("book_id AS high", "low").distinct()
     )
     books = pairs.selectExpr("book_id", "book_id AS component_id").distinct()
-    while not edges.isEmpty():
-        roots = _roots(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
-        merged = _relabel(_relabel(edges, "high", roots), "low", roots).where("high != low")
-        edges = stage(
-            merged.selectExpr("greatest(high, low) AS high", "least(high, low) AS low").distinct()
-        )
-        books = _relabel(books, "component_id", roots)
-    books = stage(books)
+    books = stage(relabel(books, "component_id", component_roots(edges)))
     readers = users.withColumnRenamed("low", "book_id").join(books, "book_id")
     id_type = "bigint" if {kind for name, kind in pairs.dtypes if name in PAIR} == {"bigint"} else "string"
     return stack(
@@ -64,7 +56,24 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node that staged ``high, low`` edges connect to a lower one, the lowest.
+
+    Every node is merged into its lowest neighbour until no edge is left, which takes a logarithmic
+    number of passes even for a chain.
+    """
+    found = None
+    while not edges.isEmpty():
+        roots = _roots(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
+        merged = relabel(relabel(edges, "high", roots), "low", roots).where("high != low")
+        edges = stage(
+            merged.selectExpr("greatest(high, low) AS high", "least(high, low) AS low").distinct()
+        )
+        found = roots if found is None else stage(stack([relabel(found, "root", roots), roots]))
+    return edges.selectExpr("high AS node", "low AS root") if found is None else found
+
+
+def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the ids in a column by their roots, where they have one."""
     renamed = roots.selectExpr(f"node AS {column}", "root AS new_id")
     joined = rows.join(renamed, column, "left")
@@ -75,7 +84,7 @@ def _roots(parents: DataFrame) -> DataFrame:
     """Point every ``node`` of a forest at its ``root``, tripling the distance covered per pass."""
     parents = stage(parents)
     while not parents.join(parents.selectExpr("node AS root"), "root", "left_semi").isEmpty():
-        parents = stage(_relabel(_relabel(parents, "root", parents), "root", parents))
+        parents = stage(relabel(relabel(parents, "root", parents), "root", parents))
     return parents
 
 

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, as readers other than Spark's need it."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.isDirectory(located)
