@@ -8,15 +8,22 @@ import typing
 from collections.abc import Callable, Sequence
 
 from shelfrank.jobs import all_jobs
-from shelfrank.session import build_session
+from shelfrank.session import build_session, temporary_defaults
+from shelfrank.sources.formats import ID_COLUMNS, SOURCE_ID_SETTING, TEXT_IDS_SETTING
 from shelfrank.sources.scratch import scratch_scope
 
 DEFAULT_JOB = "recommend"
 
+# A job publishes to the first of these that it takes. The command removes its scratch storage when it
+# ends, so the folder must be given.
+_PUBLISHING_OPTIONS = ("output_dir", "work_dir", "state_dir", "model_dir", "store_dir")
+
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     """One option for each keyword parameter of the job."""
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+    parameters = inspect.signature(job).parameters
+    published = next((name for name in _PUBLISHING_OPTIONS if name in parameters), None)
+    for parameter in list(parameters.values())[2:]:
         kind = parameter.annotation
         if kind is bool:
             how = {"action": argparse.BooleanOptionalAction}
@@ -24,8 +31,11 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             how = {"type": next(iter(typing.get_args(kind)), kind)}
             if typing.get_origin(kind) is Sequence:
                 how["nargs"] = "+"
-        flag = "--" + parameter.name.replace("_", "-")
-        parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
+        if parameter.name == published:
+            how |= {"required": True, "help": "folder to publish to"}
+        else:
+            how |= {"default": parameter.default, "help": "default: %(default)s"}
+        parser.add_argument("--" + parameter.name.replace("_", "-"), **how)
 
 
 def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
@@ -38,6 +48,8 @@ def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        command.add_argument("--text-ids", nargs="+", choices=ID_COLUMNS, help="ids that are text in CSV")
+        command.add_argument("--source-id-column", metavar="NAME", help="the id by which tags name books")
         _add_job_options(command, job)
     return parser
 
@@ -51,9 +63,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
-    spark = build_session(master)
+    stated = {
+        TEXT_IDS_SETTING: ",".join(options.pop("text_ids") or ()),
+        SOURCE_ID_SETTING: options.pop("source_id_column"),
+    }
+    spark, settings = build_session(master), {key: value for key, value in stated.items() if value}
     try:
-        with scratch_scope(spark):
+        with temporary_defaults(spark, settings), scratch_scope(spark):
             result = jobs[job](spark, **options)
             if save:
                 result.write.parquet(save)

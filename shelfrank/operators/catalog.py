@@ -36,12 +36,15 @@ class Catalog:
 
     @classmethod
     def from_tables(cls, books: DataFrame, book_tags: DataFrame, tag_names: DataFrame) -> "Catalog":
-        """Tags match on ``source_book_id``; a table without that column uses its ``book_id``."""
+        """Tags match on ``source_book_id`` if both tables have it, and otherwise on ``book_id``."""
+        shared = set(books.columns) & set(book_tags.columns)
+        key = "source_book_id" if "source_book_id" in shared else "book_id"
+        if key not in shared:
+            raise ValueError("The books and their tags share no id; name it with --source-id-column")
         names = tag_names.where("tag_name != ''")
-        counted = book_tags.groupBy(F.col(_tag_key(book_tags)).alias("tag_key"), "tag_id").agg(
-            F.count("*").alias("times")
-        )
-        keyed = books.select("book_id", F.col(_tag_key(books)).alias("tag_key"))
+        tag_key = F.col(key).try_cast(books.schema[key].dataType).alias("tag_key")
+        counted = book_tags.groupBy(tag_key, "tag_id").agg(F.count("*").alias("times"))
+        keyed = books.select("book_id", tag_key)
         tags = counted.join(names, "tag_id").join(keyed, "tag_key")
         return cls(books, tags.select("book_id", "tag_name", "times"))
 
@@ -69,6 +72,11 @@ class Catalog:
 
         return Catalog(rekey(self.books), rekey(self.tags))
 
+    def with_text_ids(self) -> "Catalog":
+        """The catalog for ratings whose book ids are text, such as ISBNs."""
+        as_text = F.col("book_id").cast("string")
+        return Catalog(self.books.withColumn("book_id", as_text), self.tags.withColumn("book_id", as_text))
+
     def only(self, wanted: DataFrame) -> "Catalog":
         """The books whose ``book_id`` occurs in ``wanted``."""
         return self._filter(wanted, "left_semi")
@@ -91,8 +99,25 @@ class Catalog:
         return self.books.join(texts, "book_id", "left").fillna("", ["tags"])
 
 
-def _tag_key(table: DataFrame) -> str:
-    return "source_book_id" if "source_book_id" in table.columns else "book_id"
+def link_to_books(ratings: DataFrame, books: DataFrame) -> DataFrame:
+    """Give rows without a ``book_id`` that of the book with exactly their ``title``, the lowest if several.
+
+    Adds ``link``: 'id', 'unlisted_id', 'title', 'shared_title', 'unknown_title' or 'no_book'.
+    """
+    own_id = F.col("book_id").try_cast(ratings.schema["book_id"].dataType)
+    titles = books.groupBy("title").agg(F.min(own_id).alias("book_id"), F.count("*").alias("books"))
+    listed = books.select(own_id.alias("book_id"), F.lit(1).alias("books"))
+    by_id = ratings.where("book_id IS NOT NULL").join(listed, "book_id", "left")
+    by_title = ratings.where("book_id IS NULL").drop("book_id").join(stage(titles), "title", "left")
+    title_link = (
+        F.when(F.isnull("title"), "no_book")
+        .when(F.isnull("books"), "unknown_title")
+        .when(F.col("books") > 1, "shared_title")
+        .otherwise("title")
+    )
+    id_link = F.when(F.isnull("books"), "unlisted_id").otherwise("id")
+    linked = stack([by_id.withColumn("link", id_link), by_title.withColumn("link", title_link)])
+    return linked.select(*ratings.columns, "link")
 
 
 def rated_book_ids(ratings: DataFrame) -> DataFrame:

@@ -47,18 +47,27 @@ def temporal_split(pairs: DataFrame, test_share: float = TEST_SHARE, seed: int =
     return _hold_out_last(pairs, [time, *PAIR], test_share)
 
 
-def stable_split(pairs: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+def stable_split(pairs: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Hold out about the share, in whole percent, by arithmetic on the ids alone.
 
     It needs no shuffle, and a pair keeps its side however the other rows change.
     """
     train_percent = 100 - round(100 * _exact_share(test_share))
-    mixed = F.lit(SEED)
+    return pairs.withColumn("split", _side(_stable_percent(pairs, seed) >= train_percent))
+
+
+def fold_split(pairs: DataFrame, fold: int, folds: int, seed: int = SEED) -> DataFrame:
+    """Hold out one of several folds, counted from 0. The last is the test side of ``stable_split``."""
+    return pairs.withColumn("split", _side(F.floor(_stable_percent(pairs, seed) * folds / 100) == fold))
+
+
+def _stable_percent(pairs: DataFrame, seed: int) -> Column:
+    mixed = F.lit(seed % 100)
     for name, factor in _ID_FACTORS.items():
         is_number = isinstance(pairs.schema[name].dataType, IntegralType)
         # Taking the remainder first keeps the product of any id within 64 bits.
         mixed += F.pmod(name if is_number else F.xxhash64(name), F.lit(100)) * factor
-    return pairs.withColumn("split", _side(mixed % 100 >= train_percent))
+    return mixed % 100
 
 
 def sides(split: DataFrame) -> tuple[DataFrame, DataFrame]:

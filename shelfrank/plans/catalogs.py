@@ -44,7 +44,7 @@ def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated books that the catalog lacks, with their readers, to show which to add first."""
     inputs = Inputs(spark, data_dir)
     rated = book_means(rating_pairs(inputs.ratings))
-    missing = rated.join(inputs.table("books"), "book_id", "left_anti")
+    missing = rated.join(inputs.keyed_catalog.books, "book_id", "left_anti")
     return missing.selectExpr("book_id", "rating_count", "book_mean AS avg_rating")
 
 
@@ -91,7 +91,7 @@ def reviewed_catalog_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_list(spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH) -> DataFrame:
     """For visitors without a history: the rated books with the best rating in the catalog."""
     inputs = Inputs(spark, data_dir)
-    rated = inputs.table("books").join(rated_book_ids(inputs.ratings), "book_id", "left_semi")
+    rated = inputs.keyed_catalog.books.join(rated_book_ids(inputs.ratings), "book_id", "left_semi")
     best = best_by_catalog(rated.select("book_id", *BOOK_DETAILS), n)
     return best.withColumn("explanation", F.lit(COLD_START_EXPLANATION))
 

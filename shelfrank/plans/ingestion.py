@@ -4,10 +4,15 @@ The files come as the table ``rating_lines`` or, with ``files_dir``, straight fr
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfrank.functions.scores import is_valid_rating
+from shelfrank.operators.catalog import link_to_books
 from shelfrank.session import concurrently
+from shelfrank.sources.exports import write_json
 from shelfrank.sources.rating_files import (
     STANDARD_COLUMNS,
     audit_files,
@@ -16,7 +21,7 @@ from shelfrank.sources.rating_files import (
     read_lines,
 )
 from shelfrank.sources.scratch import stage
-from shelfrank.sources.tables import read_table
+from shelfrank.sources.tables import read_table, table_path
 from shelfrank.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -53,6 +58,37 @@ def ingest_rating_files(
     return spark.read.schema(accepted.schema).parquet(f"{folder}/ratings.parquet")
 
 
+def link_ingested_ratings(
+    spark: SparkSession, data_dir: str, *, files_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Tie every delivered rating to a book of the catalog, by its id or else by its exact title.
+
+    Publishes the usable rows as ``ratings.parquet`` beside a copy of the catalog's tables, so that any
+    recommender can be fitted on ``output_dir``; the other rows with their reason in ``quarantine``; and
+    the number of rows per kind of link in ``link_counts``.
+    """
+    lines = _lines(spark, data_dir, files_dir)
+    parsed = stage(parse_lines(lines, file_layouts(lines)).where("fault IS NULL").select(*STANDARD_COLUMNS))
+    linked = link_to_books(parsed, read_table(spark, data_dir, "books"))
+    linked = stage(linked.withColumn("usable", is_valid_rating()))
+    reason = F.when(F.isnull("book_id"), F.col("link")).when(F.isnull("user_id"), "no_user")
+    tables = {
+        "ratings.parquet": linked.where("usable").select("user_id", "book_id", "rating", "rated_at"),
+        "quarantine": linked.where("NOT usable").select(
+            *STANDARD_COLUMNS, reason.otherwise("bad_rating").alias("reason")
+        ),
+    }
+    for name in ("books", "book_tags", "tag_names", "stop_words"):
+        if table_path(spark, data_dir, name):
+            tables[f"{name}.parquet"] = read_table(spark, data_dir, name)
+    counts = linked.groupBy("link").count()
+    with VersionedFolder(spark, output_dir).publish() as folder:
+        writes = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items())
+        concurrently(spark, *writes, partial(write_json, counts, f"{folder}/link_counts"))
+    log.info("Rows by link: %s", dict(sorted(counts.collect())))
+    return linked.drop("title", "rated_at")
+
+
 def rating_file_audit(spark: SparkSession, data_dir: str, *, files_dir: str | None = None) -> DataFrame:
     """For each delivered file: whether it loads, how it names books, and how many lines are bad."""
     lines = _lines(spark, data_dir, files_dir)

@@ -1,5 +1,6 @@
 """The input tables of a job, and what several jobs derive from them in the same way."""
 
+import logging
 from functools import cached_property, partial
 
 from pyspark.ml.feature import StopWordsRemover
@@ -8,15 +9,17 @@ from pyspark.sql import functions as F
 
 from shelfrank.models.content import BookVectors
 from shelfrank.models.matrix import RatingMatrix
-from shelfrank.operators.catalog import Catalog
+from shelfrank.operators.catalog import Catalog, link_to_books
 from shelfrank.operators.cleaning import rating_pairs, valid_ratings
-from shelfrank.operators.splits import TEST_SHARE, random_split, sides, stable_split, temporal_split
+from shelfrank.operators.splits import SEED, TEST_SHARE, random_split, sides, stable_split, temporal_split
 from shelfrank.operators.tfidf import TextSettings
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import stage
-from shelfrank.sources.tables import read_table, table_path
+from shelfrank.sources.tables import names_books_by_title, read_table, table_path
 from shelfrank.sources.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 
 class Inputs:
     """Reads each table when a job first asks for it.
@@ -34,7 +37,14 @@ class Inputs:
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return self.table("ratings")
+        """Rows that have a title in place of their book id get the id from the catalog."""
+        rows = self.table("ratings")
+        if "title" not in rows.columns:
+            return rows
+        linked = stage(link_to_books(rows.where("book_id IS NULL"), self.table("books")))
+        if lost := linked.where("link = 'unknown_title'").count():
+            log.warning("%d rating row(s) name a title that the catalog lacks and count as invalid", lost)
+        return rows.where("book_id IS NOT NULL").unionByName(linked.drop("link")).drop("title")
 
     @cached_property
     def review_ratings(self) -> DataFrame:
@@ -58,12 +68,20 @@ class Inputs:
 
     @cached_property
     def rated_catalog(self) -> Catalog:
-        """The catalog under the ids that the ratings use, or made from them if there is none."""
+        """The ``keyed_catalog``, or one made from the ratings if there is no table of books."""
         if table_path(self.spark, self.data_dir, "books") is None:
             return Catalog.from_ratings(valid_ratings(self.ratings))
-        if ("book_id", "string") in self.ratings.dtypes:
+        return self.keyed_catalog
+
+    @cached_property
+    def keyed_catalog(self) -> Catalog:
+        """The catalog under the ids that the ratings use: numbers, text ids or titles."""
+        if names_books_by_title(self.ratings):
             return self.catalog.keyed_by_title()
-        return self.catalog
+        has_text_ids = [("book_id", "string") in table.dtypes for table in (self.ratings, self.catalog.books)]
+        if has_text_ids == [False, True]:
+            raise ValueError("The books have text ids, but the ratings name them by number")
+        return self.catalog.with_text_ids() if any(has_text_ids) else self.catalog
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -79,15 +97,15 @@ class Inputs:
         return stage(self.table("score_pairs").dropna().distinct())
 
     def holdout(
-        self, test_share: float = TEST_SHARE, split: str = "stable"
+        self, test_share: float = TEST_SHARE, split: str = "stable", seed: int = SEED
     ) -> tuple[DataFrame, DataFrame]:
         """The train and the test pairs."""
         if split == "stable":
-            return sides(stable_split(self.pairs, test_share))
+            return sides(stable_split(self.pairs, test_share, seed))
         if split == "random":
-            return sides(random_split(rating_pairs(self.ratings), test_share))
+            return sides(random_split(rating_pairs(self.ratings), test_share, seed))
         if split == "temporal":
-            return sides(temporal_split(rating_pairs(self.ratings, with_time=True), test_share))
+            return sides(temporal_split(rating_pairs(self.ratings, with_time=True), test_share, seed))
         raise ValueError(f"Unknown split {split!r}; choose from stable, random, temporal")
 
     def book_vectors(self, settings: TextSettings = TextSettings()) -> BookVectors:

@@ -21,6 +21,8 @@ from shelfrank.operators.splits import SEED, TEST_SHARE, random_split, stable_sp
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import concurrently
 from shelfrank.sources.exports import read_csv, write_csv
+from shelfrank.sources.formats import ID_COLUMNS, InputFormat
+from shelfrank.sources.tables import names_books_by_title
 from shelfrank.sources.versions import VersionedFolder
 
 
@@ -39,6 +41,9 @@ def prepare_datasets(
     """
     inputs = Inputs(spark, data_dir)
     ratings = clean_ratings(inputs.ratings, min_user_ratings, min_book_ratings)
+    if names_books_by_title(inputs.ratings):
+        ratings = ratings.withColumnRenamed("book_id", "title")
+    text_ids = tuple(column for column in ID_COLUMNS if (column, "string") in ratings.dtypes)
     tag_names, book_tags = inputs.table("tag_names"), inputs.table("book_tags")
     datasets = {
         "ratings": (inputs.ratings, ratings),
@@ -58,6 +63,8 @@ def prepare_datasets(
     with VersionedFolder(spark, output_dir).publish() as folder:
         saves = (partial(save, folder, name, *tables) for name, tables in datasets.items())
         counts = stack(concurrently(spark, *saves))
+        if text_ids:
+            InputFormat(text_ids).save(spark, folder)
     return counts.groupBy("dataset").agg(
         F.sum("rows_in").alias("rows_in"),
         F.sum("rows_out").alias("rows_out"),

@@ -32,9 +32,6 @@ RATING_HEADERS = {
     "rated_at": ("timestamp",),
 }
 
-# Patterns for what catalog suppliers call these columns. The leftmost match is taken.
-CATALOG_HEADERS = {"source_book_id": r".+_book_id", "tag_count": "count"}
-
 # The shop's review export: what its file name contains, and the only headers that count in it.
 REVIEW_FILE_MARK = "Books_rating.csv"
 REVIEW_HEADERS = {"user_id": "User_id", "title": "Title", "rating": "review/score"}

@@ -1,14 +1,20 @@
 """Input tables: ``NAME.parquet`` or ``NAME.csv`` in one folder, each a file or a folder of files."""
 
-import re
+import logging
 import warnings
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.sources import files
-from shelfrank.sources.schemas import CATALOG_HEADERS, LAYOUTS, RATING_HEADERS, Layout
+from shelfrank.sources.formats import ID_COLUMNS, InputFormat
+from shelfrank.sources.schemas import LAYOUTS, RATING_HEADERS, REVIEW_HEADERS, Layout
+from shelfrank.sources.scratch import stage
+
+log = logging.getLogger(__name__)
+
+_TITLE_MARK = "is_title"
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
@@ -22,7 +28,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table in its stated layout.
 
     A missing table or required column is an error, except that jobs go on, with a warning and
-    an empty table, when books or tags are missing.
+    an empty table, when books or tags are missing. Ids are text where Parquet has them so, or where
+    the ``InputFormat`` says so of CSV. Ratings that have both a book id and a title keep both.
     """
     layout = LAYOUTS[name]
     path = table_path(spark, data_dir, name)
@@ -31,17 +38,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             raise FileNotFoundError(f"No {name} table in {data_dir}")
         warnings.warn(f"No {name} table in {data_dir}; going on without it", stacklevel=2)
         return empty_table(spark, layout.ddl)
-    is_csv = path.endswith(".csv")
+    is_csv, stated = path.endswith(".csv"), InputFormat.of(spark, data_dir)
     found = _read_csv_as_text(spark, path, layout) if is_csv else spark.read.parquet(path)
+    text_ids = set(stated.text_ids if is_csv else ID_COLUMNS)
     if name == "ratings":
+        if set(REVIEW_HEADERS.values()) <= set(found.columns):
+            found, text_ids = found.select(*REVIEW_HEADERS.values()), set(ID_COLUMNS)
         found = _with_standard_rating_columns(found)
-        text_ids = dict.fromkeys(_text_ids(found, is_csv), "string")
-        layout = replace(layout, columns=layout.columns | text_ids)
-    for column, pattern in CATALOG_HEADERS.items():
-        spellings = [header for header in found.columns if re.fullmatch(pattern, header)]
-        if spellings and column not in found.columns:
-            found = found.withColumnRenamed(spellings[0], column)
-    return _conform(found, layout, name)
+        if names_books_by_title(found):
+            text_ids.add("book_id")
+    for header, column in ((stated.source_id_column, "source_book_id"), ("count", "tag_count")):
+        if header in found.columns and column not in found.columns:
+            found = found.withColumnRenamed(header, column)
+    texts = {column: kind for column, kind in found.dtypes if column in text_ids and kind == "string"}
+    layout = replace(layout, columns={column: texts.get(column, kind) for column, kind in layout.columns.items()})
+    return _parse_once(found, layout) if is_csv and name == "ratings" else _conform(found, layout, name)
+
+
+def names_books_by_title(ratings: DataFrame) -> bool:
+    """Whether the ``book_id`` of the ratings is a title, because their file has no id column."""
+    return _TITLE_MARK in ratings.schema["book_id"].metadata
 
 
 def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
@@ -66,9 +82,25 @@ def _conform(found: DataFrame, layout: Layout, name: str) -> DataFrame:
             chosen.append(f"try_cast({column} AS {kind}) AS {column}")
         elif column not in layout.if_present:
             chosen.append(f"CAST(NULL AS {kind}) AS {column}")
+    if name == "ratings" and "title" in present:
+        chosen.append("string(title) AS title")
     return found.selectExpr(*chosen)
 
 
+def _parse_once(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Jobs scan the ratings many times, so CSV is staged. A malformed id becomes null and is counted."""
+    numeric = [column for column in ID_COLUMNS if layout.columns[column] != "string" and column in lines.columns]
+    is_malformed = " OR ".join(f"{c} IS NOT NULL AND try_cast({c} AS bigint) IS NULL" for c in numeric)
+    seen = Observation()
+    counted = lines.observe(seen, F.expr("count(*) AS rows"), F.expr(f"count_if({is_malformed or 'false'}) AS bad"))
+    ratings = stage(_conform(counted, layout, "ratings"))
+    if bad := seen.get["bad"]:
+        if bad == seen.get["rows"]:
+            raise ValueError("No row of the ratings has numeric ids; name the text ids with --text-ids")
+        log.warning("%d rating row(s) have an id that is no whole number and count as invalid", bad)
+    return ratings
+
+
 def _with_standard_rating_columns(found: DataFrame) -> DataFrame:
     """Rename known header spellings. Without a book id, the title identifies the book."""
     sources = {}
@@ -76,24 +108,15 @@ def _with_standard_rating_columns(found: DataFrame) -> DataFrame:
         for standard, spellings in RATING_HEADERS.items():
             if column == standard or column in spellings:
                 sources.setdefault(standard, f"`{column}`")
-    if "book_id" not in sources:
+    by_title = "book_id" not in sources
+    if by_title:
         if "title" not in sources:
             raise ValueError("The ratings table has neither a book_id nor a title column")
-        sources["book_id"] = sources["title"]
+        sources["book_id"] = sources.pop("title")
     if sources.get("rated_at") == "`timestamp`":
         sources["rated_at"] = (
             "coalesce(try_cast(try_cast(string(`timestamp`) AS bigint) AS timestamp), "
             "try_cast(`timestamp` AS timestamp))"
         )
-    return found.selectExpr(*(f"{source} AS {standard}" for standard, source in sources.items()))
-
-
-def _text_ids(ratings: DataFrame, is_csv: bool) -> list[str]:
-    """Id columns that hold text. CSV has no types, so there the values decide."""
-    typed = [name for name in ("user_id", "book_id") if (name, "string") in ratings.dtypes]
-    if not (is_csv and typed):
-        return typed
-    words = ratings.selectExpr(
-        *(f"count({name}) > count(try_cast({name} AS bigint)) AS {name}" for name in typed)
-    ).first()
-    return [name for name in typed if words[name]]
+    renamed = found.selectExpr(*(f"{source} AS {standard}" for standard, source in sources.items()))
+    return renamed.withMetadata("book_id", {_TITLE_MARK: True}) if by_title else renamed

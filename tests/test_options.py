@@ -19,8 +19,10 @@ from shelfrank.plans import (
     similarity,
 )
 from shelfrank.plans.inputs import Inputs
+from shelfrank.sources.formats import InputFormat
+from shelfrank.sources.versions import VersionedFolder
 from tests import brute_force as bf
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, json_records, rows_of, run_sql
 from tests.small_site import odd_tables, write_site, write_table
 
 
@@ -90,6 +92,7 @@ def test_ratings_by_title_use_the_catalog_by_title(spark, tmp_path):
     books = [(1, None, "Aa", "same"), (2, None, "Bb", "same"), (3, None, "Cc", "other"), (4, None, "Aa")]
     write_site(tmp_path, books=books, book_tags=[], tag_names=[], stop_words=[])
     (tmp_path / "ratings.csv").write_text("user_id,title,rating\nx,Aa,5\ny,Bb,4\ny,Cc,2")
+    InputFormat(text_ids=("user_id",)).save(spark, str(tmp_path))
     lists = recommendation.recommend_content(spark, str(tmp_path), user_id="x")
     found = lists.selectExpr("rank", "book_id", "confidence > 0")
     assert_same_rows(found, [(1, "Bb", True), (2, "Cc", False)])
@@ -156,3 +159,15 @@ def test_the_command_line_passes_options_and_saves(spark, odd_site, tmp_path, mo
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["mae", "f1_at_3", "f1_at_7"]
     assert cli.main([odd_site.data_dir, "--user-id", "abc"]) == 1
     assert "shelfrank recommend: The user id 'abc'" in capsys.readouterr().err
+
+
+def test_what_the_command_line_publishes_outlasts_it(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    for job, option in (("precompute_serving_store", "--store-dir"), ("ingest_rating_files", "--output-dir")):
+        with pytest.raises(SystemExit):
+            cli.main([job, str(tmp_path)])
+        assert f"required: {option}" in capsys.readouterr().err
+    (tmp_path / "ratings.csv").write_text("user_id,book_id,rating\nann,1,5")
+    output = VersionedFolder(spark, str(tmp_path / "out"))
+    assert cli.main(["users_catalog", str(tmp_path), "--text-ids", "user_id", "--output-dir", output.path]) == 0
+    assert [user["user_id"] for user in json_records(f"{output.current()}/users")] == ["ann"]

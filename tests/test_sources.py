@@ -1,13 +1,17 @@
 """Reading inputs in their various forms, and writing results that read back the same."""
 
 import json
+import logging
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from shelfrank.plans import catalogs, content, ingestion, preparation, profiling, recommendation, similarity
+from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.exports import read_csv
+from shelfrank.sources.formats import InputFormat
 from shelfrank.sources.rating_files import read_lines
 from shelfrank.sources.scratch import scratch_path, scratch_scope, stage
 from shelfrank.sources.tables import read_table
@@ -87,13 +91,70 @@ def test_delivered_files_lead_to_lists_for_text_user_ids(spark, odd_site, tmp_pa
     assert_same_rows(recommendation.recommend_collaborative(spark, table), expected)
 
 
-def test_a_suppliers_own_headers_are_recognised(spark, tmp_path):
-    (tmp_path / "books.csv").write_text("book_id,shop_book_id,best_book_id,title\n1,70,2,One")
-    (tmp_path / "book_tags.csv").write_text("shop_book_id,tag_id,count\n70,5,9\n1,6,9")
+def test_a_suppliers_own_id_column_is_used_once_it_is_named(spark, tmp_path):
+    (tmp_path / "books.csv").write_text("book_id,best_book_id,shop_book_id,title\n1,2,70,One")
+    (tmp_path / "book_tags.csv").write_text("shop_book_id,tag_id,count\n70,5,9\n1,6,9\n2,6,9")
     (tmp_path / "tags.csv").write_text("tag_id,tag_name\n5,right\n6,wrong")
+    with pytest.raises(ValueError, match="share no id"):
+        catalogs.books_with_tags(spark, str(tmp_path))
+    InputFormat(source_id_column="shop_book_id").save(spark, str(tmp_path))
     assert catalogs.books_with_tags(spark, str(tmp_path)).first().tags == "right"
 
 
+@pytest.mark.parametrize("other", ["best_book_id", "source_book_id"])
+def test_an_id_that_only_the_books_have_moves_no_tag(spark, tmp_path, other):
+    (tmp_path / "books.csv").write_text(f"book_id,{other}\n1,2\n2,9")
+    (tmp_path / "book_tags.csv").write_text("book_id,tag_id\n1,5\n2,6")
+    (tmp_path / "tags.csv").write_text("tag_id,tag_name\n5,one\n6,two")
+    tagged = catalogs.books_with_tags(spark, str(tmp_path))
+    assert_same_rows(tagged.select("book_id", "tags"), [(1, "one"), (2, "two")])
+
+
+def test_a_malformed_id_costs_one_row(spark, tmp_path, caplog):
+    write_site(tmp_path, books=[(7, None, "Seven")], book_tags=[], tag_names=[])
+    (tmp_path / "ratings.csv").write_text("user_id,book_id,rating\n1,7,4\n2,8,5\n4,n/a,3")
+    complete = catalogs.catalog_complete(spark, str(tmp_path))
+    assert_same_rows(complete.select("book_id", "title"), [(7, "Seven"), (8, "Book #8")])
+    assert "1 rating row(s) have an id that is no whole number" in caplog.text
+
+
+def test_text_ids_match_the_catalog_by_id_also_after_preparing(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text("user_id,book_id,rating\n1,01X,5\n2,1X,4\n2,3X,2")
+    (tmp_path / "books.csv").write_text("book_id,title\n01X,Same\n1X,Same\n3X,01X")
+    (tmp_path / "book_tags.csv").write_text("book_id,tag_id\n3X,5")
+    (tmp_path / "tags.csv").write_text("tag_id,tag_name\n5,tagged")
+    with pytest.raises(ValueError, match="--text-ids"):
+        read_table(spark, str(tmp_path), "ratings")
+    InputFormat(text_ids=("book_id",)).save(spark, str(tmp_path))
+    prepared = str(tmp_path / "prepared")
+    preparation.prepare_datasets(spark, str(tmp_path), output_dir=prepared, min_user_ratings=1, min_book_ratings=1)
+    for data_dir in (str(tmp_path), prepared):
+        texts = content.content_strings(spark, data_dir).drop("terms")
+        assert_same_rows(texts, [("01X", "Same"), ("1X", "Same"), ("3X", "01X tagged")])
+
+
+def test_title_only_rows_are_resolved_or_reported(spark, tmp_path, caplog):
+    write_site(tmp_path, books=[(7, None, "Twin"), (5, None, "Twin")])
+    (tmp_path / "ratings.csv").write_text("user_id,book_id,title,rating\n1,9,Twin,4\n2,,Twin,5\n3,,Lost,3")
+    assert_same_rows(Inputs(spark, str(tmp_path)).pairs, [(1, 9, 4.0), (2, 5, 5.0)])
+    assert "1 rating row(s) name a title that the catalog lacks" in caplog.text
+
+
+def test_linked_ratings_are_published_for_the_recommenders(spark, tmp_path):
+    lines = ["user_id,book_id,title,rating", "a,1,,5", "a,9,Solo,4", "b,,Solo,3", "b,,Twin,2", "c,,solo,5"]
+    lines += ["c,,,5", ",1,,5", "c,1,,6"]
+    books = [(1, None, "Solo"), (3, None, "Twin"), (2, None, "Twin")]
+    data_dir = write_site(tmp_path, rating_lines=[("f", *line) for line in enumerate(lines, 1)], books=books)
+    output = str(tmp_path / "out")
+    linked = ingestion.link_ingested_ratings(spark, data_dir, output_dir=output).orderBy("line_no")
+    links = ["id", "unlisted_id", "title", "shared_title", "unknown_title", "no_book", "id", "id"]
+    assert [row.link for row in linked.collect()] == links
+    assert_same_rows(Inputs(spark, output).pairs, [("a", 1, 5.0), ("a", 9, 4.0), ("b", 1, 3.0), ("b", 2, 2.0)])
+    quarantine = spark.read.parquet(f"{current(spark, output)}/quarantine").select("line_no", "reason")
+    assert_same_rows(quarantine, enumerate(["unknown_title", "no_book", "no_user", "bad_rating"], 6))
+    assert_same_rows(json_records(f"{current(spark, output)}/link_counts"), Counter(links).items())
+
+
 def test_tags_match_on_the_book_id_without_a_source_id(spark, tmp_path):
     (tmp_path / "books.csv").write_text("book_id,title\n1,One\n2,Two")
     write_site(tmp_path, tag_names=[(5, "b"), (6, "a")])
@@ -129,13 +190,17 @@ def test_ingestion_quarantines_reports_and_can_be_rerun(spark, odd_site, tmp_pat
     assert "4 file(s) have no rating column" in caplog.text
 
 
-def test_published_json_has_no_nan_and_is_rounded(spark, odd_site, tmp_path):
+def test_published_json_has_no_nan_and_is_rounded(spark, odd_site, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "shelfrank")
+
     def published(job, name):
         result = job(spark, odd_site.data_dir, output_dir=str(tmp_path))
         return result.collect(), json_records(f"{current(spark, tmp_path)}/{name}")
 
     rows, books = published(catalogs.catalog_complete, "books")
     assert_same_rows(json.loads(json.dumps(books, allow_nan=False)), rows)
+    missing = {book for _, book in odd_site.pairs} - odd_site.books.keys()
+    assert f"has {len(missing)} placeholder(s)" in caplog.text
 
     rows, users = published(catalogs.users_catalog, "users")
     assert len(users) == len(rows) and all(u["avg_rating"] == round(u["avg_rating"], 2) for u in users)
@@ -150,6 +215,8 @@ def test_published_json_has_no_nan_and_is_rounded(spark, odd_site, tmp_path):
 
     rows, entries = published(similarity.reviewer_similarity_matrix, "entries")
     assert_same_rows(entries, [(*row[:2], round(row.similarity, 4)) for row in rows])
+    reviewers = {pair[:1] for pair in bf.pairs_of(odd_site.rows("reviews", "reviewer_id", "title", "score"))}
+    assert_same_rows(json_records(f"{current(spark, tmp_path)}/reviewer_ids"), reviewers)
 
 
 def test_an_unfinished_version_stays_invisible(spark, tmp_path):
