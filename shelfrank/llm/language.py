@@ -20,6 +20,9 @@ _SIGNS = (string.punctuation + string.digits).encode()
 # Few bytes decide about a short text, so it gets the encoder's most thorough search.
 _SHORT_BYTES, _SHORT_LEVEL, _LEVEL = 256, 19, 3
 
+# An encoder soon learns more from a long text than from its dictionary, so it starts afresh this often.
+_BLOCK_BYTES = 4096
+
 
 def _letters(text: str) -> bytes:
     """Lower-case words between single spaces, so that layout and markup favour no language."""
@@ -76,9 +79,7 @@ def identify_language(
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             for row, text in enumerate(texts):
                 if text.is_valid and languages:
-                    data = b" " + _letters(text.as_py()) + b" "
-                    level = _SHORT_LEVEL if len(data) <= _SHORT_BYTES else _LEVEL
-                    sizes = [len(encoder.compress(data)) for encoder in encoders[level]]
+                    sizes = _encoded_sizes(b" " + _letters(text.as_py()) + b" ", encoders)
                     best = min(range(len(languages)), key=sizes.__getitem__)
                     shortest = sizes.pop(best)
                     names[row], scores[row] = languages[best], max(0.0, 1 - shortest / min(sizes))
@@ -92,6 +93,12 @@ def identify_language(
     return judged.withColumns({"lang_pred": lang, "score": score, "rejected": rejected}).drop(name)
 
 
+def _encoded_sizes(data: bytes, encoders: Mapping[int, list[zstandard.ZstdCompressor]]) -> list[int]:
+    blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data), _BLOCK_BYTES)]
+    level = _SHORT_LEVEL if len(data) <= _SHORT_BYTES else _LEVEL
+    return [sum(len(encoder.compress(block)) for block in blocks) for encoder in encoders[level]]
+
+
 def _encoder(content: bytes, level: int) -> zstandard.ZstdCompressor:
     """An encoder whose frames have as few bytes as possible besides the text's own."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
