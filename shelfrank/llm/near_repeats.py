@@ -7,8 +7,8 @@ about twice per passage length, instead of once per word.
 
 Intersecting the compact windows of a band of hash functions gives intervals of passages with one
 signature. Intervals are joined on it with the earliest interval that has it, and the aligned passages
-are verified on their shingle sets. Where that fails, say because only a common line was shared, the
-passages that are left try each other with longer signatures, and at last with their exact wording.
+are verified on their shingle sets. Passages that differ from that earliest one, say because only a
+common line was shared, then try each other with longer signatures, and at last with their exact wording.
 """
 
 import functools
@@ -72,9 +72,10 @@ def remove_near_repeats(docs: DataFrame, **options) -> DataFrame:
 
     Earlier means in a document with a smaller id, or further to the front of the same one; the sets need
     a Jaccard similarity of ``min_percent``. Words stand between ASCII white space and A-Z count as a-z.
-    Nothing is cut unverified, and a verbatim repeat is always cut. A lone passage right at 80% is a
-    candidate with probability 1 - 0.36 ** ``bands``; longer and closer ones more surely. Adds the removed
-    ``spans``, their ``source_ids`` and ``n_bytes, n_removed, n_spans, kept_bytes, kept_text``.
+    Two passages that overlap must be equal. Nothing is cut unverified, and a verbatim repeat is always
+    cut. A lone passage right at 80% is a candidate with probability 1 - 0.36 ** ``bands``; longer and
+    closer ones more surely. Adds the removed ``spans``, their ``source_ids`` and ``n_bytes, n_removed,
+    n_spans, kept_bytes, kept_text``.
 
     Null, empty and short texts lose nothing; long ones are searched in full. A row without an id takes no
     part. Rows with the same id and text are one document and get the same result; with the same id and
@@ -167,7 +168,10 @@ def _candidates(texts: DataFrame, min_words: int, plan: Signature) -> DataFrame:
 
 
 def _with_wordings(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Cut both sides of each candidate from their texts. Anchors then count from the start of the cut."""
+    """Cut both sides of each candidate from their texts. Anchors then count from the start of the cut.
+
+    ``lead`` is how many bytes earlier the source starts; in another document, it lies wholly before.
+    """
     own = candidates.join(texts, [*KEY, "offset"]).withColumn(
         "data", F.expr("substring(data, start - offset + 1, end - start)")
     )
@@ -180,50 +184,70 @@ def _with_wordings(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         "substring(source_data, source_start - source_offset + 1, source_end - source_start) AS source_data",
         "anchor - start AS anchor",
         "anchor + shift - source_start AS source_anchor",
+        "if(row_id = source_id AND version = source_version, start - source_start, source_end) AS lead",
     )
 
 
 def _verify(pairs: pa.RecordBatch, min_words: int, shingle_words: int, min_percent: int) -> list:
-    """Runs of passages that are similar to the aligned ones, then with their bytes those that are not."""
+    """Runs of passages that are similar to the aligned ones; then, with their bytes, those that differ."""
     own, source = arrays.spaced_words(pairs["data"]), arrays.spaced_words(pairs["source_data"])
-    own_anchor = np.searchsorted(own.starts, own.byte_bounds[:-1] + pairs["anchor"].to_numpy())
-    anchor = np.searchsorted(source.starts, source.byte_bounds[:-1] + pairs["source_anchor"].to_numpy())
-    shifts = anchor - own_anchor
-    first = np.maximum(own.bounds[:-1], source.bounds[:-1] - shifts)
-    counts = np.maximum(np.minimum(own.bounds[1:], source.bounds[1:] - shifts) - first, 0)
-    aligned = arrays.ranges(first, counts)
-    partners = aligned + np.repeat(shifts, counts)
-    changes = arrays.bounds_of(own.hashes[aligned] != source.hashes[partners])
-    passages = np.flatnonzero(arrays.window_fits(arrays.bounds_of(counts), min_words))
-    similar = np.zeros(len(own.hashes), bool)
-    similar[aligned[passages]] = True
-    edited = passages[changes[passages + min_words] > changes[passages]]
+    verbatim, edited, partners = _align(pairs, own, source, min_words)
     tokens = [arrays.window_hashes(side.hashes, shingle_words) for side in (own, source)]
+    similar = verbatim.copy()
     for start in range(0, len(edited), _VERIFIED_AT_ONCE):
-        some = edited[start : start + _VERIFIED_AT_ONCE]
+        some = slice(start, start + _VERIFIED_AT_ONCE)
         left, right = (sliding_window_view(side, min_words - shingle_words + 1) for side in tokens)
-        left, right = left[aligned[some]], right[partners[some]]
+        left, right = left[edited[some]], right[partners[some]]
         union = _distinct_in_rows(np.hstack([left, right]))
         common = _distinct_in_rows(left) + _distinct_in_rows(right) - union
-        similar[aligned[some]] = 100 * common >= min_percent * union
+        similar[edited[some]] = 100 * common >= min_percent * union
 
-    failed = arrays.window_fits(own.bounds, min_words) & ~similar
-    first, end = np.hstack([arrays.true_runs(flags, own.bounds) for flags in (similar, failed)])
+    repeats = arrays.true_runs(similar, own.bounds)
+    different = arrays.true_runs(arrays.window_fits(own.bounds, min_words) & ~verbatim, own.bounds)
+    first, end = np.hstack([repeats, different])
     row, starts, ends = arrays.owners(own.bounds, first), own.starts[first], own.ends[end + min_words - 2]
-    data, _ = arrays.flat_bytes(pairs["data"])
-    content = [None if cut else data[a:b].tobytes() for cut, a, b in zip(similar[first], starts, ends)]
+    data, count = arrays.flat_bytes(pairs["data"])[0], len(repeats[0])
+    content = [None] * count + [data[a:b].tobytes() for a, b in zip(starts[count:], ends[count:])]
     shift = (pairs["start"].to_numpy() - own.byte_bounds[:-1])[row]
     keys = pairs.select(KEY).take(row).columns
     return [*keys, starts + shift, ends + shift, pairs["source_id"].take(row), content]
 
 
+def _align(
+    pairs: pa.RecordBatch, own: arrays.Words, source: arrays.Words, min_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lay the sides over each other at their anchors.
+
+    Gives a flag for each word that starts a verbatim repeat; then the first words of the edited passages
+    that lie wholly behind their partners, and those of the partners.
+    """
+    own_anchor = np.searchsorted(own.starts, own.byte_bounds[:-1] + pairs["anchor"].to_numpy())
+    anchor = np.searchsorted(source.starts, source.byte_bounds[:-1] + pairs["source_anchor"].to_numpy())
+    shifts = anchor - own_anchor
+    first = np.maximum(own.bounds[:-1], source.bounds[:-1] - shifts)
+    counts = np.maximum(np.minimum(own.bounds[1:], source.bounds[1:] - shifts) - first, 0)
+    words = arrays.ranges(first, counts)
+    partners = words + np.repeat(shifts, counts)
+    changes = arrays.bounds_of(own.hashes[words] != source.hashes[partners])
+    origins = np.repeat(own.byte_bounds[:-1] - source.byte_bounds[:-1] - pairs["lead"].to_numpy(), counts)
+
+    passages = np.flatnonzero(arrays.window_fits(arrays.bounds_of(counts), min_words))
+    is_edited = changes[passages + min_words] > changes[passages]
+    words, partners = words[passages], partners[passages]
+    start_in_source = own.starts[words] - origins[passages]
+    verbatim = np.zeros(len(own.hashes), bool)
+    verbatim[words] = ~is_edited & (source.starts[partners] < start_in_source)
+    to_compare = is_edited & (source.ends[partners + min_words - 1] <= start_in_source)
+    return verbatim, words[to_compare], partners[to_compare]
+
+
 def _distinct_in_rows(values: np.ndarray) -> np.ndarray:
     values = np.sort(values, axis=1)
     return 1 + np.count_nonzero(values[:, 1:] != values[:, :-1], axis=1)
 
 
 def _leftovers(outcome: DataFrame) -> DataFrame:
-    """The stretches that failed verification as texts of their own, pieced together where they overlap."""
+    """The stretches that differ from their sources as texts of their own, joined where they overlap."""
     parts = F.sort_array(F.collect_set(F.struct("start", "data"))).alias("parts")
     stretches = merge_spans(outcome.where("data IS NOT NULL"), KEY, parts)
     new_bytes = "substring(part.data, start + length(head) - part.start + 1)"
