@@ -13,8 +13,9 @@ from shelfrank.operators.combining import hand_out, stack
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.tfidf import TextSettings, fit_vocabulary, vectorize, weigh_terms
 from shelfrank.search.anchors import RECALL, pairs_above, search_heaviest_terms
+from shelfrank.search.bands import best_matches
 from shelfrank.search.kernels.cosine import MatchRule
-from shelfrank.search.tiles import Queries, Vectors, entries, search_all
+from shelfrank.search.tiles import Queries, Vectors, entries
 from shelfrank.sources.bundles import load_bundle, save_bundle
 from shelfrank.sources.scratch import stage
 
@@ -80,10 +81,12 @@ class BookVectors:
         best = top_k(self.weights, ["book_id"], [best_first("weight"), "term"], n)
         return best.selectExpr("book_id", "rank", "term", "weight AS score")
 
-    def similar_books(self, n: int) -> DataFrame:
+    def similar_books(self, n: int, only: DataFrame | None = None) -> DataFrame:
         """Each book's ``n`` nearest other books; those at 0 fill the list in the order of their ids."""
-        rule = MatchRule(n, fill=True, skip_self=True)
-        return _book_lists(search_all(self.all_targets.as_queries(), self.all_targets, rule))
+        rule, asking = MatchRule(n, fill=True, skip_self=True), stack([self.weights, self.books])
+        if only is not None:
+            asking = asking.join(only, "book_id", "left_semi")
+        return _book_lists(best_matches(_as_vectors(asking, self.size).as_queries(), self.all_targets, rule))
 
     def probably_similar_books(self, n: int, recall: float = RECALL) -> DataFrame:
         """Most of each book's ``n`` nearest other books above 0, in a catalog of any size."""
@@ -92,9 +95,12 @@ class BookVectors:
 
     def place(self, newcomers: Catalog, n: int) -> DataFrame:
         """The ``n`` nearest fitted books, above 0, of books that took no part in the fit."""
+        return _book_lists(best_matches(self.as_queries(newcomers), self.targets, MatchRule(n)))
+
+    def as_queries(self, newcomers: Catalog) -> Queries:
+        """Other books in the fitted vocabulary, which they do not change."""
         weights = stage(vectorize(newcomers, self.vocabulary, self.settings))
-        queries = _as_vectors(weights, weights.count()).as_queries()
-        return _book_lists(search_all(queries, self.targets, MatchRule(n)))
+        return _as_vectors(weights, weights.count()).as_queries()
 
     def close_pairs(self, threshold: float) -> DataFrame:
         """All ``book_a < book_b`` whose ``similarity`` reaches the threshold, with ``shared_terms``."""
@@ -156,6 +162,16 @@ class ContentModel(Component):
             .selectExpr("user_id", "term", "total / book_count AS weight", "book_count")
         )
 
+    def audiences(self, newcomers: Catalog, n: int) -> DataFrame:
+        """``book_id, rank, user_id, similarity``: the ``n`` profiles above 0 nearest to each new book."""
+        term_ids = self.vectors.vocabulary.select("term", "term_id")
+        cells = self.profiles().join(term_ids, "term").selectExpr(
+            "user_id AS id", "term_id AS feature", "weight"
+        )
+        cells = stage(cells)
+        found = best_matches(self.vectors.as_queries(newcomers), Vectors(cells, cells.count()), MatchRule(n))
+        return found.selectExpr("id AS book_id", "rank", "match_id AS user_id", "similarity")
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Also adds ``basis``: 'content', 'history_mean' without common terms, or 'neutral'."""
         history = self.history(stage(pairs.select("user_id").distinct()))
@@ -194,7 +210,7 @@ class ContentModel(Component):
         """Users without a fitted book get the best books of the catalog."""
         history = self.history(users)
         readers, profiles = self._summed_profiles(history)
-        found = search_all(profiles, self.vectors.all_targets, MatchRule(POOL_FACTOR * n, fill=True))
+        found = best_matches(profiles, self.vectors.all_targets, MatchRule(POOL_FACTOR * n, fill=True))
         pool = found.selectExpr("id AS user_id", "match_id AS book_id", "rank AS place", "similarity")
         if not keep_rated:
             pool = pool.join(history, PAIR, "left_anti")

@@ -3,22 +3,19 @@
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import bucket
 from shelfrank.operators.cleaning import PAIR
+from shelfrank.operators.combining import stack
 from shelfrank.operators.ranking import number_rows
 from shelfrank.operators.splits import SEED
-from shelfrank.search.tiles import (
-    MAX_TILE_SHARE,
-    Queries,
-    Vectors,
-    each_below,
-    largest_products,
-    tile_cells,
-)
+from shelfrank.search.bands import largest_products
+from shelfrank.search.tiles import Queries, Vectors, each_below
 from shelfrank.session import concurrently, tasks_for
 from shelfrank.sources.bundles import load_bundle, save_bundle
 from shelfrank.sources.scratch import stage
@@ -26,12 +23,16 @@ from shelfrank.sources.scratch import stage
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """With an ``interest`` weight a pair is a sign of interest; without, its rating is the target."""
+    """With an ``interest`` weight a pair is a sign of interest; without, its rating is the target.
+
+    ``task_pairs`` is the most pairs of one id that a task is given.
+    """
 
     rank: int
     penalty: float
     sweeps: int = 8
     interest: float | None = None
+    task_pairs: int = 500_000
 
 
 @dataclass(frozen=True)
@@ -45,14 +46,14 @@ class FactorModel:
     def fit(cls, pairs: DataFrame, settings: FactorSettings) -> "FactorModel":
         """ALS solves each id in one task, so an id with too many pairs is trained under aliases.
 
-        Each alias gets a random part of the pairs. Their factors are then averaged, or added up
-        where they stand for shares of an interest.
+        Each alias gets a random part of the pairs. The id's own factors are then solved exactly, from
+        the normal equations of all its pairs.
         """
         spark = pairs.sparkSession
         size = pairs.count()
         if not size:
             raise ValueError("There is no train pair to learn factors from")
-        aliases = concurrently(spark, *(partial(_aliases, pairs, side) for side in PAIR))
+        aliases = concurrently(spark, *(partial(_aliases, pairs, side, settings.task_pairs) for side in PAIR))
         renamed = pairs
         for side, known in zip(PAIR, aliases):
             renamed = (
@@ -74,15 +75,21 @@ class FactorModel:
             numItemBlocks=blocks,
             seed=SEED,
         ).fit(renamed.withColumn("rating", F.lit(1.0)) if is_implicit else renamed)
-        combine = "sum" if is_implicit else "avg"
-        factors = ", ".join(f"{combine}(features[{i}])" for i in range(settings.rank))
-
-        def combined(side: str, known: DataFrame, found: DataFrame) -> DataFrame:
-            named = known.join(found.withColumnRenamed("id", "alias"), "alias")
-            return stage(named.groupBy(side).agg(F.expr(f"array({factors}) AS factors")))
-
-        sides = zip(PAIR, aliases, (learned.userFactors, learned.itemFactors))
-        return cls(*concurrently(spark, *(partial(combined, *side) for side in sides)))
+        names = [f"{side}_alias" for side in PAIR]
+        found = [
+            stage(rows.selectExpr(f"id AS {name}", "CAST(features AS array<double>) AS factors"))
+            for name, rows in zip(names, (learned.userFactors, learned.itemFactors))
+        ]
+
+        def combined(own: int) -> DataFrame:
+            side, known = PAIR[own], aliases[own].withColumnRenamed("alias", names[own])
+            whole, split = known.where("parts = 1").join(found[own], names[own]), known.where("parts > 1")
+            if not split.isEmpty():
+                evidence = renamed.join(split, side, "left_semi").join(found[1 - own], names[1 - own])
+                whole = stack([whole, solve_factors(evidence, side, found[1 - own], settings)])
+            return stage(whole.select(side, "factors"))
+
+        return cls(*concurrently(spark, partial(combined, 0), partial(combined, 1)))
 
     def with_product(self, pairs: DataFrame) -> DataFrame:
         """Add ``product``, the inner product of the two vectors; null if either is unknown."""
@@ -112,9 +119,35 @@ class FactorModel:
         return cls(**load_bundle(spark, folder)[0])
 
 
-def _aliases(pairs: DataFrame, side: str) -> DataFrame:
+def solve_factors(evidence: DataFrame, side: str, others: DataFrame, settings: FactorSettings) -> DataFrame:
+    """One step of ALS for each id in ``side``, from rows with a ``rating`` and the other id's ``factors``.
+
+    The normal equations are summed on the map side, so an id may have any number of rows. ``others``
+    holds the factors of the whole other side, on which a lack of interest counts too.
+    """
+    rank, interest = settings.rank, settings.interest
+    squares = ", ".join(f"sum(factors[{i}] * factors[{j}])" for i in range(rank) for j in range(rank))
+    target = "rating" if interest is None else f"{1 + interest}D"
+    pulls = ", ".join(f"sum({target} * factors[{i}])" for i in range(rank))
+    overall = 0 if interest is None else np.array(others.selectExpr(f"array({squares})").first()[0])
+
+    @F.arrow_udf("array<double>")
+    def solve(own: pa.Array, pull: pa.Array, counts: pa.Array) -> pa.Array:
+        matrices = overall + np.array(own.to_pylist()) * (1 if interest is None else interest)
+        ridges = settings.penalty * counts.to_numpy()[:, None, None] * np.eye(rank)
+        solved = np.linalg.solve(
+            matrices.reshape(ridges.shape) + ridges, np.array(pull.to_pylist())[..., None]
+        )
+        return pa.array(solved[..., 0].tolist())
+
+    sums = evidence.groupBy(side).agg(
+        F.expr(f"array({squares}) AS own"), F.expr(f"array({pulls}) AS pull"), F.count("*").alias("pairs")
+    )
+    return sums.select(side, solve("own", "pull", "pairs").alias("factors"))
+
+
+def _aliases(pairs: DataFrame, side: str, most: int) -> DataFrame:
     """One row per id and ``part`` of its ``parts``, with consecutive 32-bit numbers as ``alias``."""
-    most = tile_cells(pairs.sparkSession) * MAX_TILE_SHARE
     parts = pairs.groupBy(side).agg(F.ceil(F.count("*") / most).alias("parts"))
     numbered, count = number_rows(parts.withColumn("part", each_below(F.col("parts"))), [side, "part"])
     if count >= 2**31:

@@ -112,20 +112,29 @@ class RatingMatrix:
         metric: str = "cosine",
         centered: bool = True,
         only: DataFrame | None = None,
+        askers: "RatingMatrix | None" = None,
     ) -> DataFrame:
-        """``user_id`` or ``book_id``, with ``neighbor_id, rank, similarity, shared``."""
-        own = f"{side}_id"
+        """``user_id`` or ``book_id``, with ``neighbor_id, rank, similarity, shared``.
+
+        ``only`` restricts whose neighbours are wanted, and ``askers`` is another matrix to take their
+        vectors from. Neither changes who can be a neighbour.
+        """
+        own, askers = f"{side}_id", askers or self
         vectors = Vectors(self.vectors(side, metric, centered), self.totals.pairs)
+        asking = vectors.cells if askers is self else askers.vectors(side, metric, centered)
+        if only is not None:
+            asking = asking.join(only.selectExpr(f"{own} AS id"), "id", "left_semi")
         population = self.totals.users if side == "user" else self.totals.books
-        wanted = None if only is None else only.selectExpr(f"{own} AS id")
-        found = nearest_neighbors(vectors, rule, population, wanted)
+        found = nearest_neighbors(vectors, rule, population, Vectors(asking, askers.totals.pairs))
         return found.withColumnsRenamed({"id": own, "match_id": "neighbor_id"})
 
     def save(self, folder: str) -> None:
-        tables = {name: getattr(self, name) for name in ("cells", "users", "books", "popularity")}
+        tables = {name: getattr(self, name) for name in ("cells", "users", "books")}
+        if self.popularity is not self.books:
+            tables["popularity"] = self.popularity
         save_bundle(self.cells.sparkSession, folder, tables, asdict(self.totals))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RatingMatrix":
         tables, totals = load_bundle(spark, folder)
-        return cls(**tables, totals=MatrixTotals(**totals))
+        return cls(**{"popularity": tables["books"]} | tables, totals=MatrixTotals(**totals))

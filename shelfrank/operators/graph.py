@@ -16,12 +16,25 @@ _STEPS_PER_PASS = 8
 def k_core(pairs: DataFrame, k: int) -> DataFrame:
     """The largest set of the pairs in which every user and every book has at least ``k``.
 
-    Only the degrees are rewritten from pass to pass; the pairs are just scanned for the nodes that
-    have newly dropped out. A node is a row with one of the two ids, the other being null.
+    A pass rewrites the degrees and scans the pairs for the nodes that have newly dropped out. The pairs
+    are rewritten whenever a quarter of them has gone. A node is a row with one of the two ids, the other
+    being null.
     """
+
+    def among(rows: DataFrame, kept: DataFrame) -> DataFrame:
+        core = rows.join(kept.select("user_id"), "user_id", "left_semi")
+        return core.join(kept.select("book_id"), "book_id", "left_semi").select(*rows.columns)
+
     ends = stack(pairs.select(side) for side in PAIR)
-    nodes = stage(ends.groupBy(*PAIR).agg(F.count("*").alias("degree")))
-    while not (weak := nodes.where(f"degree < {int(k)}")).isEmpty():
+    nodes, stored = stage(ends.groupBy(*PAIR).agg(F.count("*").alias("degree"))), None
+    while True:
+        weak_nodes, degrees = nodes.selectExpr(f"count_if(degree < {int(k)})", "sum(degree)").first()
+        if not weak_nodes:
+            return among(pairs, nodes)
+        stored = stored or degrees
+        if degrees < 0.75 * stored:
+            pairs, stored = stage(among(pairs, nodes)), degrees
+        weak = nodes.where(f"degree < {int(k)}")
         losses = [
             pairs.join(weak.select(side), side, "left_semi").selectExpr(other, "-1L AS degree")
             for side, other in (PAIR, PAIR[::-1])
@@ -33,8 +46,6 @@ def k_core(pairs: DataFrame, k: int) -> DataFrame:
             .agg(F.sum("degree").alias("degree"), F.max("is_in").alias("is_in"))
             .where("is_in")
         )
-    core = pairs.join(nodes.select("user_id"), "user_id", "left_semi")
-    return core.join(nodes.select("book_id"), "book_id", "left_semi").select(*pairs.columns)
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -77,7 +88,7 @@ def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the ids in a column by their roots, where they have one."""
     renamed = roots.selectExpr(f"node AS {column}", "root AS new_id")
     joined = rows.join(renamed, column, "left")
-    return joined.withColumn(column, F.coalesce("new_id", column)).drop("new_id")
+    return joined.withColumn(column, F.coalesce("new_id", column)).select(*rows.columns)
 
 
 def _roots(parents: DataFrame) -> DataFrame:
@@ -108,7 +119,7 @@ def random_walk_shares(
         for step in range(1, _STEPS_PER_PASS + 1):
             earlier = (F.expr(f"max(if(id = next_id, x{i}, NULL)) AS x{i}") for i in range(step))
             inflow = F.expr(f"1 + {follow}D * sum(weight * x{step - 1}) AS x{step}")
-            arrived = moves.join(values.hint("shuffle_hash"), "id").groupBy("next_id")
+            arrived = moves.join(values, "id").groupBy("next_id")
             values = arrived.agg(*earlier, inflow).withColumnRenamed("next_id", "id")
         values, change = _extrapolate(stage(values))
     return values.select("id", (F.col("x0") / values.agg(F.sum("x0")).scalar()).alias("score"))

@@ -143,8 +143,9 @@ def diversity(
         )
         return books, stage(lists.withColumn("list", F.monotonically_increasing_id()))
 
+    shown = vectors.join(stage(entries.selectExpr("book_id AS id").distinct()), "id", "left_semi")
     (books, lists), (cells, matrix) = concurrently(
-        entries.sparkSession, count_books, partial(_split_by_reader, vectors)
+        entries.sparkSession, count_books, partial(_split_by_reader, shown)
     )
     listed = books.where("is_known").join(lists, list(keys))
     pairs = lists.selectExpr(f"coalesce(sum(pow(least(books, {_SHORT_LIST}), 2) / 2), 0)").first()[0]
@@ -207,7 +208,7 @@ def _similarity_within_lists(listed: DataFrame, cells: DataFrame, matrix: DataFr
     position_pairs = "double(a.times) * if(a.id = b.id, (a.times - 1) / 2, b.times) AS times"
     looked_up = (
         pairs.selectExpr("list", "a.id AS id_a", "b.id AS id_b", position_pairs)
-        .join(known.hint("shuffle_hash"), ["id_a", "id_b"])
+        .join(known, ["id_a", "id_b"])
         .selectExpr("list", "times * similarity AS similarity")
     )
     uncrowded = short.where(f"count <= {_SMALL_CROWD}")

@@ -36,11 +36,7 @@ def number_rows(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
     The table is sorted into ranges; a row's position is its place in its range plus the sizes of
     the ranges before it. Only one count per range leaves the executors.
     """
-    ranged = stage(
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
-        )
-    )
+    ranged = _sorted_into_ranges(rows, order)
     summary = ranged.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect()
     found = {number: (size, last) for number, size, last in summary}
     ranges = [found.get(number, (0, 0)) for number in range(max(found, default=0) + 1)]
@@ -48,3 +44,18 @@ def number_rows(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
     shifts = F.lit([end - last for end, (_, last) in zip(ends, ranges)])
     position = F.col("_serial") + F.get(shifts, F.col("_range"))
     return ranged.withColumn("position", position).drop("_range", "_serial"), ends[-1]
+
+
+def running_totals(rows: DataFrame, order: Order, size: str) -> tuple[DataFrame, int]:
+    """All rows with the sum of the whole numbers in ``size`` over the rows ``before``, and the total."""
+    ranged = _sorted_into_ranges(rows, order)
+    sums = dict(ranged.groupBy("_range").sum(size).collect())
+    starts = [0, *itertools.accumulate(sums.get(number, 0) for number in range(max(sums, default=0) + 1))]
+    within = F.sum(size).over(Window.partitionBy("_range").orderBy("_serial")) - F.col(size)
+    before = within + F.get(F.lit(starts), F.col("_range"))
+    return ranged.withColumn("before", before).drop("_range", "_serial"), starts[-1]
+
+
+def _sorted_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    places = "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
+    return stage(rows.orderBy(*order).selectExpr("*", *places))

@@ -1,6 +1,6 @@
 """Unit vectors and whole similarity matrices, as rows of ``id, feature, weight`` and of two ids."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import bucket, rank_key, reaches, snap_to_zero
@@ -10,9 +10,9 @@ from shelfrank.sources.scratch import stage
 
 _PIECE_CELLS = 256
 
-# An estimate skips products below this much per entry of their posting list, up to a limit.
-_SKIP_PER_ENTRY = 0.0004
-_MAX_SKIP = 0.05
+# A cell is sampled with this many times its size as probability, which keeps the standard error of
+# every estimated cosine below the inverse.
+_SAMPLING_RATE = 20
 
 
 def center_vectors(cells: DataFrame) -> DataFrame:
@@ -47,72 +47,63 @@ def similarity_matrix(vectors: DataFrame) -> DataFrame:
     """The non-zero dot products as ``id_a < id_b, similarity, shared``.
 
     The result has a row for every two vectors that share a feature, so its size is the caller's
-    to afford; a search for neighbours never needs it.
-    """
-    return _sum_products(vectors, F.lit(0.0)).where(rank_key("similarity") != 0)
-
-
-def strong_similarities(vectors: DataFrame, threshold: float) -> DataFrame:
-    """``id_a < id_b`` of unit vectors with an ``estimate`` of their cosine from the threshold up.
-
-    Long posting lists make nearly all products, and nearly all of those are tiny and of either
-    sign. The longer a list, the larger the products that it may skip.
-    """
-    negligible = F.least(F.col("count") * _SKIP_PER_ENTRY, F.lit(_MAX_SKIP))
-    estimated = _sum_products(vectors, negligible).where(F.col("similarity") >= threshold)
-    return estimated.selectExpr("id_a", "id_b", "least(similarity, 1D) AS estimate")
-
-
-def _sum_products(vectors: DataFrame, negligible: Column) -> DataFrame:
-    """Sum the products of every two cells of a feature that are at least ``negligible`` in size.
-
-    A long posting list is cut into numbered pieces, and each two pieces meet in a task of their
-    own. Where products may be skipped, pieces are also banded by weight, band b holding weights up
-    to 2^(-b/2), and bands too light for each other never meet.
+    to afford; a search for neighbours never needs it. A long posting list is cut into numbered
+    pieces, and each two pieces meet in a task of their own.
     """
     lists = stage(
         vectors.groupBy("feature")
         .count()
         .where("count > 1")
-        .withColumns({"pieces": F.ceil(F.col("count") / _PIECE_CELLS), "negligible": negligible})
-        .withColumn("bands", F.expr("if(pieces > 1 AND negligible > 0, floor(-2 * log2(negligible)), 0)"))
+        .withColumn("pieces", F.ceil(F.col("count") / _PIECE_CELLS).cast("int"))
     )
     products = lists.selectExpr("coalesce(sum(double(count) * count / 2), 0)").first()[0]
     pieces = stage(
         vectors.join(lists, "feature")
-        .withColumn("band", F.expr("if(bands > 0, greatest(floor(-2 * log2(abs(weight))), 0), 0)"))
-        .where("band <= bands")
-        .groupBy(
-            "feature",
-            "negligible",
-            (F.expr("band * pieces") + bucket(F.col("pieces"), "id")).alias("piece"),
-            F.expr("(bands - band + 1) * pieces - 1 AS last_partner"),
-        )
+        .groupBy("feature", "pieces", bucket(F.col("pieces"), "id").alias("piece"))
         .agg(F.collect_list(F.struct("id", "weight")).alias("cells"))
     )
     lower = pieces.selectExpr(
-        "feature",
-        "piece AS low",
-        "explode(if(piece <= last_partner, sequence(piece, last_partner), array())) AS high",
-        "cells AS low_cells",
-        "negligible",
+        "feature", "piece AS low", "explode(sequence(piece, pieces - 1)) AS high", "cells AS low_cells"
     )
     higher = pieces.selectExpr(
-        "feature",
-        "explode(sequence(0L, least(piece, last_partner))) AS low",
-        "piece AS high",
-        "cells AS high_cells",
+        "feature", "explode(sequence(0, piece)) AS low", "piece AS high", "cells AS high_cells"
     )
     meeting = ["feature", "low", "high"]
     tasks = tasks_for(vectors.sparkSession, products)
     return (
         lower.repartition(tasks, *meeting)
         .join(higher.repartition(tasks, *meeting).hint("merge"), meeting)
-        .selectExpr("low = high AS same_piece", "negligible", "high_cells", "explode(low_cells) AS a")
-        .selectExpr("same_piece", "negligible", "a", "explode(high_cells) AS b")
-        .where("(NOT same_piece OR a.id < b.id) AND abs(a.weight * b.weight) >= negligible")
+        .selectExpr("low = high AS same_piece", "high_cells", "explode(low_cells) AS a")
+        .selectExpr("same_piece", "a", "explode(high_cells) AS b")
+        .where("NOT same_piece OR a.id < b.id")
         .groupBy(F.expr("least(a.id, b.id) AS id_a"), F.expr("greatest(a.id, b.id) AS id_b"))
         .agg(F.expr("sum(a.weight * b.weight) AS similarity"), F.count("*").alias("shared"))
+        .where(rank_key("similarity") != 0)
+    )
+
+
+def strong_similarities(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``id_a < id_b, similarity``: true cosines of unit vectors from the threshold up, found by sampling.
+
+    Light cells are kept by a hash with a known probability and divided by it, so every estimate is
+    unbiased (dimension-independent sampling, Zadeh and Carlsson, 2013). A vector of n cells keeps about
+    the root of n. A pair 0.1 above the threshold is two standard errors clear of it. Estimates that
+    rest on a sample are then replaced by the true value.
+    """
+    vectors = stage(vectors.withColumn("chance", F.least(F.abs("weight") * _SAMPLING_RATE, F.lit(1.0))))
+    draw = F.shiftrightunsigned(F.xxhash64("id", "feature"), 11) / 2**53
+    sample = vectors.where(draw < F.col("chance")).selectExpr("id", "feature", "weight / chance AS weight")
+    sizes = stage(vectors.groupBy("id").agg(F.count("*").alias("size"), F.min("chance").alias("chance")))
+    found = similarity_matrix(sample).where(F.col("similarity") >= threshold)
+    for side in "ab":
+        found = found.join(
+            sizes.selectExpr(f"id AS id_{side}", f"struct(size, id, chance) AS {side}"), f"id_{side}"
+        )
+    found, is_exact = stage(found), F.expr("a.chance = 1 AND b.chance = 1")
+    doubtful = found.where(~is_exact).selectExpr("least(a, b).id AS id", "greatest(a, b).id AS other_id")
+    checked = dot_products(doubtful, vectors).where(F.col("similarity") >= threshold)
+    return stack([found.where(is_exact), checked]).selectExpr(
+        "id_a", "id_b", "least(similarity, 1D) AS similarity"
     )
 
 

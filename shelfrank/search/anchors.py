@@ -1,9 +1,7 @@
 """Searching a large catalog while visiting only a few of its shards.
 
-With a fixed vocabulary every posting list grows with the catalog, so an exact top-k search has to
-look in every shard. Here a vector goes only to the shards that own its anchors, a few of its
-terms. Two vectors are compared, whole, if they meet in a shard. A catalog that fits one tile is
-simply searched in full.
+A vector goes only to the shards that own its anchors, a few of its terms. Two vectors are compared,
+whole, if they have an anchor in common.
 """
 
 import math
@@ -12,18 +10,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scores import NOISE, bucket
+from shelfrank.functions.scores import NOISE, best_first, bucket
+from shelfrank.operators.combining import stack
 from shelfrank.operators.ranking import top_n
-from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
+from shelfrank.search.kernels.cosine import MatchRule, anchored_matches, cosine_matches
 from shelfrank.search.kernels.tile import tile_function
 from shelfrank.search.tiles import (
     Queries,
     Vectors,
-    as_parcels,
-    cell,
+    distinct_matches,
     each_below,
-    merge_matches,
-    run_tiles,
+    entries,
+    run_visits,
     search_all,
     shard_count,
     tile_cells,
@@ -45,15 +43,13 @@ def search_heaviest_terms(
 
     How many of its heaviest terms a vector needs as anchors depends on the data, so it is measured:
     a few queries are searched exactly, and the depth is the one that finds enough of their matches.
+    The method is the same at every size, and how the shards are cut has no effect on the rows.
     """
     if not 0 < recall <= 1:
         raise ValueError(f"The recall must be above 0 and at most 1, not {recall}")
-    if shard_count(targets) == 1:
-        return search_all(queries, targets, rule)
     queries = replace(queries, rows=stage(queries.rows))
-    summed = queries.rows.select("id", F.inline("entries")).groupBy("id", "feature")
-    heaviest_first = [F.desc("weight"), "feature"]
-    asked = _with_depth(summed.agg(F.sum("weight").alias("weight")), heaviest_first)
+    heaviest_first = [best_first("weight"), "feature"]
+    asked = _with_depth(queries.cells(), heaviest_first)
     offered = _with_depth(targets.cells, heaviest_first)
 
     probed = top_n(asked.where("depth = 0").select("id"), [F.xxhash64("id"), "id"], _PROBE_QUERIES)
@@ -64,8 +60,16 @@ def search_heaviest_terms(
         .groupBy("id", "match_id")
         .agg(F.min(F.greatest("depth", "theirs")).alias("depth"))
     )
-    is_anchor = F.col("depth") <= F.lit(needed.agg(F.percentile("depth", recall)).first()[0])
-    return _search_anchored(queries, targets, asked.where(is_anchor), offered.where(is_anchor), rule)
+    is_anchor = F.col("depth") <= (needed.agg(F.percentile("depth", recall)).first()[0] or 0) + NOISE
+    asked, offered = asked.where(is_anchor), offered.where(is_anchor)
+    marks = "id", "-1 - feature AS feature", "0D AS weight"
+    marked_queries = stack([queries.rows, asked.selectExpr(*marks).groupBy("id").agg(entries())])
+    marked_targets = stack([targets.cells, offered.selectExpr(*marks)])
+    search = tile_function(anchored_matches, rule=rule)
+    found = run_visits(
+        marked_queries, marked_targets, *_meeting_places(asked, offered), search, queries.barred
+    )
+    return distinct_matches(found, rule)
 
 
 def _some(queries: Queries, ids: DataFrame) -> Queries:
@@ -86,7 +90,9 @@ def pairs_above(vectors: Vectors, threshold: float) -> DataFrame:
         return search_all(vectors.as_queries(), vectors, rule).where("id < match_id")
     counted = vectors.cells.join(stage(vectors.cells.groupBy("feature").count()), "feature")
     anchors = _with_depth(counted, ["count", "feature"]).where(1 - F.col("depth") >= rule.floor**2 - NOISE)
-    return _search_anchored(vectors.as_queries(), vectors, anchors, anchors, rule).where("id < match_id")
+    search = tile_function(cosine_matches, rule=rule)
+    found = run_visits(vectors.as_queries().rows, vectors.cells, *_meeting_places(anchors, anchors), search)
+    return distinct_matches(found.where("id < match_id"), rule)
 
 
 def _with_depth(cells: DataFrame, order: list) -> DataFrame:
@@ -97,11 +103,9 @@ def _with_depth(cells: DataFrame, order: list) -> DataFrame:
     return stage(cells.select("id", "feature", depth.alias("depth"), F.count("*").over(vector).alias("size")))
 
 
-def _search_anchored(
-    queries: Queries, targets: Vectors, query_anchors: DataFrame, target_anchors: DataFrame, rule: MatchRule
-) -> DataFrame:
-    budget = tile_cells(targets.cells.sparkSession)
-    shard_size = math.ceil(budget / _SHARDS_PER_TILE)
+def _meeting_places(query_anchors: DataFrame, target_anchors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shards that hold each target, and those that each query visits."""
+    shard_size = math.ceil(tile_cells(target_anchors.sparkSession) / _SHARDS_PER_TILE)
 
     # An anchor with more targets than fit a shard is cut into parts; its queries visit them all.
     parts = stage(
@@ -123,28 +127,4 @@ def _search_anchored(
         .select("id", "size", shard)
         .distinct()
     )
-
-    # A shard with more visitors than fit a tile is copied, and each copy serves a block of them.
-    copies = stage(visits.groupBy("shard").agg(F.ceil(F.sum("size") / budget).alias("blocks")))
-    tile = F.expr(f"block * {shards} + shard").alias("tile")
-    seats = visits.join(copies, "shard").withColumn("block", bucket(F.col("blocks"), "id"))
-    barred = None
-    if queries.barred is not None:
-        where_barred = queries.barred.join(homes.withColumnRenamed("id", "barred_id"), "barred_id")
-        barred = where_barred.join(seats, ["id", "shard"]).select("*", tile)
-    parcels = (
-        targets.cells.groupBy("id")
-        .agg(F.collect_list(cell()).alias("cells"))
-        .transform(as_parcels)
-        .join(homes, "id")
-        .join(copies, "shard")
-        .withColumn("block", each_below(F.col("blocks")))
-        .select("*", tile)
-    )
-    tiles = copies.agg(F.sum("blocks")).first()[0] or 1
-    search = tile_function(cosine_matches, rule=rule)
-    found = run_tiles(queries.rows.join(seats, "id").select("*", tile), parcels, tiles, search, barred)
-    once = found.groupBy("id", "match_id").agg(
-        F.max("similarity").alias("similarity"), F.max("shared").alias("shared")
-    )
-    return merge_matches(once, rule)
+    return homes, visits

@@ -1,0 +1,182 @@
+"""Exact top-k among many shards, where a query visits only those that could still change its list.
+
+Every posting list is laid out from its heaviest target down and cut into shards of whole vectors; a
+list's stretch in one shard is a *band*. Queries begin with their most promising bands. The k-th score
+found so far then rules out all bands whose heaviest weight is too low (the threshold algorithm of Fagin
+et al., PODS 2001). Each pass reads further for the queries that are left, until none is.
+"""
+
+import itertools
+import math
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfrank.functions.scores import NOISE, rank_key
+from shelfrank.operators.combining import hand_out, stack
+from shelfrank.operators.ranking import running_totals, top_k, top_n
+from shelfrank.operators.similarity import unit_vectors
+from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
+from shelfrank.search.kernels.factors import product_matches
+from shelfrank.search.kernels.tile import tile_function
+from shelfrank.search.tiles import (
+    MATCH_COLUMNS,
+    Queries,
+    Vectors,
+    distinct_matches,
+    run_grid,
+    run_visits,
+    search_all,
+    shard_count,
+    tile_cells,
+)
+from shelfrank.sources.scratch import stage
+
+# The lists hold a target once per feature. Up to this many shards, looking in all of them is cheaper.
+_MAX_GRID_SHARDS = 16
+_GROWTH_PER_PASS = 4
+
+
+def best_matches(queries: Queries, targets: Vectors, rule: MatchRule) -> DataFrame:
+    """Each query's exact best targets by cosine, for vectors without negative weights or bars."""
+    if shard_count(targets) <= _MAX_GRID_SHARDS:
+        return search_all(queries, targets, rule)
+    queries = replace(queries, rows=stage(queries.rows))
+    scaled = stage(unit_vectors(targets.cells.dropna()))
+    found = search_bands(stage(unit_vectors(queries.cells())), scaled, scaled, rule, skip_common=True)
+    if not rule.fill:
+        return found
+    short = queries.rows.select("id").distinct().join(found.where(f"rank = {rule.k}"), "id", "left_anti")
+    lowest = top_n(targets.cells.selectExpr("id AS match_id").distinct(), ["match_id"], rule.k + 1)
+    zeros = hand_out(short, lowest.selectExpr("match_id", "0D AS similarity", "0L AS shared"))
+    return distinct_matches(stack([found, zeros.where("id != match_id" if rule.skip_self else "true")]), rule)
+
+
+def list_ends(cells: DataFrame) -> DataFrame:
+    """Add which end of its list a cell is on, and its size there without floating-point noise."""
+    return cells.selectExpr("*", "weight > 0 AS sign", "rint(abs(weight) * 1e12) / 1e12 AS level")
+
+
+def search_bands(
+    queries: DataFrame,
+    targets: DataFrame,
+    postings: DataFrame,
+    rule: MatchRule,
+    found: DataFrame | None = None,
+    skip_common: bool = False,
+) -> DataFrame:
+    """Complete the ranked positive matches ``found`` so far. All vectors are cells of length 1.
+
+    A target that is still missing must share with its query only cells that are among the ``postings``.
+    With ``skip_common``, a query leaves out as many of its longest lists as its k-th score allows, which
+    pays where frequent features weigh little.
+    """
+    rule = replace(rule, signed=False, fill=False)
+    homes, bands = _lay_out(postings, targets, rule.k + rule.skip_self)
+    sizes = queries.groupBy("id").agg(F.count("*").alias("size"))
+    lists = bands.where("depth = 0").select("feature", "sign", "length")
+    terms = stage(list_ends(queries).where("level > 0").join(lists, ["feature", "sign"]).join(sizes, "id"))
+    search, settled = tile_function(cosine_matches, rule=replace(rule, proven_share=1.0)), []
+    visited = terms.limit(0).selectExpr("id", "size", "0L AS shard")
+    if found is None:
+        match_id = F.lit(None).cast(targets.schema["id"].dataType).alias("match_id")
+        found = visited.select("id", match_id).selectExpr(
+            "*", "0 AS rank", "0D AS similarity", "0L AS shared"
+        )
+    for limit in (_GROWTH_PER_PASS**turn for turn in itertools.count()):
+        needed = _needed(terms, bands.where(f"depth <= {limit}"), found, rule, skip_common)
+        # A band at the limit is not visited yet. It only tells that its query is not done.
+        within = needed.where(f"depth < {limit}").join(visited, ["id", "shard"], "left_anti")
+        pending = stage(stack([within, needed.where(f"depth = {limit}").select("id").distinct()]))
+        if pending.isEmpty():
+            return stack([*settled, found])
+        settled.append(found.join(pending, "id", "left_anti"))
+        terms, found = stage(terms.join(pending, "id", "left_semi")), found.join(pending, "id", "left_semi")
+        shards = pending.dropna().groupBy(*visited.columns).agg(F.max("promise").alias("promise"))
+        visits = stage(top_k(shards, ["id"], [-F.col("promise"), "shard"], limit).select(*visited.columns))
+        bases = found.where(f"rank = {rule.k}").selectExpr("id", "similarity AS base")
+        asking = Vectors(
+            queries.join(visits, "id", "left_semi"), 0
+        ).as_queries().rows.join(bases, "id", "left")
+        more = run_visits(asking, targets, homes, visits, search)
+        found, visited = stage(distinct_matches(stack([found, more]), rule)), stack([visited, visits])
+
+
+def _lay_out(postings: DataFrame, targets: DataFrame, copies: int) -> tuple[DataFrame, DataFrame]:
+    """The ``id, shard`` of the targets, and the bands with their ``depth`` in a list of some ``length``.
+
+    Of equal vectors only the first ``copies`` are laid out, since the others lose every tie to them.
+    """
+    prints = list_ends(targets).groupBy("id").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("feature", "sign", "level")).alias("print")
+    )
+    sizes = stage(top_k(prints, ["print", "size"], ["id"], copies).select("id", "size"))
+    order = ["feature", "sign", -F.col("level"), "id"]
+    laid, _ = running_totals(list_ends(postings).join(sizes, "id"), order, "size")
+    laid = stage(laid.withColumn("shard", F.expr(f"before div {tile_cells(targets.sparkSession)}")))
+    bands = laid.groupBy("feature", "sign", "shard").agg(
+        F.max("level").alias("top"),
+        F.min_by("id", "before").alias("first_id"),
+        F.count("*").alias("entries"),
+    )
+    whole_list = Window.partitionBy("feature", "sign")
+    bands = bands.withColumns(
+        {
+            "depth": F.col("shard") - F.min("shard").over(whole_list),
+            "length": F.sum("entries").over(whole_list),
+        }
+    )
+    return laid.select("id", "shard").distinct(), stage(bands)
+
+
+def _needed(
+    terms: DataFrame, bands: DataFrame, found: DataFrame, rule: MatchRule, skip_common: bool
+) -> DataFrame:
+    """The bands that could hold a target which outranks a query's last proven match.
+
+    The skipped lists add at most their joint length to a score. On the others a target needs a weight
+    in proportion to the query's at least once, which gives each band its ``reach``. To win a tie, it
+    also needs a smaller id than the last match.
+    """
+    last = found.where(f"rank = {rule.proven}").selectExpr("id", "similarity AS base", "match_id AS last_id")
+    terms = terms.join(last, "id", "left").fillna({"base": rule.floor})
+    query, square, to_beat = Window.partitionBy("id"), F.expr("weight * weight"), F.col("base") - 2 * NOISE
+    longest_first = query.orderBy(F.desc("length"), "feature") if skip_common else query
+    terms = terms.withColumn("skipped", F.sqrt(F.sum(square).over(longest_first)) < to_beat)
+    read, skipped = (F.sum(F.when(F.col("skipped") == side, square)).over(query) for side in (False, True))
+    terms = terms.withColumns({"mass": read, "slack": F.sqrt(F.coalesce(skipped, F.lit(0.0)))})
+    reach, base = rank_key(F.expr("least(top * mass / level + slack, 2)")), rank_key("base")
+    wins_tie = F.isnull("last_id") | (F.col("first_id") < F.col("last_id"))
+    met = terms.where("NOT skipped").join(bands.drop("length"), ["feature", "sign"])
+    needed = met.where((reach > base) | ((reach == base) & wins_tie))
+    return needed.selectExpr("id", "size", "shard", "depth", "level * top AS promise")
+
+
+def largest_products(queries: Queries, targets: Vectors, k: int) -> DataFrame:
+    """Each dense query's ``k`` targets with the highest inner product.
+
+    Shards hold ever shorter targets, and a query stops where the two lengths cannot reach its list.
+    """
+    search = tile_function(product_matches, k=k)
+    if shard_count(targets) == 1:
+        return run_grid(queries, targets, search).select(*MATCH_COLUMNS)
+    budget = tile_cells(targets.cells.sparkSession)
+    measures = F.count("*").alias("size"), F.expr("sqrt(sum(weight * weight)) AS length")
+    laid, total = running_totals(targets.cells.groupBy("id").agg(*measures), [-F.col("length"), "id"], "size")
+    homes = stage(laid.selectExpr("id", f"before div {budget} AS shard", "length"))
+    longest = homes.groupBy("shard").agg(F.max("length").alias("top"))
+    asking = stage(queries.cells().groupBy("id").agg(*measures).withColumn("base", F.lit(-math.inf)))
+    found, start = [], 0
+    while start * budget < total:
+        end = max(1, _GROWTH_PER_PASS * start)
+        ahead = asking.withColumn("shard", F.explode(F.sequence(F.lit(start), F.lit(end - 1))))
+        visits = stage(ahead.join(longest, "shard").where(f"length * top >= base - {NOISE}D"))
+        if found and visits.isEmpty():
+            break
+        more = run_visits(queries.rows, targets.cells, homes, visits, search, queries.barred)
+        found = [stage(top_k(stack([*found, more]), ["id"], [-F.col("similarity"), "match_id"], k))]
+        bases = found[0].where(f"rank = {k}").selectExpr("id", "similarity AS base")
+        going_on = asking.drop("base").join(visits.where(f"shard = {end - 1}"), "id", "left_semi")
+        asking, start = going_on.join(bases, "id", "left").fillna({"base": -math.inf}), end
+    return found[0].select(*MATCH_COLUMNS)

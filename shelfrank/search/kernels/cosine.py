@@ -1,5 +1,6 @@
 """Best cosines of sparse queries with sparse targets, through an inverted index."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -25,7 +26,8 @@ class MatchRule:
     scores match, with two exceptions. With ``signed``, zero scores take places without being
     returned, and negative ones follow them. With ``fill``, for vectors without negative weights,
     targets at zero complete the list. From 1, ``min_shared`` asks for that many common features
-    and has them counted. Without ``exact``, long posting lists are read only to their head.
+    and has them counted. A search may stop once the first ``proven_share`` of a list is known to be
+    exact; the other places then hold the best targets that it has come across.
     """
 
     k: int | None
@@ -34,11 +36,17 @@ class MatchRule:
     fill: bool = False
     min_shared: int = 0
     skip_self: bool = False
-    exact: bool = True
+    proven_share: float = 1.0
 
     def __post_init__(self):
         if self.k is not None and self.k < 1:
             raise ValueError(f"The number of matches must be at least 1, not {self.k}")
+        if not 0 < self.proven_share <= 1:
+            raise ValueError(f"The recall must be above 0 and at most 1, not {self.proven_share}")
+
+    @property
+    def proven(self) -> int | None:
+        return self.k and math.ceil(round(self.k * self.proven_share, 9))
 
     @property
     def floor(self) -> float:
@@ -143,8 +151,9 @@ class _Scorer:
             return [scanned, *ends]
 
         found = self._add_up(np.concatenate(reaching(np.inf)), products, looked_up, barred)
-        to_beat = max(floor, found.to_beat)
-        if self.rule.exact and to_beat**2 <= mass:
+        is_exact = self.rule.proven_share == 1
+        to_beat = max(floor, found.to_beat if is_exact else entry_score(found.scores, self.rule.proven))
+        if to_beat**2 <= mass:
             deeper = reaching(to_beat)
             if sum(map(len, deeper)) > len(found.targets):
                 return self._add_up(np.concatenate(deeper), products, looked_up, barred)
@@ -205,7 +214,7 @@ def cosine_matches(
             spare = np.setdiff1d(lowest, np.concatenate([best.targets, barred]))[:missing]
             best = Matches(query, np.concatenate([best.targets, spare]), np.pad(best.scores, (0, len(spare))))
         elif missing > 0 and rule.signed:
-            others = (population or tile.target_count) - len(barred)
+            others = population - rule.skip_self if population else tile.target_count - len(barred)
             if others - tile.postings.lengths[features].sum() < missing:
                 found = scorer.everything(features, weights, barred)
                 overlapping = np.abs(found.scores) >= rule.floor
@@ -213,3 +222,17 @@ def cosine_matches(
                 best = found.best(query, overlapping, rule.k - min(zeros, missing))
                 best = best._replace(overlap=others - zeros, zeros=zeros)
         yield best
+
+
+def anchored_matches(tile: Tile, rule: MatchRule) -> Iterator[Matches]:
+    """Each query's best among the targets with which it shares an anchor, a feature of weight 0."""
+    tile.queries.scale_to_unit(tile.queries.owners)
+    tile.postings.scale_to_unit(tile.postings.members)
+    if rule.skip_self:
+        tile.bar_own_ids()
+    for query in range(tile.query_count):
+        targets, theirs, ours = tile.postings.chain(*tile.queries.of(query))
+        met = np.setdiff1d(targets[ours == 0], tile.barred.of(query)[0])
+        scores = np.bincount(targets, theirs * ours)[met]
+        contending = scores >= max(rule.floor, entry_score(scores, rule.k))
+        yield _Candidates(met, scores, None, 0).best(query, contending, rule.k)

@@ -5,7 +5,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from shelfrank.search.kernels.tile import Matches, Tile, best_places, entry_score
+from shelfrank.search.kernels.tile import STEP, Matches, Tile, best_places, entry_score
+
+# From this length on, a query's longest posting list is looked up instead of scanned.
+_LONG_LIST = 2048
 
 
 @dataclass(frozen=True)
@@ -23,6 +26,38 @@ class VoteRule:
     limits: tuple[float, float]
 
 
+class _LongList:
+    """A target that this list alone reaches moves by the query's weight, up or down by its own sign.
+
+    Each side of the list thus has one order for all queries, but for ties at the limits.
+    """
+
+    def __init__(self, tile: Tile, feature: int, bases: np.ndarray, by_base: np.ndarray):
+        self.feature, (self.targets, self.weights) = feature, tile.postings.of(feature)
+        self.outsiders = by_base[~np.isin(by_base, self.targets)]
+        self._bases = bases[self.targets]
+        sides = {sign: np.flatnonzero(sign * self.weights > 0) for sign in (1, -1)}
+        self._sides = [
+            (s, by_id, best_places(by_id, self.targets, self._bases, None)) for s, by_id in sides.items()
+        ]
+
+    def relevant(self, base: float, weight: float, known: np.ndarray, rule: VoteRule) -> np.ndarray:
+        """The places of the ``known`` targets, and of all others that can be among the best."""
+        places = self.targets.searchsorted(known).clip(max=len(self.targets) - 1)
+        found = [np.unique(places[self.targets[places] == known])]
+        wanted = rule.n + len(found[0])
+        for sign, by_id, by_base in self._sides:
+            head, reach = by_base[:wanted], wanted
+            last = self._bases[head].min(initial=np.inf) + base + sign * weight
+            tie = rule.limits[1] - STEP / 2 - base - sign * weight
+            while last >= rule.limits[1] - STEP and reach < len(by_id):
+                if np.count_nonzero(self._bases[by_id[:reach]] >= tie) >= wanted:
+                    break
+                reach *= 2
+            found += [head, by_id[:reach]]
+        return np.unique(np.concatenate(found))
+
+
 def vote_matches(tile: Tile, rule: VoteRule) -> Iterator[Matches]:
     """The best of all targets in the tile for each query, with votes or without."""
     target_bases = np.zeros(tile.target_count)
@@ -30,10 +65,25 @@ def vote_matches(tile: Tile, rule: VoteRule) -> Iterator[Matches]:
     by_base = best_places(tile.everyone, tile.everyone, target_bases, None)
     # The last query that had a vote or a bar on each target, so nothing needs clearing in between.
     taken_by = np.full(tile.target_count, -1)
+    longest, lengths = np.full(tile.query_count, -1), tile.postings.lengths[tile.queries.members]
+    if rule.relative and not rule.weighted_by_query:
+        rising = lengths.argsort()[np.count_nonzero(lengths < _LONG_LIST) :]
+        longest[tile.queries.owners[rising]] = tile.queries.members[rising]
 
-    for query, base in enumerate(tile.query_bases().tolist()):
-        barred, _ = tile.barred.of(query)
-        targets, theirs, ours = tile.postings.chain(*tile.queries.of(query))
+    bases, long = tile.query_bases().tolist(), None
+    for query in longest.argsort().tolist():
+        (features, weights), (barred, _) = tile.queries.of(query), tile.barred.of(query)
+        base, shelf = bases[query], by_base
+        if longest[query] < 0:
+            targets, theirs, ours = tile.postings.chain(features, weights)
+        else:
+            if long is None or long.feature != longest[query]:
+                long = _LongList(tile, longest[query], target_bases, by_base)
+            short, shelf = features != long.feature, long.outsiders
+            scanned, weight = tile.postings.chain(features[short], weights[short]), weights[~short][0]
+            read = long.relevant(base, weight, np.concatenate([scanned[0], barred]), rule)
+            looked_up = long.targets[read], long.weights[read], np.full(len(read), weight)
+            targets, theirs, ours = map(np.concatenate, zip(scanned, looked_up))
         slots = tile.slots(targets, barred)
         masses = np.bincount(slots, np.abs(ours if rule.weighted_by_query else theirs))
         (places,) = (masses[: len(targets)] > 0).nonzero()
@@ -43,7 +93,7 @@ def vote_matches(tile: Tile, rule: VoteRule) -> Iterator[Matches]:
             estimates += base + target_bases[voted]
 
         taken_by[voted] = taken_by[barred] = query
-        head = by_base[: rule.n + len(voted) + len(barred)]
+        head = shelf[: rule.n + len(voted) + len(barred)]
         unvoted = head[taken_by[head] != query][: rule.n]
 
         targets = np.concatenate([voted, unvoted])

@@ -7,13 +7,13 @@ with the number of co-ratings and not with the square of the number of vectors.
 A popular feature sends only the heaviest entries of its list. Every target that is sent brings its
 weights on the popular features along, so its score is exact. A target that was not sent shares
 only popular features with the query, which bounds its score (the threshold algorithm of Fagin et
-al., PODS 2001); the queries for which that bound does not settle the list are searched again in
-every shard, for scores from their last match up.
-Vectors too large for any of this are multiplied by a plain join.
+al., PODS 2001). The queries for which that bound does not settle the list read on in their popular
+lists, band by band. Vectors too large for any of this are multiplied by a plain join, as are the few
+that overlap with nearly everybody and still lack positive matches.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +22,16 @@ from shelfrank.functions.scores import bucket, rank_key
 from shelfrank.operators.combining import stack
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.similarity import unit_vectors
+from shelfrank.search.bands import list_ends, search_bands
 from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
 from shelfrank.search.kernels.tile import tile_function
 from shelfrank.search.tiles import (
+    MATCH_COLUMNS,
     MAX_TILE_SHARE,
-    Queries,
     Vectors,
     as_parcels,
     cell,
     merge_matches,
-    run_grid,
     run_tiles,
     search_all,
     shard_count,
@@ -47,22 +47,17 @@ _MAX_CARRIED = 32
 
 
 def nearest_neighbors(
-    vectors: Vectors, rule: MatchRule, population: int, only: DataFrame | None = None
+    vectors: Vectors, rule: MatchRule, population: int, asking: Vectors | None = None
 ) -> DataFrame:
-    """Each vector's ``rule.k`` best matches by cosine among the same vectors.
+    """The ``rule.k`` best matches by cosine among the vectors, for each of them or of those ``asking``.
 
-    ``population`` counts all ids, those with a zero vector too. ``only``, a frame with the column
-    ``id``, restricts whose neighbours are wanted but not who can be one.
+    ``population`` counts all ids that can match, those with a zero vector too.
     """
-
-    def wanted(cells: DataFrame) -> DataFrame:
-        return cells if only is None else cells.join(only, "id", "left_semi")
-
-    if shard_count(vectors) <= _MAX_COPIED_SHARDS:
-        queries = Vectors(wanted(vectors.cells), vectors.size).as_queries()
-        return search_all(queries, vectors, rule, population)
-    scaled = unit_vectors(vectors.cells)
-    parts = _search_by_feature(wanted(scaled), _PostingLists.build(scaled, rule), rule)
+    asking = asking or vectors
+    if max(map(shard_count, (vectors, asking))) <= _MAX_COPIED_SHARDS:
+        return search_all(asking.as_queries(longest=asking.size), vectors, rule, population)
+    lists = _PostingLists.build(unit_vectors(vectors.cells), rule)
+    parts = _search_by_feature(stage(unit_vectors(asking.cells)), lists, rule, population)
     return merge_matches(stack(parts), rule, population)
 
 
@@ -95,7 +90,7 @@ class _PostingLists:
         )
         cells = stage(marked.join(stage(unusual), "id", "left").fillna("ordinary", ["kind"]))
         ordinary = cells.where("kind = 'ordinary'")
-        ends = _list_ends(ordinary.where("popular"))
+        ends = list_ends(ordinary.where("popular"))
         heads = stage(top_k(ends, ["feature", "sign"], [-F.col("level"), "id"], rule.head + 1))
         carried = ordinary.where("popular").groupBy("id").agg(F.collect_list(cell()).alias("carried"))
         sent = stack([ordinary.where("NOT popular"), heads.where(f"rank <= {rule.head}")])
@@ -109,60 +104,55 @@ class _PostingLists:
         )
         return cls(cells, dict(cells.groupBy("kind").count().collect()), heads, stage(parcels))
 
-    def vectors(self, kind: str) -> Vectors:
-        cells = self.cells.where(F.col("kind") == kind).select("id", "feature", "weight")
-        return Vectors(cells, self.sizes.get(kind, 0))
-
-
-def _list_ends(cells: DataFrame) -> DataFrame:
-    """Add which end of its list a cell is on, and its size there without floating-point noise."""
-    return cells.selectExpr("*", "weight > 0 AS sign", "rint(abs(weight) * 1e12) / 1e12 AS level")
+    def of_kind(self, kind: str, condition: str = "true") -> DataFrame:
+        return self.cells.where(F.col("kind") == kind).where(condition).select("id", "feature", "weight")
 
 
-def _search_by_feature(queries: DataFrame, lists: _PostingLists, rule: MatchRule) -> list[DataFrame]:
+def _search_by_feature(
+    queries: DataFrame, lists: _PostingLists, rule: MatchRule, population: int
+) -> list[DataFrame]:
     """Matches over disjoint sets of targets that together cover all targets of all queries."""
     spark = queries.sparkSession
     budget = tile_cells(spark)
     work = F.sum(F.coalesce("length", F.lit(1)))
     costs = stage(
         queries.join(lists.parcels.select("feature", "length"), "feature", "left")
+        .join(stage(lists.cells.groupBy("feature").count()), "feature", "left")
         .groupBy("id")
-        .agg(F.count("*").alias("size"), work.alias("work"))
+        .agg(F.count("*").alias("size"), work.alias("work"), F.sum("count").alias("contacts"))
         .withColumn("heavy", F.col("work") > budget * MAX_TILE_SHARE)
     )
-    light_size, light_work, heavy_count = costs.selectExpr(
-        "coalesce(sum(size) FILTER (WHERE NOT heavy), 0)",
-        "coalesce(sum(work) FILTER (WHERE NOT heavy), 0)",
-        "count_if(heavy)",
+    light_size, light_work = costs.where("NOT heavy").selectExpr(
+        "coalesce(sum(size), 0)", "coalesce(sum(work), 0)"
     ).first()
     light = Vectors(queries.join(costs.where("heavy"), "id", "left_anti"), light_size)
 
     tiles = tasks_for(spark, light_work, budget)
     tile = bucket(tiles, "id").alias("tile")
     parcels = light.cells.select(tile, "feature").distinct().join(lists.parcels, "feature")
-    search = tile_function(cosine_matches, rule=rule, whole_targets=False)
+    search = tile_function(cosine_matches, rule=replace(rule, signed=False), whole_targets=False)
     found = stage(run_tiles(light.as_queries().rows.select("*", tile), parcels, tiles, search))
-    last = found.where(f"rank = {rule.k} AND similarity > 0").selectExpr(
-        "id", "similarity AS base", "match_id AS last_id"
-    )
-
-    def in_every_shard(asking: Vectors, kind: str) -> DataFrame:
-        rows = asking.as_queries().rows.join(last, "id", "left")
-        return run_grid(Queries(rows, asking.size), lists.vectors(kind), search)
 
-    parts = [found]
-    if rule.exact:
-        unsettled = stage(light.cells.join(_unsettled(light.cells, last, lists, rule), "id"))
-        if size := unsettled.count():
-            again = in_every_shard(Vectors(unsettled, size), "ordinary")
-            parts = [found.join(unsettled, "id", "left_anti"), again]
+    # Negative matches come after all zeros, so only a query that meets nearly everybody can have any.
+    short = costs.join(found.where(f"rank = {rule.k}"), "id", "left_anti")
+    joined = stage(
+        short.where(f"heavy OR ({rule.signed} AND contacts >= {population - rule.k})").select("id")
+    )
+    tiled, found = (rows.join(joined, "id", "left_anti") for rows in (queries, found.select(*MATCH_COLUMNS)))
+
+    last = found.where(f"rank = {rule.proven}").selectExpr("id", "similarity AS base", "match_id AS last_id")
+    unsettled = stage(tiled.join(_unsettled(tiled, last, lists, rule), "id"))
+    if not unsettled.isEmpty():
+        targets, postings = lists.of_kind("ordinary"), lists.of_kind("ordinary", "popular")
+        deeper = search_bands(unsettled, targets, postings, rule, found.join(unsettled, "id", "left_semi"))
+        found = stack([found.join(unsettled, "id", "left_anti"), deeper])
     if "wide" in lists.sizes:
-        parts.append(in_every_shard(light, "wide"))
+        found = search_bands(tiled, lists.of_kind("wide"), lists.of_kind("wide"), rule, stage(found))
+    parts = [found.withColumn("overlap", F.lit(1))]
     if "giant" in lists.sizes:
-        parts.append(_join_matches(light.cells, lists.vectors("giant").cells, rule))
-    if heavy_count:
-        heavy = queries.join(costs.where("heavy"), "id", "left_semi")
-        parts.append(_join_matches(heavy, lists.cells, rule))
+        parts.append(_join_matches(tiled, lists.of_kind("giant"), rule))
+    if not joined.isEmpty():
+        parts.append(_join_matches(queries.join(joined, "id", "left_semi"), lists.cells, rule))
     return parts
 
 
@@ -178,7 +168,7 @@ def _unsettled(queries: DataFrame, last: DataFrame, lists: _PostingLists, rule:
         *end, "level AS edge", "id AS edge_id"
     )
     limits = (
-        _list_ends(lists.cells.where("kind = 'ordinary' AND popular"))
+        list_ends(lists.cells.where("kind = 'ordinary' AND popular"))
         .join(edges, end)
         .groupBy(*edges.columns)
         .agg(F.expr("max(if(level < edge, level, 0)) AS below"))
@@ -189,7 +179,7 @@ def _unsettled(queries: DataFrame, last: DataFrame, lists: _PostingLists, rule:
         return F.least(F.sum(F.expr(f"abs(weight) * coalesce({weight}, 0)")), length)
 
     bounds = (
-        _list_ends(queries.join(edges, "feature", "left_semi"))
+        list_ends(queries.join(edges, "feature", "left_semi"))
         .join(stage(limits), end, "left")
         .join(last, "id", "left")
         .groupBy("id", rank_key("base").alias("last_key"))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import best_first, bucket
 from shelfrank.operators.combining import stack
-from shelfrank.operators.ranking import top_k
+from shelfrank.operators.ranking import running_totals, top_k
 from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
-from shelfrank.search.kernels.factors import product_matches
 from shelfrank.search.kernels.tile import tile_function
 from shelfrank.sources.scratch import stage
 
@@ -45,6 +44,11 @@ class Queries:
     def barring(self, barred: DataFrame) -> "Queries":
         return Queries(self.rows, self.size + barred.count(), barred)
 
+    def cells(self) -> DataFrame:
+        """``id, feature, weight`` with each query's entries added up."""
+        entered = self.rows.select("id", F.inline("entries"))
+        return entered.groupBy("id", "feature").agg(F.sum("weight").alias("weight"))
+
 
 @dataclass(frozen=True)
 class Vectors:
@@ -56,9 +60,11 @@ class Vectors:
     cells: DataFrame
     size: int
 
-    def as_queries(self) -> Queries:
-        """One row per vector, so no vector may be larger than a tile."""
-        return Queries(self.cells.groupBy("id").agg(entries()), self.size)
+    def as_queries(self, longest: int = 0) -> Queries:
+        """One row per vector, or several if the ``longest`` could take too much of a tile."""
+        pieces = math.ceil(longest / (tile_cells(self.cells.sparkSession) * MAX_TILE_SHARE))
+        keys = ["id", bucket(pieces, "feature")] if pieces > 1 else ["id"]
+        return Queries(self.cells.groupBy(*keys).agg(entries()).select("id", "entries"), self.size)
 
 
 def tile_cells(spark: SparkSession) -> int:
@@ -139,6 +145,42 @@ def run_grid(queries: Queries, targets: Vectors, function: Callable) -> DataFram
     return run_tiles(seated(queries.rows, each_below(shards)), parcels, blocks * shards, function, barred)
 
 
+def run_visits(
+    queries: DataFrame,
+    targets: DataFrame,
+    homes: DataFrame,
+    visits: DataFrame,
+    function: Callable,
+    barred: DataFrame | None = None,
+) -> DataFrame:
+    """Meet query rows with the target cells of just the shards that they visit.
+
+    ``homes`` gives each target's ``id, shard`` and the staged ``visits`` each query's ``id, size, shard``.
+    A shard with more visitors than fit a tile is copied, and each copy serves a block of them.
+    """
+    spark, visits = targets.sparkSession, visits.select("id", "size", "shard")
+    load = visits.agg(F.sum("size")).first()[0] or 1
+    room = min(tile_cells(spark), math.ceil(load / spark.sparkContext.defaultParallelism))
+    blocks = visits.groupBy("shard").agg(F.ceil(F.sum("size") / room).alias("blocks"))
+    copies, tiles = running_totals(blocks, ["shard"], "blocks")
+    copies, tile = stage(copies), F.expr("int(before + block) AS tile")
+    seats = visits.join(copies, "shard").withColumn("block", bucket(F.col("blocks"), "id"))
+    homes = stage(homes.select("id", "shard").join(copies, "shard"))
+    if barred is not None:
+        where_barred = barred.join(homes.selectExpr("id AS barred_id", "shard"), "barred_id")
+        barred = where_barred.join(seats, ["id", "shard"]).select("*", tile)
+    parcels = (
+        targets.join(homes, "id", "left_semi")
+        .groupBy("id")
+        .agg(F.collect_list(cell()).alias("cells"))
+        .transform(as_parcels)
+        .join(homes, "id")
+        .withColumn("block", each_below(F.col("blocks")))
+    )
+    asked = queries.join(seats, "id").select("*", tile)
+    return run_tiles(asked, parcels.select("*", tile), max(tiles, 1), function, barred)
+
+
 def search_all(
     queries: Queries, targets: Vectors, rule: MatchRule, population: int | None = None
 ) -> DataFrame:
@@ -153,12 +195,12 @@ def search_all(
     return merge_matches(found, rule, population)
 
 
-def largest_products(queries: Queries, targets: Vectors, k: int) -> DataFrame:
-    """Each dense query's ``k`` targets with the highest inner product."""
-    found = run_grid(queries, targets, tile_function(product_matches, k=k))
-    if shard_count(targets) > 1:
-        found = top_k(found, ["id"], [-F.col("similarity"), "match_id"], k)
-    return found.select(*MATCH_COLUMNS)
+def distinct_matches(found: DataFrame, rule: MatchRule) -> DataFrame:
+    """Each query's final list from lists without negative scores that may name a target twice."""
+    once = found.groupBy("id", "match_id").agg(
+        F.max("similarity").alias("similarity"), F.max("shared").alias("shared")
+    )
+    return merge_matches(once, rule)
 
 
 def merge_matches(found: DataFrame, rule: MatchRule, population: int | None = None) -> DataFrame:

@@ -40,6 +40,7 @@ def spark(session):
 def tile_cells(spark, monkeypatch):
     """Call it with a small number to make small inputs take the paths meant for large ones."""
     monkeypatch.setattr("shelfrank.search.neighbors._MAX_COPIED_SHARDS", 1)
+    monkeypatch.setattr("shelfrank.search.bands._MAX_GRID_SHARDS", 1)
     yield lambda cells: spark.conf.set(TILE_CELLS_SETTING, str(cells))
     spark.conf.unset(TILE_CELLS_SETTING)
 

@@ -1,12 +1,13 @@
-"""The cosine kernel on many random tiles, with lists counting as long from a tiny length."""
+"""The kernels on many random tiles, with lists counting as long from a tiny length."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfrank.search.kernels import cosine
+from shelfrank.search.kernels import cosine, votes
 from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
 from shelfrank.search.kernels.tile import tile_function
+from shelfrank.search.kernels.votes import VoteRule, vote_matches
 from tests import brute_force as bf
 from tests.helpers import assert_same_rows
 
@@ -72,3 +73,32 @@ def test_pruning_never_changes_a_list(monkeypatch, rule):
         vectors[chance.random(count) < 0.3] = vectors[0]
         is_barred = chance.random((count, count)) < seed % 2 * 0.05
         assert_same_rows(search(vectors, is_barred, rule), exact(vectors, is_barred, rule))
+
+
+def test_looking_up_a_long_list_of_votes_never_changes_a_list(monkeypatch):
+    schema = TILE.append(pa.field("cell_base", pa.list_(pa.float64())))
+    for seed in range(60):
+        chance = np.random.default_rng(seed)
+        links, cells = (
+            chance.choice(values, (70, 6)) * (chance.random((70, 6)) < [0.9, 0.3, 0.05, 0.05, 0.02, 0.02])
+            for values in ([-0.5, 0.2, 0.7], [-4, -1, 0.5, 1, 2.5])
+        )
+        rows = [
+            {
+                "id": own,
+                "entries": [(f, cells[own, f]) for f in np.flatnonzero(cells[own])],
+                "barred": chance.choice(70, seed % 4),
+                "cell_id": [own] * (np.count_nonzero(vector) + 1),
+                "cell_feature": [*np.flatnonzero(vector), None],
+                "cell_weight": [*vector[vector != 0], None],
+                "cell_base": [chance.integers(2, 11) / 2] * (np.count_nonzero(vector) + 1),
+            }
+            for own, vector in enumerate(links)
+        ]
+        search_tile, found = tile_function(
+            vote_matches, rule=VoteRule(1 + seed % 20, False, True, (1, 5))
+        ), []
+        for length in (3, 1000):
+            monkeypatch.setattr(votes, "_LONG_LIST", length)
+            found.append(pa.Table.from_batches(search_tile(pa.Table.from_pylist(rows, schema).to_batches())))
+        assert_same_rows(*found)

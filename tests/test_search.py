@@ -6,12 +6,15 @@ import pytest
 
 from shelfrank.operators.similarity import similarity_matrix, strong_similarities
 from shelfrank.plans import content, recommendation, shown_lists, similarity
+from shelfrank.search import bands
+from shelfrank.search.bands import best_matches, largest_products
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.neighbors import nearest_neighbors
-from shelfrank.search.tiles import Vectors, largest_products, search_all
+from shelfrank.search.tiles import Vectors, search_all
 from tests import brute_force as bf
 from tests import quality
 from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.small_site import write_site
 
 ONE_TILE = 4_000_000
 SIGNED = MatchRule(3, signed=True, skip_self=True)
@@ -61,7 +64,7 @@ def test_neighbors_are_exact_under_skew(spark, tile_cells, cells, rule):
 
 def test_one_bestseller_needs_no_second_search(spark, tile_cells, monkeypatch):
     tile_cells(3000)
-    monkeypatch.setattr("shelfrank.search.neighbors.run_grid", None)
+    monkeypatch.setattr("shelfrank.search.neighbors.search_bands", None)
     vectors = random_vectors(1500, [0.7] + [0.002] * 1000)
     found = nearest_neighbors(as_vectors(spark, vectors), SIGNED, len(vectors))
     assert_same_rows(found.drop("shared"), exact_matches(vectors, SIGNED))
@@ -139,10 +142,85 @@ def test_prefix_filtering_loses_no_pair(spark, tile_cells, odd_site):
     assert_same_rows(found, run_sql("content_similarity_pairs", odd_site.data_dir))
 
 
-@pytest.mark.parametrize(
-    "job",
-    [similarity.approx_user_neighbors, content.approx_similar_books, content.approx_content_recommend],
-)
-def test_approximate_searches_keep_their_recall_over_many_tiles(spark, tile_cells, sample_site, job):
+@pytest.mark.parametrize("job", [content.approx_similar_books, content.approx_content_recommend])
+def test_approximate_content_lists_do_not_depend_on_the_tile_size(spark, tile_cells, sample_site, job):
+    in_one_tile = rows_of(job(spark, sample_site.data_dir))
     tile_cells(800)
-    getattr(quality, job.__name__)(rows_of(job(spark, sample_site.data_dir)), sample_site)
+    assert_same_rows(job(spark, sample_site.data_dir), in_one_tile)
+    getattr(quality, job.__name__)(in_one_tile, sample_site)
+
+
+POPULARITY = {
+    "twelve bestsellers": [0.4] * 12 + [2 / 600] * 600,
+    "zipf": [min(0.7, 1.4 / rank) for rank in range(1, 800)],
+}
+
+
+def rating_vectors(count, shares):
+    """Uniform stars, centred on each reader's mean."""
+    chance = np.random.default_rng(3)
+    rated = chance.random((count, len(shares))) < shares
+    stars = chance.integers(1, 6, rated.shape) * rated
+    return bf.unit((stars - stars.sum(1, keepdims=True) / rated.sum(1, keepdims=True).clip(1)) * rated)
+
+
+@pytest.fixture
+def visit_shares(monkeypatch):
+    """For each pass of a banded search, its visits over the number of shards."""
+    shares, run_visits = [], bands.run_visits
+
+    def counted(queries, targets, homes, visits, *more):
+        shares.append(visits.count() / homes.select("shard").distinct().count())
+        return run_visits(queries, targets, homes, visits, *more)
+
+    monkeypatch.setattr(bands, "run_visits", counted)
+    return shares
+
+
+@pytest.mark.parametrize("cells", [ONE_TILE, 12_000])
+@pytest.mark.parametrize("popularity", POPULARITY)
+def test_approximate_neighbors_keep_their_recall_with_many_popular_books(
+    spark, tile_cells, cells, popularity
+):
+    tile_cells(cells)
+    vectors, rule = rating_vectors(2500, POPULARITY[popularity]), MatchRule(
+        10, skip_self=True, proven_share=0.9
+    )
+    found = rows_of(nearest_neighbors(as_vectors(spark, vectors), rule, len(vectors)))
+    scores = vectors @ vectors.T * (1 - np.eye(len(vectors)))
+    assert quality.recall_of_lists(found, enumerate(scores), range(len(vectors)), 10) >= 0.9
+
+
+def test_neighbors_are_exact_with_many_popular_books(spark, tile_cells, visit_shares):
+    tile_cells(10_000)
+    vectors = rating_vectors(4000, POPULARITY["zipf"])
+    found = nearest_neighbors(as_vectors(spark, vectors), SIGNED, len(vectors))
+    assert_same_rows(found.drop("shared"), exact_matches(vectors, SIGNED))
+    assert 0 < sum(visit_shares) < len(vectors)
+
+
+def test_a_query_visits_a_falling_share_of_a_growing_catalog(spark, tile_cells, visit_shares):
+    tile_cells(3000)
+    rule, shares, spread = MatchRule(3, skip_self=True), [], np.array([0.9, 0.5] + [0.02] * 150)
+    for count in (700, 2800):
+        vectors = bf.unit(np.abs(random_vectors(count, spread)) * (1 - np.log(spread)))
+        targets = as_vectors(spark, vectors)
+        found = best_matches(targets.as_queries(), targets, rule)
+        assert_same_rows(found.drop("shared"), exact_matches(vectors, rule))
+        shares.append(sum(visit_shares) / count)
+        visit_shares.clear()
+    assert shares[1] < shares[0] / 2 < 0.25
+
+
+@pytest.mark.parametrize("readers", [300, 3000])
+def test_strong_book_pairs_are_found_among_heavy_readers(spark, tmp_path, readers):
+    chance = np.random.default_rng(readers)
+    tastes = chance.normal(size=(readers, 10))[:, np.arange(200) % 10]
+    stars = np.rint(3 + 1.2 * tastes + 0.4 * chance.normal(size=tastes.shape)).clip(1, 5)
+    rated = chance.random(stars.shape) < 0.75
+    data_dir = write_site(tmp_path, ratings=zip(*np.nonzero(rated), stars[rated]))
+    vectors = bf.unit(((stars - stars.mean(1, keepdims=True, where=rated)) * rated).T)
+    exact = np.triu(vectors @ vectors.T, 1)
+    a, b, estimates = (c.to_numpy() for c in similarity.approx_item_similarity(spark, data_dir).toArrow())
+    assert (exact[a, b] >= 0.3).sum() >= 0.9 * (exact >= 0.3).sum() > 1000
+    assert np.abs(estimates - exact[a, b]).max() < 1e-9
