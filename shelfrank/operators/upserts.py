@@ -46,28 +46,18 @@ def current_ratings(history: DataFrame) -> DataFrame:
     return latest(rows, PAIR, RATING_VERSION).withColumn("in_base", F.lit(True))
 
 
-def upsert_ratings(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """A table of ``current_ratings`` after the valid updates; an older update overwrites nothing."""
-    changes = valid_ratings(updates).select(*PAIR, *RATING_VERSION)
-    return _upsert(stored, changes, PAIR, RATING_VERSION)
-
-
 def current_books(books: DataFrame) -> DataFrame:
     return books.selectExpr(
         "*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "true AS in_base"
     )
 
 
-def upsert_books(stored: DataFrame, edits: DataFrame) -> DataFrame:
-    """A table of ``current_books`` after the edits, each of which replaces a whole book."""
-    return _upsert(stored, edits, ["book_id"], BOOK_VERSION)
-
-
-def _upsert(
+def winning_changes(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    marked = changes.withColumn("in_base", F.lit(False))
-    return merge_into(stored, marked, keys, lambda rows: latest(rows, keys, version, "in_base"))
+    """The rows to write: each key's latest change, unless the stored row is at least as recent."""
+    offers = stack([stored.withColumn("is_stored", F.lit(True)), changes.withColumn("in_base", F.lit(False))])
+    return latest(offers, keys, [*version, "is_stored"], "in_base").where("is_stored IS NULL")
 
 
 def with_outcome(table: DataFrame, change_id: str) -> DataFrame:

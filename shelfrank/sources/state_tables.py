@@ -1,0 +1,101 @@
+"""Parquet tables that a stream or a merge job writes batch by batch, partitioned by key bucket.
+
+Batch n publishes version n + 1, version 0 being what the table starts with. A batch that comes
+again reads the table as it was before and skips the write that it has already made, so a batch can
+update several tables and still take effect exactly once.
+
+A batch reads only the buckets of its keys and writes only its own rows. A table gets as many buckets
+as the session has shuffle partitions when it is first written, just like Spark's own stream state.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfrank.functions.scores import bucket
+from shelfrank.operators.combining import stack
+from shelfrank.operators.upserts import latest
+from shelfrank.sources import files
+from shelfrank.sources.scratch import stage
+from shelfrank.sources.tables import empty_table
+from shelfrank.sources.versions import VersionedFolder
+
+# A bucket that has been written to so often is compacted, which bounds the folders that a read needs.
+MAX_PIECES = 8
+
+
+class AppendTable:
+    """All rows that the batches have written, to be looked up ``by`` some columns."""
+
+    def __init__(self, spark: SparkSession, path: str | None, ddl: str, by: Sequence[str]):
+        self._spark, self._folder, self._by = spark, VersionedFolder(spark, path), list(by)
+        self._empty = empty_table(spark, f"{ddl}, version bigint")
+
+    @property
+    def next_batch(self) -> int:
+        return max(self._folder.versions(), default=0)
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table now, or as batch ``before`` found it; with ``matching``, the rows that it looks up."""
+        pieces = self._pieces(before)
+        if matching is None or not any(pieces):
+            return self._current(self._rows(pieces, range(len(pieces))), pieces).drop("version")
+        keys = stage(matching.to(self._empty.select(self._by).schema).distinct())
+        touched = [number for (number,) in keys.select(bucket(len(pieces), *self._by)).distinct().collect()]
+        rows = self._rows(pieces, touched).join(keys, self._by, "left_semi").select(self._empty.columns)
+        return self._current(rows, pieces).drop("version")
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        if batch + 1 in self._folder.versions():
+            return
+        pieces = self._pieces(batch)
+        rows = rows.withColumn("version", F.lit(batch + 1)).to(self._empty.schema)
+        if crowded := [number for number, names in enumerate(pieces) if len(names) >= MAX_PIECES]:
+            rows = self._current(stack([rows, self._rows(pieces, crowded)]), pieces)
+        placed = rows.withColumn("bucket", bucket(len(pieces), *self._by)).hint("rebalance", "bucket")
+        with self._folder.publish(batch + 1) as folder:
+            placed.write.partitionBy("bucket").parquet(folder)
+            written = set(files.child_names(self._spark, folder))
+            for number, names in enumerate(pieces):
+                if len(names) >= MAX_PIECES:
+                    names.clear()
+                if f"bucket={number}" in written:
+                    names.append(folder.rpartition("/")[2])
+            files.create(self._spark, f"{folder}/_pieces.json", json.dumps({"buckets": pieces}))
+
+    def start_with(self, make_rows: Callable[[], DataFrame]) -> None:
+        """Give a table that has no version yet its first rows."""
+        if not self._folder.versions():
+            self.write(-1, make_rows())
+
+    def _pieces(self, before: int | None) -> list[list[str]]:
+        """For each bucket, the versions that hold its rows."""
+        earlier = [folder for n, folder in self._folder.versions().items() if before is None or n <= before]
+        if not earlier:
+            return [[] for _ in range(int(self._spark.conf.get("spark.sql.shuffle.partitions")))]
+        return files.read_json(self._spark, f"{earlier[-1]}/_pieces.json")["buckets"]
+
+    def _rows(self, pieces: list[list[str]], buckets: Iterable[int]) -> DataFrame:
+        paths = [
+            f"{self._folder.path}/{name}/bucket={number}" for number in buckets for name in pieces[number]
+        ]
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+
+    def _current(self, rows: DataFrame, pieces: list[list[str]]) -> DataFrame:
+        return rows
+
+
+class KeyedTable(AppendTable):
+    """The row that was written last for each key. Rows are looked up by all ``keys``, or ``by`` some."""
+
+    def __init__(
+        self, spark: SparkSession, path: str | None, ddl: str, keys: Sequence[str], by: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, ddl, by or keys)
+        self._keys = list(keys)
+
+    def _current(self, rows: DataFrame, pieces: list[list[str]]) -> DataFrame:
+        is_compact = max(map(len, pieces)) <= 1
+        return rows if is_compact else latest(rows, self._keys, ["version"]).select(rows.columns)

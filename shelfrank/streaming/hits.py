@@ -12,8 +12,8 @@ from shelfrank.operators.metrics import RELEVANT_STARS
 from shelfrank.session import concurrently
 from shelfrank.sources.schemas import LAYOUTS
 from shelfrank.sources.scratch import stage
+from shelfrank.sources.state_tables import AppendTable
 from shelfrank.streaming.runner import StreamRun
-from shelfrank.streaming.tables import AppendTable
 
 
 def stream_list_hits(
@@ -34,12 +34,13 @@ def stream_list_hits(
     run = StreamRun(spark, data_dir, work_dir, files_per_batch, poll_seconds)
     window = window_days * DAY_MICROS
     entry = LAYOUTS["shown_books"]
-    entries = AppendTable(spark, run.path("entries"), entry.ddl)
-    hits = AppendTable(spark, run.path("hits"), entry.ddl)
+    entries = AppendTable(spark, run.path("entries"), entry.ddl, PAIR)
+    hits = AppendTable(spark, run.path("hits"), entry.ddl, ["entry_id"])
     spans = AppendTable(
         spark,
         run.path("rating_spans"),
         "user_id bigint, book_id bigint, period bigint, first bigint, last bigint",
+        PAIR,
     )
 
     def handle(rows: DataFrame, batch: int) -> None:
@@ -50,10 +51,10 @@ def stream_list_hits(
             .groupBy(*PAIR, period_number("rated_at", window).alias("period"))
             .agg(F.min(time).alias("first"), F.max(time).alias("last"))
         )
-        their_spans = stack([spans.read(batch, new_entries.select(*PAIR)), new_spans])
-        meetings = (new_entries, their_spans), (entries.read(batch), new_spans)
+        their_spans = stack([spans.read(batch, new_entries), new_spans])
+        meetings = (new_entries, their_spans), (entries.read(batch, new_spans), new_spans)
         found = stage(stack(_followed(*sides, window) for sides in meetings).distinct())
-        new_hits = found.join(hits.read(batch, found.select("entry_id")), "entry_id", "left_anti")
+        new_hits = found.join(hits.read(batch, found), "entry_id", "left_anti")
         writes = {entries: new_entries, spans: new_spans, hits: new_hits}
         concurrently(spark, *(partial(table.write, batch, new) for table, new in writes.items()))
 

@@ -19,9 +19,9 @@ from shelfrank.operators.profiling import QUALITY_RULES
 from shelfrank.operators.upserts import RATING_VERSION, latest
 from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.scratch import stage
+from shelfrank.sources.state_tables import KeyedTable
 from shelfrank.sources.versions import VersionedFolder
 from shelfrank.streaming.runner import StreamRun
-from shelfrank.streaming.tables import KeyedTable
 
 
 def _once(updates: DataFrame) -> DataFrame:
@@ -165,6 +165,7 @@ def stream_daily_quality(
         run.path("tallies"),
         "rating_day date, stars double, updates bigint, late bigint",
         ["rating_day", "stars"],
+        by=["rating_day"],
     )
     days = KeyedTable(
         spark,

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelfrank.models.store import ServingStore, check_requests, publish_store
 from shelfrank.plans.inputs import Inputs
 from shelfrank.plans.serving import store_contents
+from shelfrank.sources.state_tables import AppendTable
 from shelfrank.sources.versions import VersionedFolder
 from shelfrank.streaming.runner import StreamRun
-from shelfrank.streaming.tables import AppendTable
 
 
 def stream_serve_requests(
@@ -36,6 +36,7 @@ def stream_serve_requests(
         run.path("responses"),
         "request_id bigint, user_id bigint, algorithm string, n int, status string, "
         "book_ids array<bigint>",
+        ["request_id"],
     )
 
     def handle(requests: DataFrame, batch: int) -> None:
