@@ -1,6 +1,7 @@
 """Neighbourhood collaborative filtering, user-user and item-item."""
 
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from shelfrank.operators.ranking import top_k
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.kernels.votes import VoteRule
 from shelfrank.search.votes import Election, best_by_votes
+from shelfrank.session import concurrently
 from shelfrank.sources.bundles import load_bundle, save_bundle
 from shelfrank.sources.scratch import stage
 
@@ -42,11 +44,14 @@ class NeighborSettings:
     def side(self) -> str:
         return METHOD_SIDES[self.method]
 
+    @property
+    def rule(self) -> MatchRule:
+        return MatchRule(self.k, self.min_similarity, signed=self.min_similarity <= 0, skip_self=True)
+
     def find(self, matrix: RatingMatrix, only: DataFrame | None = None) -> DataFrame:
         """``user_id`` or ``book_id``, with ``neighbor_id, rank, similarity``."""
         matrix.require_neighbors()
-        rule = MatchRule(self.k, self.min_similarity, signed=self.min_similarity <= 0, skip_self=True)
-        return matrix.neighbors(self.side, rule, self.metric, self.centered, only).drop("shared")
+        return matrix.neighbors(self.side, self.rule, self.metric, self.centered, only).drop("shared")
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,18 +59,45 @@ class CollaborativeModel(Component):
     """Predicts a mean, moved by the similarity-weighted cells of the neighbours that have one.
 
     The mean is the user's for 'user-user' and the book's for 'item-item'. Neighbours are chosen
-    before looking at who rated what, and a cell of zero counts as unrated.
+    before looking at who rated what, and a cell of zero counts as unrated. ``newer`` holds
+    histories that stand in for those of the matrix when their own users ask for lists.
     """
 
     matrix: RatingMatrix
     neighbors: DataFrame
     settings: NeighborSettings
+    newer: RatingMatrix | None = None
 
     @classmethod
     def fit(
-        cls, matrix: RatingMatrix, settings: NeighborSettings = NeighborSettings()
+        cls,
+        matrix: RatingMatrix,
+        settings: NeighborSettings = NeighborSettings(),
+        asked: DataFrame | None = None,
     ) -> "CollaborativeModel":
-        return cls(matrix, stage(settings.find(matrix)), settings)
+        """With ``asked``, some users or pairs, the model finds only the neighbours that those need."""
+        is_narrow = asked is not None and f"{settings.side}_id" in asked.columns
+        return cls(matrix, stage(settings.find(matrix, asked if is_narrow else None)), settings)
+
+    @classmethod
+    def fold_in(cls, matrix: RatingMatrix, newer: RatingMatrix, k: int = NEIGHBORS) -> "CollaborativeModel":
+        """A user-user model for the lists of the users of ``newer``, with neighbours from the matrix."""
+        matrix.require_neighbors()
+        settings = NeighborSettings("user-user", k)
+
+        def search(how: str) -> DataFrame:
+            users = newer.users.join(matrix.users, "user_id", how)
+            rule = replace(settings.rule, skip_self=how == "left_semi")
+            return stage(matrix.neighbors("user", rule, only=users, askers=newer).drop("shared"))
+
+        found = concurrently(
+            matrix.cells.sparkSession, partial(search, "left_semi"), partial(search, "left_anti")
+        )
+        return cls(matrix, stack(found), settings, newer)
+
+    @property
+    def histories(self) -> RatingMatrix:
+        return self.newer or self.matrix
 
     def with_fewer_neighbors(self, k: int) -> "CollaborativeModel":
         """The model that fitting with a smaller ``k`` would give."""
@@ -89,7 +121,7 @@ class CollaborativeModel(Component):
         own, base = f"{self.settings.side}_id", f"{self.settings.side}_mean"
         (other,) = (name for name in PAIR if name != own)
         # Filtering first lets a small batch of pairs scan the matrix without shuffling it.
-        cells = self._rated_cells().join(stage(pairs.select(other).distinct()), other, "left_semi")
+        cells = self._rated_cells(self.matrix).join(stage(pairs.select(other).distinct()), other, "left_semi")
         evidence = (
             pairs.select(*PAIR)
             .join(self.neighbors, own)
@@ -122,19 +154,19 @@ class CollaborativeModel(Component):
 
     def candidates(self, users: DataFrame, n: int, keep_rated: bool = False) -> DataFrame:
         """Every book competes, with or without evidence; unknown users get the popular books."""
-        strangers = users.join(self.matrix.users, "user_id", "left_anti")
+        strangers = users.join(self.histories.users, "user_id", "left_anti")
         popular = hand_out(strangers, best_by_ratings(self.matrix.popularity, n))
-        members = self.matrix.users.join(users, "user_id", "left_semi")
+        members = self.histories.users.join(users, "user_id", "left_semi")
         lists = stack([self._personal_lists(members, n, keep_rated), popular])
         return lists.selectExpr(*LIST_COLUMNS, "rank AS min_n")
 
-    def _rated_cells(self) -> DataFrame:
+    def _rated_cells(self, matrix: RatingMatrix) -> DataFrame:
         cell = "centered" if self.settings.centered else "rating"
-        return self.matrix.cells.selectExpr(*PAIR, "rating", f"{cell} AS cell").where("cell != 0")
+        return matrix.cells.selectExpr(*PAIR, "rating", f"{cell} AS cell").where("cell != 0")
 
     def _personal_lists(self, members: DataFrame, n: int, keep_rated: bool) -> DataFrame:
         by_user = self.settings.side == "user"
-        rated = self._rated_cells() if keep_rated else self.matrix.cells
+        rated = self._rated_cells(self.histories) if keep_rated else self.histories.cells
         rated = rated.join(members, "user_id", "left_semi")
         rule = VoteRule(n, by_user, self.settings.centered, (MIN_STARS, MAX_STARS))
         unread = best_by_votes(self._election(members, rated), rule).selectExpr(
@@ -152,7 +184,7 @@ class CollaborativeModel(Component):
 
     def _election(self, members: DataFrame, rated: DataFrame) -> Election:
         """A user votes with their neighbours' cells, or with their own books' neighbour lists."""
-        totals, cells = self.matrix.totals, self._rated_cells()
+        totals, cells = self.matrix.totals, self._rated_cells(self.matrix)
         barred = rated.selectExpr("user_id AS id", "book_id AS barred_id")
         askers, history = members.selectExpr("count(*)", "coalesce(sum(rating_count), 0)").first()
         links = "neighbor_id AS feature", "similarity AS weight"

@@ -93,7 +93,7 @@ class HybridModel(Recommender):
 
     def with_weights(self, rows: DataFrame) -> DataFrame:
         """Add each user's ``rating_count``, ``cf_weight`` and ``cb_weight``."""
-        sizes = self.collaborative.matrix.users.select("user_id", "rating_count")
+        sizes = self.collaborative.histories.users.select("user_id", "rating_count")
         counted = rows.join(sizes, "user_id", "left").fillna(0, ["rating_count"])
         return counted.withColumns(self.blend.weights(F.col("rating_count")))
 

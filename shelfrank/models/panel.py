@@ -1,5 +1,6 @@
 """Several recommenders at once, each shared part being run only once."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.models.base import LIST_COLUMNS, Component, Recommender, shorten
 from shelfrank.models.hybrid import DEPTH_FACTOR, HybridModel
+from shelfrank.models.lists import CandidateTable
 from shelfrank.operators.combining import stack
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import stage
 
 Panel = Mapping[str, Recommender]
+ReadyLists = Mapping[Component, CandidateTable]
 
 
 def _depths(panel: Panel) -> dict[Component, int]:
@@ -29,8 +32,10 @@ def _depths(panel: Panel) -> dict[Component, int]:
 def _run_parts(
     panel: Panel, rows: DataFrame, work: Callable[[Component, int], DataFrame]
 ) -> dict[Component, DataFrame]:
+    uses = Counter(part for name, model in panel.items() for part in _depths({name: model}))
+
     def staged(part: Component, depth: int) -> DataFrame:
-        return stage(work(part, depth))
+        return stage(work(part, depth)) if uses[part] > 1 else work(part, depth)
 
     depths = _depths(panel)
     results = concurrently(rows.sparkSession, *(partial(staged, *part) for part in depths.items()))
@@ -52,9 +57,12 @@ def predict_all(panel: Panel, pairs: DataFrame) -> DataFrame:
     )
 
 
-def recommend_all(panel: Panel, users: DataFrame, n: int) -> DataFrame:
-    """Each ``recommender``'s list for each of the users."""
-    parts = _run_parts(panel, users, lambda part, depth: part.candidates(users, depth * n))
+def recommend_all(panel: Panel, users: DataFrame, n: int, ready: ReadyLists | None = None) -> DataFrame:
+    """Each ``recommender``'s list for each of the users, from the parts' ``ready`` lists if given."""
+    if ready:
+        parts = {part: ready[part].candidates(users, depth * n) for part, depth in _depths(panel).items()}
+    else:
+        parts = _run_parts(panel, users, lambda part, depth: part.candidates(users, depth * n))
 
     def lists(model: Recommender) -> DataFrame:
         if isinstance(model, HybridModel):

@@ -1,5 +1,6 @@
 """TF-IDF vectors of books, with a smoothed idf and unit length."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from shelfrank.operators.ranking import top_n
 from shelfrank.sources.scratch import stage
 
 MAX_TERMS = 5000
+FIELDS = ("title", "authors", "tags")
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,15 @@ class TextSettings:
         if self.max_terms < 1:
             raise ValueError(f"The vocabulary size must be at least 1, not {self.max_terms}")
 
+    @classmethod
+    def of(
+        cls, max_terms: int, min_documents: int, max_document_share: float, fields: Sequence[str]
+    ) -> "TextSettings":
+        """Settings with just the named fields switched on."""
+        if unknown := set(fields) - set(FIELDS):
+            raise ValueError(f"Unknown fields {sorted(unknown)}; choose from {', '.join(FIELDS)}")
+        return cls(max_terms, min_documents, max_document_share, *(field in fields for field in FIELDS))
+
     @property
     def book_fields(self) -> list[str]:
         switches = {"title": self.use_title, "authors": self.use_authors}

@@ -1,6 +1,8 @@
 """Choosing a recommender by name and fitting it on a job's inputs."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,13 +11,14 @@ from shelfrank.models.collaborative import CollaborativeModel, NeighborSettings
 from shelfrank.models.content import ContentModel
 from shelfrank.models.hybrid import Blend, HybridModel
 from shelfrank.models.matrix import RatingMatrix
+from shelfrank.models.panel import Panel
 from shelfrank.models.suite import ModelSuite
 from shelfrank.operators.cleaning import MIN_RATINGS
 from shelfrank.operators.tfidf import TextSettings
 from shelfrank.plans.inputs import Inputs
+from shelfrank.session import concurrently
 
-# The recommender types and the names under which their metrics are reported.
-RECOMMENDER_NAMES = {"collaborative": "Collaborative", "content": "Content-Based", "hybrid": "Hybrid"}
+RECOMMENDER_TYPES = ("collaborative", "content", "hybrid")
 
 # The models that the site serves are smaller than the defaults.
 SERVING_NEIGHBORS = 5
@@ -40,16 +43,81 @@ class Recipe:
     min_book_ratings: int = MIN_RATINGS
 
     def __post_init__(self):
-        if self.kind not in RECOMMENDER_NAMES:
+        if self.kind not in RECOMMENDER_TYPES:
             raise ValueError(
-                f"Unknown recommender type {self.kind!r}; choose from {', '.join(RECOMMENDER_NAMES)}"
+                f"Unknown recommender type {self.kind!r}; choose from {', '.join(RECOMMENDER_TYPES)}"
             )
 
-    def fit(self, inputs: Inputs, pairs: DataFrame) -> Recommender:
-        if self.kind == "collaborative":
-            matrix = RatingMatrix.build(pairs, self.min_user_ratings, self.min_book_ratings)
-            return CollaborativeModel.fit(matrix, self.neighbors)
-        sources = pairs, inputs.rated_catalog, inputs.stop_words
-        if self.kind == "content":
-            return ContentModel.fit(*sources, self.text)
-        return HybridModel.fit(*sources, self.neighbors, self.text, self.blend)
+    @classmethod
+    def parse(cls, text: str) -> "Recipe":
+        """Read a type and settings by their field names, as in 'content use_title=false max_terms=500'."""
+        kind, *options = text.split() or [""]
+        given, recipe = dict(option.partition("=")[::2] for option in options), cls(kind)
+
+        def changed(settings):
+            own = [field.name for field in fields(settings) if field.name in given]
+            return replace(
+                settings, **{name: _like(getattr(settings, name), given.pop(name)) for name in own}
+            )
+
+        parts = {name: changed(getattr(recipe, name)) for name in ("neighbors", "text", "blend")}
+        if unknown := given.keys() - {"min_user_ratings", "min_book_ratings"}:
+            raise ValueError(f"Unknown recommender options {sorted(unknown)}")
+        return replace(changed(recipe), **parts)
+
+    @property
+    def minimums(self) -> tuple[int, int]:
+        return (self.min_user_ratings, self.min_book_ratings) if self.kind == "collaborative" else (1, 1)
+
+    def fit(self, inputs: Inputs, pairs: DataFrame, asked: DataFrame | None = None) -> Recommender:
+        """With ``asked``, some users or pairs, the model can answer only those."""
+        return fit_panel(inputs, pairs, {self.kind: self}, asked)[self.kind]
+
+
+def _like(default: object, text: str) -> object:
+    """The text as a value of the type that a setting's default has."""
+    if not isinstance(default, bool):
+        return float(text) if default is None else type(default)(text)
+    if text not in ("true", "false"):
+        raise ValueError(f"A switch is true or false, not {text!r}")
+    return text == "true"
+
+
+def parse_recipes(descriptions: Iterable[str]) -> dict[str, Recipe]:
+    """Recipes by name from texts such as 'Short Lists: hybrid k=10'. The name may be left out."""
+    parts = [description.rpartition(":")[::2] for description in descriptions]
+    recipes = {(name or text).strip(): Recipe.parse(text) for name, text in parts}
+    if not recipes or len(recipes) < len(parts):
+        raise ValueError("Give at least one recommender, and no name twice")
+    return recipes
+
+
+def fit_panel(
+    inputs: Inputs, pairs: DataFrame, recipes: Mapping[str, Recipe], asked: DataFrame | None = None
+) -> Panel:
+    """Fit the recipes side by side. Those that have a matrix or a part in common share it."""
+    searches, texts = {}, {recipe.text for recipe in recipes.values() if recipe.kind != "collaborative"}
+    for recipe in recipes.values():
+        if recipe.kind != "content":
+            searches.setdefault(recipe.minimums, set()).add(recipe.neighbors)
+
+    def fit_neighbors(minimums: tuple[int, int]) -> dict:
+        matrix = RatingMatrix.build(pairs, *minimums)
+        fits = (partial(CollaborativeModel.fit, matrix, settings, asked) for settings in searches[minimums])
+        return {(minimums, model.settings): model for model in concurrently(inputs.spark, *fits)}
+
+    def fit_content(text: TextSettings) -> dict:
+        return {text: ContentModel.fit(pairs, inputs.rated_catalog, inputs.stop_words, text)}
+
+    steps = [
+        partial(fit_neighbors, each) for each in searches
+    ] + [partial(fit_content, each) for each in texts]
+    parts = {key: model for fitted in concurrently(inputs.spark, *steps) for key, model in fitted.items()}
+
+    def assembled(recipe: Recipe) -> Recommender:
+        collaborative, content = parts.get((recipe.minimums, recipe.neighbors)), parts.get(recipe.text)
+        if recipe.kind == "hybrid":
+            return HybridModel(collaborative, content, recipe.blend)
+        return content if recipe.kind == "content" else collaborative
+
+    return {name: assembled(recipe) for name, recipe in recipes.items()}

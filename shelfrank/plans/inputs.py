@@ -116,8 +116,15 @@ class Inputs:
         """Every user in the ratings, valid or not; or the one given as text, known or not."""
         if user_id is None:
             return stage(self.ratings.select("user_id").dropna().distinct())
-        kind = self.ratings.schema["user_id"].dataType
-        one = self.spark.range(1).select(F.lit(str(user_id)).try_cast(kind).alias("user_id"))
-        if one.first().user_id is None:
-            raise ValueError(f"The user id {user_id!r} does not fit the type {kind.simpleString()}")
-        return one
+        return one_id(self.ratings, "user_id", user_id)
+
+
+def one_id(table: DataFrame, column: str, text: str) -> DataFrame:
+    """A frame of one id that was given as text, in the type that the table has for it."""
+    kind = table.schema[column].dataType
+    one = table.sparkSession.range(1).select(F.lit(str(text)).try_cast(kind).alias(column))
+    if one.first()[0] is None:
+        raise ValueError(
+            f"The {column.replace('_', ' ')} {text!r} does not fit the type {kind.simpleString()}"
+        )
+    return one

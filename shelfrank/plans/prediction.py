@@ -1,5 +1,7 @@
 """Predicted ratings for the distinct user-book pairs in the table ``score_pairs``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from shelfrank.models.collaborative import NEIGHBORS, NeighborSettings
 from shelfrank.models.hybrid import Blend
 from shelfrank.operators.cleaning import rating_pairs
 from shelfrank.operators.combining import stack
-from shelfrank.operators.tfidf import MAX_TERMS, TextSettings
+from shelfrank.operators.tfidf import FIELDS, MAX_TERMS, TextSettings
 from shelfrank.plans.fitting import Recipe
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import concurrently
@@ -15,10 +17,8 @@ from shelfrank.session import concurrently
 
 def _predict(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    model, pairs = concurrently(
-        spark, lambda: recipe.fit(inputs, inputs.pairs), lambda: inputs.score_pairs
-    )
-    return model.predict(pairs)
+    rated, asked = concurrently(spark, lambda: inputs.pairs, lambda: inputs.score_pairs)
+    return recipe.fit(inputs, rated, asked).predict(asked)
 
 
 def _collaborative(settings: NeighborSettings) -> Recipe:
@@ -51,6 +51,15 @@ def cf_item_predict(
     return _predict(spark, data_dir, _collaborative(settings))
 
 
+def cf_pearson_predict(
+    spark: SparkSession, data_dir: str, *, neighbors: int = NEIGHBORS, min_similarity: float = 0.1
+) -> DataFrame:
+    """Predict item by item from only those books whose correlation reaches a minimum."""
+    return cf_item_predict(
+        spark, data_dir, neighbors=neighbors, metric="pearson", min_similarity=min_similarity
+    )
+
+
 def cf_uncentered_predict(
     spark: SparkSession,
     data_dir: str,
@@ -64,9 +73,18 @@ def cf_uncentered_predict(
     return _predict(spark, data_dir, _collaborative(settings))
 
 
-def content_predict(spark: SparkSession, data_dir: str, *, max_terms: int = MAX_TERMS) -> DataFrame:
+def content_predict(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_terms: int = MAX_TERMS,
+    min_documents: int = TextSettings.min_documents,
+    max_document_share: float = TextSettings.max_document_share,
+    fields: Sequence[str] = FIELDS,
+) -> DataFrame:
     """Predict the mean of the user's ratings, weighted by each book's likeness to the one asked."""
-    return _predict(spark, data_dir, Recipe("content", text=TextSettings(max_terms)))
+    text = TextSettings.of(max_terms, min_documents, max_document_share, fields)
+    return _predict(spark, data_dir, Recipe("content", text=text))
 
 
 def hybrid_predict(

@@ -51,7 +51,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         if header in found.columns and column not in found.columns:
             found = found.withColumnRenamed(header, column)
     texts = {column: kind for column, kind in found.dtypes if column in text_ids and kind == "string"}
-    layout = replace(layout, columns={column: texts.get(column, kind) for column, kind in layout.columns.items()})
+    layout = replace(
+        layout, columns={column: texts.get(column, kind) for column, kind in layout.columns.items()}
+    )
     return _parse_once(found, layout) if is_csv and name == "ratings" else _conform(found, layout, name)
 
 
@@ -89,10 +91,14 @@ def _conform(found: DataFrame, layout: Layout, name: str) -> DataFrame:
 
 def _parse_once(lines: DataFrame, layout: Layout) -> DataFrame:
     """Jobs scan the ratings many times, so CSV is staged. A malformed id becomes null and is counted."""
-    numeric = [column for column in ID_COLUMNS if layout.columns[column] != "string" and column in lines.columns]
+    numeric = [
+        column for column in ID_COLUMNS if layout.columns[column] != "string" and column in lines.columns
+    ]
     is_malformed = " OR ".join(f"{c} IS NOT NULL AND try_cast({c} AS bigint) IS NULL" for c in numeric)
     seen = Observation()
-    counted = lines.observe(seen, F.expr("count(*) AS rows"), F.expr(f"count_if({is_malformed or 'false'}) AS bad"))
+    counted = lines.observe(
+        seen, F.expr("count(*) AS rows"), F.expr(f"count_if({is_malformed or 'false'}) AS bad")
+    )
     ratings = stage(_conform(counted, layout, "ratings"))
     if bad := seen.get["bad"]:
         if bad == seen.get["rows"]:

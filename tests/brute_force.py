@@ -27,8 +27,8 @@ def histories(pairs):
     return {u: dict(rated) for u, rated in grouped((u, (b, r)) for (u, b), r in pairs.items()).items()}
 
 
-def holdout(pairs):
-    test = {(u, b): r for (u, b), r in pairs.items() if (1000003 * u + 7919 * b + 42) % 100 >= 80}
+def holdout(pairs, fold=4, seed=42):
+    test = {(u, b): r for (u, b), r in pairs.items() if (1000003 * u + 7919 * b + seed) % 100 // 20 == fold}
     return {pair: r for pair, r in pairs.items() if pair not in test}, test
 
 
@@ -129,6 +129,25 @@ class Collaborative:
         return [(self.books[j], scores[j], abs(cells[j]) or 0.5) for j in order[:n]]
 
 
+class FoldedIn:
+    """A fitted user-user model as one user with a newer history finds it."""
+
+    def __init__(self, model, history):
+        self.model, self.history = model, history
+
+    def recommend(self, user, n, keep_rated=False):
+        model, mean = self.model, fmean(self.history.values())
+        length = np.linalg.norm(_snapped(np.array(list(self.history.values())) - mean))
+        cells = _snapped(np.array([self.history.get(b, mean) - mean for b in model.books]))
+        weights = np.zeros(len(model.users))
+        for place, _, score in nearest(unit(model.cells) @ cells / (length or 1), model.row.get(user), 50):
+            weights[place] = score
+        mass = np.abs(weights) @ (model.cells != 0)
+        scores = (mean + weights @ model.cells / np.where(mass == 0, 1, mass)).clip(1, 5)
+        ranked = ((model.books[j], scores[j], 0.5) for j in descending(scores))
+        return [entry for entry in ranked if entry[0] not in self.history][:n]
+
+
 def terms(text, stop_words=()):
     runs = groupby(text.lower(), lambda c: c == "_" or unicodedata.category(c)[0] in "LN")
     words = ("".join(run) for is_word, run in runs if is_word)
@@ -136,7 +155,7 @@ def terms(text, stop_words=()):
 
 
 class Content:
-    def __init__(self, pairs, texts, stop_words, averages=None, max_terms=5000):
+    def __init__(self, pairs, texts, stop_words, averages=None, max_terms=5000, limits=(1, 0.8)):
         self.books = sorted({b for _, b in pairs} & set(texts))
         self.place = {b: j for j, b in enumerate(self.books)}
         self.history = histories({pair: r for pair, r in pairs.items() if pair[1] in self.place})
@@ -145,7 +164,7 @@ class Content:
         documents = [terms(texts[b], stop_words) for b in self.books]
         totals = Counter(term for document in documents for term in document)
         spread = Counter(term for document in documents for term in set(document))
-        allowed = [term for term in totals if spread[term] <= 0.8 * len(documents)]
+        allowed = [term for term in totals if limits[0] <= spread[term] <= limits[1] * len(documents)]
         kept = sorted(allowed, key=lambda term: (-totals[term], term))[:max_terms]
         self.vocabulary = {term: place for place, term in enumerate(kept)}
         self.idf = np.array([math.log((1 + len(documents)) / (1 + spread[t])) + 1 for t in kept])

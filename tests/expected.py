@@ -1,5 +1,6 @@
 """The rows that the model-based jobs must return, worked out by brute force."""
 
+import copy
 import csv
 import math
 import re
@@ -70,10 +71,10 @@ class Expected:
     def _text(book, fields=("title", "authors", "tags")):
         return " ".join(" ".join(book[field] or "" for field in fields).split())
 
-    def content_on(self, pairs, max_terms=5000, fields=("title", "authors", "tags")):
+    def content_on(self, pairs, max_terms=5000, fields=("title", "authors", "tags"), limits=(1, 0.8)):
         texts = {b: self._text(book, fields) for b, book in self.books.items()}
         averages = {b: book["average_rating"] for b, book in self.books.items()}
-        return bf.Content(pairs, texts, self.stop_words, averages, max_terms)
+        return bf.Content(pairs, texts, self.stop_words, averages, max_terms, limits)
 
     def panel_on(self, pairs, k=50, max_terms=5000):
         by_user, content = bf.Collaborative(pairs, "user", k), self.content_on(pairs, max_terms)
@@ -149,6 +150,18 @@ class Expected:
     def ingest_rating_files(self):
         return [row for _, _, accepted in self._files.values() for row in accepted]
 
+    def link_ingested_ratings(self):
+        titled, rows = bf.grouped((book["title"], b) for b, book in self.books.items()), []
+        for name, line, user, book, title, rating, _ in self.ingest_rating_files():
+            if book is not None:
+                link = "id" if book in self.books else "unlisted_id"
+            elif title is None or title not in titled:
+                link = "no_book" if title is None else "unknown_title"
+            else:
+                book, link = min(titled[title]), "title" if len(titled[title]) == 1 else "shared_title"
+            rows.append((name, line, user, book, rating, link, bool(bf.pairs_of([(user, book, rating)]))))
+        return rows
+
     def rating_file_audit(self):
         rows = []
         for name, (places, lines, accepted) in self._files.items():
@@ -174,8 +187,8 @@ class Expected:
         texts = {b: self._text(self.books[b]) for b in self.full["Content-Based"].books}
         return [(b, text, bf.terms(text, self.stop_words)) for b, text in texts.items()]
 
-    def _similar(self, book, n):
-        model = self.full["Content-Based"]
+    def _similar(self, book, n, model=None):
+        model = model or self.full["Content-Based"]
         if book not in model.place:
             return []
         scores = model.similarity[model.place[book]]
@@ -213,6 +226,21 @@ class Expected:
             )
         ]
 
+    def new_book_audiences(self):
+        model = self.full["Content-Based"]
+        users = sorted(model.history)
+        profiles = bf.unit(
+            np.array([sum(model.vectors[model.place[b]] for b in model.history[u]) for u in users])
+        )
+        return [
+            (b, rank, users[place], score, 1 + 4 * score)
+            for b in self.books.keys() - model.books
+            for place, rank, score in bf.nearest(profiles @ model.vector(self._text(self.books[b])), None, 10)
+        ]
+
+    def cf_pearson_predict(self):
+        return self.predictions_of(bf.Collaborative(self.pairs, "book", floor=0.1, pearson=True))
+
     def cf_user_predict(self):
         return self.predictions_of(self.full["CF User-User"])
 
@@ -232,6 +260,9 @@ class Expected:
     def recommend(self):
         return self.lists_of(self.full["Hybrid"])
 
+    def recommend_keep_rated(self):
+        return self.lists_of(self.full["Hybrid"], keep_rated=True)
+
     def recommend_collaborative(self):
         return self.lists_of(bf.Collaborative(self.pairs, minimum=3))
 
@@ -255,16 +286,30 @@ class Expected:
     def test_lists(self, model):
         return {u: [entry[0] for entry in model.recommend(u, 20)] for u in {u for u, _ in self.test}}
 
-    def _accuracy(self, model):
-        """RMSE, MAE, three precisions, three recalls and coverage."""
-        lists = self.test_lists(model)
+    def _accuracy(self, model, test=None, cutoffs=(5, 10, 20), stars=3):
+        """RMSE, MAE, the precisions, the recalls and coverage."""
+        test = test or self.test
+        lists = {u: [entry[0] for entry in model.recommend(u, 20)] for u in {u for u, _ in test}}
+        relevant = bf.histories({pair: r for pair, r in test.items() if r >= stars})
         means = [
-            fmean(bf.precision_recall(lists[u], liked, k)[which] for u, liked in self.relevant.items())
+            fmean(bf.precision_recall(lists[u], liked, k)[which] for u, liked in relevant.items())
             for which in (0, 1)
-            for k in (5, 10, 20)
+            for k in cutoffs
         ]
-        coverage = len(set().union(*lists.values())) / len({b for _, b in self.test})
-        return (*bf.prediction_errors(model, self.test), *means, coverage)
+        coverage = len(set().union(*lists.values())) / len({b for _, b in test})
+        return (*bf.prediction_errors(model, test), *means, coverage)
+
+    def cross_validate_recommenders(self):
+        rows = []
+        for fold in range(5):
+            train, test = bf.holdout(self.pairs, fold)
+            panel = self.panel_on(train)
+            panel["Content Without Titles"] = self.content_on(
+                train, fields=("authors", "tags"), limits=(2, 0.8)
+            )
+            for name in ("CF Item-Item", "Content Without Titles", "Hybrid"):
+                rows.append((name, fold, len(test), *self._accuracy(panel[name], test, [10], 2)))
+        return rows
 
     def evaluate(self):
         return [self._accuracy(self.trained["Hybrid"])]
@@ -426,6 +471,27 @@ class Expected:
     def stream_serve_requests(self):
         return [(*request, [entry[0] for entry in books]) for *request, books in self._answers]
 
+    def book_lookup(self, book, n=8):
+        model, terms = self.served["Content-Based"], []
+        if book not in self.books and all(book != rated for _, rated in self.pairs):
+            return book, False, *[None] * 5, [], []
+        if book in model.place:
+            weights = zip(model.vocabulary, model.vectors[model.place[book]])
+            terms = [term for _, term in sorted((-round(w, 9), term) for term, w in weights if w)][:10]
+        title, *details = self._shown(book, "title", "authors", "average_rating", "image_url", "tags")
+        similar = [(b, self.books[b]["title"], score) for b, score in self._similar(book, n, model)]
+        return book, True, title or "Unknown", *details, similar, terms
+
+    def serve_book_lookups(self):
+        return [self.book_lookup(book) for (book,) in set(self.rows("shown_books", "book_id"))]
+
+    def serve_cold_start(self):
+        why = "Popular book — highly rated by many readers"
+        return [
+            (rank, b, *self._shown(b, "title", "authors", "image_url", "average_rating"), r, c, why)
+            for rank, (b, r, c) in enumerate(self.served["Content-Based"].popular[:10], 1)
+        ]
+
     def serving_store_reload(self):
         return [(*pair, *(m.predict(*pair)[0] for m in self.served.values())) for pair in self.asked]
 
@@ -447,6 +513,18 @@ class Expected:
             for day, updates in days.items()
         ]
 
+    def stream_fresh_recommendations(self):
+        updates = [update[:3] for update in self._valid_updates]
+        pairs, content = bf.pairs_of(self.rating_rows + updates), copy.copy(self.full["Content-Based"])
+        content.history = bf.histories({pair: r for pair, r in pairs.items() if pair[1] in content.place})
+        histories = bf.histories(pairs)
+
+        def fresh_list(user):
+            collaborative = bf.FoldedIn(self.full["CF User-User"], histories[user])
+            return bf.Hybrid([(user, b) for b in histories[user]], collaborative, content).recommend(user, 10)
+
+        return _ranked({user for user, _, _ in updates}, fresh_list)
+
     def item_neighbors_refresh(self):
         before = {row[:2]: row[2] for row in self.full["CF Item-Item"].neighbor_rows()}
         pairs = bf.pairs_of(self.rating_rows + [update[:3] for update in self._valid_updates])

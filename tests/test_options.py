@@ -1,5 +1,6 @@
 """The jobs' parameters, and how the jobs fail."""
 
+import logging
 import math
 
 import pytest
@@ -18,6 +19,7 @@ from shelfrank.plans import (
     recommendation,
     similarity,
 )
+from shelfrank.plans.fitting import Recipe
 from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.formats import InputFormat
 from shelfrank.sources.versions import VersionedFolder
@@ -44,6 +46,63 @@ def test_one_user_is_answered_whether_known_or_not(spark, odd_site, user):
     assert_same_rows(lists, [(user, rank, *entry) for rank, entry in expected])
 
 
+def test_one_user_needs_only_their_own_neighbors(spark, odd_site):
+    inputs = Inputs(spark, odd_site.data_dir)
+    model = Recipe("collaborative").fit(inputs, inputs.pairs, asked=inputs.audience("5"))
+    assert {row.user_id for row in model.neighbors.collect()} == {5}
+
+
+def test_content_options_reach_predictions_and_lists(spark, odd_site):
+    options = {"fields": ["title", "tags"], "min_documents": 3, "max_document_share": 0.3}
+    model = odd_site.content_on(odd_site.pairs, fields=options["fields"], limits=(3, 0.3))
+    assert_same_rows(
+        prediction.content_predict(spark, odd_site.data_dir, **options), odd_site.predictions_of(model)
+    )
+    assert_same_rows(
+        recommendation.recommend_content(spark, odd_site.data_dir, **options), odd_site.lists_of(model)
+    )
+
+
+def test_field_switches_and_the_upper_document_limit_shape_the_terms(spark, odd_site):
+    texts = content.content_strings(spark, odd_site.data_dir, use_title=False, use_tags=False).drop("terms")
+    rated = odd_site.full["Content-Based"].books
+    assert_same_rows(texts, [(book, odd_site.books[book]["authors"] or "") for book in rated])
+    terms = {
+        row.term
+        for row in content.content_vocabulary(spark, odd_site.data_dir, max_document_share=0.2).collect()
+    }
+    assert terms == set(odd_site.content_on(odd_site.pairs, limits=(1, 0.2)).vocabulary)
+    assert terms < set(odd_site.full["Content-Based"].vocabulary)
+
+
+def test_chosen_recommenders_are_compared_on_a_seeded_split(spark, odd_site):
+    chosen = ["Near: collaborative k=3 min_similarity=0.2", "content max_terms=9"]
+    found = evaluation.compare_recommenders(
+        spark, odd_site.data_dir, recommenders=chosen, seed=7, metrics=["rmse", "mae"]
+    )
+    train, test = bf.holdout(odd_site.pairs, seed=7)
+    models = {
+        "Near": bf.Collaborative(train, k=3, minimum=3, floor=0.2), chosen[1]: odd_site.content_on(train, 9)
+    }
+    assert_same_rows(found, [(name, *bf.prediction_errors(model, test)) for name, model in models.items()])
+
+
+def test_an_empty_fold_has_null_metrics_and_the_spread_is_reported(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "shelfrank")
+    data_dir = write_site(
+        tmp_path, ratings=[(u, b, 1 + u // 10 % 2) for u in (0, 100, 10, 110) for b in (0, 100)]
+    )
+    options = {"recommenders": ["A: collaborative min_user_ratings=1 min_book_ratings=1"], "metrics": ["mae"]}
+    found = evaluation.cross_validate_recommenders(spark, data_dir, seed=0, **options)
+    assert_same_rows(found, [("A", fold, *((4, 1.0) if fold < 2 else (0, None))) for fold in range(5)])
+    assert "A, mae: mean 1.0000, standard deviation 0.0000" in caplog.text
+
+
+def test_similarities_need_a_valid_rating(spark, tmp_path):
+    with pytest.raises(ValueError, match="no valid rating"):
+        similarity.item_similarity(spark, write_site(tmp_path, ratings=[(1, 1, 0)]))
+
+
 def test_pearson_with_a_minimum_similarity(spark, odd_site):
     predicted = prediction.cf_item_predict(spark, odd_site.data_dir, metric="pearson", min_similarity=0.2)
     model = bf.Collaborative(odd_site.pairs, "book", floor=0.2, pearson=True)
@@ -129,6 +188,12 @@ def test_weights_that_do_not_add_up_are_rescaled():
         (content.content_vocabulary, {"min_documents": 1000}, "No term is left"),
         (evaluation.evaluate, {"test_share": 0}, "no test data"),
         (evaluation.evaluate, {"metrics": ["speed"]}, "Unknown metrics"),
+        (
+            evaluation.compare_recommenders,
+            {"recommenders": ["hybrid depth=3"]},
+            "Unknown recommender options",
+        ),
+        (prediction.content_predict, {"fields": ["cover"]}, "Unknown fields"),
     ],
 )
 def test_jobs_fail_clearly(spark, odd_site, job, options, message):
@@ -169,5 +234,7 @@ def test_what_the_command_line_publishes_outlasts_it(spark, tmp_path, monkeypatc
         assert f"required: {option}" in capsys.readouterr().err
     (tmp_path / "ratings.csv").write_text("user_id,book_id,rating\nann,1,5")
     output = VersionedFolder(spark, str(tmp_path / "out"))
-    assert cli.main(["users_catalog", str(tmp_path), "--text-ids", "user_id", "--output-dir", output.path]) == 0
+    assert cli.main(
+        ["users_catalog", str(tmp_path), "--text-ids", "user_id", "--output-dir", output.path]
+    ) == 0
     assert [user["user_id"] for user in json_records(f"{output.current()}/users")] == ["ann"]

@@ -70,7 +70,8 @@ def test_jobs_leave_the_callers_settings_alone(spark, odd_site):
 
 
 def test_temporary_defaults_yield_to_chosen_values_and_end_with_the_block(spark):
-    plain, chosen, free = spark.newSession(), "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
+    plain = spark.newSession()
+    chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
     with temporary_defaults(plain, {chosen: "5", free: "7"}):
         assert (plain.conf.get(chosen), plain.conf.get(free)) == ("8", "7")
     assert plain.conf.get(free, None) is None

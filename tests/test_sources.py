@@ -127,7 +127,9 @@ def test_text_ids_match_the_catalog_by_id_also_after_preparing(spark, tmp_path):
         read_table(spark, str(tmp_path), "ratings")
     InputFormat(text_ids=("book_id",)).save(spark, str(tmp_path))
     prepared = str(tmp_path / "prepared")
-    preparation.prepare_datasets(spark, str(tmp_path), output_dir=prepared, min_user_ratings=1, min_book_ratings=1)
+    preparation.prepare_datasets(
+        spark, str(tmp_path), output_dir=prepared, min_user_ratings=1, min_book_ratings=1
+    )
     for data_dir in (str(tmp_path), prepared):
         texts = content.content_strings(spark, data_dir).drop("terms")
         assert_same_rows(texts, [("01X", "Same"), ("1X", "Same"), ("3X", "01X tagged")])
@@ -149,7 +151,9 @@ def test_linked_ratings_are_published_for_the_recommenders(spark, tmp_path):
     linked = ingestion.link_ingested_ratings(spark, data_dir, output_dir=output).orderBy("line_no")
     links = ["id", "unlisted_id", "title", "shared_title", "unknown_title", "no_book", "id", "id"]
     assert [row.link for row in linked.collect()] == links
-    assert_same_rows(Inputs(spark, output).pairs, [("a", 1, 5.0), ("a", 9, 4.0), ("b", 1, 3.0), ("b", 2, 2.0)])
+    assert_same_rows(
+        Inputs(spark, output).pairs, [("a", 1, 5.0), ("a", 9, 4.0), ("b", 1, 3.0), ("b", 2, 2.0)]
+    )
     quarantine = spark.read.parquet(f"{current(spark, output)}/quarantine").select("line_no", "reason")
     assert_same_rows(quarantine, enumerate(["unknown_title", "no_book", "no_user", "bad_rating"], 6))
     assert_same_rows(json_records(f"{current(spark, output)}/link_counts"), Counter(links).items())

@@ -1,21 +1,25 @@
 """Stores and maintained tables work without the raw tables, and survive reruns and stops."""
 
 import logging
+import random
 import shutil
 
 import pytest
 
 from shelfrank.models.baseline import BiasModel
-from shelfrank.models.factors import FactorModel
+from shelfrank.models.collaborative import NeighborSettings
+from shelfrank.models.factors import FactorModel, FactorSettings, solve_factors
 from shelfrank.models.reranker import Reranker
 from shelfrank.models.store import ServingStore
 from shelfrank.plans import learning, maintenance, serving
 from shelfrank.plans.inputs import Inputs
+from shelfrank.sources.bundles import load_bundle
 from shelfrank.sources.scratch import scratch_scope
 from shelfrank.sources.versions import VersionedFolder
+from tests import brute_force as bf
 from tests import quality
 from tests.helpers import SQL_FILES, assert_same_rows, json_records, rows_of, run_sql
-from tests.small_site import odd_tables, write_site
+from tests.small_site import START, odd_tables, write_site
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +30,8 @@ def store_dir(session, odd_site, tmp_path_factory):
     return folder
 
 
-def test_serving_needs_only_the_store(spark, odd_site, store_dir, tmp_path, caplog):
+def test_serving_needs_only_the_store(spark, odd_site, store_dir, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr("shelfrank.search.tiles.run_tiles", None)
     caplog.set_level(logging.INFO, "shelfrank")
     asked = write_site(tmp_path, **{name: odd_tables()[name] for name in ("rec_requests", "score_pairs")})
     output = VersionedFolder(spark, str(tmp_path / "out"))
@@ -43,12 +48,34 @@ def test_serving_needs_only_the_store(spark, odd_site, store_dir, tmp_path, capl
         assert response["confidence"] == round(response["confidence"], 4)
 
 
-@pytest.mark.parametrize("part", ["metrics", "user_similarity", "top_terms", "books", "users"])
-def test_the_store_holds_its_reports(spark, store_dir, part):
-    assert json_records(f"{ServingStore.open(spark, store_dir).folder}/{part}")
-
-
-@pytest.mark.parametrize("part", ["cf_item", "vocabulary", "books"])
+def test_the_store_holds_its_reports(spark, odd_site, store_dir):
+    store, model = ServingStore.open(spark, store_dir), odd_site.served["Content-Based"]
+    assert_same_rows(json_records(f"{store.folder}/metrics"), odd_site.precompute_serving_store())
+    assert_same_rows(json_records(f"{store.folder}/books"), run_sql("catalog_complete", odd_site.data_dir))
+    users = {user["user_id"]: user for user in run_sql("users_catalog", odd_site.data_dir).to_pylist()}
+    stored = {user["user_id"]: user for user in json_records(f"{store.folder}/users")}
+    assert stored == {user_id: pytest.approx(user, abs=0.00501) for user_id, user in users.items()}
+    neighbors = [(*row[:3], round(row[3], 4)) for row in odd_site.served["CF User-User"].neighbor_rows()]
+    assert_same_rows(
+        store.report("user_similarity").select("user_id", "neighbor_id", "rank", "similarity"), neighbors
+    )
+    terms = {book: top for book, top in store.report("top_terms").select("book_id", "terms.term").collect()}
+    assert terms == {book: top for book in model.books if (top := odd_site.book_lookup(book)[-1])}
+
+
+@pytest.mark.parametrize(("book", "n"), [(12, 3), (12, 15), (424242, 8)])
+def test_one_book_is_looked_up_in_the_store_alone(spark, odd_site, store_dir, tmp_path, book, n):
+    options = {"store_dir": store_dir, "book_id": str(book), "n": n, "output_dir": str(tmp_path)}
+    expected = odd_site.book_lookup(book, n)
+    assert_same_rows(serving.serve_book_lookups(spark, str(tmp_path / "nothing"), **options), [expected])
+    (answer,) = json_records(f"{VersionedFolder(spark, str(tmp_path)).current()}/book_lookups")
+    assert [
+        each["similarity_score"] for each in answer["similar_books"]
+    ] == [round(s, 4) for *_, s in expected[-2]]
+    assert all(term["score"] == round(term["score"], 4) for term in answer["top_terms"])
+
+
+@pytest.mark.parametrize("part", ["cf_item", "vocabulary", "books", "lists", "similar_books"])
 def test_a_missing_part_is_named(spark, store_dir, tmp_path, part):
     damaged = shutil.copytree(store_dir, tmp_path / "copy", ignore=shutil.ignore_patterns(part))
     with pytest.raises(FileNotFoundError, match=f"missing: .*{part}"):
@@ -62,15 +89,50 @@ def test_saved_biases_predict_the_same(spark, odd_site, tmp_path):
     assert_same_rows(model.predict(predicted.drop("predicted_rating")), predicted)
 
 
-def test_factors_learned_under_aliases_are_saved_whole(spark, sample_site, tile_cells, tmp_path):
+def test_saved_factors_give_the_same_lists_whatever_the_tile_size(spark, sample_site, tile_cells, tmp_path):
+    lists = rows_of(learning.latent_factor_recommend(spark, sample_site.data_dir))
     tile_cells(500)
-    lists = learning.latent_factor_recommend(spark, sample_site.data_dir, model_dir=str(tmp_path))
-    quality.latent_factor_recommend(rows_of(lists), sample_site)
+    learning.latent_factor_recommend(spark, sample_site.data_dir, model_dir=str(tmp_path))
     model = FactorModel.load(spark, VersionedFolder(spark, str(tmp_path)).current())
     train, _ = Inputs(spark, sample_site.data_dir).holdout()
     assert_same_rows(model.best_unread(train, 10), lists)
 
 
+def test_factors_learned_under_aliases_are_as_good(spark, sample_site):
+    train, _ = Inputs(spark, sample_site.data_dir).holdout()
+    model = FactorModel.fit(train, FactorSettings(16, 0.1, interest=5.0, task_pairs=62))
+    quality.latent_factor_recommend(rows_of(model.best_unread(train, 10)), sample_site)
+
+
+@pytest.mark.parametrize("interest", [None, 5.0])
+def test_summed_normal_equations_give_what_als_solves_in_one_task(spark, odd_site, interest):
+    pairs, settings = Inputs(spark, odd_site.data_dir).pairs, FactorSettings(3, 0.1, 1, interest)
+    model = FactorModel.fit(pairs, settings)
+    solved = solve_factors(pairs.join(model.books, "book_id"), "user_id", model.books, settings)
+    expected = dict(model.users.collect())
+    assert all(factors == pytest.approx(expected[user], abs=1e-4) for user, factors in solved.collect())
+
+
+def test_saved_biases_and_factors_predict_the_same(spark, odd_site, tmp_path):
+    predicted = learning.latent_factor_predict(spark, odd_site.data_dir, model_dir=str(tmp_path))
+    folder = VersionedFolder(spark, str(tmp_path)).current()
+    biased = BiasModel.load(spark, f"{folder}/biases").with_baseline(predicted.where("NOT is_cold"))
+    rows = FactorModel.load(spark, f"{folder}/factors").with_product(biased).collect()
+    again = [min(max(row.baseline + row.product, 1), 5) for row in rows]
+    assert rows and again == pytest.approx([row.predicted_rating for row in rows])
+
+
+def test_saved_centres_are_the_means_of_their_themes(spark, odd_site, tmp_path):
+    themes = learning.book_content_clusters(spark, odd_site.data_dir, clusters=3, model_dir=str(tmp_path))
+    model, expected = odd_site.full["Content-Based"], []
+    for theme, places in bf.grouped((row[1], model.place[row[0]]) for row in themes.collect()).items():
+        means = zip(model.vocabulary, model.vectors[places].mean(0))
+        expected += [(theme, term, mean) for term, mean in means if mean]
+    assert_same_rows(
+        load_bundle(spark, VersionedFolder(spark, str(tmp_path)).current())[0]["centres"], expected
+    )
+
+
 def test_a_saved_reranker_loads_again(spark, tmp_path):
     reranker = Reranker({"readers": 0.7, "place": -0.2}, -5.0)
     reranker.save(spark, str(tmp_path))
@@ -94,13 +156,35 @@ def test_changes_merge_in_any_portions(spark, odd_site, tmp_path, monkeypatch, j
 
     before = VersionedFolder(spark, state_dir).current()
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(maintenance, "save_bundle", lambda *_: 1 / 0)
+        patch.setattr("shelfrank.sources.files.create", lambda *_: 1 / 0)
         job(spark, later, state_dir=state_dir)
     assert VersionedFolder(spark, state_dir).current() == before
 
     merged = rows_of(job(spark, later, state_dir=state_dir))
+    newest = VersionedFolder(spark, state_dir).current()
     assert_same_rows(job(spark, later, state_dir=state_dir), merged)
+    assert VersionedFolder(spark, state_dir).current() == newest
     expected = rows_of(run_sql(name, odd_site.data_dir) if name in SQL_FILES else getattr(odd_site, name)())
     # Ranks before the last portion differ from those before all changes.
     compared = slice(-1 if job is maintenance.item_neighbors_refresh else None)
     assert_same_rows([row[compared] for row in merged], [row[compared] for row in expected])
+
+
+@pytest.mark.parametrize(("books", "most_searched"), [(70, 70), (500, 50)])
+def test_one_update_by_a_bestsellers_reader_searches_few_books(
+    spark, tmp_path, monkeypatch, books, most_searched
+):
+    """With hardly more books than places, most lists end in negative neighbours and must be searched."""
+    chance, searched, find = random.Random(books), [], NeighborSettings.find
+    histories = [[*chance.sample(range(1, books), 8), *[0] * (user % 2)] for user in range(3 * books)]
+    rows = [(user, book, chance.randint(1, 5)) for user, read in enumerate(histories) for book in read]
+    data_dir = write_site(tmp_path, ratings=rows, rating_updates=[(1, 1, 0, 1.0, START, START)])
+
+    def counted(settings, matrix, only=None):
+        searched.append(books if only is None else only.count())
+        return find(settings, matrix, only)
+
+    monkeypatch.setattr(NeighborSettings, "find", counted)
+    refreshed = maintenance.item_neighbors_refresh(spark, data_dir).drop("previous_rank")
+    assert_same_rows(refreshed, bf.Collaborative(bf.pairs_of([*rows, (1, 0, 1.0)]), "book").neighbor_rows())
+    assert searched[1] <= most_searched

@@ -1,11 +1,13 @@
 """Streams give the same result however the feed is cut, ordered, redelivered or interrupted."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank.jobs import all_jobs
-from shelfrank.streaming import tables
-from shelfrank.streaming.tables import AppendTable, KeyedTable
+from shelfrank.sources import state_tables
+from shelfrank.sources.state_tables import AppendTable, KeyedTable
 from tests.helpers import SQL_FILES, assert_same_rows, run_sql
 from tests.small_site import odd_tables, write_site, write_table
 
@@ -17,6 +19,7 @@ FEEDS = {
     "stream_prediction_error": ["rating_updates"],
     "stream_list_hits": ["shown_books", "ratings"],
     "stream_serve_requests": ["rec_requests"],
+    "stream_fresh_recommendations": ["rating_updates"],
 }
 
 
@@ -56,8 +59,8 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, odd_site, tmp_pat
     assert_same_rows(run(), expected)
 
 
-def test_keyed_table_reads_through_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 3)
+def test_keyed_table_reads_through_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_tables, "MAX_PIECES", 2)
     table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
     assert table.read().isEmpty()
     for batch, key in enumerate(["1", "NULL", "1", "2"]):
@@ -65,3 +68,25 @@ def test_keyed_table_reads_through_snapshots(spark, tmp_path, monkeypatch):
     table.write(3, spark.sql("SELECT 9 AS key, 9 AS value"))
     assert_same_rows(table.read(), [(1, 2), (None, 1), (2, 3)])
     assert_same_rows(table.read(before=2), [(1, 0), (None, 1)])
+    table.write(4, spark.sql("SELECT 1 AS key, 4 AS value"))
+    assert_same_rows(table.read(), [(1, 4), (None, 1), (2, 3)])
+    assert max(Counter(path.split("/")[-2] for path in table.read().inputFiles()).values()) <= 2
+
+
+def test_a_small_batch_reads_and_writes_only_its_bucket(spark, tmp_path):
+    table, one = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"]), spark.range(7, 8)
+    table.start_with(lambda: spark.range(1000).selectExpr("id", "0 AS value"))
+    table.write(0, one.selectExpr("id", "1 AS value"))
+    assert [len(list(version.glob("bucket=*"))) for version in sorted(tmp_path.glob("v*"))] == [8, 1]
+    found = table.read(matching=one)
+    assert found.collect() == [(7, 1)]
+    assert len([path for path in found.inputFiles() if "bucket=" in path]) == 2
+
+
+def test_an_append_table_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_tables, "MAX_PIECES", 2)
+    table = AppendTable(spark, str(tmp_path), "key int, value int", ["key"])
+    for batch in range(5):
+        table.write(batch, spark.sql(f"SELECT 1 AS key, {batch} AS value"))
+    assert_same_rows(table.read(), [(1, batch) for batch in range(5)])
+    assert len(table.read().inputFiles()) == 1
