@@ -5,6 +5,7 @@ return the columns of their input, also those that have the name of an operator'
 share their fate, except that the near-duplicate stage keeps only one. An empty table stays empty.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.decontamination import flag_contamination
 from shelfrank.llm.exact_repeats import remove_exact_repeats
-from shelfrank.llm.frames import key_columns, materialize
+from shelfrank.llm.frames import KEY, key_columns, materialize
 from shelfrank.llm.language import fit_dictionaries, identify_language
 from shelfrank.llm.mixing import cyclic_weights, mix_sources
 from shelfrank.llm.near_duplicates import group_near_duplicates
 from shelfrank.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from shelfrank.operators.ranking import top_k
+from shelfrank.session import build_session
+from shelfrank.sources.scratch import scratch_path, scratch_scope
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -44,13 +47,14 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents whose 5-word shingles agree to 80%, keep one row of that with the smallest id.
+    """Of the documents whose 5-word shingles agree to 80%, keep that with the smallest id.
 
-    Null and empty texts stay. Of rows without an id, one stays per text.
+    Null and empty texts stay, and so do rows without an id. Of rows with the same id and text, one stays.
     """
-    kept = group_near_duplicates(_packed(docs), shingle_words=5, min_percent=80).where("kept")
-    order = [F.xxhash64("text", F.col("others").cast("string"))]
-    return _unpacked(top_k(kept.select("*", key_columns()[0]), ["row_id"], order, 1), docs)
+    rows = _packed(docs).select("*", *key_columns())
+    if not rows.groupBy(*KEY).count().where("count > 1").isEmpty():
+        rows = materialize(top_k(rows, KEY, [F.col("others").cast("string")], 1))
+    return _unpacked(group_near_duplicates(rows, shingle_words=5, min_percent=80).where("kept"), docs)
 
 
 def cut_exact_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -90,8 +94,28 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each written as Parquet to shared storage and reread."""
+    """Apply all stages to the folder's documents, each written as Parquet to shared storage and reread.
+
+    A stage's intermediate tables are removed as soon as its result is written.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = materialize(apply_stage(spark, docs, sf_dir))
+    for name, apply_stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            result = apply_stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the mix")
+    options, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
