@@ -203,7 +203,9 @@ def _add_up(copies: DataFrame) -> np.ndarray | None:
 
     while (count := copies.count()) > _COPIES_PER_SUM:
         group = F.pmod(F.xxhash64("sums", "_metadata.file_name"), math.ceil(count / _COPIES_PER_SUM))
-        copies = materialize(copies.withColumn("group", group).groupBy("group").applyInArrow(add, "sums binary"))
+        copies = materialize(
+            copies.withColumn("group", group).groupBy("group").applyInArrow(add, "sums binary")
+        )
     return _total(copies.toArrow()) if count else None
 
 

@@ -13,8 +13,12 @@ from shelfrank.llm.frames import attach, materialize
 # In rising order of precedence.
 ACTIONS = ("remove", "allow", "block")
 
-# Scheme, user, host (group 1), port and path (group 2) of a URL or a pattern.
-_ADDRESS = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?+(\[[^\]/]*\]|[^\s/?#:]*+)(?::[0-9]*+)?+([^?#]*)"
+# A URL or a pattern: scheme and user, then host (group 1), then port and path (group 2).
+_ADDRESS = (
+    r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?+"
+    r"(\[[^\]/]*\]|[^\s/?#:]*+)"
+    r"(?::[0-9]*+)?+([^?#]*)"
+)
 _MAX_HOST_CHARS = 253
 _RULE = ["list_name", "pattern"]
 
@@ -92,7 +96,9 @@ def filter_urls(captures: DataFrame, entries: DataFrame, period_days: int = 7) -
 
     asked = listed.select("pattern", "period").distinct().join(intervals, "pattern")
     last_period = F.coalesce(_period("valid_to", period_days), "period")
-    current = materialize(asked.where(F.col("period").between(_period("valid_from", period_days), last_period)))
+    current = materialize(
+        asked.where(F.col("period").between(_period("valid_from", period_days), last_period))
+    )
     active = listed.join(current, ["pattern", "period"]).where(
         "valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)"
     )

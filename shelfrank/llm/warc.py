@@ -157,7 +157,9 @@ def _row(uri: str, stretch: Stretch) -> dict:
         "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
     }
     if fields["warc-type"] != "revisit":
-        return row | {"payload": payload, "payload_bytes": len(payload), "payload_digest": base32_sha1(payload)}
+        return row | {
+            "payload": payload, "payload_bytes": len(payload), "payload_digest": base32_sha1(payload)
+        }
     length = _HTTP_LENGTH.search(http_head)
     digest = re.fullmatch("SHA1:([A-Z2-7]{32})", fields.get("warc-payload-digest", "").upper())
     return row | {"payload_bytes": length and int(length[1]), "payload_digest": digest and digest[1]}

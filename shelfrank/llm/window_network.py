@@ -53,7 +53,9 @@ class WindowNetwork:
         logits -= logits.max(axis=0)
         return joined, hidden, logits
 
-    def log_probabilities(self, parameters: np.ndarray, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, parameters: np.ndarray, contexts: np.ndarray, classes: np.ndarray
+    ) -> np.ndarray:
         logits = self._forward(parameters, contexts)[2]
         return logits[classes, np.arange(len(classes))] - np.log(np.exp(logits).sum(axis=0))
 

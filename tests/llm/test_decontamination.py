@@ -33,9 +33,14 @@ def test_any_two_substitutions_are_tolerated_but_no_three(spark, monkeypatch, fi
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", filter_bits)
     item = prose(13, "item")
     swaps = [places for count in range(4) for places in itertools.combinations(range(13), count)]
-    docs = [(n, f"{prose(n % 3, n)} {with_swaps(item, places)} {prose(n % 2, -n)}") for n, places in enumerate(swaps)]
+    docs = [
+        (n, f"{prose(n % 3, n)} {with_swaps(item, places)} {prose(n % 2, -n)}")
+        for n, places in enumerate(swaps)
+    ]
     flagged = flag_contamination(frame(spark, docs), frame(spark, [(1, item), (2, prose(90, 2))], ITEMS))
-    assert dict(flagged.select("doc_id", "contaminated").collect()) == {n: len(p) < 3 for n, p in enumerate(swaps)}
+    assert dict(
+        flagged.select("doc_id", "contaminated").collect()
+    ) == {n: len(p) < 3 for n, p in enumerate(swaps)}
 
 
 def test_the_longest_overlap_is_named_whatever_the_case_and_punctuation(spark):
@@ -49,7 +54,9 @@ def test_the_longest_overlap_is_named_whatever_the_case_and_punctuation(spark):
 
 
 def test_an_empty_benchmark_leaves_all_clean(spark):
-    assert not flag_contamination(frame(spark, [(1, prose(30, 1))]), frame(spark, [], ITEMS)).first().contaminated
+    assert not flag_contamination(
+        frame(spark, [(1, prose(30, 1))]), frame(spark, [], ITEMS)
+    ).first().contaminated
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

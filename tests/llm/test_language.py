@@ -16,7 +16,9 @@ LABELLED = [(n, prose(80, n, TONGUES[lang]), lang) for n, lang in enumerate(["no
 def test_held_out_sample_documents_are_named_rightly(spark):
     labels = {row["doc_id"]: row["lang"] for row in sample_table().to_pylist()}
     rows = queries.document_languages(spark, SAMPLE_DIR).collect()
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) and 0 <= row.score <= 1 for row in rows)
+    assert all(
+        row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) and 0 <= row.score <= 1 for row in rows
+    )
     right = [row.lang_pred == labels[row.doc_id] for row in rows if row.held_out]
     assert len(rows) == len(labels) and sum(right) >= 0.95 * len(right)
     assert sum(row.rejected for row in rows) <= 0.05 * len(rows)
@@ -31,7 +33,9 @@ def test_held_out_labels_are_not_learned(spark, tmp_path):
 
 def test_narrow_margins_are_rejected_and_whole_texts_count(spark):
     north, south = (prose(4000, "new", TONGUES[lang]) for lang in TONGUES)
-    texts = [north[:300].upper(), f"{north[:3000]} {south}", "это совсем другой язык " * 3, "12 + 34 = 46", None]
+    texts = [
+        north[:300].upper(), f"{north[:3000]} {south}", "это совсем другой язык " * 3, "12 + 34 = 46", None
+    ]
     named = identify_language(frame(spark, enumerate(texts)), fit_dictionaries(frame(spark, LABELLED, DDL)))
     found = named.select("lang_pred", "rejected").collect()
     assert found == [("north", False), ("south", False), ("south", True), ("und", True), ("und", True)]

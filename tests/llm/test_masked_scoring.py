@@ -30,7 +30,9 @@ def test_the_gradient_matches_finite_differences():
     def loss(values):
         return -network.log_probabilities(values, *examples).mean()
 
-    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in np.eye(len(parameters)) * 1e-6]
+    slopes = [
+        (loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in np.eye(len(parameters)) * 1e-6
+    ]
     assert network.gradient(parameters, *examples) == pytest.approx(slopes, abs=1e-6)
 
 
@@ -40,7 +42,9 @@ def test_an_untrained_model_scores_by_the_counts_of_all_words(spark, frequent_wo
     counts = Counter(" ".join(texts).split())
     model = fit_masked_model(frame(spark, enumerate(texts)), Training(frequent_words, passes=0))
     texts.append("the unseen")
-    expected = [sum(math.log(counts.get(w, 1) / (counts.total() + 1)) for w in text.split()) for text in texts]
+    expected = [
+        sum(math.log(counts.get(w, 1) / (counts.total() + 1)) for w in text.split()) for text in texts
+    ]
     assert scores_of(spark, texts, model) == pytest.approx(expected, rel=0.01)
 
 
@@ -52,6 +56,12 @@ def test_held_out_text_scores_far_above_its_shuffled_words(spark, monkeypatch):
     shuffled = " ".join(random.Random(0).sample(fluent.split(), 160))
     first, second, third, fourth = PHRASES[0].split()
     other = PHRASES[1].split()
-    scores = scores_of(spark, [fluent, shuffled, PHRASES[0], f"{other[0]} {second} {third} {fourth}", f"{first} {second} {third} {other[3]}"], model)
+    scores = scores_of(spark, [
+        fluent,
+        shuffled,
+        PHRASES[0],
+        f"{other[0]} {second} {third} {fourth}",
+        f"{first} {second} {third} {other[3]}",
+    ], model)
     assert math.exp(-scores[0] / 160) < 1.5 < 32 < math.exp(-scores[1] / 160)
     assert scores[2] > max(scores[3:])

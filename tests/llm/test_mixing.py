@@ -32,7 +32,9 @@ def test_sample_sources_get_their_reshared_targets(spark, capsys):
     for row in rows:
         source = docs[row.doc_id]["source"]
         assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))
-        assert row.taken / row.size in (math.floor(row.target / sizes[source]), math.ceil(row.target / sizes[source]))
+        assert row.taken / row.size in (
+            math.floor(row.target / sizes[source]), math.ceil(row.target / sizes[source])
+        )
     mix.explain()
     assert "Python" not in capsys.readouterr().out
 
@@ -47,12 +49,18 @@ def test_the_mix_comes_near_the_targets_whatever_the_partitions(spark):
     assert taken == pytest.approx({None: 16_000, "web": 24_000, "books": 16_000}, rel=0.03)
     copies = mixed.select("doc_id", "copy").collect()
     assert len(set(copies)) == len(copies)
-    assert set(copies) == set(mix_sources(docs.repartition(5), weights, budget=0.7).select("doc_id", "copy").collect())
-    assert set(copies) != set(mix_sources(docs, weights, budget=0.7, seed=1).select("doc_id", "copy").collect())
+    assert set(copies) == set(
+        mix_sources(docs.repartition(5), weights, budget=0.7).select("doc_id", "copy").collect()
+    )
+    assert set(copies) != set(
+        mix_sources(docs, weights, budget=0.7, seed=1).select("doc_id", "copy").collect()
+    )
 
 
 def test_weights_follow_code_points_with_null_last(spark):
-    docs = frame(spark, [(n, "x", source) for n, source in enumerate(["é", None, "a", "Z", "a", "😀", "￮"])], DDL)
+    docs = frame(
+        spark, [(n, "x", source) for n, source in enumerate(["é", None, "a", "Z", "a", "😀", "￮"])], DDL
+    )
     found = dict(cyclic_weights(docs, [3, 1, 2]).collect())
     assert found == {"Z": 3, "a": 1, "é": 2, "￮": 3, "😀": 1, None: 2}
 

@@ -43,7 +43,9 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
     texts = [with_swaps(base, draw.sample(places, draw.randint(2, 6))) for _ in range(120)]
     texts += [f"{common} {prose(draw.randint(4, 14), seed)}" for seed in range(60)]
     texts += [" ".join(prose(400, "chain").split()[start : start + 100]) for start in range(0, 300, 10)]
-    texts += ["a b c d e f g h i", "A  B\tc d e f g h", "a b c d e f", "one two", "ONE two", "É", "é", " ", None]
+    texts += [
+        "a b c d e f g h i", "A  B\tc d e f g h", "a b c d e f", "one two", "ONE two", "É", "é", " ", None
+    ]
     draw.shuffle(texts)
     grouped = group_near_duplicates(frame(spark, enumerate(texts)))
     found = grouped.select("doc_id", "n_shingles", "component_id", "kept")
@@ -52,7 +54,7 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
 
 def test_the_exact_join_links_across_tiles(spark):
     draw = random.Random(2)
-    sets = {node: set(draw.sample(range(25), 17)) for node in range(90)}
+    sets = {node: set(draw.sample(range(21), 17)) for node in range(90)}
     labels = {node: 0 if node < 30 else node for node in sets}
     rows = [(node, 0, labels[node], sorted(items)) for node, items in sets.items()]
     given = frame(spark, rows, "row_id long, version int, component long, items array<long>")

@@ -1,6 +1,7 @@
 """What every document operator does with nulls, repeats, long texts, clashing columns and no rows."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from shelfrank.llm.mixing import cyclic_weights, plan_mix
 from shelfrank.llm.near_duplicates import group_near_duplicates
 from shelfrank.llm.near_repeats import remove_near_repeats
 from shelfrank.llm.quality import apply_quality_rules
+from shelfrank.sources.scratch import scratch_scope
 from tests.llm.corpus import frame, prose
 
 DDL = "doc_id long, text string, lang string, source string"
@@ -53,7 +55,9 @@ CASES = {
         {(2, None): {"size": 0, "source_size": 80}, (1, SHARED): {"source_size": 160, "copies": 2}},
     ),
     "contamination": (
-        lambda docs: flag_contamination(docs, frame(docs.sparkSession, [(7, SHARED)], "item_id long, text string")),
+        lambda docs: flag_contamination(
+            docs, frame(docs.sparkSession, [(7, SHARED)], "item_id long, text string")
+        ),
         {(2, None): {"contaminated": False}, (5, ROWS[6][1]): {"item_id": 7}, (None, SHARED): {"n_items": 1}},
     ),
     "exact repeats": (remove_exact_repeats, CUTS),
@@ -82,22 +86,34 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module")
+def rows_of(session):
+    """Runs the operators a few at a time, since small jobs leave most cores idle."""
+
+    def run(name, rows):
+        docs = frame(session, rows, DDL).withColumns(dict.fromkeys([*CLASHING, "a.b"], F.lit("mine")))
+        with scratch_scope(session):
+            return CASES[name][0](docs).collect()
+
+    pool, inputs = ThreadPoolExecutor(4), {"odd": ROWS, "empty": []}
+    running = {(name, kind): pool.submit(run, name, rows) for kind, rows in inputs.items() for name in CASES}
+    yield lambda *case: running[case].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_odd_rows_each_get_their_stated_result(spark, name):
-    operator, expected = CASES[name]
-    docs = frame(spark, ROWS, DDL).withColumns(dict.fromkeys([*CLASHING, "a.b"], F.lit("mine")))
-    result = operator(docs)
-    rows = result.collect()
+def test_odd_rows_each_get_their_stated_result(rows_of, name):
+    rows = rows_of(name, "odd")
     assert Counter(tuple(row[:4]) for row in rows) == Counter(ROWS)
-    assert len({column.lower() for column in result.columns}) == len(result.columns)
+    assert len({column.lower() for column in rows[0].asDict()}) == len(rows[0])
     assert {row[column] for row in rows for column in ("row_id", "data", "key", "start", "a.b")} == {"mine"}
     first, second = (row for row in rows if row.doc_id == 1)
     assert first == second
     by_row = {(row.doc_id, row.text): row for row in rows}
-    for key, values in expected.items():
+    for key, values in CASES[name][1].items():
         assert {column: by_row[key][column] for column in values} == values
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_an_empty_table_stays_empty(spark, name):
-    assert CASES[name][0](frame(spark, [], DDL)).collect() == []
+def test_an_empty_table_stays_empty(rows_of, name):
+    assert rows_of(name, "empty") == []

@@ -11,14 +11,20 @@ CLASHING = ["score", "kept", "spans", "others", "row_id", "rank", "item_id", "a.
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    frame(spark, [(1, prose(14, "exam"))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    frame(
+        spark, [(1, prose(14, "exam"))], "item_id long, text string"
+    ).write.parquet(str(tmp_path / "benchmark.parquet"))
     return str(tmp_path)
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     texts = {number: prose(200, number) for number in range(10)}
     texts |= {10: None, 11: "", 12: "1234 5678", 13: texts[1], 14: with_swaps(texts[2], [50])}
-    texts |= {15: f"{prose(99, 15)}|{texts[3][:400]}", 16: texts[4][:300], 17: f"{prose(99, 17)} {prose(14, 'exam')}"}
+    texts |= {
+        15: f"{prose(99, 15)}|{texts[3][:400]}",
+        16: texts[4][:300],
+        17: f"{prose(99, 17)} {prose(14, 'exam')}",
+    }
     texts |= {18: prose(50_000, 18), None: prose(200, "no id")}
     rows = [(n, text, None if n == 5 else "xx", "web" if n else None, None) for n, text in texts.items()]
     docs = frame(spark, rows + rows[:2], DDL).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))

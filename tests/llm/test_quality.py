@@ -54,7 +54,9 @@ def test_each_default_rule_catches_its_kind_of_junk(spark):
 
 def test_thresholds_come_from_the_table_and_are_inclusive(spark):
     docs = frame(spark, [(1, CLEAN)])
-    table = frame(spark, [("n_words", 59.0, 59.0), ("n_lines", 2.0, None)], "m string, low double, high double")
+    table = frame(
+        spark, [("n_words", 59.0, 59.0), ("n_lines", 2.0, None)], "m string, low double, high double"
+    )
     assert apply_quality_rules(docs, table.collect()).first().failed_rules == ["n_lines"]
     assert apply_quality_rules(docs, []).first().kept
     with pytest.raises(ValueError, match="Unknown measures"):

@@ -20,13 +20,17 @@ def day(number):
 
 def verdict_by_replay(url, moment, entries):
     state = {}
-    for name, pattern, action, listed_at, expiry in sorted(entries, key=lambda e: (e[3], ACTIONS.index(e[2]), e[4] or day(999))):
+    for name, pattern, action, listed_at, expiry in sorted(
+        entries, key=lambda e: (e[3], ACTIONS.index(e[2]), e[4] or day(999))
+    ):
         if listed_at <= moment:
             state[name, pattern] = action, expiry
     address, active = urlsplit(url), []
     for (name, pattern), (action, expiry) in state.items():
         domain, slash, path = pattern.partition("/")
-        covers = f".{address.hostname}".endswith(f".{domain}") and f"{address.path}/".startswith(f"{slash}{path}/")
+        covers = f".{address.hostname}".endswith(f".{domain}") and f"{address.path}/".startswith(
+            f"{slash}{path}/"
+        )
         if covers and action != "remove" and (expiry is None or moment < expiry):
             active.append((-domain.count("."), -pattern.count("/"), action != "block", name, pattern))
     return (len(active), *min(active)[3:], not min(active)[2]) if active else (0, None, None, False)
@@ -37,10 +41,19 @@ def test_captures_get_the_verdict_of_replaying_the_lists(spark, period_days):
     draw = random.Random(period_days)
     hosts, paths = ["a.example", "www.a.example", "ba.example", "b.example"], ["", "/x", "/x/y", "/xy"]
     entries = [
-        (draw.choice("pq"), draw.choice(hosts) + draw.choice(paths), draw.choice(ACTIONS), day(start), draw.choice([None, day(start + draw.randint(-1, 20))]))
+        (
+            draw.choice("pq"),
+            draw.choice(hosts) + draw.choice(paths),
+            draw.choice(ACTIONS),
+            day(start),
+            draw.choice([None, day(start + draw.randint(-1, 20))]),
+        )
         for start in draw.choices(range(5, 60, 3), k=120)
     ]
-    captures = [(n, f"https://{draw.choice(hosts)}{draw.choice(paths)}?q=/x", day(draw.randrange(70))) for n in range(500)]
+    captures = [
+        (n, f"https://{draw.choice(hosts)}{draw.choice(paths)}?q=/x", day(draw.randrange(70)))
+        for n in range(500)
+    ]
     found = filter_urls(frame(spark, captures, CAPTURES), frame(spark, entries * 2, ENTRIES), period_days)
     expected = [(n, *verdict_by_replay(url, moment, entries)) for n, url, moment in captures]
     assert_same_rows(found.select("page_id", "n_active", "list_name", "pattern", "blocked"), expected)
@@ -48,11 +61,28 @@ def test_captures_get_the_verdict_of_replaying_the_lists(spark, period_days):
 
 def test_odd_addresses_and_entries_have_their_stated_result(spark):
     entries = [(None, "HTTP://Bad.Example./shop/", "block", day(0)), ("p", "[::1]", "block", day(0))]
-    entries += [("p", None, "block", day(0)), ("p", "ok.example", None, day(0)), ("p", "ok.example", "block", None)]
-    blocked = ["http://user:pw@WWW.bad.example.:8080//shop/a#b", "bad.example/shop", "http://[::1]:80/", "//bad.example/shop/" + "a/" * 50_000]
-    free = [None, "", "http://", "http://ok.example/bad.example/shop", "http://bad.example/Shop", "http://bad.example@ok.example/shop", "a." * 5000 + "bad.example/shop"]
+    entries += [
+        ("p", None, "block", day(0)), ("p", "ok.example", None, day(0)), ("p", "ok.example", "block", None)
+    ]
+    blocked = [
+        "http://user:pw@WWW.bad.example.:8080//shop/a#b",
+        "bad.example/shop",
+        "http://[::1]:80/",
+        "//bad.example/shop/" + "a/" * 50_000,
+    ]
+    free = [
+        None,
+        "",
+        "http://",
+        "http://ok.example/bad.example/shop",
+        "http://bad.example/Shop",
+        "http://bad.example@ok.example/shop",
+        "a." * 5000 + "bad.example/shop",
+    ]
     rows = [(1, url, day(1)) for url in blocked * 2 + free] + [(None, blocked[1], None)]
-    captures = frame(spark, rows, CAPTURES).withColumns({"pattern": F.lit(1), "url_key": F.lit(2), "labels": F.lit(3)})
+    captures = frame(spark, rows, CAPTURES).withColumns(
+        {"pattern": F.lit(1), "url_key": F.lit(2), "labels": F.lit(3)}
+    )
     found = filter_urls(captures, frame(spark, entries, ENTRIES.rpartition(",")[0]))
     expected = [(url, 2, 3, url in blocked and moment is not None) for _, url, moment in rows]
     assert_same_rows(found.select("url", "url_key", "labels", "blocked"), expected)

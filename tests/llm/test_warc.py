@@ -20,31 +20,47 @@ PAGES = "page_id long, url string, html string"
 
 
 def record(number, compress, block=None):
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:test:{number}>", "WARC-Date": "2024-01-01T00:00:00Z"}
+    fields = {
+        "WARC-Type": "resource", "WARC-Record-ID": f"<urn:test:{number}>", "WARC-Date": "2024-01-01T00:00:00Z"
+    }
     return encode_record(fields, block or prose(30, number).encode(), compress)
 
 
 def stretches_of(data, max_bytes=1 << 20):
     found = list(salvage(io.BytesIO(data), len(data), max_bytes))
-    assert [0, *(each.offset + each.length for each in found)] == [*(each.offset for each in found), len(data)]
+    assert [
+        0, *(each.offset + each.length for each in found)
+    ] == [*(each.offset for each in found), len(data)]
     return found
 
 
 def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
-    odd = [(-1, None, None), (-2, "", ""), (-3, "http://a.example/x y\r\nWARC-Type: z", "é\r\n\r\n"), (-4, "u", "é\r\n\r\n")]
+    odd = [
+        (-1, None, None),
+        (-2, "", ""),
+        (-3, "http://a.example/x y\r\nWARC-Type: z", "é\r\n\r\n"),
+        (-4, "u", "é\r\n\r\n"),
+    ]
     odd += [(-5, "u", record(1, False).decode()), (-6, "u", prose(900_000, 1)), (-7, "u", "é\r\n\r\n")]
     pages = spark.createDataFrame(sample_table("pages")).union(frame(spark, odd, PAGES))
-    pages.withColumns({"payload": F.lit(1), "digest": F.lit(2)}).write.parquet(str(tmp_path / "pages.parquet"))
+    pages.withColumns(
+        {"payload": F.lit(1), "digest": F.lit(2)}
+    ).write.parquet(str(tmp_path / "pages.parquet"))
     found = queries.archive_round_trip(spark, str(tmp_path))
     assert_same_rows(found.drop("payload_digest"), run_statement("archived_pages", pages=pages.toArrow()))
-    digests = {row[0]: base64.b32encode(hashlib.sha1((row[2] or "").encode()).digest()).decode() for row in pages.collect()}
+    digests = {
+        row[0]: base64.b32encode(hashlib.sha1((row[2] or "").encode()).digest()).decode()
+        for row in pages.collect()
+    }
     assert dict(found.select("page_id", "payload_digest").collect()) == digests
 
 
 @pytest.mark.parametrize("compress", [True, False])
 def test_odd_rows_round_trip_with_their_dates(spark, tmp_path, compress):
     noon = datetime(2024, 5, 6, 12, tzinfo=UTC)
-    rows = [(1, "a b", "same", noon), (1, "a b", "same", noon), (2, None, "same", None), (None, "c", "same", noon)]
+    rows = [
+        (1, "a b", "same", noon), (1, "a b", "same", noon), (2, None, "same", None), (None, "c", "same", noon)
+    ]
     rows += [(3, "d", "x", noon), (4, "e", "x", noon)]
     folder = str(tmp_path / "with space")
     written = write_archives(frame(spark, rows, f"{PAGES}, fetched_at timestamp"), folder, 2, compress)
@@ -56,7 +72,9 @@ def test_odd_rows_round_trip_with_their_dates(spark, tmp_path, compress):
         ("urn:page:3", "d", day, None, b"x"),
         ("urn:page:4", "e", day, None, b"x"),
     ]
-    assert_same_rows(read_archives(spark, folder).select("record_id", "url", "date", "refers_to", "payload"), expected)
+    assert_same_rows(
+        read_archives(spark, folder).select("record_id", "url", "date", "refers_to", "payload"), expected
+    )
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
