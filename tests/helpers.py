@@ -11,7 +11,11 @@ import pyarrow as pa
 
 import shelfrank
 
-SQL_FILES = {path.stem: path for path in sorted(Path(shelfrank.__file__).parent.glob("*/sql/*.sql"))}
+SQL_FILES = {
+    path.stem: path
+    for package in ("plans", "streaming")
+    for path in sorted(Path(shelfrank.__file__).parent.glob(f"{package}/sql/*.sql"))
+}
 
 
 def _plain(value):
