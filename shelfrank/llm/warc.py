@@ -54,7 +54,7 @@ def write_archives(
     has_time = dict(pages.dtypes).get("fetched_at") == "timestamp"
     rows = pages.select(
         F.col("page_id").cast("long"),
-        F.col("url").cast("string"),
+        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         F.coalesce(F.unix_seconds("fetched_at") if has_time else F.lit(None), F.lit(0)).alias("seconds"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
