@@ -11,6 +11,9 @@ from shelfrank.llm.arrays import bounds_of, ranges
 
 _COMPARED_AT_ONCE = 1 << 20
 
+# Below so many slots, a plain loop is quicker than a round of array operations.
+_SHORT_BLOCK = 96
+
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes, in the order of the suffixes."""
@@ -19,7 +22,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     smaller = _smaller_than_next(text)
     is_leftmost = smaller & ~np.roll(smaller, 1)
     leftmost = np.flatnonzero(is_leftmost)
-    rough = _induce(text, smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
+    rough = _induce(text, smaller, leftmost[_stable_order(text[leftmost])])
     order = (np.cumsum(is_leftmost) - 1)[rough[is_leftmost[rough]]]
     names = _substring_names(text, leftmost, order)
     if names.max() + 1 < len(names):
@@ -50,39 +53,64 @@ def _substring_names(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
 
 def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
     """Place the larger suffixes from the sorted leftmost-smaller ones, then the smaller from those."""
-    rising = _scan(text, leftmost, ~smaller)
+    top = int(text.max())
+    n_larger, n_smaller = np.bincount(2 * text.astype(np.intp) + smaller, None, 2 * top + 2).reshape(-1, 2).T
+    n_leftmost = np.bincount(text[leftmost], minlength=top + 1)
+    rising = _scan(text, ~smaller, n_larger, leftmost, n_leftmost)
+    # The last suffix has no successor to induce it, so it goes on with the larger ones.
     missing = np.append(smaller[:-1], False)
-    return _scan(text.max() - text, rising[~missing[rising]][::-1], missing)[::-1]
+    n_larger[0], n_smaller[0], n_leftmost[0] = 1, 0, 0
+    placed = rising[ranges(bounds_of(n_larger + n_leftmost)[:-1], n_larger)]
+    return _scan(top - text, missing, n_smaller[::-1], placed[::-1], n_larger[::-1])[::-1]
 
 
-def _scan(text: np.ndarray, seeds: np.ndarray, missing: np.ndarray) -> np.ndarray:
+def _scan(
+    text: np.ndarray, missing: np.ndarray, n_missing: np.ndarray, seeds: np.ndarray, n_seeds: np.ndarray
+) -> np.ndarray:
     """Walk the buckets once; each suffix puts its ``missing`` predecessor first in that one's bucket.
 
-    All slots up to the first empty one are final, so they are handled as one block.
+    The counts are by bucket. All slots up to the first empty one are final, so they make one block.
     """
-    alphabet = int(text.max()) + 1
-    wanted = np.bincount(text[missing], minlength=alphabet)
-    heads = bounds_of(wanted + np.bincount(text[seeds], minlength=alphabet))
+    heads = bounds_of(n_missing + n_seeds)
     slots = np.full(heads[-1], -1)
-    slots[np.cumsum(wanted)[text[seeds]] + np.arange(len(seeds))] = seeds
-    bucket_before = np.roll(np.where(missing, text, -1), 1)
-    done, reach = 0, 64
+    slots[ranges(heads[:-1] + n_missing, n_seeds)] = seeds
+    bucket_before = np.roll(text | (missing.view(np.int8) - 1), 1)
+    done, reach = 0, _SHORT_BLOCK
     while done < len(slots):
         block = slots[done : done + reach]
         if block[lowest := block.argmin()] < 0:
             block = block[:lowest]
-        done, reach = done + len(block), 4 * len(block) + 256
-        buckets = bucket_before[block]
-        order = buckets.argsort(kind="stable")[np.count_nonzero(buckets < 0) :]
-        if len(order):
-            buckets = buckets[order]
-            edges = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1], [True]]))
-            filled, counts = buckets[edges[:-1]], edges[1:] - edges[:-1]
-            slots[(heads[filled] - edges[:-1]).repeat(counts) + np.arange(len(order))] = block[order] - 1
-            heads[filled] += counts
+        if len(block) < _SHORT_BLOCK:
+            _scan_singly(slots[done : done + _SHORT_BLOCK].data, bucket_before.data, heads.data, slots.data)
+            done += _SHORT_BLOCK
+            continue
+        done, reach = done + len(block), 4 * len(block)
+        buckets = bucket_before.take(block)
+        order = _stable_order(buckets)[np.count_nonzero(buckets < 0) :]
+        buckets, is_edge = buckets.take(order), np.ones(len(order) + 1, bool)
+        np.not_equal(buckets[1:], buckets[:-1], out=is_edge[1:-1])
+        (edges,) = is_edge.nonzero()
+        filled = buckets.take(edges[:-1]).astype(np.intp)
+        bases = heads.take(filled) - edges[:-1]
+        slots[bases.repeat(edges[1:] - edges[:-1]) + np.arange(len(order))] = block.take(order) - 1
+        heads[filled] = bases + edges[1:]
     return slots
 
 
+def _scan_singly(block: memoryview, bucket_before: memoryview, heads: memoryview, slots: memoryview) -> None:
+    for suffix in block:
+        if (bucket := bucket_before[suffix]) >= 0:
+            slots[heads[bucket]] = suffix - 1
+            heads[bucket] += 1
+
+
+def _stable_order(symbols: np.ndarray) -> np.ndarray:
+    """Numpy's stable sort is a radix sort for 16 bits only; wider symbols sort faster with their places."""
+    if symbols.itemsize <= 2:
+        return symbols.argsort(kind="stable")
+    return np.sort(symbols.astype(np.int64) << 32 | np.arange(len(symbols))) & 0xFFFFFFFF
+
+
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """In text order, how many symbols each suffix shares with the suffix sorted just before it.
 
