@@ -55,5 +55,5 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or frame.sparkSession
     path = scratch_path(spark, "stage")
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
