@@ -109,9 +109,8 @@ def fit_panel(
     def fit_content(text: TextSettings) -> dict:
         return {text: ContentModel.fit(pairs, inputs.rated_catalog, inputs.stop_words, text)}
 
-    steps = [
-        partial(fit_neighbors, each) for each in searches
-    ] + [partial(fit_content, each) for each in texts]
+    steps = [partial(fit_neighbors, minimums) for minimums in searches]
+    steps += [partial(fit_content, text) for text in texts]
     parts = {key: model for fitted in concurrently(inputs.spark, *steps) for key, model in fitted.items()}
 
     def assembled(recipe: Recipe) -> Recommender:

@@ -25,6 +25,7 @@ from shelfrank.search.tiles import (
     Queries,
     Vectors,
     distinct_matches,
+    entries,
     run_grid,
     run_visits,
     search_all,
@@ -96,9 +97,8 @@ def search_bands(
         shards = pending.dropna().groupBy(*visited.columns).agg(F.max("promise").alias("promise"))
         visits = stage(top_k(shards, ["id"], [-F.col("promise"), "shard"], limit).select(*visited.columns))
         bases = found.where(f"rank = {rule.k}").selectExpr("id", "similarity AS base")
-        asking = Vectors(
-            queries.join(visits, "id", "left_semi"), 0
-        ).as_queries().rows.join(bases, "id", "left")
+        packed = queries.join(visits, "id", "left_semi").groupBy("id").agg(entries())
+        asking = packed.join(bases, "id", "left")
         more = run_visits(asking, targets, homes, visits, search)
         found, visited = stage(distinct_matches(stack([found, more]), rule)), stack([visited, visits])
 

@@ -69,9 +69,8 @@ def test_one_book_is_looked_up_in_the_store_alone(spark, odd_site, store_dir, tm
     expected = odd_site.book_lookup(book, n)
     assert_same_rows(serving.serve_book_lookups(spark, str(tmp_path / "nothing"), **options), [expected])
     (answer,) = json_records(f"{VersionedFolder(spark, str(tmp_path)).current()}/book_lookups")
-    assert [
-        each["similarity_score"] for each in answer["similar_books"]
-    ] == [round(s, 4) for *_, s in expected[-2]]
+    scores = [each["similarity_score"] for each in answer["similar_books"]]
+    assert scores == [round(score, 4) for *_, score in expected[-2]]
     assert all(term["score"] == round(term["score"], 4) for term in answer["top_terms"])
 
 
