@@ -54,9 +54,8 @@ def test_the_longest_overlap_is_named_whatever_the_case_and_punctuation(spark):
 
 
 def test_an_empty_benchmark_leaves_all_clean(spark):
-    assert not flag_contamination(
-        frame(spark, [(1, prose(30, 1))]), frame(spark, [], ITEMS)
-    ).first().contaminated
+    flagged = flag_contamination(frame(spark, [(1, prose(30, 1))]), frame(spark, [], ITEMS))
+    assert not flagged.first().contaminated
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

@@ -56,12 +56,7 @@ def test_held_out_text_scores_far_above_its_shuffled_words(spark, monkeypatch):
     shuffled = " ".join(random.Random(0).sample(fluent.split(), 160))
     first, second, third, fourth = PHRASES[0].split()
     other = PHRASES[1].split()
-    scores = scores_of(spark, [
-        fluent,
-        shuffled,
-        PHRASES[0],
-        f"{other[0]} {second} {third} {fourth}",
-        f"{first} {second} {third} {other[3]}",
-    ], model)
+    wrong_left, wrong_right = f"{other[0]} {second} {third} {fourth}", f"{first} {second} {third} {other[3]}"
+    scores = scores_of(spark, [fluent, shuffled, PHRASES[0], wrong_left, wrong_right], model)
     assert math.exp(-scores[0] / 160) < 1.5 < 32 < math.exp(-scores[1] / 160)
     assert scores[2] > max(scores[3:])

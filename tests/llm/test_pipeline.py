@@ -11,9 +11,8 @@ CLASHING = ["score", "kept", "spans", "others", "row_id", "rank", "item_id", "a.
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    frame(
-        spark, [(1, prose(14, "exam"))], "item_id long, text string"
-    ).write.parquet(str(tmp_path / "benchmark.parquet"))
+    benchmark = frame(spark, [(1, prose(14, "exam"))], "item_id long, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
     return str(tmp_path)
 
 

@@ -28,9 +28,8 @@ def record(number, compress, block=None):
 
 def stretches_of(data, max_bytes=1 << 20):
     found = list(salvage(io.BytesIO(data), len(data), max_bytes))
-    assert [
-        0, *(each.offset + each.length for each in found)
-    ] == [*(each.offset for each in found), len(data)]
+    starts, ends = [each.offset for each in found], [each.offset + each.length for each in found]
+    assert [0, *ends] == [*starts, len(data)]
     return found
 
 
@@ -43,9 +42,8 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     ]
     odd += [(-5, "u", record(1, False).decode()), (-6, "u", prose(900_000, 1)), (-7, "u", "é\r\n\r\n")]
     pages = spark.createDataFrame(sample_table("pages")).union(frame(spark, odd, PAGES))
-    pages.withColumns(
-        {"payload": F.lit(1), "digest": F.lit(2)}
-    ).write.parquet(str(tmp_path / "pages.parquet"))
+    clashing = pages.withColumns({"payload": F.lit(1), "digest": F.lit(2)})
+    clashing.write.parquet(str(tmp_path / "pages.parquet"))
     found = queries.archive_round_trip(spark, str(tmp_path))
     assert_same_rows(found.drop("payload_digest"), run_statement("archived_pages", pages=pages.toArrow()))
     digests = {
