@@ -46,10 +46,15 @@ def _contested(sets: DataFrame, min_percent: int) -> DataFrame:
     # Items that one set alone holds are the rarest and can be left out when counting from the other end.
     from_commonest = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.desc("count"), "item"))
     ranked = items.join(common, "item").withColumn("place", from_commonest)
-    rare = ranked.where(f"100L * place >= {int(min_percent)}L * size").select("item", *KEY, "component")
-    rare = materialize(rare)
-    holders = rare.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    shared = rare.join(materialize(holders.where("low < high")), "item")
+    # The rarest common item has as many places behind it as the overlap needs; the smaller set needs more.
+    suits_smaller = F.expr(f"{100 + min_percent}L * place >= {2 * min_percent}L * size AS suits_smaller")
+    rare = ranked.where(f"100L * place >= {min_percent}L * size")
+    rare = materialize(rare.select("item", *KEY, "component", suits_smaller))
+    holders = rare.groupBy("item").agg(
+        F.min("component").alias("low"),
+        ((F.min("component") < F.max("component")) & F.max("suits_smaller")).alias("is_contested"),
+    )
+    shared = rare.join(materialize(holders.where("is_contested")), "item")
     return materialize(shared.select(*KEY, "component", "low").distinct())
 
 

@@ -19,18 +19,15 @@ def day(number):
 
 
 def verdict_by_replay(url, moment, entries):
-    state = {}
-    for name, pattern, action, listed_at, expiry in sorted(
-        entries, key=lambda e: (e[3], ACTIONS.index(e[2]), e[4] or day(999))
-    ):
+    state, in_order = {}, sorted(entries, key=lambda e: (e[3], ACTIONS.index(e[2]), e[4] or day(999)))
+    for name, pattern, action, listed_at, expiry in in_order:
         if listed_at <= moment:
             state[name, pattern] = action, expiry
     address, active = urlsplit(url), []
     for (name, pattern), (action, expiry) in state.items():
         domain, slash, path = pattern.partition("/")
-        covers = f".{address.hostname}".endswith(f".{domain}") and f"{address.path}/".startswith(
-            f"{slash}{path}/"
-        )
+        covers = f".{address.hostname}".endswith(f".{domain}")
+        covers &= f"{address.path}/".startswith(f"{slash}{path}/")
         if covers and action != "remove" and (expiry is None or moment < expiry):
             active.append((-domain.count("."), -pattern.count("/"), action != "block", name, pattern))
     return (len(active), *min(active)[3:], not min(active)[2]) if active else (0, None, None, False)
