@@ -1,18 +1,12 @@
 """Removing passages that nearly repeat earlier ones, found through compact windows.
 
-After Peng, Wang and Deng, "Near-duplicate sequence search at scale" (2023). Tokens are word shingles.
-In the Cartesian tree of their hashes, a node with the range [left, right] stands for all subsequences
-in that range that hold the node: they share its hash as their min-hash. Such a *compact window* exists
-about twice per passage length, instead of once per word.
-
-Intersecting the compact windows of a band of hash functions gives intervals of passages with one
-signature. Intervals are joined on it with the earliest interval that has it, and the aligned passages
-are verified on their shingle sets. Passages that differ from that earliest one, say because only a
-common line was shared, then try each other with longer signatures, and at last with their exact wording.
+The intervals of ``compact_windows`` are joined, on their signature, with the earliest interval that has
+it, and the aligned passages are verified on their shingle sets. Passages that differ from that earliest
+one, say because only a common line was shared, then try each other with longer signatures, and at last
+with their exact wording. No signature is thus ever expanded into pairs.
 """
 
 import functools
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays
+from shelfrank.llm.compact_windows import INTERVALS, Signature, signature_intervals
 from shelfrank.llm.frames import (
     KEY,
     attach,
@@ -36,13 +31,8 @@ from shelfrank.operators.combining import stack
 _SOURCE = ["source_id", "source_version"]
 _VERIFIED_AT_ONCE = 2048
 
-
-class Signature(NamedTuple):
-    """Passages are candidates if, in one of the ``bands``, all ``rows`` min-hashes of their tokens agree."""
-
-    token_words: int
-    bands: int
-    rows: int
+# A repeated span has no data; a stretch that goes on to the next signature has.
+_OUTCOME = "row_id long, version int, start int, end int, source_id long, data binary"
 
 
 def find_near_repeats(
@@ -57,9 +47,12 @@ def find_near_repeats(
     texts, repeats = identified_bytes(docs).withColumn("offset", F.lit(0)), []
     verbatim = Signature(min_words, 1, 1)
     for plan in (Signature(shingle_words, bands, 2), Signature(shingle_words, 2 * bands, 4), verbatim):
-        pairs = _with_wordings(_candidates(texts, min_words, plan), texts)
-        ddl = "row_id long, version int, start int, end int, source_id long, data binary"
-        outcome = materialize(map_chunks(pairs, "data", verify, ddl))
+        shared = _shared_intervals(texts, min_words, plan)
+        pairs = _with_wordings(_candidates(shared.where("occurrences > 0")), texts)
+        outcome = materialize(map_chunks(pairs, "data", verify, _OUTCOME))
+        repeats.append(
+            shared.where("occurrences = 0").selectExpr(*KEY, "start", "end", "row_id AS source_id")
+        )
         repeats.append(outcome.where("data IS NULL").drop("data"))
         texts = _leftovers(outcome)
         if texts.isEmpty():
@@ -88,74 +81,25 @@ def remove_near_repeats(docs: DataFrame, **options) -> DataFrame:
     return cut_spans(found.withColumn("source_ids", F.coalesce("source_ids", F.array())))
 
 
-def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``left, node, right`` of the Cartesian tree's nodes whose range has at least ``width`` positions.
+def _shared_intervals(texts: DataFrame, min_words: int, plan: Signature) -> DataFrame:
+    """The intervals whose signature occurs again, and the runs that repeat their own text."""
+    sign = functools.partial(signature_intervals, min_words=min_words, plan=plan)
+    intervals = map_chunks(texts, "data", sign, INTERVALS)
+    totals = intervals.groupBy("signature").agg(F.sum("occurrences").alias("total"))
+    counted = intervals.join(materialize(totals.where("total > 1")), "signature", "left")
+    return materialize(counted.where("total IS NOT NULL OR occurrences = 0").drop("total"))
+
 
-    Of equal 32-bit hashes the left one is nearer the root. A node is that wide if it is the minimum of
-    some ``width`` positions, and its ancestors are wider, so the tree is built from such nodes alone.
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Spans with the earlier span that they line up with, both holding the same token at an ``anchor``.
+
+    One anchor cannot line up all passages of a folded interval. Even the earliest is therefore a
+    candidate, which fails against itself and so goes on to the next signature.
     """
-    keys = hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64)
-    minima = arrays.window_minima(keys, width)
-    keys = np.concatenate([minima[:1], minima[1:][minima[1:] != minima[:-1]]])
-    nodes = (keys & 0xFFFFFFFF).view(np.int64)
-    left = np.append(nodes, -1)[_lower_before(keys)] + 1
-    right = np.append(nodes[::-1], len(hashes))[_lower_before(keys[::-1])][::-1] - 1
-    return left, nodes, right
-
-
-def _lower_before(keys: np.ndarray) -> np.ndarray:
-    """For each key, the place of the nearest lower one before it, or -1."""
-    found, pending = np.arange(len(keys)) - 1, np.arange(1, len(keys))
-    while len(pending := pending[keys[found[pending]] > keys[pending]]):
-        found[pending] = found[found[pending]]
-        pending = pending[found[pending] >= 0]
-    return found
-
-
-def _intervals(texts: pa.RecordBatch, min_words: int, plan: Signature) -> list:
-    """Intervals of passages with one signature: their bytes, and where the first min-hash lies."""
-    words = arrays.spaced_words(texts["data"])
-    tokens = arrays.window_hashes(words.hashes, plan.token_words)
-    narrow, width = (tokens >> 32).astype(np.uint32), min_words - plan.token_words + 1
-    fits = np.append(arrays.window_fits(words.bounds, min_words), False)
-    text_edges = np.diff(fits, prepend=False)
-    text_edges[words.bounds] = True
-    factors = np.random.default_rng(plan).integers(1 << 32, size=(plan.bands, plan.rows), dtype=np.uint32)
-    found = []
-    for band, own_factors in enumerate(factors | 1):
-        trees, edges = [], text_edges.copy()
-        for factor in own_factors:
-            left, nodes, _ = compact_windows(narrow * factor, width)
-            trees.append((np.maximum(left, nodes - width + 1), nodes))
-            edges[trees[-1][0]] = True
-        edges = np.flatnonzero(edges)
-        inside = np.flatnonzero(fits[edges])
-        first, last = edges[inside], edges[inside + 1] - 1
-        minima = [nodes[arrays.owners(starts, first)] for starts, nodes in trees]
-        signature = np.full(len(first), band, np.uint64)
-        for nodes in minima:
-            signature = arrays.mix(signature + tokens[nodes])
-        found.append((signature.view(np.int64), first, last, minima[0]))
-    signature, first, last, anchor = map(np.concatenate, zip(*found))
-    row = arrays.owners(words.bounds, first)
-    shift = (texts["offset"].to_numpy() - words.byte_bounds[:-1])[row]
-    places = words.starts[first], words.ends[last + min_words - 1], words.starts[anchor]
-    return [signature, *texts.select([*KEY, "offset"]).take(row).columns, *(at + shift for at in places)]
-
-
-def _candidates(texts: DataFrame, min_words: int, plan: Signature) -> DataFrame:
-    """Spans with the earlier span that they line up with, both holding the same token at an ``anchor``."""
     place = [*KEY, "start", "end", "anchor", "offset"]
-    intervals = map_chunks(
-        texts,
-        "data",
-        functools.partial(_intervals, min_words=min_words, plan=plan),
-        "signature long, row_id long, version int, offset int, start int, end int, anchor int",
-    )
-    repeated = materialize(intervals.groupBy("signature").count().where("count > 1").select("signature"))
-    shared = materialize(intervals.join(repeated, "signature", "left_semi"))
     earliest = materialize(shared.groupBy("signature").agg(F.min(F.struct(*place)).alias("source")))
-    later = shared.join(earliest, "signature").where(F.struct(*place) > F.col("source"))
+    is_later = F.struct(*place) > F.col("source")
+    later = shared.join(earliest, "signature").where(is_later | (F.col("occurrences") > 1))
     lined_up = later.selectExpr(
         *place,
         "source.row_id AS source_id",

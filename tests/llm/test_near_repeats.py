@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -5,7 +6,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfrank.llm.near_repeats import compact_windows, remove_near_repeats
+from shelfrank.llm.compact_windows import compact_windows
+from shelfrank.llm.near_repeats import remove_near_repeats
 from tests.llm.corpus import frame, prose, sample_texts, with_swaps
 
 
@@ -24,21 +26,22 @@ def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(values, width)
     assert list(zip(*found)) == cartesian_tree(values, 0, len(values) - 1, width)
 
 
-def brute_force(texts):
-    """The words in 50-word passages that equal an earlier one, and in those that are similar to one."""
+def brute_force(texts, size=50, shingle=5):
+    """The words in passages that equal an earlier one, and in those that are similar to one."""
     verbatim, similar, seen, holders = set(), set(), set(), defaultdict(list)
     for doc_id in sorted(texts):
         found = texts[doc_id].encode().lower().split()
-        tokens = [hash(tuple(found[start : start + 5])) for start in range(len(found) - 4)]
-        for start in range(len(found) - 49):
-            wording, places = tuple(tokens[start : start + 46]), [(doc_id, start + step) for step in range(50)]
+        tokens = [hash(tuple(found[start : start + shingle])) for start in range(len(found))]
+        for start in range(len(found) - size + 1):
+            wording = tuple(tokens[start : start + size - shingle + 1])
+            places = [(doc_id, start + step) for step in range(size)]
             if wording in seen:
                 verbatim.update(places)
                 continue
             seen.add(wording)
             own = set(wording)
-            for (end, size), n in Counter(passage for token in own for passage in holders[token]).items():
-                if end < places[0] and 100 * n >= 80 * (len(own) + size - n):
+            for (end, other), n in Counter(passage for token in own for passage in holders[token]).items():
+                if end < places[0] and 100 * n >= 80 * (len(own) + other - n):
                     similar.update(places)
             for token in own:
                 holders[token].append((places[-1], len(own)))
@@ -67,7 +70,8 @@ def test_edited_passages_are_cut_and_name_their_source(spark):
     for number in range(30):
         passage = prose(140, f"passage {number}")
         texts[number] = f"{prose(30, number)} {passage}"
-        texts[100 + number] = f"{prose(40, -1 - number)} {with_swaps(passage, [45, 94])} {prose(40, f'{number}')}"
+        edited = with_swaps(passage, [45, 94])
+        texts[100 + number] = f"{prose(40, -1 - number)} {edited} {prose(40, str(number))}"
         texts[200 + number] = with_swaps(passage, range(0, 140, 12))
     rows = {row.doc_id: row for row in remove_near_repeats(frame(spark, texts.items())).collect()}
     for number in range(30):
@@ -83,7 +87,16 @@ def test_a_common_line_neither_counts_as_a_passage_nor_hides_one(spark):
     texts |= {1000 + number: f"{texts[number].upper()} {prose(9, 'end')}" for number in range(100, 200)}
     texts[2000] = " ".join([prose(60, "own"), prose(20, "between"), prose(60, "own")])
     texts[2001] = "la " * 300
+    texts |= {2002: "do " * 45 + "re " * 45, 2003: "do " * 20 + "re " * 30}
     verbatim, similar = brute_force(texts)
     removed = removed_words(remove_near_repeats(frame(spark, texts.items())).collect())
     assert verbatim <= removed <= similar
-    assert {doc_id for doc_id, _ in removed} == {*range(1100, 1200), 2000, 2001}
+    assert {doc_id for doc_id, _ in removed} == {*range(1100, 1200), 2000, 2001, 2003}
+
+
+def test_no_verbatim_repeat_is_missed_where_every_signature_is_crowded(spark):
+    draw, vocabulary = random.Random(0), ["a", "bb", "ccc"]
+    texts = {n: " ".join(draw.choices(vocabulary, [6, 3, 1], k=draw.randrange(60))) for n in range(300)}
+    verbatim, similar = brute_force(texts, 16, 4)
+    cut = remove_near_repeats(frame(spark, texts.items()), min_words=16, shingle_words=4)
+    assert verbatim and verbatim <= removed_words(cut.collect()) <= similar
