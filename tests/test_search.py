@@ -1,5 +1,7 @@
 """The searches against dense products, above all on the paths that large inputs take."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,7 +12,8 @@ from shelfrank.search import bands
 from shelfrank.search.bands import best_matches, largest_products
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.neighbors import nearest_neighbors
-from shelfrank.search.tiles import Vectors, search_all
+from shelfrank.search.tiles import TILE_CELLS_SETTING, Vectors, search_all
+from shelfrank.session import concurrently
 from tests import brute_force as bf
 from tests import quality
 from tests.helpers import assert_same_rows, rows_of, run_sql
@@ -43,6 +46,11 @@ def skewed_vectors():
     return bf.unit(vectors)
 
 
+def for_each(spark, check, cases):
+    """Check the cases side by side, since small jobs leave most cores idle."""
+    concurrently(spark, *(partial(check, case) for case in cases))
+
+
 def exact_matches(vectors, rule):
     scores, shared = vectors @ vectors.T, (vectors != 0) @ (vectors != 0).T.astype(float)
     scores[shared < rule.min_shared] = 0
@@ -52,14 +60,16 @@ def exact_matches(vectors, rule):
 
 
 @pytest.mark.parametrize("cells", [ONE_TILE, 4000])
-@pytest.mark.parametrize(
-    "rule", [SIGNED, MatchRule(3, 0.75, skip_self=True), MatchRule(3, min_shared=3, skip_self=True)]
-)
-def test_neighbors_are_exact_under_skew(spark, tile_cells, cells, rule):
+def test_neighbors_are_exact_under_skew(spark, tile_cells, cells):
     tile_cells(cells)
     vectors = skewed_vectors()
-    found = nearest_neighbors(as_vectors(spark, vectors), rule, len(vectors))
-    assert_same_rows(found.drop("shared"), exact_matches(vectors, rule))
+
+    def check(rule):
+        found = nearest_neighbors(as_vectors(spark, vectors), rule, len(vectors))
+        assert_same_rows(found.drop("shared"), exact_matches(vectors, rule))
+
+    rules = [SIGNED, MatchRule(3, 0.75, skip_self=True), MatchRule(3, min_shared=3, skip_self=True)]
+    for_each(spark, check, rules)
 
 
 def test_one_bestseller_needs_no_second_search(spark, tile_cells, monkeypatch):
@@ -121,13 +131,14 @@ def test_long_posting_lists_are_multiplied_in_pieces(spark):
     assert np.abs(estimated - exact)[estimated > 0].max() <= 0.1
 
 
-@pytest.mark.parametrize(
-    "job",
-    [recommendation.recommend, recommendation.cf_item_recommend, recommendation.recommend_from_reviews],
-)
-def test_lists_do_not_depend_on_the_tile_size(spark, tile_cells, odd_site, job):
+def test_lists_do_not_depend_on_the_tile_size(spark, tile_cells, odd_site):
     tile_cells(100)
-    assert_same_rows(job(spark, odd_site.data_dir), getattr(odd_site, job.__name__)())
+
+    def check(job):
+        assert_same_rows(job(spark, odd_site.data_dir), getattr(odd_site, job.__name__)())
+
+    jobs = [recommendation.recommend, recommendation.cf_item_recommend, recommendation.recommend_from_reviews]
+    for_each(spark, check, [*jobs, content.similar_books])
 
 
 def test_diversity_does_not_depend_on_what_counts_as_large(spark, odd_site, monkeypatch):
@@ -142,12 +153,16 @@ def test_prefix_filtering_loses_no_pair(spark, tile_cells, odd_site):
     assert_same_rows(found, run_sql("content_similarity_pairs", odd_site.data_dir))
 
 
-@pytest.mark.parametrize("job", [content.approx_similar_books, content.approx_content_recommend])
-def test_approximate_content_lists_do_not_depend_on_the_tile_size(spark, tile_cells, sample_site, job):
-    in_one_tile = rows_of(job(spark, sample_site.data_dir))
-    tile_cells(800)
-    assert_same_rows(job(spark, sample_site.data_dir), in_one_tile)
-    getattr(quality, job.__name__)(in_one_tile, sample_site)
+def test_approximate_content_lists_do_not_depend_on_the_tile_size(spark, sample_site):
+    small_tiles = spark.newSession()
+    small_tiles.conf.set(TILE_CELLS_SETTING, "4000")
+
+    def check(job):
+        in_one_tile = rows_of(job(spark, sample_site.data_dir))
+        assert_same_rows(job(small_tiles, sample_site.data_dir), in_one_tile)
+        getattr(quality, job.__name__)(in_one_tile, sample_site)
+
+    for_each(spark, check, [content.approx_similar_books, content.approx_content_recommend])
 
 
 POPULARITY = {
@@ -178,17 +193,16 @@ def visit_shares(monkeypatch):
 
 
 @pytest.mark.parametrize("cells", [ONE_TILE, 12_000])
-@pytest.mark.parametrize("popularity", POPULARITY)
-def test_approximate_neighbors_keep_their_recall_with_many_popular_books(
-    spark, tile_cells, cells, popularity
-):
+def test_approximate_neighbors_keep_their_recall_with_many_popular_books(spark, tile_cells, cells):
     tile_cells(cells)
-    vectors, rule = rating_vectors(2500, POPULARITY[popularity]), MatchRule(
-        10, skip_self=True, proven_share=0.9
-    )
-    found = rows_of(nearest_neighbors(as_vectors(spark, vectors), rule, len(vectors)))
-    scores = vectors @ vectors.T * (1 - np.eye(len(vectors)))
-    assert quality.recall_of_lists(found, enumerate(scores), range(len(vectors)), 10) >= 0.9
+
+    def check(shares):
+        vectors, rule = rating_vectors(2500, shares), MatchRule(10, skip_self=True, proven_share=0.9)
+        found = rows_of(nearest_neighbors(as_vectors(spark, vectors), rule, len(vectors)))
+        scores = vectors @ vectors.T * (1 - np.eye(len(vectors)))
+        assert quality.recall_of_lists(found, enumerate(scores), range(len(vectors)), 10) >= 0.9
+
+    for_each(spark, check, POPULARITY.values())
 
 
 def test_neighbors_are_exact_with_many_popular_books(spark, tile_cells, visit_shares):
