@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = 2_000_000
 
-# Settings that make the jobs faster. No result depends on them.
+# Settings that make the jobs faster. Only a session that the library starts gets them.
 _RUNTIME_SETTINGS = {
     # Split the partition of a bestseller or a bot even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
