@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last
 return the columns of their input, also those that have the name of an operator's result. Repeated rows
-share their fate, except that the near-duplicate stage keeps only one. An empty table stays empty.
+share their fate, except that the near-duplicate stage keeps only one. Texts of any length are handled
+whole, ties go to the smaller id, and an empty table stays empty.
 """
 
 import argparse
