@@ -46,7 +46,12 @@ def fit_dictionaries(
         raise ValueError(f"The rows have more than {max_languages} different labels")
     if not counts:
         return {}
-    lowest = top_k(draws, ["lang"], ["draw"], samples_per_language).select("lang", "draw")
+    # Hashes are uniform, so the lowest lie well within this share; no task gets a whole language.
+    shares = [value for lang, count in counts for value in (lang, (2 * samples_per_language + 64) / count)]
+    contenders = draws.where(
+        F.col("draw") / 2.0**64 + 0.5 <= F.create_map(*map(F.lit, shares))[F.col("lang")]
+    )
+    lowest = top_k(contenders, ["lang"], ["draw"], samples_per_language).select("lang", "draw")
     middle = F.greatest((F.length("text") - sample_chars) / 2, F.lit(0)).cast("int") + 1
     chosen = usable.join(F.broadcast(lowest), ["lang", "draw"], "left_semi")
     samples = chosen.select("lang", "draw", F.substring(valid_text(), middle, sample_chars)).distinct()
@@ -65,8 +70,9 @@ def identify_language(
     (over none, if there is one language). Below ``min_margin`` the text is rejected, but still named.
 
     A text that is null or has no letter is 'und' with score 0 and rejected, as is every text if there
-    is no dictionary. A tie goes to the language listed first, with score 0. Repeated rows agree.
-    Columns with the names of results are replaced, and an empty table stays empty.
+    is no dictionary. A long text is encoded in full, block by block. A tie goes to the language listed
+    first, with score 0. Repeated rows agree. Columns with the names of results are replaced, and an
+    empty table stays empty.
     """
     languages = list(dictionaries)
     contents = docs.sparkSession.sparkContext.broadcast(list(dictionaries.values()))
