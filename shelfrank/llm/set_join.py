@@ -35,7 +35,7 @@ def links_between_components(sets: DataFrame, min_percent: int, block_items: int
     def link(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, min_percent)
 
-    tiles = _tiles(rivals, block_items).groupBy("region", "row", "column")
+    tiles = _tiles(rivals, block_items).groupBy("tile")
     return materialize(tiles.applyInArrow(link, "high long, low long"))
 
 
@@ -59,7 +59,7 @@ def _contested(sets: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _tiles(rivals: DataFrame, block_items: int) -> DataFrame:
-    """Each set once for every tile ``row, column`` of its ``block``.
+    """Each set once for every ``tile`` of its block, marked ``is_row`` where that is the lower of the two.
 
     The largest component of a region fills the last blocks, which are columns only.
     """
@@ -75,8 +75,9 @@ def _tiles(rivals: DataFrame, block_items: int) -> DataFrame:
         F.expr("if(component = largest, rows + pmod(xxhash64(row_id), more), pmod(xxhash64(row_id), rows))"),
     )
     met = blocks.withColumn("other", F.expr("explode(sequence(0, rows - 1 + if(block < rows, more, 0)))"))
-    places = ["least(block, other) AS row", "greatest(block, other) AS column"]
-    return met.selectExpr("region", *places, "block", "component", "items")
+    # A key of its own keeps Spark from leaving all tiles of a region in the partition of that region.
+    tile = "concat_ws(' ', region, least(block, other), greatest(block, other)) AS tile"
+    return met.selectExpr(tile, "block <= other AS is_row", "component", "items")
 
 
 def _spanning_links(tile: pa.Table, min_percent: int) -> pa.Table:
@@ -86,7 +87,7 @@ def _spanning_links(tile: pa.Table, min_percent: int) -> pa.Table:
     bounds = arrays.bounds_of(sizes)
     distinct, items = np.unique(sets.flatten().to_numpy(), return_inverse=True)
     components, links = tile["component"].to_numpy().copy(), []
-    for own in np.flatnonzero(tile["block"].to_numpy() == tile["row"].to_numpy()):
+    for own in np.flatnonzero(tile["is_row"].to_numpy()):
         held = np.zeros(len(distinct), np.int32)
         held[items[bounds[own] : bounds[own + 1]]] = 1
         common = np.add.reduceat(held[items], bounds[:-1], dtype=np.int64)
