@@ -16,9 +16,7 @@ from shelfrank.llm import arrays
 from shelfrank.llm.frames import KEY
 
 # ``start`` and ``end`` enclose the bytes of an interval's passages; its first min-hash is at ``anchor``.
-INTERVALS = (
-    "signature long, row_id long, version int, offset int, start int, end int, anchor int, occurrences int"
-)
+INTERVALS = "signature long, row_id long, version int, start int, end int, anchor int, occurrences int"
 
 
 class Signature(NamedTuple):
@@ -57,7 +55,7 @@ def _lower_before(keys: np.ndarray) -> np.ndarray:
 
 
 def signature_intervals(texts: pa.RecordBatch, min_words: int, plan: Signature) -> list:
-    """The columns of ``INTERVALS`` for texts with a key, their ``data`` and its ``offset`` in the document.
+    """The columns of ``INTERVALS`` for texts with a key and their ``data``.
 
     Repetitive text is folded before it is shuffled. Passages that their own text holds earlier, word for
     word, come as runs with 0 ``occurrences``. Touching intervals with one signature come as one with 2.
@@ -95,9 +93,9 @@ def signature_intervals(texts: pa.RecordBatch, min_words: int, plan: Signature)
 
     signature, first, end, anchor, occurrences = map(np.concatenate, zip(*found))
     row = arrays.owners(words.bounds, first)
-    shift = (texts["offset"].to_numpy() - words.byte_bounds[:-1])[row]
+    shift = -words.byte_bounds[row]
     places = words.starts[first], words.ends[end + min_words - 2], words.starts[anchor]
-    keys = texts.select([*KEY, "offset"]).take(row).columns
+    keys = texts.select(KEY).take(row).columns
     return [signature.view(np.int64), *keys, *(place + shift for place in places), occurrences]
 
 

@@ -2,8 +2,8 @@
 
 The intervals of ``compact_windows`` are joined, on their signature, with the earliest interval that has
 it, and the aligned passages are verified on their shingle sets. Passages that differ from that earliest
-one, say because only a common line was shared, then try each other with longer signatures, and at last
-with their exact wording. No signature is thus ever expanded into pairs.
+one, say because only a common line was shared, then go through the exact ``passage_join`` together with
+it. Every wording that shares a signature is thus tried, though no signature is expanded into pairs.
 """
 
 import functools
@@ -26,12 +26,13 @@ from shelfrank.llm.frames import (
     merge_spans,
     span_list,
 )
+from shelfrank.llm.passage_join import similar_passages
 from shelfrank.operators.combining import stack
 
 _SOURCE = ["source_id", "source_version"]
 _VERIFIED_AT_ONCE = 2048
 
-# A repeated span has no data; a stretch that goes on to the next signature has.
+# A repeated span has no data; a stretch that goes on to the exact join has.
 _OUTCOME = "row_id long, version int, start int, end int, source_id long, data binary"
 
 
@@ -41,23 +42,14 @@ def find_near_repeats(
     """``row_id, version, start, end, source_id``: byte spans that nearly repeat an earlier passage."""
     if not 1 <= shingle_words <= min_words or not 0 < min_percent <= 100 or bands < 1:
         raise ValueError("A passage needs a shingle and a band, and min_percent must be from 1 to 100")
-    verify = functools.partial(
-        _verify, min_words=min_words, shingle_words=shingle_words, min_percent=min_percent
-    )
-    texts, repeats = identified_bytes(docs).withColumn("offset", F.lit(0)), []
-    verbatim = Signature(min_words, 1, 1)
-    for plan in (Signature(shingle_words, bands, 2), Signature(shingle_words, 2 * bands, 4), verbatim):
-        shared = _shared_intervals(texts, min_words, plan)
-        pairs = _with_wordings(_candidates(shared.where("occurrences > 0")), texts)
-        outcome = materialize(map_chunks(pairs, "data", verify, _OUTCOME))
-        repeats.append(
-            shared.where("occurrences = 0").selectExpr(*KEY, "start", "end", "row_id AS source_id")
-        )
-        repeats.append(outcome.where("data IS NULL").drop("data"))
-        texts = _leftovers(outcome)
-        if texts.isEmpty():
-            break
-    return stack(repeats)
+    sizes = {"min_words": min_words, "shingle_words": shingle_words, "min_percent": min_percent}
+    texts = identified_bytes(docs)
+    shared = _shared_intervals(texts, min_words, Signature(shingle_words, bands, 2))
+    pairs = _with_wordings(_candidates(shared.where("occurrences > 0")), texts)
+    outcome = materialize(map_chunks(pairs, "data", functools.partial(_verify, **sizes), _OUTCOME))
+    own = shared.where("occurrences = 0").selectExpr(*KEY, "start", "end", "row_id AS source_id")
+    repeats = stack([own, outcome.where("data IS NULL").drop("data")])
+    return stack([repeats, similar_passages(_leftovers(outcome, repeats), **sizes)])
 
 
 def remove_near_repeats(docs: DataFrame, **options) -> DataFrame:
@@ -67,8 +59,8 @@ def remove_near_repeats(docs: DataFrame, **options) -> DataFrame:
     a Jaccard similarity of ``min_percent``. Words stand between ASCII white space and A-Z count as a-z.
     Two passages that overlap must be equal. Nothing is cut unverified, and a verbatim repeat is always
     cut. A lone passage right at 80% is a candidate with probability 1 - 0.36 ** ``bands``; longer and
-    closer ones more surely. Adds the removed ``spans``, their ``source_ids`` and ``n_bytes, n_removed,
-    n_spans, kept_bytes, kept_text``.
+    closer ones more surely, however many unrelated passages share their signatures. Adds the removed
+    ``spans``, their ``source_ids`` and ``n_bytes, n_removed, n_spans, kept_bytes, kept_text``.
 
     Null, empty and short texts lose nothing; long ones are searched in full. A row without an id takes no
     part. Rows with the same id and text are one document and get the same result; with the same id and
@@ -93,20 +85,18 @@ def _shared_intervals(texts: DataFrame, min_words: int, plan: Signature) -> Data
 def _candidates(shared: DataFrame) -> DataFrame:
     """Spans with the earlier span that they line up with, both holding the same token at an ``anchor``.
 
-    One anchor cannot line up all passages of a folded interval. Even the earliest is therefore a
-    candidate, which fails against itself and so goes on to the next signature.
+    Even the earliest is a candidate, which fails against itself and so goes on to the exact join. One anchor
+    cannot line up all the passages that resemble it.
     """
-    place = [*KEY, "start", "end", "anchor", "offset"]
+    place = [*KEY, "start", "end", "anchor"]
     earliest = materialize(shared.groupBy("signature").agg(F.min(F.struct(*place)).alias("source")))
-    is_later = F.struct(*place) > F.col("source")
-    later = shared.join(earliest, "signature").where(is_later | (F.col("occurrences") > 1))
-    lined_up = later.selectExpr(
+    lined_up = shared.join(earliest, "signature").selectExpr(
         *place,
         "source.row_id AS source_id",
-        *(f"source.{name} AS source_{name}" for name in ("version", "start", "end", "offset")),
+        *(f"source.{name} AS source_{name}" for name in ("version", "start", "end")),
         "source.anchor - anchor AS shift",
     )
-    diagonal = [*KEY, "offset", *_SOURCE, "source_offset", "shift"]
+    diagonal = [*KEY, *_SOURCE, "shift"]
     lowest = (F.min(name).alias(name) for name in ("anchor", "source_start"))
     return materialize(merge_spans(lined_up, diagonal, *lowest, F.max("source_end").alias("source_end")))
 
@@ -116,16 +106,14 @@ def _with_wordings(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``lead`` is how many bytes earlier the source starts; in another document, it lies wholly before.
     """
-    own = candidates.join(texts, [*KEY, "offset"]).withColumn(
-        "data", F.expr("substring(data, start - offset + 1, end - start)")
-    )
-    sources = texts.select(*KEY, "offset", "data").toDF(*_SOURCE, "source_offset", "source_data")
-    return own.join(sources, [*_SOURCE, "source_offset"]).selectExpr(
+    own = candidates.join(texts, KEY).withColumn("data", F.expr("substring(data, start + 1, end - start)"))
+    sources = texts.select(*KEY, "data").toDF(*_SOURCE, "source_data")
+    return own.join(sources, _SOURCE).selectExpr(
         *KEY,
         "start",
         "source_id",
         "data",
-        "substring(source_data, source_start - source_offset + 1, source_end - source_start) AS source_data",
+        "substring(source_data, source_start + 1, source_end - source_start) AS source_data",
         "anchor - start AS anchor",
         "anchor + shift - source_start AS source_anchor",
         "if(row_id = source_id AND version = source_version, start - source_start, source_end) AS lead",
@@ -190,10 +178,12 @@ def _distinct_in_rows(values: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(values[:, 1:] != values[:, :-1], axis=1)
 
 
-def _leftovers(outcome: DataFrame) -> DataFrame:
-    """The stretches that differ from their sources as texts of their own, joined where they overlap."""
+def _leftovers(outcome: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The stretches that differ from their sources, joined where they overlap, with their cut ``spans``."""
     parts = F.sort_array(F.collect_set(F.struct("start", "data"))).alias("parts")
     stretches = merge_spans(outcome.where("data IS NOT NULL"), KEY, parts)
     new_bytes = "substring(part.data, start + length(head) - part.start + 1)"
     data = f"aggregate(parts, X'', (head, part) -> concat(head, {new_bytes})) AS data"
-    return materialize(stretches.selectExpr(*KEY, data, "start AS offset"))
+    cuts = merge_spans(repeats, KEY).groupBy(*KEY).agg(span_list())
+    spans = "filter(coalesce(spans, array()), cut -> cut.start < end AND cut.end > start) AS spans"
+    return materialize(stretches.join(cuts, KEY, "left").selectExpr(*KEY, data, "start AS offset", spans))

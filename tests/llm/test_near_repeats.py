@@ -100,3 +100,28 @@ def test_no_verbatim_repeat_is_missed_where_every_signature_is_crowded(spark):
     verbatim, similar = brute_force(texts, 16, 4)
     cut = remove_near_repeats(frame(spark, texts.items()), min_words=16, shingle_words=4)
     assert verbatim and verbatim <= removed_words(cut.collect()) <= similar
+
+
+def test_a_common_line_does_not_hide_the_source_of_a_near_copy(spark):
+    texts = {}
+    for group in range(20):
+        line = prose(40, f"line {group}")
+        for number in range(30 * group, 30 * group + 30):
+            texts[number] = f"{line} {prose(10, number)}"
+            if number % 30 >= 20:
+                texts[1000 + number] = with_swaps(texts[number], [45])
+    _, similar = brute_force(texts)
+    removed = removed_words(remove_near_repeats(frame(spark, texts.items())).collect())
+    assert len(similar) == 200 * 50 and removed <= similar
+    assert len(removed) >= 0.95 * len(similar)
+
+
+def test_crowded_signatures_lose_no_similar_passage(spark, monkeypatch):
+    monkeypatch.setattr("shelfrank.llm.passage_join._BLOCK_RUNS", 16)
+    draw, vocabulary = random.Random(1), ["a", "bb", "ccc"]
+    texts = {n: " ".join(draw.choices(vocabulary, [6, 3, 1], k=draw.randrange(90))) for n in range(40)}
+    # With a later copy of each text, every passage shares a signature, so that nothing is left to chance.
+    texts |= {1000 + n: text for n, text in texts.items()}
+    verbatim, similar = brute_force(texts, 16, 4)
+    cut = remove_near_repeats(frame(spark, texts.items()), min_words=16, shingle_words=4)
+    assert verbatim < removed_words(cut.collect()) == similar
