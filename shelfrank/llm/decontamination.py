@@ -2,6 +2,8 @@
 
 import functools
 import itertools
+import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 from shelfrank.llm import arrays
 from shelfrank.llm.frames import KEY, attach, key_columns, map_chunks, materialize, merge_spans, valid_text
 
-_SEED_COLUMNS = "seed long, position int, context array<long>"
+# ``whole`` is the length of a seed that stands for a whole short item, and 0 for that of a mask.
+_SEED_COLUMNS = "seed long, position int, context array<long>, whole int"
 
 # The filter that spares the join most training hashes has at most 2^22 words of 64 bits, or 32 MB.
 _MAX_FILTER_BITS = 22
@@ -26,13 +29,18 @@ class SpacedSeeds:
 
     A mask hashes the words at its 1s and ignores those at its 0s. However the substitutions fall, some
     mask must fit into the window without touching one; a set of masks that could miss is refused.
+
+    An item shorter than the window overlaps where it is quoted whole, if it has at least ``min_words``.
     """
 
     masks: tuple[str, ...] = ("11110111", "111101011", "11001001111")
     window: int = 13
     substitutions: int = 2
+    min_words: int = 3
 
     def __post_init__(self):
+        if self.min_words < 1:
+            raise ValueError("min_words must be at least 1")
         placed = [
             {shift + place for place, sign in enumerate(mask) if sign == "1"}
             for mask in self.masks
@@ -52,14 +60,14 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     """``row_id, version, item_id, start, end``: the maximal runs of words that overlap a test item."""
     items = benchmark.select("item_id", valid_text().alias("text"))
     id_type = dict(items.dtypes)["item_id"]
-    hash_items = functools.partial(_seed_hits, seeds=seeds)
+    hash_items = functools.partial(_seed_hits, seeds=seeds, lengths=_short_lengths(items, seeds))
     tests = materialize(map_chunks(items, "text", hash_items, f"item_id {id_type}, {_SEED_COLUMNS}"))
-    hash_docs = functools.partial(_seed_hits, seeds=seeds, known=_seed_filter(tests))
+    hash_docs = functools.partial(hash_items, known=_seed_filter(tests))
     texts = docs.select(*key_columns(), valid_text().alias("text"))
     hits = materialize(map_chunks(texts, "text", hash_docs, f"row_id long, version int, {_SEED_COLUMNS}"))
 
     # A passage that many documents hold is verified once.
-    wordings = hits.select("seed", "context").distinct()
+    wordings = hits.select("seed", "context", "whole").distinct()
     met = wordings.join(tests.selectExpr("seed", "item_id", "context AS tested").distinct(), "seed")
     agree = F.zip_with("context", "tested", lambda own, tested: (own == tested).cast("int"))
 
@@ -68,10 +76,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
         return matches >= seeds.window - seeds.substitutions
 
     shifts = F.filter(F.sequence(F.lit(0), F.lit(seeds.margin)), is_overlap)
+    quote, item = (F.slice(side, seeds.margin + 1, F.col("whole")) for side in ("context", "tested"))
+    shifts = F.when(F.col("whole") == 0, shifts).when(quote == item, F.array(F.lit(seeds.margin)))
     verified = materialize(met.select("seed", "context", "item_id", shifts.alias("shifts")))
     first = F.col("position") - seeds.margin
+    size = F.when(F.col("whole") == 0, seeds.window).otherwise(F.col("whole"))
     spans = hits.join(verified.where("size(shifts) > 0"), ["seed", "context"]).withColumns(
-        {"start": first + F.array_min("shifts"), "end": first + F.array_max("shifts") + seeds.window}
+        {"start": first + F.array_min("shifts"), "end": first + F.array_max("shifts") + size}
     )
     return materialize(merge_spans(spans.select(*KEY, "item_id", "start", "end"), [*KEY, "item_id"]))
 
@@ -84,7 +95,8 @@ def flag_contamination(
     ``benchmark`` has ``item_id, text`` and may be of any size. Words are compared without case and
     punctuation. Every overlap in the sense of ``seeds`` is found, anywhere in a text of any length.
 
-    Null, empty and other texts shorter than the window overlap nothing, on either side. Rows without an
+    Items shorter than the window must be quoted whole. Those under ``seeds.min_words``, null and empty ones
+    among them, are not checked, and a warning counts them. Null and empty texts are clean. Rows without an
     id are checked like the others; items without one count as one item. Repeated rows agree, and of
     equally long overlaps the smaller item id is named. Columns with the names of results are replaced.
     With an empty benchmark all is clean, and an empty table stays empty.
@@ -100,6 +112,19 @@ def flag_contamination(
     return attach(docs, materialize(findings)).withColumns(counts | {"contaminated": counts["n_items"] > 0})
 
 
+def _short_lengths(items: DataFrame, seeds: SpacedSeeds) -> list[int]:
+    """The lengths at which items are matched whole. Warns of the items that are too short even for that."""
+
+    def count_words(rows: pa.RecordBatch) -> list:
+        return [np.diff(arrays.plain_words(rows["text"]).bounds)]
+
+    sizes = map_chunks(items.select("text"), "text", count_words, "size long")
+    counts = dict(sizes.where(F.col("size") < seeds.window).groupBy("size").count().collect())
+    if unchecked := sum(count for size, count in counts.items() if size < seeds.min_words):
+        warnings.warn(f"Benchmark items under {seeds.min_words} words left unchecked: {unchecked}")
+    return sorted(size for size in counts if size >= seeds.min_words)
+
+
 def _seed_filter(tests: DataFrame) -> Broadcast:
     """A Bloom filter of the test hashes. A large benchmark only makes it let more through to the join."""
     bits = min(_MAX_FILTER_BITS, tests.count().bit_length() + 1)
@@ -119,12 +144,17 @@ def _may_be_known(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return passed
 
 
-def _seed_hits(rows: pa.RecordBatch, seeds: SpacedSeeds, known: Broadcast | None = None) -> list:
-    """Each placement of a mask with its hash and the words around it, null beyond the text's ends."""
+def _seed_hits(
+    rows: pa.RecordBatch, seeds: SpacedSeeds, lengths: Sequence[int], known: Broadcast | None = None
+) -> list:
+    """Each placement of a mask with its hash and the words around it, null beyond the text's ends.
+
+    Each of the ``lengths`` adds a mask without gaps. In items, hashed without ``known``, it must span all.
+    """
     words = arrays.plain_words(rows["text"])
-    padded = np.concatenate([words.hashes, np.zeros(max(map(len, seeds.masks)), np.uint64)])
-    found = []
-    for number, mask in enumerate(seeds.masks):
+    padded = np.concatenate([words.hashes, np.zeros(max(seeds.window, *map(len, seeds.masks)), np.uint64)])
+    masks, found = [(mask, 0) for mask in seeds.masks] + [("1" * size, size) for size in lengths], []
+    for number, (mask, whole) in enumerate(masks):
         hashes = np.full(len(words.hashes), number, np.uint64)
         for place in (place for place, sign in enumerate(mask) if sign == "1"):
             hashes += padded[place : place + len(hashes)]
@@ -132,11 +162,13 @@ def _seed_hits(rows: pa.RecordBatch, seeds: SpacedSeeds, known: Broadcast | None
         starts = np.arange(len(hashes)) if known is None else _may_be_known(hashes, known.value)
         row = arrays.owners(words.bounds, starts)
         fits = starts + len(mask) <= words.bounds[row + 1]
-        found.append((hashes[starts[fits]], starts[fits], row[fits]))
-    hashes, starts, row = map(np.concatenate, zip(*found))
+        if whole and known is None:
+            fits &= np.diff(words.bounds)[row] == whole
+        found.append((hashes[starts[fits]], starts[fits], row[fits], np.full(fits.sum(), whole)))
+    hashes, starts, row, wholes = map(np.concatenate, zip(*found))
     around = starts[:, None] + np.arange(-seeds.margin, seeds.window)
     outside = (around < words.bounds[row, None]) | (around >= words.bounds[row + 1, None])
     context = pa.array(padded.take(around.ravel(), mode="clip").view(np.int64), mask=outside.ravel())
     contexts = pa.ListArray.from_arrays(np.arange(len(row) + 1) * around.shape[1], context)
     keys = rows.drop_columns("text").take(row).columns
-    return [*keys, hashes.view(np.int64), starts - words.bounds[row], contexts]
+    return [*keys, hashes.view(np.int64), starts - words.bounds[row], contexts, wholes]

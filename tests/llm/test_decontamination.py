@@ -61,3 +61,13 @@ def test_an_empty_benchmark_leaves_all_clean(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SpacedSeeds(masks=("1111111",))
+
+
+def test_short_items_are_found_where_they_are_quoted_whole(spark):
+    items = {size: prose(size, f"item {size}") for size in range(1, 14)}
+    docs = [(n, f"{prose(n % 3, n)} {item.upper()}? {prose(n % 2, 0)}") for n, item in items.items()]
+    docs += [(100 + size, with_swaps(items[size], [size - 1])) for size in range(3, 13)]
+    with pytest.warns(UserWarning, match="under 3 words left unchecked: 2"):
+        flagged = flag_contamination(frame(spark, docs), frame(spark, items.items(), ITEMS))
+    found = flagged.where("contaminated").select("doc_id", "n_items", "longest_overlap", "item_id").collect()
+    assert sorted(found) == [(size, 1, size, size) for size in range(3, 14)]
