@@ -115,8 +115,10 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 2
     Rows have ``path, offset, length`` in their file. A gap has a ``problem``, the first check that
     failed; a record has none, and ``record_type, record_id, url, date, refers_to, payload`` with its
     ``payload_bytes`` and base32 SHA-1 ``payload_digest``. A revisit has no payload and gives the size
-    and digest that it states for the original. A record or gzip member with more than
-    ``max_record_bytes`` is quarantined too. Empty files and folders give no row.
+    and digest that it states for the original. A record with more than ``max_record_bytes`` is quarantined
+    too. Records and gaps inside a gzip member, which may be of any size, have the member's offset and
+    length; records saved from a damaged member have length 0, as a gap covers its bytes. Empty files
+    and folders give no row.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}")
     archives = listing.load(path, recursiveFileLookup=True).select("_metadata.file_path", "length")

@@ -1,11 +1,13 @@
 """Single WARC records (ISO 28500): encoding one, checking one, and walking a file that may be damaged."""
 
 import base64
+import bisect
+import contextlib
 import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Generator, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -16,6 +18,9 @@ _START_BYTES = 10
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _READ_BYTES = 1 << 14
 _MAX_HEADER_BYTES = 1 << 24
+_PAGE_BYTES = 1 << 23
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_CORRUPT = "gzip member is corrupt"
 
 
 class Damaged(ValueError):
@@ -39,6 +44,59 @@ class Stretch(NamedTuple):
     problem: str | None = None
 
 
+class _Member(io.RawIOBase):
+    """The ``size`` bytes that a gzip member inflates to before its ``end`` in the file, or its ``problem``.
+
+    One page is held at a time. The others are inflated again from the saved state at their start.
+    """
+
+    def __init__(self, file: BinaryIO, position: int):
+        self._file, self._pages, self._position = file, [], 0
+        self.size, self.end, self.problem = 0, position, None
+        inflater = zlib.decompressobj(wbits=31)
+        while not (inflater.eof or self.problem):
+            self._pages.append((self.size, self.end, inflater.copy()))
+            self._page, self.end, self.problem = self._inflate(self.end, inflater)
+            self._page_start, self.size = self.size, self.size + len(self._page)
+
+    def _inflate(self, position: int, inflater) -> tuple[bytearray, int, str | None]:
+        page = bytearray()
+        self._file.seek(position)
+        while not inflater.eof and len(page) < _PAGE_BYTES:
+            if not (data := self._file.read(_READ_BYTES)):
+                return page, self._file.tell(), "gzip member is cut off"
+            before = inflater.copy()
+            try:
+                page += inflater.decompress(data)
+            except zlib.error:
+                # A failed call returns nothing, so what precedes the damage is fetched byte by byte.
+                with contextlib.suppress(zlib.error):
+                    for place in range(len(data)):
+                        page += before.decompress(data[place : place + 1])
+                return page, self._file.tell(), _CORRUPT
+        return page, self._file.tell() - len(inflater.unused_data), None
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (0, self._position, self.size)[whence]
+        return self._position
+
+    def readinto(self, buffer) -> int:
+        number = bisect.bisect_right(self._pages, self._position, key=lambda page: page[0]) - 1
+        start, position, inflater = self._pages[number]
+        if start != self._page_start:
+            self._page_start, self._page = start, self._inflate(position, inflater.copy())[0]
+        data = self._page[self._position - start : self._position - start + len(buffer)]
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
 def base32_sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -54,54 +112,91 @@ def encode_record(fields: Mapping[str, str], block: bytes, compress: bool) -> by
 def salvage(file: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Stretch]:
     """The sound records of a file and the gaps between them, which together cover every byte.
 
-    After a failed check, each later gzip member or version line is tried until one passes all checks.
+    After a failed check, each later gzip member or version line is tried until one passes all checks. The
+    same search for a version line is made inside a member.
     """
+    recovered = {}
+
+    def read(position: int) -> Generator[Stretch, None, int]:
+        file.seek(position)
+        if file.read(len(_MEMBER_START)) == _MEMBER_START:
+            return (yield from _member_at(file, position, max_record_bytes, recovered))
+        stretch = _record_at(file, position, max_record_bytes)
+        # A damaged member is searched again, and shows in plain what it stored without compression.
+        if position >= recovered.get(stretch.record.fields["warc-record-id"], 0):
+            yield stretch
+        return position + stretch.length
+
+    return _walk(file, size, _ANY_START, read)
+
+
+def _walk(file: BinaryIO, size: int, starts: re.Pattern, read: Callable) -> Iterator[Stretch]:
+    """Add the gaps to what ``read`` yields at a position; it returns where to go on, or raises Damaged."""
     position, gap = 0, None
     while position < size:
+        stretches = read(position)
         try:
-            records, end = _records_at(file, position, max_record_bytes)
+            first = next(stretches)
+            if gap:
+                yield gap._replace(length=position - gap.offset)
+            gap = None
+            yield first
+            position = yield from stretches
+        except StopIteration as nothing:
+            position = nothing.value
         except Damaged as error:
             gap = gap or Stretch(position, 0, problem=str(error))
-            position = _next_start(file, position + 1, size)
-            continue
-        if gap:
-            yield gap._replace(length=position - gap.offset)
-        yield from (Stretch(position, end - position, record) for record in records)
-        position, gap = end, None
+            position = _next_start(file, position + 1, size, starts)
     if gap:
         yield gap._replace(length=size - gap.offset)
 
 
-def _next_start(file: BinaryIO, position: int, size: int) -> int:
+def _next_start(file: BinaryIO, position: int, size: int, starts: re.Pattern) -> int:
     for start in range(position, size, _READ_BYTES):
         file.seek(start)
-        if found := _ANY_START.search(file.read(_READ_BYTES + _START_BYTES)):
+        if found := starts.search(file.read(_READ_BYTES + _START_BYTES)):
             return start + found.start()
     return size
 
 
-def _records_at(file: BinaryIO, position: int, max_bytes: int) -> tuple[list[Record], int]:
-    """The records of the gzip member at a position, or the plain record there, and where they end."""
-    file.seek(position)
-    is_member = file.read(len(_MEMBER_START)) == _MEMBER_START
+def _member_at(
+    file: BinaryIO, position: int, max_bytes: int, recovered: dict[str, int]
+) -> Generator[Stretch, None, int]:
+    """Yield the records and gaps of a gzip member and return its end.
+
+    A damaged member with a single record is given up. One with more first yields those that pass their
+    checks, which must include a digest if it is corrupt, and notes its end under their ids in ``recovered``.
+    """
+    member = _Member(file, position)
+    content, length = io.BufferedReader(member), 0 if member.problem else member.end - position
+    if member.problem and _next_start(content, 1, member.size, _VERSION_LINE) == member.size:
+        raise Damaged(member.problem)
+
+    def read(start: int) -> Generator[Stretch, None, int]:
+        yield (found := _record_at(content, start, max_bytes))
+        return start + found.length
+
+    for stretch in _walk(content, member.size, _VERSION_LINE, read):
+        if stretch.problem and stretch.length == member.size:
+            raise Damaged(member.problem or stretch.problem)
+        if member.problem:
+            if stretch.problem or (member.problem == _CORRUPT and not _has_digest(stretch.record)):
+                continue
+            recovered[stretch.record.fields["warc-record-id"]] = member.end
+        yield stretch._replace(offset=position, length=length)
+    if member.problem:
+        raise Damaged(member.problem)
+    return member.end
+
+
+def _has_digest(record: Record) -> bool:
+    return record.fields.get("warc-block-digest", "").lower().partition(":")[0] in _DIGESTS
+
+
+def _record_at(file: BinaryIO, position: int, max_bytes: int) -> Stretch:
     file.seek(position)
-    if not is_member:
-        return [_read_record(file, max_bytes)], file.tell()
-    inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
-    while not inflater.eof:
-        if not (data := file.read(_READ_BYTES)):
-            raise Damaged("gzip member is cut off")
-        try:
-            content.write(inflater.decompress(data))
-        except zlib.error as error:
-            raise Damaged("gzip member is corrupt") from error
-        if content.tell() > max_bytes:
-            raise Damaged("record is too large")
-    records, size = [], content.tell()
-    content.seek(0)
-    while content.tell() < size:
-        records.append(_read_record(content, max_bytes))
-    return records, file.tell() - len(inflater.unused_data)
+    record = _read_record(file, max_bytes)
+    return Stretch(position, file.tell() - position, record)
 
 
 def _read_record(file: BinaryIO, max_bytes: int) -> Record:
@@ -151,7 +246,7 @@ def _read_header(file: BinaryIO) -> dict[str, str]:
 def _digest_agrees(stated: str, data: bytes) -> bool:
     """A digest that is absent or of an unknown kind cannot disagree."""
     algorithm, _, value = stated.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, data).digest()
     return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().rstrip("=").lower())

@@ -121,3 +121,28 @@ def test_gaps_are_logged_with_their_bytes_and_cause(spark, tmp_path):
         ("b.warc", 4 + len(plain), len(plain), "block digest differs"),
     ]
     assert_same_rows(gaps.withColumn("path", F.substring_index("path", "/", -1)), expected)
+
+
+def outcomes(data, max_bytes=1000):
+    found = salvage(io.BytesIO(data), len(data), max_bytes)
+    return [each.problem or each.record.fields["warc-record-id"] for each in found]
+
+
+def test_an_archive_gzipped_whole_loses_only_its_bad_records(monkeypatch):
+    monkeypatch.setattr("shelfrank.llm.warc_records._PAGE_BYTES", 5000, raising=False)
+    records, expected = [record(n, False) for n in range(900)], [f"<urn:test:{n}>" for n in range(900)]
+    assert outcomes(gzip.compress(b"".join(records))) == expected
+    # The damage is made up for the test.
+    records[7], expected[7] = records[7][:-9] + b"!" + records[7][-8:], "block digest differs"
+    records[500], expected[500] = record(500, False, bytes(2000)), "record is too large"
+    assert outcomes(gzip.compress(b"".join(records))) == expected
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_damaged_member_gives_its_sound_records_once(level):
+    data = gzip.compress(b"".join(record(n, False) for n in range(50)), level)
+    expected = [f"<urn:test:{n}>" for n in range(51)]
+    # The damage is made up for the test.
+    assert outcomes(data[:-30]) == [*expected[:49], "gzip member is cut off"]
+    found = outcomes(data[:-6] + b"??????" + record(50, True))
+    assert found == [*expected[:50], "gzip member is corrupt", expected[50]]
