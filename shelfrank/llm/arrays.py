@@ -83,6 +83,22 @@ def limbs(data: np.ndarray, width: int = 8) -> np.ndarray:
     return numbers if width >= 8 else numbers & _LOW_BYTES[width]
 
 
+def same_bytes(numbers: np.ndarray, left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the non-empty stretches at ``left`` and ``right`` agree, given the ``limbs`` of their data."""
+    differences = (numbers[left] ^ numbers[right]) & _LOW_BYTES[np.minimum(sizes, 8)]
+    long = np.flatnonzero(sizes > 8)
+    counts = (sizes[long] - 1) // 8
+    pair, skipped = np.repeat(long, counts), ranges(np.ones_like(counts), counts) * 8
+    rest = numbers[left[pair] + skipped] ^ numbers[right[pair] + skipped]
+    differences[pair[rest & _LOW_BYTES[np.minimum(sizes[pair] - skipped, 8)] != 0]] = 1
+    return differences == 0
+
+
+def without_ascii_signs(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case, and a space for all of ASCII but its letters and digits."""
+    return np.frombuffer(data.tobytes().translate(_BLANK_SIGNS), np.uint8)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts one after the other, and the bounds of the texts."""
     texts = texts.cast(pa.large_binary())
