@@ -17,7 +17,10 @@ _NEWTON_STEPS = 30
 _SMALLEST_EIGENVALUE = 1e-4
 
 # How many texts' worth of belief a subsequence starts with that it says nothing about the label.
-_PRIOR_TEXTS = 2.0
+_PRIOR_TEXTS = 0.5
+
+# Only a word that is this many times likelier in toxic texts than in clean ones can be a witness.
+_MIN_LIFT = 4
 
 
 class Sentences(NamedTuple):
@@ -39,10 +42,10 @@ class SvmSettings:
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 768
-    cost: float = 1.0
-    passes: int = 5
+    cost: float = 3.0
+    passes: int = 4
     hard_words: int = 1000
-    variant_share: float = 0.1
+    variant_share: float = 0.3
 
     def __post_init__(self):
         if min(self.landmarks - 1, self.passes, self.hard_words) < 1 or self.cost <= 0:
@@ -72,24 +75,26 @@ def fit_insult_svm(sample: Sentences, is_toxic: np.ndarray, settings: SvmSetting
     every other that the machine of the pass before finds toxic; the rest are left unlabelled.
     """
     kernel, in_toxic = settings.kernel, is_toxic[sample.texts]
-    if in_toxic.all() or not in_toxic.any():
-        return InsultSvm(kernel, [], np.zeros(0), 1.0 if in_toxic.any() else -1.0)
-    count = len(sample.vocabulary)
-    clean_texts = _text_counts(sample, np.flatnonzero(~in_toxic))
-    margins, hard = _first_guess(sample, in_toxic, clean_texts, kernel), np.zeros(0, np.int64)
+    clean_texts, toxic_texts = (_text_counts(sample, side) for side in (~in_toxic, in_toxic))
+    is_lifted = toxic_texts * clean_texts.sum() >= _MIN_LIFT * clean_texts * toxic_texts.sum()
+    can_offend = in_toxic & is_lifted[sample.words]
+    if in_toxic.all() or not can_offend.any():
+        return InsultSvm(kernel, [], np.zeros(0), 1.0 if can_offend.any() else -1.0)
+    margins = _first_guess(sample.vocabulary, toxic_texts, clean_texts, kernel)
+    hard = _highest(np.flatnonzero(clean_texts), clean_texts, settings.hard_words)
     for _ in range(settings.passes):
-        scores = margins[sample.words]
+        scores = np.where(in_toxic == can_offend, margins[sample.words], -np.inf)
         witnesses, worst = _best_of_each(sample.sentences, scores), _best_of_each(sample.texts, scores)
         accused = np.union1d(worst, witnesses[scores[witnesses] > 0])
-        toxic_texts = _text_counts(sample, accused[in_toxic[accused]])
+        charges = _text_counts(sample, accused[can_offend[accused]])
         suspects = np.setdiff1d(sample.words[witnesses[~in_toxic[witnesses]]], hard)
         hard = np.concatenate([hard, _highest(suspects, margins, settings.hard_words)])
-        insults = _highest(np.flatnonzero(toxic_texts), toxic_texts, count)
+        insults = _highest(np.flatnonzero(charges), charges, len(is_toxic))
         leading = insults[: settings.landmarks // 2]
         landmarks = np.union1d(leading, _highest(hard, margins, settings.landmarks - len(leading)))
-        variants, shares = _variants(sample.vocabulary.take(leading).to_pylist(), toxic_texts[leading])
+        variants, shares = _variants(sample.vocabulary.take(leading).to_pylist(), charges[leading])
         examples = [*sample.vocabulary.take(np.concatenate([hard, insults])).to_pylist(), *variants]
-        votes = np.concatenate([-clean_texts[hard], toxic_texts[insults], shares * settings.variant_share])
+        votes = np.concatenate([-clean_texts[hard], charges[insults], shares * settings.variant_share])
         svm = _fit_on_landmarks(pa.array(examples), votes, sample.vocabulary.take(landmarks), settings)
         margins = svm.margins(sample.vocabulary)
     return svm
@@ -103,14 +108,13 @@ def _text_counts(sample: Sentences, occurrences: np.ndarray) -> np.ndarray:
 
 
 def _first_guess(
-    sample: Sentences, in_toxic: np.ndarray, clean_texts: np.ndarray, kernel: SubsequenceKernel
+    vocabulary: pa.Array, toxic_texts: np.ndarray, clean_texts: np.ndarray, kernel: SubsequenceKernel
 ) -> np.ndarray:
     """Margins below 0 that are highest for words whose subsequences crowd into the toxic texts."""
-    toxic_texts = _text_counts(sample, np.flatnonzero(in_toxic))
-    toxic, clean = (kernel.fold(sample.vocabulary, counts) for counts in (toxic_texts, clean_texts))
+    toxic, clean = (kernel.fold(vocabulary, counts) for counts in (toxic_texts, clean_texts))
     share = toxic_texts.sum() / (toxic_texts.sum() + clean_texts.sum())
     excess = (toxic + _PRIOR_TEXTS * share) / (toxic + clean + _PRIOR_TEXTS) - share
-    scores = kernel.against(sample.vocabulary, np.square(excess.clip(0), dtype=np.float32))
+    scores = kernel.against(vocabulary, np.square(excess.clip(0), dtype=np.float32))
     return scores - scores.max() - 1
 
 

@@ -1,16 +1,19 @@
-"""Reports of the corpus operators on a folder of Parquet tables, with one row per document or page."""
+"""Reports of the corpus operators on a folder of Parquet tables: one row per document, page or node."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.decontamination import flag_contamination
 from shelfrank.llm.exact_repeats import remove_exact_repeats
+from shelfrank.llm.importance import HashedGrams, fit_importance, resample
 from shelfrank.llm.language import fit_dictionaries, identify_language
 from shelfrank.llm.masked_scoring import fit_masked_model, score_documents
 from shelfrank.llm.mixing import cyclic_weights, plan_mix
 from shelfrank.llm.near_duplicates import group_near_duplicates
 from shelfrank.llm.near_repeats import remove_near_repeats
+from shelfrank.llm.prefix_trie import build_prefix_trie
 from shelfrank.llm.quality import apply_quality_rules
+from shelfrank.llm.toxicity import fit_toxicity_model, score_toxicity
 from shelfrank.llm.warc import PAGE_URN, read_archives, write_archives
 from shelfrank.sources.scratch import scratch_path
 
@@ -93,3 +96,24 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     scored = score_documents(docs, fit_masked_model(docs))
     return scored.select("doc_id", "n_tokens", "log_likelihood", "pseudo_perplexity")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with what sharing it saves."""
+    return build_prefix_trie(read_corpus_table(spark, data_dir, "conversations")).with_end_digests()
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth by weight."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    model = fit_importance(docs, benchmark, HashedGrams(shortest=1, longest=1, buckets=10_000))
+    drawn = resample(docs, model, percent=10, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from all but a held-out fifth of the labels."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "worst_word")

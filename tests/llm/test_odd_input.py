@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.decontamination import flag_contamination
 from shelfrank.llm.exact_repeats import remove_exact_repeats
+from shelfrank.llm.importance import fit_importance, resample
+from shelfrank.llm.insult_svm import SvmSettings
 from shelfrank.llm.language import fit_dictionaries, identify_language
 from shelfrank.llm.masked_scoring import fit_masked_model, score_documents
 from shelfrank.llm.mixing import cyclic_weights, plan_mix
 from shelfrank.llm.near_duplicates import group_near_duplicates
 from shelfrank.llm.near_repeats import remove_near_repeats
 from shelfrank.llm.quality import apply_quality_rules
+from shelfrank.llm.toxicity import fit_toxicity_model, score_toxicity
 from shelfrank.sources.scratch import scratch_scope
 from tests.llm.corpus import frame, prose
 
@@ -30,11 +33,12 @@ ROWS = [
     (None, SHARED, "xx", "b"),
     (None, None, None, None),
 ]
+LABELS = [(1, 0), (1, 0), (2, 0), (3, None), (4, 1), (4, 0), (5, 0), (None, 1), (99, 1)]
 
 # Names that the operators use for their results or on the way there.
 CLASHING = """
 row_id version data start end spans size key weight rate copies score kept Kept_Text n_words n_tokens
-component_id item_id word count source_ids offset digest rank position
+component_id item_id word count source_ids offset digest rank position toxic predicted n_features
 """.split()
 
 CUTS = {
@@ -83,6 +87,26 @@ CASES = {
             (5, ROWS[6][1]): {"n_tokens": 200_080},
         },
     ),
+    "resampling": (
+        lambda docs: resample(docs, fit_importance(docs, docs.where("doc_id = 1")), percent=100),
+        {
+            (2, None): {"n_features": 0, "weight": 0, "rank": None},
+            (None, None): {"n_words": 0, "rank": None},
+            (None, SHARED): {"n_features": 159},
+            (5, ROWS[6][1]): {"n_words": 200_080},
+        },
+    ),
+    "toxicity": (
+        lambda docs: score_toxicity(
+            docs,
+            fit_toxicity_model(
+                docs,
+                frame(docs.sparkSession, LABELS, "doc_id long, toxic int"),
+                SvmSettings(landmarks=100, hard_words=100),
+            ),
+        ),
+        {(2, None): {"predicted": 0, "worst_word": None}, (3, ""): {"predicted": 0}, (1, SHARED): {"predicted": 0}},
+    ),
 }
 
 
