@@ -13,8 +13,8 @@ from shelfrank.operators.combining import hand_out, stack
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.tfidf import TextSettings, fit_vocabulary, vectorize, weigh_terms
 from shelfrank.search.anchors import RECALL, pairs_above, search_heaviest_terms
-from shelfrank.search.bands import best_matches
 from shelfrank.search.kernels.cosine import MatchRule
+from shelfrank.search.terms import best_matches
 from shelfrank.search.tiles import Queries, Vectors, entries
 from shelfrank.sources.bundles import load_bundle, save_bundle
 from shelfrank.sources.scratch import stage

@@ -14,7 +14,7 @@ from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.combining import stack
 from shelfrank.operators.ranking import number_rows
 from shelfrank.operators.splits import SEED
-from shelfrank.search.bands import largest_products
+from shelfrank.search.factors import largest_products
 from shelfrank.search.tiles import Queries, Vectors, each_below
 from shelfrank.session import concurrently, tasks_for
 from shelfrank.sources.bundles import load_bundle, save_bundle

@@ -14,7 +14,7 @@ from shelfrank.functions.scores import NOISE, as_column
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.combining import stack
 from shelfrank.operators.ranking import top_k
-from shelfrank.operators.similarity import dot_products, similarity_matrix
+from shelfrank.operators.similarity import as_matrix_entries, exact_scores, similarity_matrix
 from shelfrank.session import concurrently, tasks_for
 from shelfrank.sources.scratch import stage
 
@@ -202,9 +202,10 @@ def _similarity_within_lists(listed: DataFrame, cells: DataFrame, matrix: DataFr
         .where("a.id < b.id OR (a.id = b.id AND a.times > 1)")
     )
     crowded = pairs.where(f"greatest(a.count, b.count) > {_SMALL_CROWD}").selectExpr(
-        "least(a, b).id AS id", "greatest(a, b).id AS other_id"
+        "least(a, b).id AS id", "greatest(a, b).id AS match_id"
     )
-    known = stack([matrix, stage(dot_products(stage(crowded.distinct()), heavy))])
+    scored = stage(exact_scores(stage(crowded.distinct()), heavy, heavy))
+    known = stack([matrix, as_matrix_entries(scored)])
     position_pairs = "double(a.times) * if(a.id = b.id, (a.times - 1) / 2, b.times) AS times"
     looked_up = (
         pairs.selectExpr("list", "a.id AS id_a", "b.id AS id_b", position_pairs)

@@ -1,5 +1,7 @@
 """Unit vectors and whole similarity matrices, as rows of ``id, feature, weight`` and of two ids."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,6 @@ from shelfrank.sources.scratch import stage
 
 _PIECE_CELLS = 256
 
-# A cell is sampled with this many times its size as probability, which keeps the standard error of
-# every estimated cosine below the inverse.
-_SAMPLING_RATE = 20
-
 
 def center_vectors(cells: DataFrame) -> DataFrame:
     """Centre each vector on the mean of its cells, which turns a cosine into a correlation."""
@@ -29,18 +27,27 @@ def unit_vectors(cells: DataFrame) -> DataFrame:
     return scaled.selectExpr("id", "feature", "weight / length AS weight")
 
 
-def dot_products(wanted: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``id_a <= id_b, similarity`` for just the wanted ``id, other_id`` that share a feature.
+def exact_scores(
+    pairs: DataFrame, queries: DataFrame, targets: DataFrame, shorter: str = "id", within: Sequence[str] = ()
+) -> DataFrame:
+    """``id, match_id, similarity, shared`` of those of the distinct pairs that share a feature.
 
-    The work is the length of the vector of ``id``, so that should be the shorter of the two.
+    The work is the length of one vector of each pair: that of the ``shorter`` side, 'id' or 'match_id'.
+    Rows meet only if they also agree in the columns ``within``.
     """
-    others = vectors.selectExpr("id AS other_id", "feature", "weight AS other_weight")
-    return (
-        wanted.join(vectors, "id")
-        .join(others, ["other_id", "feature"])
-        .groupBy(F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"))
-        .agg(F.expr("sum(weight * other_weight) AS similarity"))
-    )
+    sides = {
+        "id": queries.select(*within, "id", "feature", "weight"),
+        "match_id": targets.selectExpr(*within, "id AS match_id", "feature", "weight AS their_weight"),
+    }
+    spread = pairs.select(*within, *sides).join(sides.pop(shorter), [*within, shorter])
+    ((longer, cells),) = sides.items()
+    common = spread.join(cells, [*within, longer, "feature"]).groupBy(*within, "id", "match_id")
+    scored = common.agg(F.expr("sum(weight * their_weight) AS similarity"), F.count("*").alias("shared"))
+    return scored.drop(*within)
+
+
+def as_matrix_entries(scores: DataFrame) -> DataFrame:
+    return scores.selectExpr("least(id, match_id) AS id_a", "greatest(id, match_id) AS id_b", "similarity")
 
 
 def similarity_matrix(vectors: DataFrame) -> DataFrame:
@@ -82,31 +89,6 @@ def similarity_matrix(vectors: DataFrame) -> DataFrame:
     )
 
 
-def strong_similarities(vectors: DataFrame, threshold: float) -> DataFrame:
-    """``id_a < id_b, similarity``: true cosines of unit vectors from the threshold up, found by sampling.
-
-    Light cells are kept by a hash with a known probability and divided by it, so every estimate is
-    unbiased (dimension-independent sampling, Zadeh and Carlsson, 2013). A vector of n cells keeps about
-    the root of n. A pair 0.1 above the threshold is two standard errors clear of it. Estimates that
-    rest on a sample are then replaced by the true value.
-    """
-    vectors = stage(vectors.withColumn("chance", F.least(F.abs("weight") * _SAMPLING_RATE, F.lit(1.0))))
-    draw = F.shiftrightunsigned(F.xxhash64("id", "feature"), 11) / 2**53
-    sample = vectors.where(draw < F.col("chance")).selectExpr("id", "feature", "weight / chance AS weight")
-    sizes = stage(vectors.groupBy("id").agg(F.count("*").alias("size"), F.min("chance").alias("chance")))
-    found = similarity_matrix(sample).where(F.col("similarity") >= threshold)
-    for side in "ab":
-        found = found.join(
-            sizes.selectExpr(f"id AS id_{side}", f"struct(size, id, chance) AS {side}"), f"id_{side}"
-        )
-    found, is_exact = stage(found), F.expr("a.chance = 1 AND b.chance = 1")
-    doubtful = found.where(~is_exact).selectExpr("least(a, b).id AS id", "greatest(a, b).id AS other_id")
-    checked = dot_products(doubtful, vectors).where(F.col("similarity") >= threshold)
-    return stack([found.where(is_exact), checked]).selectExpr(
-        "id_a", "id_b", "least(similarity, 1D) AS similarity"
-    )
-
-
 def full_matrix(vectors: DataFrame) -> DataFrame:
     """``similarity_matrix`` in both directions, with 1 on the diagonal of each non-zero vector."""
     both_ways = similarity_matrix(vectors).selectExpr(

@@ -1,4 +1,4 @@
-"""Top-k search: Spark cuts the work into bounded tiles, and numpy scores each tile.
+"""Top-k search, by joins on posting lists that bounds have thinned out, and in tiles of bounded size.
 
 A vector is a set of *cells*, each a weight on a *feature*: a user's centred stars per book, a book's
 per reader, or a book's TF-IDF per term. A *query* is a vector that wants its best *targets*. The
@@ -6,6 +6,7 @@ per reader, or a book's TF-IDF per term. A *query* is a vector that wants its be
 queries, and the target cells that they need, packed into *parcels*. A *shard* is a tile's worth of
 whole targets.
 
-A join and a window could state the same search, but would shuffle and sort one row for every two
-vectors that overlap, only to keep k of them per query.
+A plain join and a window could state the same search, but would shuffle and sort one row for every two
+vectors that overlap, only to keep k of them per query. So joins take only the products that a bound
+leaves open, and where those would be many, numpy adds them up inside a tile.
 """

@@ -7,9 +7,10 @@ with the number of co-ratings and not with the square of the number of vectors.
 A popular feature sends only the heaviest entries of its list. Every target that is sent brings its
 weights on the popular features along, so its score is exact. A target that was not sent shares
 only popular features with the query, which bounds its score (the threshold algorithm of Fagin et
-al., PODS 2001). The queries for which that bound does not settle the list read on in their popular
-lists, band by band. Vectors too large for any of this are multiplied by a plain join, as are the few
-that overlap with nearly everybody and still lack positive matches.
+al., PODS 2001). The lists that this bound does not settle are completed by a bounded join on the
+popular features, after random projections have raised the score to beat. Vectors too large for any of
+this are multiplied by a plain join, as are the few that overlap with nearly everybody and still lack
+positive matches.
 """
 
 import math
@@ -22,9 +23,10 @@ from shelfrank.functions.scores import bucket, rank_key
 from shelfrank.operators.combining import stack
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.similarity import unit_vectors
-from shelfrank.search.bands import list_ends, search_bands
 from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
 from shelfrank.search.kernels.tile import tile_function
+from shelfrank.search.postings import list_ends
+from shelfrank.search.projections import complete_lists
 from shelfrank.search.tiles import (
     MATCH_COLUMNS,
     MAX_TILE_SHARE,
@@ -104,8 +106,8 @@ class _PostingLists:
         )
         return cls(cells, dict(cells.groupBy("kind").count().collect()), heads, stage(parcels))
 
-    def of_kind(self, kind: str, condition: str = "true") -> DataFrame:
-        return self.cells.where(F.col("kind") == kind).where(condition).select("id", "feature", "weight")
+    def of_kind(self, kind: str) -> DataFrame:
+        return self.cells.where(F.col("kind") == kind).select("id", "feature", "weight")
 
 
 def _search_by_feature(
@@ -143,11 +145,11 @@ def _search_by_feature(
     last = found.where(f"rank = {rule.proven}").selectExpr("id", "similarity AS base", "match_id AS last_id")
     unsettled = stage(tiled.join(_unsettled(tiled, last, lists, rule), "id"))
     if not unsettled.isEmpty():
-        targets, postings = lists.of_kind("ordinary"), lists.of_kind("ordinary", "popular")
-        deeper = search_bands(unsettled, targets, postings, rule, found.join(unsettled, "id", "left_semi"))
+        so_far = stage(found.join(unsettled, "id", "left_semi"))
+        deeper = complete_lists(so_far, unsettled, lists.of_kind("ordinary"), lists.heads, rule)
         found = stack([found.join(unsettled, "id", "left_anti"), deeper])
     if "wide" in lists.sizes:
-        found = search_bands(tiled, lists.of_kind("wide"), lists.of_kind("wide"), rule, stage(found))
+        found = complete_lists(stage(found), stage(tiled), lists.of_kind("wide"), None, rule)
     parts = [found.withColumn("overlap", F.lit(1))]
     if "giant" in lists.sizes:
         parts.append(_join_matches(tiled, lists.of_kind("giant"), rule))

@@ -1,6 +1,7 @@
 """Session settings and small helpers for sizing and overlapping Spark jobs."""
 
 import contextvars
+import copy
 import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -71,6 +72,16 @@ def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iter
             spark.conf.unset(key)
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed. The original stays as it is, and stays active."""
+    twin = copy.copy(spark)
+    twin._jsparkSession = spark._jsparkSession.cloneSession()
+    vars(twin).pop("conf", None)
+    for key, value in settings.items():
+        twin.conf.set(key, value)
+    return twin
+
+
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
     """How many tasks to spread ``rows`` over: all cores, and more once tasks would get too big.
 

@@ -6,12 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfrank.operators.similarity import similarity_matrix, strong_similarities
+from shelfrank.operators.similarity import similarity_matrix
 from shelfrank.plans import content, recommendation, shown_lists, similarity
-from shelfrank.search import bands
-from shelfrank.search.bands import best_matches, largest_products
+from shelfrank.search.factors import largest_products
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.neighbors import nearest_neighbors
+from shelfrank.search.strong_pairs import strong_similarities
 from shelfrank.search.tiles import TILE_CELLS_SETTING, Vectors, search_all
 from shelfrank.session import concurrently
 from tests import brute_force as bf
@@ -74,7 +74,7 @@ def test_neighbors_are_exact_under_skew(spark, tile_cells, cells):
 
 def test_one_bestseller_needs_no_second_search(spark, tile_cells, monkeypatch):
     tile_cells(3000)
-    monkeypatch.setattr("shelfrank.search.neighbors.search_bands", None)
+    monkeypatch.setattr("shelfrank.search.neighbors.complete_lists", None)
     vectors = random_vectors(1500, [0.7] + [0.002] * 1000)
     found = nearest_neighbors(as_vectors(spark, vectors), SIGNED, len(vectors))
     assert_same_rows(found.drop("shared"), exact_matches(vectors, SIGNED))
@@ -179,19 +179,6 @@ def rating_vectors(count, shares):
     return bf.unit((stars - stars.sum(1, keepdims=True) / rated.sum(1, keepdims=True).clip(1)) * rated)
 
 
-@pytest.fixture
-def visit_shares(monkeypatch):
-    """For each pass of a banded search, its visits over the number of shards."""
-    shares, run_visits = [], bands.run_visits
-
-    def counted(queries, targets, homes, visits, *more):
-        shares.append(visits.count() / homes.select("shard").distinct().count())
-        return run_visits(queries, targets, homes, visits, *more)
-
-    monkeypatch.setattr(bands, "run_visits", counted)
-    return shares
-
-
 @pytest.mark.parametrize("cells", [ONE_TILE, 12_000])
 def test_approximate_neighbors_keep_their_recall_with_many_popular_books(spark, tile_cells, cells):
     tile_cells(cells)
@@ -205,27 +192,6 @@ def test_approximate_neighbors_keep_their_recall_with_many_popular_books(spark,
     for_each(spark, check, POPULARITY.values())
 
 
-def test_neighbors_are_exact_with_many_popular_books(spark, tile_cells, visit_shares):
-    tile_cells(10_000)
-    vectors = rating_vectors(4000, POPULARITY["zipf"])
-    found = nearest_neighbors(as_vectors(spark, vectors), SIGNED, len(vectors))
-    assert_same_rows(found.drop("shared"), exact_matches(vectors, SIGNED))
-    assert 0 < sum(visit_shares) < len(vectors)
-
-
-def test_a_query_visits_a_falling_share_of_a_growing_catalog(spark, tile_cells, visit_shares):
-    tile_cells(3000)
-    rule, shares, spread = MatchRule(3, skip_self=True), [], np.array([0.9, 0.5] + [0.02] * 150)
-    for count in (700, 2800):
-        vectors = bf.unit(np.abs(random_vectors(count, spread)) * (1 - np.log(spread)))
-        targets = as_vectors(spark, vectors)
-        found = best_matches(targets.as_queries(), targets, rule)
-        assert_same_rows(found.drop("shared"), exact_matches(vectors, rule))
-        shares.append(sum(visit_shares) / count)
-        visit_shares.clear()
-    assert shares[1] < shares[0] / 2 < 0.25
-
-
 @pytest.mark.parametrize("readers", [300, 3000])
 def test_strong_book_pairs_are_found_among_heavy_readers(spark, tmp_path, readers):
     chance = np.random.default_rng(readers)
