@@ -13,41 +13,6 @@ from shelfrank.sources.scratch import stage
 _STEPS_PER_PASS = 8
 
 
-def k_core(pairs: DataFrame, k: int) -> DataFrame:
-    """The largest set of the pairs in which every user and every book has at least ``k``.
-
-    A pass rewrites the degrees and scans the pairs for the nodes that have newly dropped out. The pairs
-    are rewritten whenever a quarter of them has gone. A node is a row with one of the two ids, the other
-    being null.
-    """
-
-    def among(rows: DataFrame, kept: DataFrame) -> DataFrame:
-        core = rows.join(kept.select("user_id"), "user_id", "left_semi")
-        return core.join(kept.select("book_id"), "book_id", "left_semi").select(*rows.columns)
-
-    ends = stack(pairs.select(side) for side in PAIR)
-    nodes, stored = stage(ends.groupBy(*PAIR).agg(F.count("*").alias("degree"))), None
-    while True:
-        weak_nodes, degrees = nodes.selectExpr(f"count_if(degree < {int(k)})", "sum(degree)").first()
-        if not weak_nodes:
-            return among(pairs, nodes)
-        stored = stored or degrees
-        if degrees < 0.75 * stored:
-            pairs, stored = stage(among(pairs, nodes)), degrees
-        weak = nodes.where(f"degree < {int(k)}")
-        losses = [
-            pairs.join(weak.select(side), side, "left_semi").selectExpr(other, "-1L AS degree")
-            for side, other in (PAIR, PAIR[::-1])
-        ]
-        strong = nodes.where(f"degree >= {int(k)}").withColumn("is_in", F.lit(True))
-        nodes = stage(
-            stack([strong, *losses])
-            .groupBy(*PAIR)
-            .agg(F.sum("degree").alias("degree"), F.max("is_in").alias("is_in"))
-            .where("is_in")
-        )
-
-
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``kind, node_id, component_id`` of each user and book; a component's id is its lowest book id.
 
@@ -75,7 +40,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     found = None
     while not edges.isEmpty():
-        roots = _roots(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
+        roots = forest_roots(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
         merged = relabel(relabel(edges, "high", roots), "low", roots).where("high != low")
         edges = stage(
             merged.selectExpr("greatest(high, low) AS high", "least(high, low) AS low").distinct()
@@ -91,7 +56,7 @@ def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_id", column)).select(*rows.columns)
 
 
-def _roots(parents: DataFrame) -> DataFrame:
+def forest_roots(parents: DataFrame) -> DataFrame:
     """Point every ``node`` of a forest at its ``root``, tripling the distance covered per pass."""
     parents = stage(parents)
     while not parents.join(parents.selectExpr("node AS root"), "root", "left_semi").isEmpty():

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.models.collaborative import NEIGHBORS
 from shelfrank.operators.cleaning import MIN_RATINGS
-from shelfrank.operators.graph import connected_components, k_core, random_walk_shares
+from shelfrank.operators.cores import k_core
+from shelfrank.operators.graph import connected_components, random_walk_shares
 from shelfrank.operators.similarity import normalize_rows
 from shelfrank.plans.inputs import Inputs
 from shelfrank.search.kernels.cosine import MatchRule
