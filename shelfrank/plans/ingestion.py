@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scores import is_valid_rating
+from shelfrank.functions.scores import finite, is_valid_rating
 from shelfrank.operators.catalog import link_to_books
 from shelfrank.session import concurrently
+from shelfrank.sources import files
 from shelfrank.sources.exports import write_json
 from shelfrank.sources.rating_files import (
     STANDARD_COLUMNS,
@@ -20,7 +21,9 @@ from shelfrank.sources.rating_files import (
     parse_lines,
     read_lines,
 )
+from shelfrank.sources.schemas import REVIEW_FILE_MARK, REVIEW_HEADERS
 from shelfrank.sources.scratch import stage
+from shelfrank.sources.split_csv import read_header, read_quoted_csv
 from shelfrank.sources.tables import read_table, table_path
 from shelfrank.sources.versions import VersionedFolder
 
@@ -93,3 +96,24 @@ def rating_file_audit(spark: SparkSession, data_dir: str, *, files_dir: str | No
     """For each delivered file: whether it loads, how it names books, and how many lines are bad."""
     lines = _lines(spark, data_dir, files_dir)
     return audit_files(lines, file_layouts(lines))
+
+
+def ingest_review_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Load a shop's review export, one CSV file of any size, into a standard ratings table keyed by title.
+
+    ``data_dir`` is the file itself, or a folder that has it as Books_rating.csv. Its columns are found by the
+    header, and quoted fields may hold line breaks. Every record gives a row; empty fields and scores that
+    are no number are null, and nothing else is cleaned. Publishes ``ratings.parquet``, so that any
+    recommender can be fitted on ``output_dir``.
+    """
+    path = f"{data_dir}/{REVIEW_FILE_MARK}" if files.is_folder(spark, data_dir) else data_dir
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no review export at {path}")
+    header = read_header(spark, path)
+    if missing := [f"{column} ({name})" for column, name in REVIEW_HEADERS.items() if name not in header]:
+        raise ValueError(f"The review export {path} has no {' or '.join(missing)} column")
+    records = read_quoted_csv(spark, path, REVIEW_HEADERS.values()).select(*REVIEW_HEADERS.values())
+    ratings = records.toDF(*REVIEW_HEADERS).withColumn("rating", finite(F.col("rating").try_cast("double")))
+    with VersionedFolder(spark, output_dir).publish() as folder:
+        ratings.write.parquet(f"{folder}/ratings.parquet")
+    return spark.read.schema(ratings.schema).parquet(f"{folder}/ratings.parquet")

@@ -26,6 +26,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(located)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names directly inside a folder; none if it does not exist."""
     system, located = _locate(spark, folder)

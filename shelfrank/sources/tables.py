@@ -11,6 +11,7 @@ from shelfrank.sources import files
 from shelfrank.sources.formats import ID_COLUMNS, InputFormat
 from shelfrank.sources.schemas import LAYOUTS, RATING_HEADERS, REVIEW_HEADERS, Layout
 from shelfrank.sources.scratch import stage
+from shelfrank.sources.split_csv import read_header, read_quoted_csv
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         warnings.warn(f"No {name} table in {data_dir}; going on without it", stacklevel=2)
         return empty_table(spark, layout.ddl)
     is_csv, stated = path.endswith(".csv"), InputFormat.of(spark, data_dir)
-    found = _read_csv_as_text(spark, path, layout) if is_csv else spark.read.parquet(path)
+    found = _read_csv_as_text(spark, path, name) if is_csv else spark.read.parquet(path)
     text_ids = set(stated.text_ids if is_csv else ID_COLUMNS)
     if name == "ratings":
         if set(REVIEW_HEADERS.values()) <= set(found.columns):
@@ -66,9 +67,16 @@ def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(f"struct<{ddl}>").alias("row")).select("row.*")
 
 
-def _read_csv_as_text(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    may_break_lines = "string" in layout.columns.values()
-    return spark.read.csv(path, header=True, escape='"', multiLine=may_break_lines)
+def _read_csv_as_text(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Only text can hold line breaks. A file with nothing but numbers and ids is simply split by line."""
+    plain = {column for column, kind in LAYOUTS[name].columns.items() if kind != "string"}
+    wanted = None
+    if name == "ratings":
+        wanted = plain.union(*RATING_HEADERS.values())
+        plain = wanted - set(RATING_HEADERS["title"])
+    if set(read_header(spark, path)) <= plain:
+        return spark.read.csv(path, header=True, escape='"')
+    return read_quoted_csv(spark, path, wanted)
 
 
 def _conform(found: DataFrame, layout: Layout, name: str) -> DataFrame:

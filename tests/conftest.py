@@ -6,7 +6,7 @@ from shelfrank.search.tiles import TILE_CELLS_SETTING
 from shelfrank.session import build_session
 from shelfrank.sources.scratch import scratch_scope
 from tests.expected import Expected
-from tests.small_site import odd_tables, write_site
+from tests.small_site import odd_tables, write_review_export, write_site
 
 pytest.register_assert_rewrite("tests.helpers", "tests.quality")
 
@@ -40,14 +40,16 @@ def spark(session):
 def tile_cells(spark, monkeypatch):
     """Call it with a small number to make small inputs take the paths meant for large ones."""
     monkeypatch.setattr("shelfrank.search.neighbors._MAX_COPIED_SHARDS", 1)
-    monkeypatch.setattr("shelfrank.search.bands._MAX_GRID_SHARDS", 1)
+    monkeypatch.setattr("shelfrank.search.terms._MAX_COPIED_SHARDS", 1)
     yield lambda cells: spark.conf.set(TILE_CELLS_SETTING, str(cells))
     spark.conf.unset(TILE_CELLS_SETTING)
 
 
 @pytest.fixture(scope="session")
 def odd_site(tmp_path_factory):
-    return Expected(write_site(tmp_path_factory.mktemp("site"), **odd_tables()))
+    folder, tables = tmp_path_factory.mktemp("site"), odd_tables()
+    write_review_export(folder, tables["reviews"])
+    return Expected(write_site(folder, **tables))
 
 
 @pytest.fixture(scope="session")

@@ -40,9 +40,9 @@ def _fields(line):
 class Expected:
     """Each public method without arguments is named after a job and returns its rows."""
 
-    def __init__(self, data_dir):
+    def __init__(self, data_dir, more_ratings=(), edits=()):
         self.data_dir = data_dir
-        self.rating_rows = self.rows("ratings", "user_id", "book_id", "rating")
+        self.rating_rows = [*self.rows("ratings", "user_id", "book_id", "rating"), *more_ratings]
         self.pairs = bf.pairs_of(self.rating_rows)
         self.train, self.test = bf.holdout(self.pairs)
         self.relevant = bf.histories({pair: r for pair, r in self.test.items() if r >= 3})
@@ -52,7 +52,7 @@ class Expected:
         names = dict(self.rows("tag_names", "tag_id", "tag_name"))
         given = self.rows("book_tags", "source_book_id", "tag_id")
         self.tags = bf.grouped((b, names[t]) for b, t in given if b is not None and names.get(t))
-        self.books = {book["book_id"]: self._tagged(book) for book in self._records("books")}
+        self.books = {book["book_id"]: self._tagged(book) for book in [*self._records("books"), *edits]}
 
     def rows(self, table, *columns):
         return [tuple(record[name] for name in columns) for record in self._records(table)]
@@ -162,6 +162,12 @@ class Expected:
             rows.append((name, line, user, book, rating, link, bool(bf.pairs_of([(user, book, rating)]))))
         return rows
 
+    def ingest_review_export(self):
+        reviews = self.rows("reviews", "reviewer_id", "title", "score")
+        return [
+            (u or None, t or None, r if r is not None and math.isfinite(r) else None) for u, t, r in reviews
+        ]
+
     def rating_file_audit(self):
         rows = []
         for name, (places, lines, accepted) in self._files.items():
@@ -485,6 +491,48 @@ class Expected:
     def serve_book_lookups(self):
         return [self.book_lookup(book) for (book,) in set(self.rows("shown_books", "book_id"))]
 
+    def serve_users(self):
+        stars = bf.grouped((row[0], row[2]) for row in self.rating_rows if bf.pairs_of([row]))
+        similar = bf.grouped(
+            (u, (other, s)) for u, other, _, s in self.served["CF User-User"].neighbor_rows()
+        )
+        kinds = {20: "power_user", 10: "active", 1: "casual"}
+        return [
+            (
+                u,
+                f"User {u}",
+                len(r),
+                fmean(r),
+                next(kinds[n] for n in kinds if len(r) >= n),
+                similar.get(u, []),
+            )
+            for u, r in stars.items()
+        ]
+
+    def serve_metrics(self):
+        winners = [(metric, winner) for metric, _, winner, _ in self.metric_leaderboard()]
+        return [
+            (name, metric, value, name == winner)
+            for name, *values in self.precompute_serving_store()
+            for (metric, winner), value in zip(winners, values)
+        ]
+
+    @cached_property
+    def after_feeds(self):
+        """The site with the valid updates as further ratings, and the latest edit of each book."""
+        edits = sorted(self._records("book_updates"), key=lambda e: (e["changed_at"], e["change_id"]))
+        return Expected(self.data_dir, [update[:3] for update in self._valid_updates], edits)
+
+    def refresh_serving_store(self):
+        now, users = self.after_feeds, {user for user, _ in self.after_feeds.pairs}
+        before, after = (
+            _ranked(users, lambda u: site.served["Hybrid"].recommend(u, 10)) for site in (self, now)
+        )
+        ranks = {(user, book): rank for user, rank, book, *_ in before}
+        return [
+            (u, rank, b, *now._shown(b, "title"), r, c, ranks.get((u, b))) for u, rank, b, r, c, *_ in after
+        ]
+
     def serve_cold_start(self):
         why = "Popular book — highly rated by many readers"
         return [

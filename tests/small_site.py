@@ -1,5 +1,6 @@
 """A small rating site full of odd rows. All names, texts and broken lines are made up for the tests."""
 
+import csv
 import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -74,6 +75,15 @@ def write_site(folder, **tables):
     return str(folder)
 
 
+def write_review_export(folder, reviews):
+    """The reviews as a shop's export, with texts in which a line looks like a record."""
+    with open(f"{folder}/Books_rating.csv", "w", encoding="utf-8", newline="") as file:
+        records = [
+            (code, title, 'Fine.\n"7,Fake,R1,5.0', user, score) for user, code, title, score in reviews
+        ]
+        csv.writer(file).writerows([("Id", "Title", "review/text", "User_id", "review/score"), *records])
+
+
 def odd_tables(seed=7):
     """Rows of every table: a bestseller, a reader of everything, twins, an island and dirt."""
     chance = random.Random(seed)
