@@ -9,6 +9,7 @@ from shelfrank.functions.dates import utc_month
 from shelfrank.functions.scores import MAX_STARS, MIN_STARS, finite, spread
 from shelfrank.operators.cleaning import PAIR, valid_ratings
 from shelfrank.operators.combining import side_by_side, stack
+from shelfrank.sources.scratch import stage
 
 
 class QualityRule(NamedTuple):
@@ -74,53 +75,94 @@ def rating_stats(ratings: DataFrame, key: str, partner: str) -> DataFrame:
     )
 
 
-def _activity(ratings: DataFrame, side: str) -> DataFrame:
-    """Summary of the per-user or per-book counts and means.
+def _summaries(ratings: DataFrame) -> DataFrame:
+    """From one scan, a row for each ``scope`` of 'user', 'book' and 'cell', and one per value of 'stars'.
 
     The exact median keeps one counter per distinct count, and n rows allow only about sqrt(2n).
     """
-    each = (
-        ratings.where(f"{side}_id IS NOT NULL")
-        .groupBy(f"{side}_id")
-        .agg(F.count("rating").alias("n"), F.avg("rating").alias("mean"))
+    rows = _with_finite_stars(ratings).selectExpr(
+        "*", "rating AS stars", "isnotnull(user_id) AND isnotnull(book_id) AND isnotnull(rating) AS is_whole"
     )
-    return each.agg(
-        F.count("*").alias(f"unique_{side}s"),
-        F.avg("n").alias(f"{side}_count_mean"),
-        F.median("n").alias(f"{side}_count_median"),
-        spread("n").alias(f"{side}_count_std"),
-        F.min("n").alias(f"{side}_count_min"),
-        F.max("n").alias(f"{side}_count_max"),
-        F.avg("mean").alias(f"{side}_avg_mean"),
-        spread("mean").alias(f"{side}_avg_std"),
+    scope = """CASE WHEN grouping(stars) = 0 THEN 'stars' WHEN grouping(book_id) = 1 THEN 'user'
+                    WHEN grouping(user_id) = 1 THEN 'book' ELSE 'cell' END AS scope"""
+    groups = rows.groupingSets([["user_id"], ["book_id"], PAIR, ["stars"]], *PAIR, "stars").agg(
+        F.expr(scope),
+        F.count("*").alias("rows"),
+        F.count("rating").alias("n"),
+        F.avg("rating").alias("mean"),
+        F.max("is_whole").alias("in_matrix"),
     )
+    named = groups.where("scope = 'stars' OR user_id IS NOT NULL OR book_id IS NOT NULL")
+    return named.groupBy("scope", "stars").agg(
+        F.sum("rows").alias("rows"),
+        F.count("*").alias("members"),
+        F.count_if("in_matrix").alias("in_matrix"),
+        F.expr("count_if(in_matrix AND mean != 0) AS non_zero"),
+        F.avg("n").alias("count_mean"),
+        F.median("n").alias("count_median"),
+        spread("n").alias("count_std"),
+        F.min("n").alias("count_min"),
+        F.max("n").alias("count_max"),
+        F.avg("mean").alias("avg_mean"),
+        spread("mean").alias("avg_std"),
+    )
+
+
+def _of(scope: str, measure: str) -> str:
+    return f"max({measure}) FILTER (WHERE scope = '{scope}')"
 
 
-def _sparsity(ratings: DataFrame) -> DataFrame:
-    cells = ratings.dropna().groupBy(*PAIR).agg(F.avg("rating").alias("mean"))
-    return cells.selectExpr(
-        "count_if(mean != 0) AS non_zero_cells",
-        "1 - try_divide(count_if(mean != 0), "
-        "double(count(DISTINCT user_id)) * count(DISTINCT book_id)) AS sparsity",
+def _shape(summaries: DataFrame) -> DataFrame:
+    counts = summaries.selectExpr(
+        *(f"coalesce({_of(side, 'in_matrix')}, 0) AS {side}_count" for side in ("user", "book")),
+        f"coalesce({_of('cell', 'non_zero')}, 0) AS non_zero_cells",
     )
+    return counts.selectExpr(
+        "user_count",
+        "book_count",
+        "try_multiply(user_count, book_count) AS total_cells",
+        "non_zero_cells",
+        "try_divide(non_zero_cells, double(user_count) * book_count) AS density",
+        "1 - density AS sparsity",
+    )
+
+
+def matrix_shape(ratings: DataFrame) -> DataFrame:
+    """One row on the user-by-book matrix of the rows that have both ids and finite stars.
+
+    A cell holds the mean of its rows, and counts as empty where that is 0. Without a cell, ``density`` and
+    ``sparsity`` are null; so is ``total_cells`` where it would not fit 64 bits.
+    """
+    return _shape(_summaries(ratings))
 
 
 def profile(ratings: DataFrame) -> DataFrame:
     """One wide row: size, star distribution, sparsity, and activity per user and per book."""
-    rows = _with_finite_stars(ratings)
-    size = rows.agg(
-        F.count("*").alias("total_ratings"),
-        F.avg("rating").alias("rating_mean"),
-        spread("rating").alias("rating_std"),
+    summaries = stage(_summaries(ratings))
+    counts = summaries.where("stars IS NOT NULL").selectExpr("stars AS rating", "rows AS rating_count")
+    overall = counts.selectExpr(
+        "struct(sum(rating_count) AS n, sum(rating * rating_count) AS total)"
+    ).scalar()
+    shares = counts.withColumn("overall", overall).selectExpr(
+        "*", "rating_count / overall.n AS share", "overall.total / overall.n AS mean"
+    )
+    squares = "if(count(*) > 1, sum(rating_count * pow(rating - mean, 2)), 0)"
+    stars = shares.agg(
+        F.max("mean").alias("rating_mean"),
+        F.expr(f"sqrt(try_divide({squares}, sum(rating_count) - 1)) AS rating_std"),
         F.min("rating").alias("rating_min"),
         F.max("rating").alias("rating_max"),
-    )
-    stars = _star_counts(ratings).agg(
         _most_common().alias("rating_mode"),
         F.expr("-sum(share * log2(share + 1e-10)) AS rating_entropy"),
         F.max("share").alias("mode_share"),
     )
-    wide = side_by_side(size, stars, _sparsity(rows), _activity(rows, "user"), _activity(rows, "book"))
+    measures = [name for name in summaries.columns if name.startswith(("count_", "avg_"))]
+    activity = summaries.selectExpr(
+        "coalesce(sum(rows) FILTER (WHERE scope = 'stars'), 0) AS total_ratings",
+        *(f"coalesce({_of(side, 'members')}, 0) AS unique_{side}s" for side in ("user", "book")),
+        *(f"{_of(side, name)} AS {side}_{name}" for side in ("user", "book") for name in measures),
+    )
+    wide = side_by_side(stars, _shape(summaries).select("non_zero_cells", "sparsity"), activity)
     leading = ["total_ratings", "unique_users", "unique_books"]
     return wide.select(
         *leading,

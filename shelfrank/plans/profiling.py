@@ -10,6 +10,7 @@ from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.combining import stack
 from shelfrank.operators.profiling import (
     QUALITY_RULES,
+    matrix_shape,
     monthly_size_estimates,
     profile,
     quality_checks,
@@ -46,6 +47,15 @@ def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def matrix_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape, cells and density of the user-by-book matrix of the ratings and of the reviews, uncleaned."""
+    inputs = Inputs(spark, data_dir)
+    sources = {"ratings": inputs.ratings, "reviews": inputs.review_ratings}
+    return stack(
+        matrix_shape(rows).select(F.lit(source).alias("source"), "*") for source, rows in sources.items()
+    )
+
+
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each star value occurs, valid or not."""
     return star_distribution(Inputs(spark, data_dir).ratings)
