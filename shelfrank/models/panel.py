@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from shelfrank.models.base import LIST_COLUMNS, Component, Recommender, shorten
 from shelfrank.models.hybrid import DEPTH_FACTOR, HybridModel
-from shelfrank.models.lists import CandidateTable
 from shelfrank.operators.combining import stack
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import stage
 
 Panel = Mapping[str, Recommender]
-ReadyLists = Mapping[Component, CandidateTable]
+
+# Gives, for some users, each part's candidates at a sufficient depth.
+ReadyLists = Callable[[DataFrame], Mapping[Component, DataFrame]]
 
 
 def _depths(panel: Panel) -> dict[Component, int]:
@@ -60,7 +61,7 @@ def predict_all(panel: Panel, pairs: DataFrame) -> DataFrame:
 def recommend_all(panel: Panel, users: DataFrame, n: int, ready: ReadyLists | None = None) -> DataFrame:
     """Each ``recommender``'s list for each of the users, from the parts' ``ready`` lists if given."""
     if ready:
-        parts = {part: ready[part].candidates(users, depth * n) for part, depth in _depths(panel).items()}
+        parts = ready(users)
     else:
         parts = _run_parts(panel, users, lambda part, depth: part.candidates(users, depth * n))
 

@@ -17,7 +17,7 @@ from shelfrank.functions.scores import (
     best_first,
     without_nan,
 )
-from shelfrank.operators.cleaning import valid_ratings
+from shelfrank.operators.cleaning import single_sums, valid_ratings
 from shelfrank.operators.combining import stack
 from shelfrank.operators.ranking import top_n
 from shelfrank.sources.scratch import stage
@@ -148,10 +148,12 @@ def published_books(catalog: Catalog, ratings: DataFrame) -> DataFrame:
 
 def published_users(ratings: DataFrame) -> DataFrame:
     """Every user with a valid row: name, number and mean of those rows, and profile type."""
-    totals = (
-        valid_ratings(ratings)
-        .groupBy("user_id")
-        .agg(F.count("*").alias("rating_count"), F.avg("rating").alias("avg_rating"))
+    return users_by_sums(single_sums(ratings))
+
+
+def users_by_sums(sums: DataFrame) -> DataFrame:
+    totals = sums.groupBy("user_id").agg(
+        F.sum("rows").alias("rating_count"), F.expr("sum(total) / sum(rows) AS avg_rating")
     )
     return totals.select(
         "user_id",

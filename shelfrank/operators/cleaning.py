@@ -29,6 +29,20 @@ def rating_pairs(ratings: DataFrame, *, with_time: bool = False) -> DataFrame:
     return valid_ratings(ratings).groupBy(*PAIR).agg(*measures)
 
 
+def single_sums(ratings: DataFrame) -> DataFrame:
+    """Each valid row as a ``total`` over 1 of ``rows``. Unlike means, such sums can take further rows."""
+    return valid_ratings(ratings).selectExpr(*PAIR, "rating AS total", "1L AS rows")
+
+
+def add_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*PAIR).agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"))
+
+
+def pairs_by_sums(sums: DataFrame) -> DataFrame:
+    """``rating_pairs`` from sums that are added up."""
+    return sums.selectExpr(*PAIR, "total / rows AS rating")
+
+
 def keep_frequent(rows: DataFrame, key: str, minimum: int) -> DataFrame:
     """Rows whose key is not null and occurs at least ``minimum`` times."""
     keyed = rows.where(f"{key} IS NOT NULL")

@@ -4,7 +4,7 @@ Every row keeps the version that it came from, and the highest version wins. Mer
 the same table whatever the order of the changes and however often they are applied.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +27,10 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str], *flags:
     return winners.select(*keys, "winner.*", *flags)
 
 
-def merge_into(
-    stored: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    resolve: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Let ``resolve`` reduce the changes and the stored rows of their keys; other rows pass through."""
-    changed = changes.select(*keys).distinct()
-    contested = stack([stored.join(changed, list(keys), "left_semi"), changes])
-    return stack([stored.join(changed, list(keys), "left_anti"), resolve(contested)])
+def unapplied_updates(updates: DataFrame, applied: DataFrame) -> DataFrame:
+    """Once each, the valid updates whose ``update_id`` is not among the ``applied``."""
+    offered = valid_ratings(updates).select("update_id", *PAIR, "rating").distinct()
+    return offered.join(applied, "update_id", "left_anti")
 
 
 def current_ratings(history: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables of a job, and what several jobs derive from them in the same way."""
 
 import logging
+from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.ml.feature import StopWordsRemover
@@ -25,15 +26,19 @@ class Inputs:
     """Reads each table when a job first asks for it.
 
     ``data_dir`` may also be the output folder of an earlier job, whose current version is then read.
+    Tables that are ``given`` take the place of the folder's own.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, data_dir: str, given: Mapping[str, DataFrame] | None = None):
+        self.spark, self._given = spark, given or {}
         published = VersionedFolder(spark, data_dir)
         self.data_dir = published.current() if published.versions() else data_dir
 
+    def has(self, name: str) -> bool:
+        return name in self._given or table_path(self.spark, self.data_dir, name) is not None
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return self._given[name] if name in self._given else read_table(self.spark, self.data_dir, name)
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -56,7 +61,7 @@ class Inputs:
     @cached_property
     def stop_words(self) -> DataFrame:
         """The table of that name or, without one, Spark's English list."""
-        if table_path(self.spark, self.data_dir, "stop_words"):
+        if self.has("stop_words"):
             return self.table("stop_words")
         words = StopWordsRemover.loadDefaultStopWords("english")
         return self.spark.range(1).select(F.explode(F.lit(words)).alias("word"))
@@ -69,7 +74,7 @@ class Inputs:
     @cached_property
     def rated_catalog(self) -> Catalog:
         """The ``keyed_catalog``, or one made from the ratings if there is no table of books."""
-        if table_path(self.spark, self.data_dir, "books") is None:
+        if not self.has("books"):
             return Catalog.from_ratings(valid_ratings(self.ratings))
         return self.keyed_catalog
 

@@ -7,8 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfrank.session import concurrently
+from shelfrank.session import concurrently, tasks_for
 from shelfrank.sources import files
+from shelfrank.sources.buckets import BucketedTable
+from shelfrank.sources.exports import write_json
 
 
 def save_bundle(
@@ -36,6 +38,30 @@ def load_bundle(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame],
     return tables, manifest["settings"]
 
 
+def save_keyed(folder: str, rows: DataFrame, key: str, size: int) -> BucketedTable:
+    """Save a table of about ``size`` rows for lookups by a key, in buckets of a task's size."""
+    spark, table = rows.sparkSession, BucketedTable(rows.sparkSession, folder, rows.schema, [key])
+    table.append(rows, tasks_for(spark, size))
+    files.create(spark, f"{folder}/_layout", json.dumps({"key": key, "schema": rows.schema.jsonValue()}))
+    return table
+
+
+def load_keyed(spark: SparkSession, folder: str) -> BucketedTable:
+    layout = files.read_json(spark, stored_part(spark, f"{folder}/_layout"))
+    return BucketedTable(spark, folder, StructType.fromJson(layout["schema"]), [layout["key"]])
+
+
+def save_report(folder: str, rows: DataFrame, decimals: Mapping[str, int] | None = None) -> None:
+    """Save a table as JSON, with its schema beside it so that reading it back guesses nothing."""
+    write_json(rows, folder, decimals)
+    files.create(rows.sparkSession, f"{folder}/_layout", json.dumps({"schema": rows.schema.jsonValue()}))
+
+
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    layout = files.read_json(spark, stored_part(spark, f"{folder}/_layout"))
+    return spark.read.json(folder, StructType.fromJson(layout["schema"]), mode="FAILFAST")
+
+
 def stored_part(spark: SparkSession, path: str) -> str:
     """The path, after checking that it exists."""
     if not files.exists(spark, path):

@@ -1,7 +1,10 @@
 """Comparing rows, and running the SQL statements of what jobs return."""
 
+import contextlib
+import io
 import json
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -66,6 +69,17 @@ def run_sql(name, data_dir):
         return database.sql(SQL_FILES[name].read_text("utf-8")).to_arrow_table()
 
 
+def buckets_read(frame):
+    """For each scan of a bucketed table in the plan, how many buckets its partition filter lets through."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    scans = [part for part in plan.getvalue().split("\n\n") if "Location:" in part and "bucket_of_" in part]
+    filters = [
+        re.search(r"PartitionFilters: .*bucket_of_\S+ (?:= |IN \(|INSET )([-\d, ]+)", scan) for scan in scans
+    ]
+    return [len(found[1].split(",")) if found else math.inf for found in filters]
+
+
 def json_records(folder):
     parts = (path.read_bytes() for path in Path(folder).glob("*.json"))
     return [json.loads(line) for part in parts for line in part.splitlines()]

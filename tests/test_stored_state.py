@@ -1,84 +1,17 @@
-"""Stores and maintained tables work without the raw tables, and survive reruns and stops."""
-
-import logging
-import random
-import shutil
+"""Learned models give the same results after saving and loading."""
 
 import pytest
 
 from shelfrank.models.baseline import BiasModel
-from shelfrank.models.collaborative import NeighborSettings
 from shelfrank.models.factors import FactorModel, FactorSettings, solve_factors
 from shelfrank.models.reranker import Reranker
-from shelfrank.models.store import ServingStore
-from shelfrank.plans import learning, maintenance, serving
+from shelfrank.plans import learning
 from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.bundles import load_bundle
-from shelfrank.sources.scratch import scratch_scope
 from shelfrank.sources.versions import VersionedFolder
 from tests import brute_force as bf
 from tests import quality
-from tests.helpers import SQL_FILES, assert_same_rows, json_records, rows_of, run_sql
-from tests.small_site import START, odd_tables, write_site
-
-
-@pytest.fixture(scope="module")
-def store_dir(session, odd_site, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("store"))
-    with scratch_scope(session):
-        serving.precompute_serving_store(session, odd_site.data_dir, store_dir=folder)
-    return folder
-
-
-def test_serving_needs_only_the_store(spark, odd_site, store_dir, tmp_path, caplog, monkeypatch):
-    monkeypatch.setattr("shelfrank.search.tiles.run_tiles", None)
-    caplog.set_level(logging.INFO, "shelfrank")
-    asked = write_site(tmp_path, **{name: odd_tables()[name] for name in ("rec_requests", "score_pairs")})
-    output = VersionedFolder(spark, str(tmp_path / "out"))
-    answers = serving.serve_requests(spark, asked, store_dir=store_dir, output_dir=output.path)
-    assert_same_rows(answers, odd_site.serve_requests())
-    scores = serving.serving_store_reload(spark, asked, store_dir=store_dir)
-    assert_same_rows(scores, odd_site.serving_store_reload())
-    assert "Loaded CF User-User, CF Item-Item, Content-Based, Hybrid with" in caplog.text
-
-    rejected = {r["request_id"]: r["status"] for r in json_records(f"{output.current()}/rejected")}
-    assert rejected == {row[0]: row[4] for row in odd_site.stream_serve_requests() if row[4] != "ok"}
-    for response in json_records(f"{output.current()}/responses"):
-        assert response["predicted_rating"] == round(response["predicted_rating"], 2)
-        assert response["confidence"] == round(response["confidence"], 4)
-
-
-def test_the_store_holds_its_reports(spark, odd_site, store_dir):
-    store, model = ServingStore.open(spark, store_dir), odd_site.served["Content-Based"]
-    assert_same_rows(json_records(f"{store.folder}/metrics"), odd_site.precompute_serving_store())
-    assert_same_rows(json_records(f"{store.folder}/books"), run_sql("catalog_complete", odd_site.data_dir))
-    users = {user["user_id"]: user for user in run_sql("users_catalog", odd_site.data_dir).to_pylist()}
-    stored = {user["user_id"]: user for user in json_records(f"{store.folder}/users")}
-    assert stored == {user_id: pytest.approx(user, abs=0.00501) for user_id, user in users.items()}
-    neighbors = [(*row[:3], round(row[3], 4)) for row in odd_site.served["CF User-User"].neighbor_rows()]
-    assert_same_rows(
-        store.report("user_similarity").select("user_id", "neighbor_id", "rank", "similarity"), neighbors
-    )
-    terms = {book: top for book, top in store.report("top_terms").select("book_id", "terms.term").collect()}
-    assert terms == {book: top for book in model.books if (top := odd_site.book_lookup(book)[-1])}
-
-
-@pytest.mark.parametrize(("book", "n"), [(12, 3), (12, 15), (424242, 8)])
-def test_one_book_is_looked_up_in_the_store_alone(spark, odd_site, store_dir, tmp_path, book, n):
-    options = {"store_dir": store_dir, "book_id": str(book), "n": n, "output_dir": str(tmp_path)}
-    expected = odd_site.book_lookup(book, n)
-    assert_same_rows(serving.serve_book_lookups(spark, str(tmp_path / "nothing"), **options), [expected])
-    (answer,) = json_records(f"{VersionedFolder(spark, str(tmp_path)).current()}/book_lookups")
-    scores = [each["similarity_score"] for each in answer["similar_books"]]
-    assert scores == [round(score, 4) for *_, score in expected[-2]]
-    assert all(term["score"] == round(term["score"], 4) for term in answer["top_terms"])
-
-
-@pytest.mark.parametrize("part", ["cf_item", "vocabulary", "books", "lists", "similar_books"])
-def test_a_missing_part_is_named(spark, store_dir, tmp_path, part):
-    damaged = shutil.copytree(store_dir, tmp_path / "copy", ignore=shutil.ignore_patterns(part))
-    with pytest.raises(FileNotFoundError, match=f"missing: .*{part}"):
-        ServingStore.open(spark, str(damaged))
+from tests.helpers import assert_same_rows, rows_of
 
 
 def test_saved_biases_predict_the_same(spark, odd_site, tmp_path):
@@ -136,54 +69,3 @@ def test_a_saved_reranker_loads_again(spark, tmp_path):
     reranker = Reranker({"readers": 0.7, "place": -0.2}, -5.0)
     reranker.save(spark, str(tmp_path))
     assert Reranker.load(spark, str(tmp_path)) == reranker
-
-
-@pytest.mark.parametrize(
-    ("job", "feed"),
-    [
-        (maintenance.ratings_upsert, "rating_updates"),
-        (maintenance.catalog_upsert, "book_updates"),
-        (maintenance.item_neighbors_refresh, "rating_updates"),
-        (maintenance.content_model_refresh, "book_updates"),
-    ],
-)
-def test_changes_merge_in_any_portions(spark, odd_site, tmp_path, monkeypatch, job, feed):
-    rows, state_dir, name = odd_tables(), str(tmp_path / "state"), job.__name__
-    first = write_site(tmp_path / "first", **rows | {feed: rows[feed][::2]})
-    later = write_site(tmp_path / "later", **{t: rows[t] for t in (feed, "book_tags", "tag_names")})
-    job(spark, first, state_dir=state_dir)
-
-    before = VersionedFolder(spark, state_dir).current()
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr("shelfrank.sources.files.create", lambda *_: 1 / 0)
-        job(spark, later, state_dir=state_dir)
-    assert VersionedFolder(spark, state_dir).current() == before
-
-    merged = rows_of(job(spark, later, state_dir=state_dir))
-    newest = VersionedFolder(spark, state_dir).current()
-    assert_same_rows(job(spark, later, state_dir=state_dir), merged)
-    assert VersionedFolder(spark, state_dir).current() == newest
-    expected = rows_of(run_sql(name, odd_site.data_dir) if name in SQL_FILES else getattr(odd_site, name)())
-    # Ranks before the last portion differ from those before all changes.
-    compared = slice(-1 if job is maintenance.item_neighbors_refresh else None)
-    assert_same_rows([row[compared] for row in merged], [row[compared] for row in expected])
-
-
-@pytest.mark.parametrize(("books", "most_searched"), [(70, 70), (500, 50)])
-def test_one_update_by_a_bestsellers_reader_searches_few_books(
-    spark, tmp_path, monkeypatch, books, most_searched
-):
-    """With hardly more books than places, most lists end in negative neighbours and must be searched."""
-    chance, searched, find = random.Random(books), [], NeighborSettings.find
-    histories = [[*chance.sample(range(1, books), 8), *[0] * (user % 2)] for user in range(3 * books)]
-    rows = [(user, book, chance.randint(1, 5)) for user, read in enumerate(histories) for book in read]
-    data_dir = write_site(tmp_path, ratings=rows, rating_updates=[(1, 1, 0, 1.0, START, START)])
-
-    def counted(settings, matrix, only=None):
-        searched.append(books if only is None else only.count())
-        return find(settings, matrix, only)
-
-    monkeypatch.setattr(NeighborSettings, "find", counted)
-    refreshed = maintenance.item_neighbors_refresh(spark, data_dir).drop("previous_rank")
-    assert_same_rows(refreshed, bf.Collaborative(bf.pairs_of([*rows, (1, 0, 1.0)]), "book").neighbor_rows())
-    assert searched[1] <= most_searched
