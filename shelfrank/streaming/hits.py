@@ -1,18 +1,11 @@
 """Matching shown books with the good ratings that follow them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import DAY_MICROS, period_number
 from shelfrank.operators.cleaning import PAIR, valid_ratings
-from shelfrank.operators.combining import stack
 from shelfrank.operators.metrics import RELEVANT_STARS
-from shelfrank.session import concurrently
-from shelfrank.sources.schemas import LAYOUTS
-from shelfrank.sources.scratch import stage
-from shelfrank.sources.state_tables import AppendTable
 from shelfrank.streaming.runner import StreamRun
 
 
@@ -27,55 +20,32 @@ def stream_list_hits(
 ) -> DataFrame:
     """Append each shown entry to the table ``hits`` once its user rates the book well in time.
 
-    This is the live counterpart of precision. Either feed may be ahead by any amount, so what they
-    have brought is kept in tables. Of the ratings, only the first and last time per user, book and
-    window-long period are kept, so that one pair's entries and ratings are never all paired up.
+    This is the live counterpart of precision. Either feed may be ahead by any amount, so the join keeps
+    both sides in the state store. Ratings enter it only as their first and last time per user, book and
+    window-long period, so that one pair's entries and ratings are never all paired up.
     """
-    run = StreamRun(spark, data_dir, work_dir, files_per_batch, poll_seconds)
-    window = window_days * DAY_MICROS
-    entry = LAYOUTS["shown_books"]
-    entries = AppendTable(spark, run.path("entries"), entry.ddl, PAIR)
-    hits = AppendTable(spark, run.path("hits"), entry.ddl, ["entry_id"])
-    spans = AppendTable(
-        spark,
-        run.path("rating_spans"),
-        "user_id bigint, book_id bigint, period bigint, first bigint, last bigint",
-        PAIR,
-    )
-
-    def handle(rows: DataFrame, batch: int) -> None:
-        new_entries = stage(rows.where("entry_id IS NOT NULL").select(*entry.columns).distinct())
-        time = F.unix_micros("rated_at")
-        new_spans = stage(
-            rows.where("entry_id IS NULL")
+    window, time = window_days * DAY_MICROS, F.unix_micros("rated_at")
+    with StreamRun(spark, data_dir, work_dir, files_per_batch, poll_seconds) as run:
+        entries, ratings = run.feed("shown_books"), valid_ratings(run.feed("ratings"))
+        spans = (
+            ratings.where((F.col("rating") >= RELEVANT_STARS) & F.isnotnull("rated_at"))
             .groupBy(*PAIR, period_number("rated_at", window).alias("period"))
             .agg(F.min(time).alias("first"), F.max(time).alias("last"))
         )
-        their_spans = stack([spans.read(batch, new_entries), new_spans])
-        meetings = (new_entries, their_spans), (entries.read(batch, new_spans), new_spans)
-        found = stage(stack(_followed(*sides, window) for sides in meetings).distinct())
-        new_hits = found.join(hits.read(batch, found), "entry_id", "left_anti")
-        writes = {entries: new_entries, spans: new_spans, hits: new_hits}
-        concurrently(spark, *(partial(table.write, batch, new) for table, new in writes.items()))
-
-    liked = valid_ratings(run.feed("ratings")).where(
-        (F.col("rating") >= RELEVANT_STARS) & F.isnotnull("rated_at")
-    )
-    run.each_batch(stack([run.feed("shown_books"), liked.drop("rating")]), handle)
-    return hits.read()
+        spans = run.relay("rating_spans", spans, lambda changed: changed, spans.schema.toDDL())
+        run.append_to_table("hits", _followed(entries, spans, window).dropDuplicates(["entry_id"]))
+    return run.table("hits", entries)
 
 
 def _followed(entries: DataFrame, spans: DataFrame, window: int) -> DataFrame:
-    """Entries with a rating in their window, some twice.
+    """Entries with a rating in their window, some several times.
 
     The window covers the end of the entry's own period and the start of the next, so the last
     rating of the one or the first rating of the other decides.
     """
     own_period, start = period_number("shown_at", window), F.unix_micros("shown_at")
-    probes = entries.withColumn("probe", F.explode(F.array(own_period, own_period + 1)))
-    others = spans.withColumnsRenamed({"user_id": "rater", "book_id": "rated"})
-    same_pair = F.expr("user_id = rater AND book_id = rated AND probe = period")
-    in_time = F.when(F.col("probe") == own_period, F.col("last") >= start).otherwise(
+    probes = entries.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
+    in_time = F.when(F.col("period") == own_period, F.col("last") >= start).otherwise(
         F.col("first") < start + window
     )
-    return probes.join(others, same_pair & in_time, "left_semi").drop("probe")
+    return probes.join(spans, [*PAIR, "period"]).where(in_time).select(entries.columns)

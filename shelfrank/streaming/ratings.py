@@ -4,8 +4,12 @@ None of them sets a watermark: an update counts once, however late it comes or c
 ``StreamRun`` for ``work_dir``, ``files_per_batch`` and ``poll_seconds``.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfrank.functions.dates import DAY_MICROS, utc_date
 from shelfrank.functions.labels import profile_type
@@ -16,12 +20,18 @@ from shelfrank.operators.catalog import published_users
 from shelfrank.operators.cleaning import PAIR, valid_ratings
 from shelfrank.operators.combining import stack
 from shelfrank.operators.profiling import QUALITY_RULES
-from shelfrank.operators.upserts import RATING_VERSION, latest
 from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.scratch import stage
-from shelfrank.sources.state_tables import KeyedTable
 from shelfrank.sources.versions import VersionedFolder
-from shelfrank.streaming.runner import StreamRun
+from shelfrank.streaming.runner import StreamRun, current_rows, numbered
+
+# Stands for a missing time, which counts as the oldest.
+_NO_TIME = -(2**63)
+
+# Ratings are added up in this type, so totals come out the same however the feed is cut into batches.
+_EXACT = "decimal(20, 18)"
+
+_HISTORY_BATCH = -1
 
 
 def _once(updates: DataFrame) -> DataFrame:
@@ -37,7 +47,6 @@ def stream_clean_ratings(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append each update to the table ``clean`` or, with its fault as status, to ``quarantine``."""
-    run = StreamRun(spark, data_dir, work_dir, files_per_batch, poll_seconds)
     status = (
         F.when(without_nan("rating").isNull(), "no_rating")
         .when(~F.col("rating").between(MIN_STARS, MAX_STARS), "out_of_range")
@@ -45,12 +54,45 @@ def stream_clean_ratings(
         .when(F.isnull("user_id"), "no_user")
         .otherwise("accepted")
     )
-    checked = run.feed("rating_updates").drop("received_at").withColumn("status", status)
-    streams = {
-        "clean": _once(checked.where("status = 'accepted'")),
-        "quarantine": _once(checked.where("status != 'accepted'")),
-    }
-    return stack(run.append_to_tables(streams))
+    with StreamRun(spark, data_dir, work_dir, files_per_batch, poll_seconds) as run:
+        checked = run.feed("rating_updates").drop("received_at").withColumn("status", status)
+        run.append_to_table("clean", _once(checked.where("status = 'accepted'")))
+        run.append_to_table("quarantine", _once(checked.where("status != 'accepted'")))
+    return stack(run.table(name, checked) for name in ("clean", "quarantine"))
+
+
+def rating_replacements(updates: DataFrame) -> DataFrame:
+    """From a stream of valid updates, each change of a user's current rating of a book.
+
+    Rows have ``user_id, book_id, rated_at, rating`` and the ``replaced`` rating, null for a first one.
+    The state store holds one small row per user and book. An older or repeated update gives no row.
+    """
+    version = ["time", "update_id", "rating"]
+
+    def keep_latest(
+        pair: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        newest = max(row for rows in batches for row in zip(*(rows[name].tolist() for name in version)))
+        stored = state.getOption
+        if stored is None or newest > stored:
+            state.update(newest)
+            change = *pair, newest[0], newest[2], stored[2] if stored else 0.0
+            yield pd.DataFrame([change], columns=[*PAIR, "time", "rating", "replaced"])
+
+    timed = updates.withColumn("time", F.coalesce(F.unix_micros("rated_at"), F.lit(_NO_TIME)))
+    changes = (
+        timed.select(*PAIR, *version)
+        .groupBy(*PAIR)
+        .applyInPandasWithState(
+            keep_latest,
+            "user_id bigint, book_id bigint, time bigint, rating double, replaced double",
+            "time bigint, update_id bigint, rating double",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+    rated_at = F.timestamp_micros(F.nullif("time", F.lit(_NO_TIME))).alias("rated_at")
+    return changes.select(*PAIR, rated_at, "rating", F.nullifzero("replaced").alias("replaced"))
 
 
 def stream_book_popularity(
@@ -63,50 +105,21 @@ def stream_book_popularity(
 ) -> DataFrame:
     """Keep each book's raters and mean current, where a user's latest rating replaces their earlier.
 
-    A batch moves the totals by the ratings that it replaces, so a bestseller is never recounted.
+    Each row of the table ``replacements`` moves its book's totals, so a bestseller is never recounted.
+    Changed books go to the log ``popularity``.
     """
-    run = StreamRun(spark, data_dir, work_dir, files_per_batch, poll_seconds)
-    current = KeyedTable(
-        spark,
-        run.path("current_ratings"),
-        "user_id bigint, book_id bigint, rated_at timestamp, update_id bigint, rating double",
-        PAIR,
-    )
-    popularity = KeyedTable(
-        spark,
-        run.path("popularity"),
-        "book_id bigint, rating_count bigint, avg_rating double, last_rated_at timestamp, "
-        "total decimal(38, 18)",
-        ["book_id"],
-    )
-    version = F.struct(*RATING_VERSION)
-
-    def handle(updates: DataFrame, batch: int) -> None:
-        stored = current.read(batch, updates.select(*PAIR)).select(*PAIR, version.alias("stored"))
-        winners = stage(
-            latest(updates, PAIR, RATING_VERSION)
-            .join(stored, PAIR, "left")
-            .where(F.isnull("stored") | (version > F.col("stored")))
+    raters, total = "count_if(replaced IS NULL)", f"sum(rating::{_EXACT} - coalesce(replaced, 0)::{_EXACT})"
+    with StreamRun(spark, data_dir, work_dir, files_per_batch, poll_seconds) as run:
+        changes = run.append_to_table(
+            "replacements", rating_replacements(valid_ratings(run.feed("rating_updates")))
         )
-        # Decimal totals come out the same however the feed is cut into batches.
-        moves = winners.selectExpr(
-            "book_id",
-            "if(stored IS NULL, 1L, 0L) AS rating_count",
-            "rating::decimal(20, 18) - coalesce(stored.rating, 0)::decimal(20, 18) AS total",
-            "rated_at AS last_rated_at",
+        totals = changes.groupBy("book_id").agg(
+            F.expr(f"{raters} AS rating_count"),
+            F.expr(f"try_divide(double({total}), {raters}) AS avg_rating"),
+            F.max("rated_at").alias("last_rated_at"),
         )
-        books = stack([popularity.read(batch, winners.select("book_id")), moves]).groupBy("book_id")
-        totals = books.agg(
-            F.sum("rating_count").alias("rating_count"),
-            F.expr("double(sum(total)) / sum(rating_count) AS avg_rating"),
-            F.max("last_rated_at").alias("last_rated_at"),
-            F.sum("total").alias("total"),
-        )
-        current.write(batch, winners)
-        popularity.write(batch, totals)
-
-    run.each_batch(valid_ratings(run.feed("rating_updates")).select(*PAIR, *RATING_VERSION), handle)
-    return popularity.read().drop("total")
+        books = run.log_changes("popularity", totals, ["book_id"])
+    return current_rows(books.read(), books.keys)
 
 
 def stream_user_profiles(
@@ -117,37 +130,38 @@ def stream_user_profiles(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the users catalog current on top of the history, and show who changes profile type."""
+    """Keep the users catalog current on top of the history, and show who changes profile type.
+
+    The log ``users`` starts with the catalog of the history, and each batch adds its changed users.
+    """
     run = StreamRun(spark, data_dir, work_dir, files_per_batch, poll_seconds)
-    users = KeyedTable(
-        spark,
-        run.path("users"),
+    users = run.change_log(
+        "users",
         "user_id bigint, rating_count bigint, avg_rating double, new_ratings bigint, "
         "profile_type string, previous_type string",
         ["user_id"],
     )
     users.start_with(
-        lambda: published_users(Inputs(spark, data_dir).ratings).selectExpr(
+        lambda: numbered(published_users(Inputs(spark, data_dir).ratings), _HISTORY_BATCH).selectExpr(
             "*", "0L AS new_ratings", "profile_type AS previous_type"
         )
     )
 
-    def handle(updates: DataFrame, batch: int) -> None:
-        added = updates.selectExpr(
-            "user_id", "1L AS rating_count", "rating AS avg_rating", "1L AS new_ratings"
-        )
-        changed = stack([users.read(batch, updates.select("user_id")), added]).groupBy("user_id")
-        profiles = changed.agg(
-            F.sum("rating_count").alias("rating_count"),
-            F.expr("sum(avg_rating * rating_count) / sum(rating_count) AS avg_rating"),
-            F.sum("new_ratings").alias("new_ratings"),
-            profile_type(F.sum("rating_count")).alias("profile_type"),
-            F.max("previous_type").alias("previous_type"),
+    def handle(added: DataFrame, batch: int) -> None:
+        history = users.matching(added).where(F.col("batch") == _HISTORY_BATCH).distinct()
+        known = added.join(history.drop("new_ratings"), "user_id", "left").fillna(
+            0, ["rating_count", "avg_rating"]
         )
-        users.write(batch, profiles)
+        count = F.col("rating_count") + F.col("new_ratings")
+        mean = F.expr("avg_rating * rating_count + double(total)") / count
+        changes = {"rating_count": count, "avg_rating": mean, "profile_type": profile_type(count)}
+        users.append(numbered(known.withColumns(changes), batch))
 
-    run.each_batch(_once(valid_ratings(run.feed("rating_updates"))), handle)
-    return users.read()
+    with run:
+        updates = _once(valid_ratings(run.feed("rating_updates"))).groupBy("user_id")
+        totals = updates.agg(F.count("*").alias("new_ratings"), F.expr(f"sum(rating::{_EXACT}) AS total"))
+        run.each_batch("users", totals, handle)
+    return current_rows(users.read(), users.keys)
 
 
 def stream_daily_quality(
@@ -158,24 +172,19 @@ def stream_daily_quality(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Invalid rows, late rows and lopsided stars per UTC day; a late update corrects its own day."""
+    """Invalid rows, late rows and lopsided stars per UTC day; a late update corrects its own day.
+
+    The state store has a tally per day and star value. Days whose tallies have grown go to the log ``days``.
+    """
     run = StreamRun(spark, data_dir, work_dir, files_per_batch, poll_seconds)
-    tallies = KeyedTable(
-        spark,
-        run.path("tallies"),
-        "rating_day date, stars double, updates bigint, late bigint",
-        ["rating_day", "stars"],
-        by=["rating_day"],
-    )
-    days = KeyedTable(
-        spark,
-        run.path("days"),
+    days = run.change_log(
+        "days",
         "rating_day date, update_count bigint, invalid_count bigint, late_count bigint, "
         "avg_rating double, top_share double, imbalanced boolean",
         ["rating_day"],
     )
     is_late = F.unix_micros("received_at") - F.unix_micros("rated_at") > DAY_MICROS
-    running = (
+    tallies = (
         _once(run.feed("rating_updates"))
         .groupBy(
             utc_date(F.coalesce("rated_at", "received_at")).alias("rating_day"),
@@ -186,10 +195,8 @@ def stream_daily_quality(
     valid = F.when(F.isnotnull("stars"), F.col("updates"))
     top_share = F.max(valid) / F.sum(valid)
 
-    def handle(changed: DataFrame, batch: int) -> None:
-        tallies.write(batch, changed)
-        whole_days = tallies.read(batch + 1, changed.select("rating_day")).groupBy("rating_day")
-        summaries = whole_days.agg(
+    def handle(all_tallies: DataFrame, batch: int) -> None:
+        summaries = all_tallies.groupBy("rating_day").agg(
             F.sum("updates").alias("update_count"),
             F.expr("sum(if(stars IS NULL, updates, 0)) AS invalid_count"),
             F.sum("late").alias("late_count"),
@@ -197,10 +204,11 @@ def stream_daily_quality(
             top_share.alias("top_share"),
             (top_share > QUALITY_RULES["imbalance"].threshold).eqNullSafe(True).alias("imbalanced"),
         )
-        days.write(batch, summaries)
+        days.append(numbered(summaries.join(days.read(), ["rating_day", "update_count"], "left_anti"), batch))
 
-    run.each_batch(running, handle)
-    return days.read()
+    with run:
+        run.each_batch("days", tallies, handle, "complete")
+    return current_rows(days.read(), days.keys)
 
 
 def _stored_item_model(inputs: Inputs, model_dir: str) -> CollaborativeModel:
@@ -225,33 +233,33 @@ def stream_prediction_error(
     """The stored item-based model's error on arriving ratings per UTC day, to show when it ages."""
     run = StreamRun(spark, data_dir, work_dir, files_per_batch, poll_seconds)
     model = _stored_item_model(Inputs(spark, data_dir), run.path("model"))
-    days = KeyedTable(
-        spark,
-        run.path("days"),
-        "received_day date, scored_count bigint, cold_count bigint, rmse double, mae double",
-        ["received_day"],
-    )
 
-    def handle(updates: DataFrame, batch: int) -> None:
+    def error_sums(updates: DataFrame) -> DataFrame:
         predicted = (
             model.predict(stage(updates.select(*PAIR).distinct()))
             .join(model.matrix.users.select("user_id", "user_mean"), "user_id", "left")
             .join(model.matrix.books.select("book_id", "book_mean"), "book_id", "left")
         )
-        scored = updates.join(stage(predicted), PAIR).select(
-            utc_date("received_at").alias("received_day"),
-            F.expr("1L AS scored_count"),
-            F.expr("bigint(user_mean IS NULL OR book_mean IS NULL) AS cold_count"),
-            *(F.expr(f"abs(predicted_rating - rating) AS {name}") for name in ("rmse", "mae")),
-        )
-        changed = stack([days.read(batch, scored.select("received_day")), scored])
-        totals = changed.groupBy("received_day").agg(
-            F.sum("scored_count").alias("scored_count"),
-            F.sum("cold_count").alias("cold_count"),
-            F.expr("sqrt(sum(rmse * rmse * scored_count) / sum(scored_count)) AS rmse"),
-            F.expr("sum(mae * scored_count) / sum(scored_count) AS mae"),
+        scored = updates.join(stage(predicted), PAIR).withColumn("error", F.expr("predicted_rating - rating"))
+        return scored.groupBy(utc_date("received_at").alias("received_day")).agg(
+            F.count("*").alias("scored"),
+            F.expr("count_if(user_mean IS NULL OR book_mean IS NULL) AS cold"),
+            F.expr("sum(error * error) AS squares"),
+            F.expr("sum(abs(error)) AS sizes"),
         )
-        days.write(batch, totals)
 
-    run.each_batch(_once(valid_ratings(run.feed("rating_updates"))), handle)
-    return days.read()
+    with run:
+        ddl = "received_day date, scored bigint, cold bigint, squares double, sizes double"
+        sums = run.relay("error_sums", _once(valid_ratings(run.feed("rating_updates"))), error_sums, ddl)
+        totals = (
+            sums.dropDuplicates(["batch", "received_day"])
+            .groupBy("received_day")
+            .agg(
+                F.sum("scored").alias("scored_count"),
+                F.sum("cold").alias("cold_count"),
+                F.expr("sqrt(sum(squares) / sum(scored)) AS rmse"),
+                F.expr("sum(sizes) / sum(scored) AS mae"),
+            )
+        )
+        days = run.log_changes("days", totals, ["received_day"])
+    return current_rows(days.read(), days.keys)

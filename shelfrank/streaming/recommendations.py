@@ -10,13 +10,12 @@ from shelfrank.models.collaborative import CollaborativeModel
 from shelfrank.models.content import BookVectors, ContentModel
 from shelfrank.models.hybrid import HybridModel
 from shelfrank.models.matrix import RatingMatrix
-from shelfrank.operators.cleaning import PAIR, rating_pairs, valid_ratings
+from shelfrank.operators.cleaning import PAIR, add_sums, pairs_by_sums, single_sums, valid_ratings
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import stage
-from shelfrank.sources.state_tables import AppendTable, KeyedTable
 from shelfrank.sources.versions import VersionedFolder
-from shelfrank.streaming.runner import StreamRun
+from shelfrank.streaming.runner import StreamRun, current_rows, numbered
 
 _ENTRY = (
     "rank int, book_id bigint, predicted_rating double, confidence double, cf_rating double, cb_rating double"
@@ -48,33 +47,34 @@ def stream_fresh_recommendations(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Replace, in the table ``lists``, the hybrid list of each user who rates something, new users too.
+    """Replace, in the log ``lists``, the hybrid list of each user who rates something, new users too.
 
     The models are fitted once, on the history. An update changes only its own user's mean, neighbours,
     profile and blend, so one user's ratings never move another's list. Books that the models do not
     know count in that mean and blend, but are not recommended.
     """
     run, inputs = StreamRun(spark, data_dir, work_dir, files_per_batch, poll_seconds), Inputs(spark, data_dir)
-    rated = AppendTable(
-        spark, run.path("ratings"), "user_id bigint, book_id bigint, rating double", ["user_id"]
-    )
-    lists = KeyedTable(
-        spark, run.path("lists"), f"user_id bigint, entries array<struct<{_ENTRY}>>", ["user_id"]
-    )
+    sums = run.change_log("sums", "user_id bigint, book_id bigint, total double, rows bigint", ["user_id"])
+    lists = run.change_log("lists", f"user_id bigint, entries array<struct<{_ENTRY}>>", ["user_id"])
     (matrix, vectors), _ = concurrently(
         spark,
         partial(_stored_models, inputs, run.path("models")),
-        partial(rated.start_with, lambda: valid_ratings(inputs.ratings)),
+        partial(sums.start_with, lambda: numbered(add_sums(single_sums(inputs.ratings)), -1)),
     )
 
-    def handle(updates: DataFrame, batch: int) -> None:
-        users = stage(updates.select("user_id").distinct())
-        rated.write(batch, updates.select(*PAIR, "rating"))
-        pairs = stage(rating_pairs(rated.read(batch + 1, users)))
+    def handle(changed: DataFrame, batch: int) -> None:
+        users = stage(changed.select("user_id").distinct())
+        sums.append(numbered(changed, batch))
+        both = current_rows(
+            sums.matching(users).withColumn("is_history", F.col("batch") < 0), [*PAIR, "is_history"]
+        )
+        pairs = stage(pairs_by_sums(add_sums(both)))
         collaborative = CollaborativeModel.fold_in(matrix, RatingMatrix.build(pairs))
         found = HybridModel(collaborative, ContentModel(vectors, pairs)).recommend(users, n)
         entries = F.sort_array(F.collect_list(F.struct(*found.columns[1:]))).alias("entries")
-        lists.write(batch, users.join(found.groupBy("user_id").agg(entries), "user_id", "left"))
+        lists.append(numbered(users.join(found.groupBy("user_id").agg(entries), "user_id", "left"), batch))
 
-    run.each_batch(valid_ratings(run.feed("rating_updates")).dropDuplicates(["update_id"]), handle)
-    return lists.read().select("user_id", F.inline("entries"))
+    with run:
+        updates = valid_ratings(run.feed("rating_updates")).dropDuplicates(["update_id"])
+        run.each_batch("lists", add_sums(single_sums(updates)), handle)
+    return current_rows(lists.read(), lists.keys).select("user_id", F.inline("entries"))

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.models.store import ServingStore, check_requests, publish_store
+from shelfrank.models.lists import check_requests
+from shelfrank.models.store import ServingStore, in_rank_order
 from shelfrank.plans.inputs import Inputs
-from shelfrank.plans.serving import store_contents
-from shelfrank.sources.state_tables import AppendTable
+from shelfrank.plans.serving import publish_store
 from shelfrank.sources.versions import VersionedFolder
 from shelfrank.streaming.runner import StreamRun
 
+_RESPONSE = "request_id bigint, user_id bigint, algorithm string, n int, status string, book_ids array<bigint>"
+
 
 def stream_serve_requests(
     spark: SparkSession,
@@ -22,31 +24,26 @@ def stream_serve_requests(
 ) -> DataFrame:
     """Append exactly one row per request to the table ``responses``: its status and its books.
 
-    The models come from ``store_dir``. Without one, the first run builds a store in ``work_dir``.
+    The models come from ``store_dir``. Without one, the first run builds a store in ``work_dir``. A batch
+    reads only the buckets of its own users.
     """
     run = StreamRun(spark, data_dir, work_dir, files_per_batch, poll_seconds)
     if store_dir is None:
         own_store = VersionedFolder(spark, run.path("store"))
         if not own_store.versions():
-            publish_store(own_store, *store_contents(Inputs(spark, data_dir)))
+            publish_store(Inputs(spark, data_dir), own_store, ["lists"])
         store_dir = own_store.path
-    store = ServingStore.open(spark, store_dir)
-    responses = AppendTable(
-        spark,
-        run.path("responses"),
-        "request_id bigint, user_id bigint, algorithm string, n int, status string, "
-        "book_ids array<bigint>",
-        ["request_id"],
-    )
-
-    def handle(requests: DataFrame, batch: int) -> None:
-        lists = (
-            store.answer(requests.where("status = 'ok'"))
-            .groupBy("request_id")
-            .agg(F.expr("sort_array(collect_list(struct(rank, book_id))).book_id AS book_ids"))
+    lists = ServingStore.open(spark, store_dir, ["lists"]).lists
+
+    def answered(requests: DataFrame) -> DataFrame:
+        found = lists.answer(requests.where("status = 'ok'")).groupBy("request_id")
+        known = requests.join(
+            found.agg(in_rank_order(F.col("book_id")).alias("book_ids")), "request_id", "left"
         )
-        answered = requests.join(lists, "request_id", "left")
-        responses.write(batch, answered.withColumn("book_ids", F.expr("coalesce(book_ids, array())")))
+        return known.withColumn("book_ids", F.expr("coalesce(book_ids, array())"))
 
-    run.each_batch(check_requests(run.feed("rec_requests").dropDuplicates(["request_id"])), handle)
-    return responses.read()
+    with run:
+        requests = check_requests(run.feed("rec_requests").dropDuplicates(["request_id"]))
+        answers = run.relay("answers", requests, answered, _RESPONSE).drop("batch")
+        run.append_to_table("responses", answers.dropDuplicates(["request_id"]))
+    return run.table("responses", answers)

@@ -1,20 +1,28 @@
-"""Reading tables as streams, and running a stream's batches."""
+"""Reading tables as streams, and running the queries of a streaming job.
 
-from collections.abc import Callable
+All state lies in Spark's own state store and checkpoints. Where Spark allows no further stateful step
+in one query, a job chains two through a Parquet folder.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfrank.operators.upserts import latest
 from shelfrank.sources import files
+from shelfrank.sources.buckets import BucketedTable
 from shelfrank.sources.schemas import LAYOUTS
 from shelfrank.sources.scratch import scratch_path, scratch_scope, stage
 
 
 class StreamRun:
-    """One run of a streaming job, with its checkpoints and tables in ``work_dir``.
+    """One run of a streaming job, with its checkpoints and tables in ``work_dir``; use it in a ``with``.
 
-    A run takes up where the last one with the same ``work_dir`` stopped. It ends once it has caught
-    up with the feed or, with ``poll_seconds``, keeps waiting for new files.
+    A run takes up where the last one with the same ``work_dir`` stopped. Each of its queries catches up
+    with its input before the next starts. With ``poll_seconds`` they run side by side instead, and the
+    block does not end until one fails.
     """
 
     def __init__(
@@ -29,9 +37,20 @@ class StreamRun:
         self.data_dir = data_dir
         self.work_dir = work_dir or scratch_path(spark, "stream")
         self._limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        self._trigger = (
-            {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-        )
+        self._poll_seconds = poll_seconds
+        self._queries = []
+
+    def __enter__(self) -> "StreamRun":
+        return self
+
+    def __exit__(self, error_type, *_) -> None:
+        try:
+            # Waiting on each in turn raises the error of any one while the others still run.
+            while error_type is None and not all([query.awaitTermination(1) for query in self._queries]):
+                pass
+        finally:
+            for query in self._queries:
+                query.stop()
 
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
@@ -47,7 +66,18 @@ class StreamRun:
         # A file source takes a folder or a pattern, so a single file is named by a pattern.
         return reader.parquet(f"{self.data_dir}/{{{table}}}.parquet")
 
-    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+    def append_to_table(self, name: str, stream: DataFrame) -> DataFrame:
+        """Append a stream exactly once to the Parquet table of that name, and follow that as a stream."""
+        self._start(name, stream.writeStream.format("parquet").option("path", self.path(name)))
+        return self.spark.readStream.schema(stream.schema).parquet(self.path(name))
+
+    def table(self, name: str, stream: DataFrame) -> DataFrame:
+        """What ``append_to_table`` has written so far."""
+        return self.spark.read.schema(stream.schema).parquet(self.path(name))
+
+    def each_batch(
+        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "update"
+    ) -> None:
         """Call ``handle`` with each batch's new or changed rows and its number.
 
         After a stop the last batch comes again with the same rows, so ``handle`` must be repeatable.
@@ -57,30 +87,44 @@ class StreamRun:
             with scratch_scope(self.spark):
                 handle(stage(batch, self.spark), number)
 
-        self._run({"batches": stream.writeStream.outputMode("update").foreachBatch(scoped)})
-
-    def append_to_tables(self, streams: dict[str, DataFrame]) -> list[DataFrame]:
-        """Append each stream exactly once to the Parquet table of its name, and read the tables."""
-        self._run(
-            {
-                name: stream.writeStream.format("parquet").option("path", self.path(name))
-                for name, stream in streams.items()
-            }
-        )
-        return [
-            self.spark.read.schema(stream.schema).parquet(self.path(name))
-            for name, stream in streams.items()
-        ]
-
-    def _run(self, writers: dict[str, DataStreamWriter]) -> None:
-        queries = []
-        try:
-            for name, writer in writers.items():
-                resumable = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
-                queries.append(resumable.trigger(**self._trigger).start())
-            # Waiting on each in turn raises the error of any one while the others still run.
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
-        finally:
-            for query in queries:
-                query.stop()
+        self._start(name, stream.writeStream.outputMode(mode).foreachBatch(scoped))
+
+    def relay(
+        self, name: str, stream: DataFrame, work: Callable[[DataFrame], DataFrame], ddl: str
+    ) -> DataFrame:
+        """A stream of what ``work`` makes of each batch, ``numbered``. After a stop, rows may come twice."""
+        # The pattern matches finished files only, and may stand for a folder that is not there yet.
+        relayed = self.spark.readStream.schema(f"{ddl}, batch bigint").parquet(f"{self.path(name)}/*.parquet")
+
+        def handle(rows: DataFrame, number: int) -> None:
+            numbered(work(rows), number).to(relayed.schema).write.parquet(self.path(name), "append")
+
+        self.each_batch(name, stream, handle)
+        return relayed
+
+    def change_log(self, name: str, ddl: str, keys: Sequence[str]) -> BucketedTable:
+        """The table to which batches append their changed rows, ``numbered``; see ``current_rows``."""
+        return BucketedTable(self.spark, self.path(name), f"{ddl}, batch bigint", keys)
+
+    def log_changes(self, name: str, stream: DataFrame, keys: Sequence[str]) -> BucketedTable:
+        """Append the rows of an aggregate to the change log of that name whenever they change."""
+        log = self.change_log(name, stream.schema.toNullable().toDDL(), keys)
+        self.each_batch(name, stream, lambda rows, number: log.append(numbered(rows, number)))
+        return log
+
+    def _start(self, name: str, writer: DataStreamWriter) -> None:
+        seconds = self._poll_seconds
+        trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+        query = writer.trigger(**trigger).start(checkpointLocation=self.path(f"checkpoints/{name}"))
+        self._queries.append(query)
+        if not seconds:
+            query.awaitTermination()
+
+
+def numbered(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(batch).cast("long"))
+
+
+def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last batch that changed it. A batch that was written twice does no harm."""
+    return latest(changes, keys, ["batch"]).drop("batch")

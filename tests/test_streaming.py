@@ -1,15 +1,16 @@
 """Streams give the same result however the feed is cut, ordered, redelivered or interrupted."""
 
-from collections import Counter
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank.jobs import all_jobs
-from shelfrank.sources import state_tables
-from shelfrank.sources.state_tables import AppendTable, KeyedTable
+from shelfrank.session import concurrently
+from shelfrank.streaming.ratings import stream_book_popularity
+from shelfrank.streaming.runner import StreamRun
 from tests.helpers import SQL_FILES, assert_same_rows, run_sql
-from tests.small_site import odd_tables, write_site, write_table
+from tests.small_site import START, odd_tables, write_site, write_table
 
 FEEDS = {
     "stream_clean_ratings": ["rating_updates"],
@@ -24,14 +25,17 @@ FEEDS = {
 
 
 def stop_after_a_write(patch):
-    """Make a batch fail once it has written a table, but before Spark notes it as done."""
-    write = AppendTable.write
+    """Make a batch fail once it has written its tables, but before Spark notes it as done."""
+    each_batch = StreamRun.each_batch
 
-    def failing(table, batch, rows):
-        write(table, batch, rows)
-        raise RuntimeError("stopped for the test")
+    def failing(run, name, stream, handle, *mode):
+        def handle_and_stop(rows, number):
+            handle(rows, number)
+            raise RuntimeError("stopped for the test")
 
-    patch.setattr(AppendTable, "write", failing)
+        each_batch(run, name, stream, handle_and_stop, *mode)
+
+    patch.setattr(StreamRun, "each_batch", failing)
 
 
 @pytest.mark.parametrize("name", FEEDS)
@@ -59,34 +63,37 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, odd_site, tmp_pat
     assert_same_rows(run(), expected)
 
 
-def test_keyed_table_reads_through_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state_tables, "MAX_PIECES", 2)
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
-    assert table.read().isEmpty()
-    for batch, key in enumerate(["1", "NULL", "1", "2"]):
-        table.write(batch, spark.sql(f"SELECT int({key}) AS key, {batch} AS value"))
-    table.write(3, spark.sql("SELECT 9 AS key, 9 AS value"))
-    assert_same_rows(table.read(), [(1, 2), (None, 1), (2, 3)])
-    assert_same_rows(table.read(before=2), [(1, 0), (None, 1)])
-    table.write(4, spark.sql("SELECT 1 AS key, 4 AS value"))
-    assert_same_rows(table.read(), [(1, 4), (None, 1), (2, 3)])
-    assert max(Counter(path.split("/")[-2] for path in table.read().inputFiles()).values()) <= 2
-
-
-def test_a_small_batch_reads_and_writes_only_its_bucket(spark, tmp_path):
-    table, one = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"]), spark.range(7, 8)
-    table.start_with(lambda: spark.range(1000).selectExpr("id", "0 AS value"))
-    table.write(0, one.selectExpr("id", "1 AS value"))
-    assert [len(list(version.glob("bucket=*"))) for version in sorted(tmp_path.glob("v*"))] == [8, 1]
-    found = table.read(matching=one)
-    assert found.collect() == [(7, 1)]
-    assert len([path for path in found.inputFiles() if "bucket=" in path]) == 2
-
-
-def test_an_append_table_is_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state_tables, "MAX_PIECES", 2)
-    table = AppendTable(spark, str(tmp_path), "key int, value int", ["key"])
-    for batch in range(5):
-        table.write(batch, spark.sql(f"SELECT 1 AS key, {batch} AS value"))
-    assert_same_rows(table.read(), [(1, batch) for batch in range(5)])
-    assert len(table.read().inputFiles()) == 1
+def test_the_state_store_has_one_row_per_pair_and_a_small_batch_writes_one_book(spark, tmp_path):
+    feed, work = f"{tmp_path}/rating_updates.parquet", str(tmp_path / "work")
+    write_table(
+        f"{feed}/0.parquet", "rating_updates", [(n, n % 50, n % 20, 2.0, None, START) for n in range(300)]
+    )
+    stream_book_popularity(spark, str(tmp_path), work_dir=work)
+    late_and_new = [(-1, 3, 3, 1.0, None, START), (300, 7, 7, 4.5, START, START)]
+    write_table(f"{feed}/1.parquet", "rating_updates", late_and_new)
+    books = stream_book_popularity(spark, str(tmp_path), work_dir=work)
+    assert_same_rows(books, [(b, 5, 2.5, START) if b == 7 else (b, 5, 2.0, None) for b in range(20)])
+    assert spark.read.format("statestore").load(f"{work}/checkpoints/replacements").count() == 100
+    assert spark.read.parquet(f"{work}/popularity").where("batch = 1").count() == 1
+
+
+def test_chained_queries_follow_a_feed_that_is_polled(spark, tmp_path):
+    feed, work = f"{tmp_path}/rating_updates.parquet", tmp_path / "work"
+    write_table(
+        f"{feed}/0.parquet", "rating_updates", [(1, 1, 9, 2.0, START, START), (2, 1, 9, 4.0, START, START)]
+    )
+
+    def stop_once_done():
+        deadline = time.monotonic() + 300
+        while not list(work.glob("popularity/bucket*/*.parquet")) and time.monotonic() < deadline:
+            time.sleep(0.5)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+
+    books, _ = concurrently(
+        spark, lambda: stream_book_popularity(
+            spark, str(tmp_path), work_dir=str(work), poll_seconds=1
+        ), stop_once_done
+    )
+    assert_same_rows(books, [(9, 1, 4.0, START)])
