@@ -33,25 +33,26 @@ class Postings:
     """Each cell of some targets, once.
 
     ``lists`` has each feature's ``length``. ``cells`` has ``feature, block, match_id, their_weight`` and
-    the sizes of the tail, and ``blocks`` the ``size`` and the extremes of each block.
+    the sizes of the tail, and ``blocks`` the ``size`` and the extremes of each block. Cells also carry the
+    weights of their tail on the ``commonest`` features, so only the rest of the tail is left to a bound.
     """
 
     lists: DataFrame
     cells: DataFrame
     blocks: DataFrame
+    commonest: list
 
     @classmethod
-    def build(cls, targets: DataFrame) -> "Postings":
+    def build(cls, targets: DataFrame, carried: int = 0) -> "Postings":
         """Index rows of ``id, feature, weight``, which are read twice."""
         lists = stage(targets.groupBy("feature").agg(F.count("*").alias("length")))
+        commonest = [row.feature for row in lists.orderBy(F.desc("length"), "feature").take(carried)]
         steps = F.least(F.ceil(F.sqrt(F.col("length") / _BLOCK_POSTINGS)), F.lit(_MAX_STEPS)) - 1e-6
         block = F.floor(F.col("weight") * steps) * _MAX_STEPS + F.floor(F.col("norm") * steps)
-        theirs = (F.col(name).alias(f"their_{name}") for name in ("weight", "left", *_TAIL))
-        cells = stage(
-            _with_tails(targets, lists).select(
-                "feature", block.alias("block"), F.expr("id AS match_id"), *theirs
-            )
-        )
+        cells = _with_tails(targets.select("id", "feature", "weight"), lists, commonest)
+        own = cells.drop("id", "feature", "length").columns
+        theirs = (F.col(name).alias(f"their_{name}") for name in own)
+        cells = stage(cells.select("feature", block.alias("block"), F.col("id").alias("match_id"), *theirs))
         blocks = cells.groupBy(*BLOCK).agg(
             F.count("*").alias("size"),
             F.ceil(F.count("*") / _PIECE_POSTINGS).alias("pieces"),
@@ -59,11 +60,11 @@ class Postings:
             F.max("their_weight").alias("highest"),
             *(F.max(f"their_{name}").alias(f"their_{name}") for name in ("left", *_TAIL)),
         )
-        return cls(lists, cells, stage(blocks))
+        return cls(lists, cells, stage(blocks), commonest)
 
     def terms(self, queries: DataFrame) -> DataFrame:
         """The queries' cells that have a list, with the sizes of their tails, which have ``left`` cells."""
-        return _with_tails(queries, self.lists)
+        return _with_tails(queries, self.lists, self.commonest)
 
     def reads(self, terms: DataFrame, min_shared: int = 0) -> DataFrame:
         """Each term with each block in which a score could reach the term's ``cutoff``.
@@ -81,17 +82,20 @@ class Postings:
         cells = self.cells.join(crowded, BLOCK, "left").withColumn("piece", piece).drop("pieces")
         return reads.withColumn("piece", each_below(F.col("pieces"))).join(cells, [*BLOCK, "piece"])
 
-    @staticmethod
-    def products(met: DataFrame) -> DataFrame:
+    def products(self, met: DataFrame) -> DataFrame:
         """The ``product`` of each term and posting that reaches the cutoff if the ``rest`` is added.
 
         Every two vectors whose score reaches the cutoff have a row, at least for their first common feature.
         """
-        scored = met.withColumns({"product": F.expr("weight * their_weight"), "rest": _tail_bound()})
+        rest = _tail_bound()
+        if self.commonest:
+            known = [f"carried_{place}" for place in range(len(self.commonest))]
+            rest = F.least(rest, F.expr(" + ".join(f"{name} * their_{name}" for name in [*known, "others"])))
+        scored = met.withColumns({"product": F.expr("weight * their_weight"), "rest": rest})
         return scored.where("product + rest >= cutoff")
 
 
-def _with_tails(cells: DataFrame, lists: DataFrame) -> DataFrame:
+def _with_tails(cells: DataFrame, lists: DataFrame, commonest: list) -> DataFrame:
     commonest_first = Window.partitionBy("id").orderBy(F.desc("length"), "feature")
     tail = commonest_first.rowsBetween(Window.unboundedPreceding, -1)
     sizes = {
@@ -100,7 +104,12 @@ def _with_tails(cells: DataFrame, lists: DataFrame) -> DataFrame:
         "total": F.sum(F.abs("weight")).over(tail),
         "left": F.count("*").over(tail),
     }
-    return cells.join(lists, "feature").withColumns(sizes).fillna(0, list(_TAIL))
+    if commonest:
+        feature, weight = F.col("feature"), F.col("weight")
+        sizes["others"] = F.sqrt(F.sum(F.when(~feature.isin(commonest), weight * weight)).over(tail))
+        for place, common in enumerate(commonest):
+            sizes[f"carried_{place}"] = F.sum(F.when(feature == common, weight)).over(tail)
+    return cells.join(lists, "feature").withColumns(sizes).fillna(0, list(sizes))
 
 
 def _tail_bound() -> Column:

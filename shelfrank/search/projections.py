@@ -1,7 +1,7 @@
 """Exact neighbours over features that very many vectors have, such as the bestsellers among books.
 
 Signed random projections (Charikar, STOC 2002) first give each query a few targets that point its way.
-Their true scores are a high mark to beat, which rules out nearly all of the long posting lists. The
+Their true scores raise the mark to beat, which rules out nearly all of the long posting lists. The
 projections thus decide only how much is read, never what is found.
 """
 
@@ -16,12 +16,18 @@ from shelfrank.operators.ranking import running_totals
 from shelfrank.operators.similarity import exact_scores
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.postings import Postings, without_spare_copies
-from shelfrank.search.tiles import distinct_matches
+from shelfrank.search.tiles import distinct_matches, each_below
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import stage
 
-_ORDERS = 2
-_BITS = 32
+_ORDERS = 4
+_BITS = 28
+
+# Only a target with this share of its squared length on the features can score as high as it points.
+_FOCUSED_SHARE = 0.8
+
+# So many of the commonest features are multiplied out wherever two cells meet.
+_CARRIED_FEATURES = 8
 
 
 def likely_matches(queries: DataFrame, targets: DataFrame, reach: int) -> DataFrame:
@@ -31,15 +37,9 @@ def likely_matches(queries: DataFrame, targets: DataFrame, reach: int) -> DataFr
     prefix. The orders come from a range sort, which spreads even a crowd of equal signatures.
     """
     sides = [queries.selectExpr("*", "0 AS is_target"), targets.selectExpr("*", "1 AS is_target")]
-    heights = [f"sum(weight * xxhash64({plane}, feature))" for plane in range(_ORDERS * _BITS)]
-    signatures = (
-        " + ".join(f"if({height} > 0, {1 << bit}L, 0L)" for bit, height in enumerate(heights[order::_ORDERS]))
-        for order in range(_ORDERS)
-    )
-    signed = stack(sides).groupBy("is_target", "id").agg(
-        F.array(*map(F.expr, signatures)).alias("signatures")
-    )
-    listed = stage(signed).selectExpr("is_target", "id", "posexplode(signatures) AS (order, signature)")
+    bits = (f"if(sum(weight * xxhash64({bit}, order, feature)) > 0, {1 << bit}, 0)" for bit in range(_BITS))
+    vectors = stack(sides).withColumn("order", each_below(_ORDERS)).groupBy("is_target", "id", "order")
+    listed = stage(vectors.agg(F.expr(" + ".join(bits)).alias("signature")))
     placed, _ = running_totals(listed, ["order", "signature", "is_target", "id"], "is_target")
     placed = stage(placed.select("is_target", "id", "order", "before"))
     around = f"explode(sequence(before - {reach}, before + {reach - 1})) AS before"
@@ -69,16 +69,17 @@ def complete_lists(
         return stage(distinct_matches(stack([lists, matching]), rule))
 
     asked, offered = within(queries), within(targets)
-    holders = targets.join(offered, "id", "left_semi")
+    shares = offered.groupBy("id").agg(F.expr("sum(weight * weight) AS share"))
+    focused = offered.join(shares.where(F.col("share") >= _FOCUSED_SHARE), "id", "left_semi")
     postings, found = concurrently(
         queries.sparkSession,
-        lambda: Postings.build(offered),
-        lambda: with_scored(found, likely_matches(asked, holders, rule.k + rule.skip_self)),
+        lambda: Postings.build(offered, _CARRIED_FEATURES),
+        lambda: with_scored(found, likely_matches(asked, focused, rule.k + rule.skip_self)),
     )
     last = found.where(f"rank = {rule.proven}").selectExpr("id", "similarity AS base", "match_id AS last_id")
     terms = postings.terms(asked).join(last, "id", "left")
     terms = terms.withColumn("cutoff", F.coalesce(F.col("base") - 2 * NOISE, F.lit(rule.floor)))
-    reach, base = rank_key(F.expr("product + rest + if(rest > 0, 1e-12, 0)")), rank_key("base")
+    reach, base = rank_key(F.expr("product + rest + 1e-12")), rank_key("base")
     can_enter = F.isnull("base") | (reach > base) | ((reach == base) & F.expr("match_id < last_id"))
     products = postings.products(postings.fetch(stage(postings.reads(terms, rule.min_shared))))
     return with_scored(found, products.where(can_enter).where(f"their_left >= {rule.min_shared - 1}"))

@@ -37,11 +37,10 @@ from shelfrank.sources.scratch import stage
 _MAX_COPIED_SHARDS = 8
 
 # About so many postings are compared in a join, or multiplied in a tile, while one row is shuffled.
-_JOINED_PER_ROW = 2
-_TILED_PER_ROW = 50
+_JOINED_PER_ROW = 4
+_TILED_PER_ROW = 100
 
 _TASK_POSTINGS = 4_000_000
-_PLACE = ["task", "lane", "lanes"]
 
 # Lets two tables that are partitioned alike join on further keys without another shuffle.
 _JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
@@ -66,7 +65,7 @@ def best_matches(queries: Queries, targets: Vectors, rule: MatchRule) -> DataFra
         return search_all(queries, targets, rule)
     asked, offered = concurrently(
         targets.cells.sparkSession,
-        lambda: stage(_unit_length(queries.cells().dropna())),
+        lambda: stage(_unit_length(replace(queries, rows=queries.rows.repartition("id")).cells().dropna())),
         lambda: without_spare_copies(_unit_length(targets.cells.dropna()), rule.k + rule.skip_self),
     )
     found = _search_in_slices(asked, offered, replace(rule, fill=False))
@@ -141,15 +140,14 @@ def _search_slice(
     terms = postings.terms(queries).join(bases, "id", "left").fillna(0.0, ["base"])
     reads = postings.reads(terms.withColumn("cutoff", F.col("base") * _SLACK - _MARGIN))
     reads = stage(reads, with_settings(spark, _JOIN_IN_PLACE))
+    demands = queries.groupBy("feature").count().join(postings.lists, "feature")
     (reads, tasks), (query_cells, all_products), target_cells = concurrently(
         spark,
         partial(_dealt, reads),
-        queries.join(postings.lists, "feature").selectExpr(
-            "count(*)", "coalesce(sum(double(length)), 0)"
-        ).first,
+        demands.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(double(count) * length), 0)").first,
         postings.cells.count,
     )
-    needs = stage(reads.groupBy(*_PLACE, *BLOCK, "pieces", "size").count())
+    needs = stage(reads.groupBy("task", "lane", "lanes", *BLOCK, "pieces", "size").count())
     fetched, compared = needs.selectExpr("coalesce(sum(size), 0)", "coalesce(sum(size * count), 0)").first()
     vectors = Vectors(targets, target_cells)
     if _is_join_cheaper(fetched, compared, 2 * query_cells * shard_count(vectors), all_products):
@@ -166,11 +164,11 @@ def _is_join_cheaper(fetched: int, compared: int, tile_cells: int, tile_products
 def _dealt(reads: DataFrame) -> tuple[DataFrame, int]:
     """The reads with their ``task``, and the number of tasks. A heavy query is dealt into lanes by target."""
     loads = stage(reads.groupBy("id").agg(F.sum("size").alias("work")))
-    tasks = tasks_for(reads.sparkSession, loads.agg(F.sum("work")).first()[0] or 0, _TASK_POSTINGS)
-    heavy = loads.select("id", F.ceil(F.col("work") / _TASK_POSTINGS).alias("lanes")).where("lanes > 1")
-    laned = reads.join(heavy, "id", "left").fillna(1, ["lanes"]).withColumn(
-        "lane", each_below(F.col("lanes"))
-    )
+    work, most = loads.selectExpr("coalesce(sum(work), 0)", "coalesce(max(work), 0)").first()
+    tasks, laned = tasks_for(reads.sparkSession, work, _TASK_POSTINGS), reads.withColumn("lanes", F.lit(1))
+    if most > _TASK_POSTINGS:
+        laned = reads.join(loads.select("id", F.ceil(F.col("work") / _TASK_POSTINGS).alias("lanes")), "id")
+    laned = laned.withColumn("lane", each_below(F.col("lanes")))
     return laned.withColumn("task", (bucket(tasks, "id") + F.col("lane")) % tasks), tasks
 
 
@@ -183,10 +181,11 @@ def _survivors(
     never shuffled. Those that are taken come first in the order of the features, so all others together stay
     under the cutoff and under the rest of the last.
     """
-    fetched = postings.fetch(needs).where(bucket(F.col("lanes"), F.lit("lane"), "match_id") == F.col("lane"))
+    in_lane = bucket(F.col("lanes"), F.lit("lane"), "match_id") == F.col("lane")
+    fetched = postings.fetch(needs).where(in_lane).drop("lanes")
     ours, theirs = (rows.drop("size", "pieces").repartitionById(tasks, "task") for rows in (reads, fetched))
     sums = (
-        _others(postings.products(ours.join(theirs, [*_PLACE, *BLOCK])), rule)
+        _others(postings.products(ours.join(theirs, ["task", "lane", *BLOCK])), rule)
         .groupBy("task", "id", "match_id")
         .agg(
             F.sum("product").alias("lower"),

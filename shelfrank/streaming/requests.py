@@ -10,7 +10,7 @@ from shelfrank.plans.serving import publish_store
 from shelfrank.sources.versions import VersionedFolder
 from shelfrank.streaming.runner import StreamRun
 
-_RESPONSE = "request_id bigint, user_id bigint, algorithm string, n int, status string, book_ids array<bigint>"
+_ANSWER = "request_id bigint, user_id bigint, algorithm string, n int, status string, book_ids array<bigint>"
 
 
 def stream_serve_requests(
@@ -44,6 +44,6 @@ def stream_serve_requests(
 
     with run:
         requests = check_requests(run.feed("rec_requests").dropDuplicates(["request_id"]))
-        answers = run.relay("answers", requests, answered, _RESPONSE).drop("batch")
+        answers = run.relay("answers", requests, answered, _ANSWER).drop("batch")
         run.append_to_table("responses", answers.dropDuplicates(["request_id"]))
     return run.table("responses", answers)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from shelfrank.plans.similarity import approx_item_similarity
 from shelfrank.search import projections, terms
@@ -9,7 +10,7 @@ from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.neighbors import nearest_neighbors
 from shelfrank.search.postings import Postings
 from shelfrank.search.strong_pairs import strong_similarities
-from shelfrank.search.tiles import TILE_CELLS_SETTING, search_all
+from shelfrank.search.tiles import TILE_CELLS_SETTING, run_grid
 from shelfrank.session import with_settings
 from tests import brute_force as bf
 from tests.helpers import assert_same_rows, rows_of
@@ -60,23 +61,23 @@ def test_postings_hold_each_cell_once(spark):
     )
 
 
-def test_profiles_take_fewer_products_and_bytes_than_the_grid(spark, tmp_path):
-    spark = with_settings(spark, {TILE_CELLS_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rule, shares = MatchRule(10), []
-    for count in (5000, 12_000):
+def test_profiles_take_fewer_products_and_bytes_than_the_grid(spark, tmp_path, monkeypatch):
+    """The grid is charged only for filling its tiles, and the join may broadcast nothing."""
+    spark = with_settings(spark, {TILE_CELLS_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda tiles, *_: tiles._df)
+    rule, shares = MatchRule(20), []
+    for count in (3000, 9000):
         books, found = catalog(count), []
-        tastes = profiles(books, 600)
+        tastes = profiles(books, 400)
         queries, targets = as_vectors(spark, tastes).as_queries(), as_vectors(spark, books)
         with counted_products() as products:
             terms.best_matches(queries, targets, rule)
-        joined, tiled = (
-            shuffled_bytes(
-                spark, tmp_path, lambda: found.append(rows_of(search(queries, targets, rule).drop("shared")))
-            )
-            for search in (terms.best_matches, search_all)
+        joined = shuffled_bytes(
+            spark, tmp_path, lambda: found.append(terms.best_matches(queries, targets, rule))
         )
-        for rows in found:
-            assert_same_rows(rows, best_by_brute_force(tastes, books, rule.k))
+        tiled = shuffled_bytes(spark, tmp_path, run_grid(queries, targets, None).first)
+        assert_same_rows(found[0].drop("shared"), best_by_brute_force(tastes, books, rule.k))
+        assert products["bounds"]
         shares.append((products.total() / overlaps(tastes, books), joined / tiled))
         print(count, products, overlaps(tastes, books), joined, tiled)
     assert all(large < small < 1 for small, large in zip(*shares))
@@ -101,24 +102,24 @@ def test_copies_ties_and_lanes_do_not_change_a_list(spark, tile_cells, monkeypat
     for_each(spark, check, [MatchRule(3, skip_self=True), MatchRule(30, 0.7, skip_self=True)])
 
 
-def test_projections_spare_products_among_zipf_readers(spark, tile_cells, monkeypatch):
-    def share_of_products(count):
-        tile_cells(5 * count)
-        vectors = rating_vectors(count, POPULARITY["zipf"])
-        with counted_products() as products:
-            found = nearest_neighbors(as_vectors(spark, vectors), SIGNED, count)
-        assert_same_rows(
-            found.drop("shared"), best_by_brute_force(vectors, vectors, SIGNED.k, skip_self=True)
-        )
-        print(count, products, overlaps(vectors, vectors))
-        return products.total() / overlaps(vectors, vectors)
-
-    small, large, likely_matches = share_of_products(
-        1000
-    ), share_of_products(4000), projections.likely_matches
-    assert 0 < small < 0.25 and 0 < large < 0.25
-    monkeypatch.setattr(projections, "likely_matches", lambda *sides: likely_matches(*sides).limit(0))
-    assert large < share_of_products(4000)
+def test_projections_find_vectors_that_point_the_same_way(spark):
+    vectors = rating_vectors(3000, POPULARITY["zipf"][:12])
+    cells, scores = as_vectors(spark, vectors).cells, vectors @ vectors.T * (1 - np.eye(len(vectors)))
+    own, other = (column.to_numpy() for column in projections.likely_matches(cells, cells, 4).toArrow())
+    best = np.zeros(len(vectors))
+    np.maximum.at(best, own, scores[own, other])
+    assert len(own) <= 32 * len(vectors) and best.sum() > 0.95 * scores.max(1).sum()
+
+
+@pytest.mark.parametrize("count", [2000, 6000])
+def test_neighbors_among_zipf_readers_are_exact_with_few_products(spark, tile_cells, count):
+    tile_cells(count * 15 // 2)
+    vectors = rating_vectors(count, POPULARITY["zipf"])
+    with counted_products() as products:
+        found = nearest_neighbors(as_vectors(spark, vectors), SIGNED, count)
+    assert_same_rows(found.drop("shared"), best_by_brute_force(vectors, vectors, SIGNED.k, skip_self=True))
+    print(count, products, overlaps(vectors, vectors))
+    assert 0 < products.total() < 0.05 * overlaps(vectors, vectors)
 
 
 def test_a_reader_of_20000_rarely_read_books_is_not_paired_up(spark, tmp_path):

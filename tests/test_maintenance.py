@@ -99,17 +99,22 @@ def assert_refresh_equals_rebuild(spark, stored, rows, added):
     assert_same_rows(stored.neighbors(), [(*row, ranks.get(row[:2])) for row in rebuilt])
 
 
-@pytest.mark.parametrize(("books", "most_lists"), [(70, 70), (1500, 500)])
-def test_one_update_by_a_bestsellers_reader_writes_only_what_it_touches(
-    spark, tmp_path, monkeypatch, books, most_lists
-):
-    """With hardly more books than places, most lists hold a moved book and end in negative neighbours."""
+@pytest.mark.parametrize("books", [70, 500])
+def test_an_update_by_a_bestsellers_reader_writes_only_what_it_changes(spark, tmp_path, monkeypatch, books):
+    """With hardly more books than places, most lists end in negative neighbours."""
+
+    def entries():
+        return {
+            (*row[:3], round(row[3], 11))
+            for row in bf.Collaborative(bf.pairs_of(rows), "book").neighbor_rows()
+        }
+
     rows = history(books)
-    stored, before = started(spark, tmp_path, rows, monkeypatch), files_in(tmp_path)
+    stored, before, earlier = started(spark, tmp_path, rows, monkeypatch), files_in(tmp_path), entries()
     assert_refresh_equals_rebuild(spark, stored, rows, [(1, 0, 1.5)])
-    written = files_in(tmp_path) - before
-    assert [rows_in(written, table) for table in ("sums", "norms", "products")] == [1, 9, 9 * 8]
-    assert 9 <= rows_in(written, "lists") <= most_lists
+    written, changed = files_in(tmp_path) - before, {entry[0] for entry in earlier ^ entries()}
+    counts = {table: rows_in(written, table) for table in ("sums", "norms", "products", "lists")}
+    assert counts == {"sums": 1, "norms": 9, "products": 9 * 8, "lists": len(changed)}
 
 
 def test_new_books_vanishing_vectors_and_readers_who_turn_heavy(spark, tmp_path, monkeypatch):

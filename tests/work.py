@@ -55,7 +55,7 @@ def counted_products():
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(terms, "_seed_products", counting("seeds", terms._seed_products))
-        patch.setattr(Postings, "products", staticmethod(counting("bounds", Postings.products)))
+        patch.setattr(Postings, "products", counting("bounds", Postings.products))
         for module in (terms, projections, strong_pairs):
             patch.setattr(module, "exact_scores", counting("exact", exact_scores, "shared"))
         yield counts
