@@ -17,8 +17,8 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _SIGNS = (string.punctuation + string.digits).encode()
 
-# Few bytes decide about a short text, so it gets the encoder's most thorough search.
-_SHORT_BYTES, _SHORT_LEVEL, _LEVEL = 256, 19, 3
+# The lowest level that weighs several matches against each other, which short texts need.
+_LEVEL = 5
 
 # An encoder soon learns more from a long text than from its dictionary, so it starts afresh this often.
 _BLOCK_BYTES = 4096
@@ -80,7 +80,7 @@ def identify_language(
     @F.arrow_udf("lang string, score double")
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rivals = contents.value + [b""] * (len(languages) == 1)
-        encoders = {level: [_encoder(own, level) for own in rivals] for level in (_SHORT_LEVEL, _LEVEL)}
+        encoders = [_encoder(own) for own in rivals]
         for texts in batches:
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             for row, text in enumerate(texts):
@@ -99,16 +99,15 @@ def identify_language(
     return judged.withColumns({"lang_pred": lang, "score": score, "rejected": rejected}).drop(name)
 
 
-def _encoded_sizes(data: bytes, encoders: Mapping[int, list[zstandard.ZstdCompressor]]) -> list[int]:
+def _encoded_sizes(data: bytes, encoders: list[zstandard.ZstdCompressor]) -> list[int]:
     blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data), _BLOCK_BYTES)]
-    level = _SHORT_LEVEL if len(data) <= _SHORT_BYTES else _LEVEL
-    return [sum(len(encoder.compress(block)) for block in blocks) for encoder in encoders[level]]
+    return [sum(len(encoder.compress(block)) for block in blocks) for encoder in encoders]
 
 
-def _encoder(content: bytes, level: int) -> zstandard.ZstdCompressor:
+def _encoder(content: bytes) -> zstandard.ZstdCompressor:
     """An encoder whose frames have as few bytes as possible besides the text's own."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        level,
+        _LEVEL,
         source_size=1 << 17,
         dict_size=len(content),
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,

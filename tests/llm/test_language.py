@@ -2,7 +2,7 @@ import zlib
 
 import pytest
 
-from shelfrank.llm import queries
+from shelfrank.llm import language, queries
 from shelfrank.llm.language import fit_dictionaries, identify_language
 from tests.llm.corpus import SAMPLE_DIR, frame, prose, sample_table
 
@@ -55,3 +55,24 @@ def test_one_language_competes_with_no_dictionary(spark):
     docs = frame(spark, enumerate([prose(50, "new", TONGUES["north"]), "это совсем другой язык"]))
     assert [row.rejected for row in identify_language(docs, fitted).collect()] == [False, True]
     assert {row.lang_pred for row in identify_language(docs, {}).collect()} == {"und"}
+
+
+def test_texts_of_every_length_are_judged_by_their_encoded_sizes(spark):
+    fitted = fit_dictionaries(frame(spark, LABELLED, DDL))
+    texts = [prose(size, size, TONGUES[lang]) for size in (1, 5, 30, 45, 300, 2000) for lang in TONGUES]
+
+    def size_under(lang, text):
+        data, encoder = f" {text} ".encode(), language._encoder(fitted[lang])
+        return sum(len(encoder.compress(data[at : at + 4096])) for at in range(0, len(data), 4096))
+
+    for row in identify_language(frame(spark, enumerate(texts)), fitted).collect():
+        best, second = sorted(fitted, key=lambda lang: size_under(lang, row.text))
+        assert (row.lang_pred, row.score) == (
+            best, 1 - size_under(best, row.text) / size_under(second, row.text)
+        )
+
+
+def test_a_tie_goes_to_the_language_listed_first(spark):
+    content = prose(50, "twins").encode()
+    row = identify_language(frame(spark, [(1, prose(20, 1))]), {"zz": content, "aa": content}).first()
+    assert (row.lang_pred, row.score, row.rejected) == ("zz", 0, True)
