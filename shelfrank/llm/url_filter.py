@@ -19,13 +19,12 @@ _ADDRESS = (
     r"(\[[^\]/]*\]|[^\s/?#:]*+)"
     r"(?::[0-9]*+)?+([^?#]*)"
 )
-_MAX_HOST_CHARS = 253
 _RULE = ["list_name", "pattern"]
 
 
 def _host(address: str) -> Column:
     host = F.rtrim(F.lower(F.regexp_extract(address, _ADDRESS, 1)), F.lit("."))
-    return F.when(F.length(host).between(1, _MAX_HOST_CHARS), host)
+    return F.nullif(host, F.lit(""))
 
 
 def _segments(address: str) -> Column:
@@ -77,9 +76,9 @@ def filter_urls(captures: DataFrame, entries: DataFrame, period_days: int = 7) -
     ``blocked`` tells whether it blocks. An entry holds at its first instant but not at its last. Captures
     meet only the intervals of their own ``period_days``, which does not change the result.
 
-    A capture without a time or a host (a null or empty url, or a host of over 253 characters) matches
-    nothing and is not blocked, as are all if there is no entry. Repeated rows agree. Columns with the
-    names of results are replaced, and an empty table stays empty.
+    A capture without a time or a host, as with a null or empty url, matches nothing and is not blocked, as
+    are all if there is no entry. Hosts and paths of any length are judged. Repeated rows agree. Columns
+    with the names of results are replaced, and an empty table stays empty.
     """
     intervals = validity_intervals(entries, period_days).withColumns(
         {
