@@ -20,6 +20,9 @@ from shelfrank.sources.scratch import scratch_path
 # The weights that sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (3, 1, 2)
 
+# More than the record of the longest text that Spark can hold.
+_ANY_PAGE_BYTES = 1 << 32
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -34,14 +37,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages in scratch storage, copies as revisits, and list the records that are read back."""
+    """Archive all pages in scratch storage, copies as revisits, and list the records that are read back.
+
+    No page is too long for that. The archives are new, so a gap in one is an error and not a missing row.
+    """
 
     def page_of(record: str) -> Column:
         return F.substring_index(record, PAGE_URN, -1).try_cast("long")
 
     folder = scratch_path(spark, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
-    records = read_archives(spark, folder).where("problem IS NULL")
+    damage = F.format_string("%s has a gap at byte %d: %s", "path", "offset", "problem")
+    records = read_archives(spark, folder, _ANY_PAGE_BYTES)
+    records = records.where(F.when(F.isnull("problem"), True).otherwise(F.raise_error(damage)))
     return records.select(
         page_of("record_id").alias("page_id"),
         "payload_bytes",

@@ -48,8 +48,8 @@ def write_archives(
 
     A null html is an empty payload, a null url is about:blank, and a missing date is the start of 1970.
     White space in urls is percent-encoded. A row without an id is a response with the id 'none' that
-    nothing revisits. Repeated rows each get a record of the same type. Other columns are ignored, and
-    an empty table gives an empty folder.
+    nothing revisits. Repeated rows each get a record of the same type. A page of any length is
+    written whole. Other columns are ignored, and an empty table gives an empty folder.
     """
     has_time = dict(pages.dtypes).get("fetched_at") == "timestamp"
     rows = pages.select(

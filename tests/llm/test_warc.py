@@ -14,7 +14,7 @@ from shelfrank.llm import queries
 from shelfrank.llm.warc import read_archives, salvage_archives, write_archives
 from shelfrank.llm.warc_records import encode_record, salvage
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import frame, prose, run_statement, sample_table
+from tests.llm.corpus import SAMPLE_DIR, frame, prose, run_statement, sample_table
 
 PAGES = "page_id long, url string, html string"
 
@@ -146,3 +146,9 @@ def test_a_damaged_member_gives_its_sound_records_once(level):
     assert outcomes(data[:-30]) == [*expected[:49], "gzip member is cut off"]
     found = outcomes(data[:-6] + b"??????" + record(50, True))
     assert found == [*expected[:50], "gzip member is corrupt", expected[50]]
+
+
+def test_the_round_trip_fails_rather_than_lose_a_page(spark, monkeypatch):
+    monkeypatch.setattr(queries, "_ANY_PAGE_BYTES", 100)
+    with pytest.raises(Exception, match="has a gap at byte"):
+        queries.archive_round_trip(spark, SAMPLE_DIR).count()
