@@ -1,4 +1,10 @@
-"""Finding benchmark passages in training text with spaced seeds, even where words were swapped."""
+"""Finding benchmark passages in training text with spaced seeds, even where words were swapped.
+
+Seed hashes that documents and items share pick out the windows worth a closer look. Two windows overlap
+if they are equal once some choice of tolerated places is ignored, so verifying is a join on such *blinded*
+hashes and compares no two windows. Items that share wording with many others, such as one instruction,
+are handled in groups, so a document never meets them one by one.
+"""
 
 import functools
 import itertools
@@ -15,13 +21,16 @@ from pyspark.sql import functions as F
 from shelfrank.llm import arrays
 from shelfrank.llm.frames import KEY, attach, key_columns, map_chunks, materialize, merge_spans, valid_text
 
-# ``whole`` is the length of a seed that stands for a whole short item, and 0 for that of a mask.
-_SEED_COLUMNS = "seed long, position int, context array<long>, whole int"
+# ``width`` is that of the windows in which a seed can lie.
+_SEED_COLUMNS = "seed long, position int, context array<long>, width int"
 
 # The filter that spares the join most training hashes has at most 2^22 words of 64 bits, or 32 MB.
 _MAX_FILTER_BITS = 22
 _FILTER_PROBES = (0, 6, 12, 18)
 
+# A blinded hash that more items have leads to their groups instead of to each of them.
+_FEW_ITEMS = 8
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -30,7 +39,8 @@ class SpacedSeeds:
     A mask hashes the words at its 1s and ignores those at its 0s. However the substitutions fall, some
     mask must fit into the window without touching one; a set of masks that could miss is refused.
 
-    An item shorter than the window overlaps where it is quoted whole, if it has at least ``min_words``.
+    An item shorter than the window, from ``min_words`` up, is its own window. It tolerates substitutions in
+    proportion, rounded down, and has one interleaved mask more than that.
     """
 
     masks: tuple[str, ...] = ("11110111", "111101011", "11001001111")
@@ -46,7 +56,7 @@ class SpacedSeeds:
             for mask in self.masks
             for shift in range(self.window - len(mask) + 1)
         ]
-        for changed in itertools.combinations(range(self.window), self.substitutions):
+        for changed in self.tolerated(self.window):
             if not any(read.isdisjoint(changed) for read in placed):
                 raise ValueError(f"The masks miss an overlap with substitutions at {changed}")
 
@@ -55,36 +65,15 @@ class SpacedSeeds:
         """How many words before a hit a window that holds it can start."""
         return self.window - min(map(len, self.masks))
 
+    def tolerated(self, width: int) -> list[tuple[int, ...]]:
+        """Every choice of the places at which two windows of this width may differ."""
+        return list(itertools.combinations(range(width), self.substitutions * width // self.window))
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """``row_id, version, item_id, start, end``: the maximal runs of words that overlap a test item."""
-    items = benchmark.select("item_id", valid_text().alias("text"))
-    id_type = dict(items.dtypes)["item_id"]
-    hash_items = functools.partial(_seed_hits, seeds=seeds, lengths=_short_lengths(items, seeds))
-    tests = materialize(map_chunks(items, "text", hash_items, f"item_id {id_type}, {_SEED_COLUMNS}"))
-    hash_docs = functools.partial(hash_items, known=_seed_filter(tests))
-    texts = docs.select(*key_columns(), valid_text().alias("text"))
-    hits = materialize(map_chunks(texts, "text", hash_docs, f"row_id long, version int, {_SEED_COLUMNS}"))
-
-    # A passage that many documents hold is verified once.
-    wordings = hits.select("seed", "context", "whole").distinct()
-    met = wordings.join(tests.selectExpr("seed", "item_id", "context AS tested").distinct(), "seed")
-    agree = F.zip_with("context", "tested", lambda own, tested: (own == tested).cast("int"))
-
-    def is_overlap(shift):
-        matches = F.aggregate(F.slice(agree, shift + 1, seeds.window), F.lit(0), lambda n, more: n + more)
-        return matches >= seeds.window - seeds.substitutions
-
-    shifts = F.filter(F.sequence(F.lit(0), F.lit(seeds.margin)), is_overlap)
-    quote, item = (F.slice(side, seeds.margin + 1, F.col("whole")) for side in ("context", "tested"))
-    shifts = F.when(F.col("whole") == 0, shifts).when(quote == item, F.array(F.lit(seeds.margin)))
-    verified = materialize(met.select("seed", "context", "item_id", shifts.alias("shifts")))
-    first = F.col("position") - seeds.margin
-    size = F.when(F.col("whole") == 0, seeds.window).otherwise(F.col("whole"))
-    spans = hits.join(verified.where("size(shifts) > 0"), ["seed", "context"]).withColumns(
-        {"start": first + F.array_min("shifts"), "end": first + F.array_max("shifts") + size}
-    )
-    return materialize(merge_spans(spans.select(*KEY, "item_id", "start", "end"), [*KEY, "item_id"]))
+    def masks_for(self, width: int) -> Sequence[str]:
+        if width == self.window:
+            return self.masks
+        count = len(self.tolerated(width)[0]) + 1
+        return ["".join("01"[place % count == own] for place in range(width)) for own in range(count)]
 
 
 def flag_contamination(
@@ -95,34 +84,109 @@ def flag_contamination(
     ``benchmark`` has ``item_id, text`` and may be of any size. Words are compared without case and
     punctuation. Every overlap in the sense of ``seeds`` is found, anywhere in a text of any length.
 
-    Items shorter than the window must be quoted whole. Those under ``seeds.min_words``, null and empty ones
-    among them, are not checked, and a warning counts them. Null and empty texts are clean. Rows without an
-    id are checked like the others; items without one count as one item. Repeated rows agree, and of
-    equally long overlaps the smaller item id is named. Columns with the names of results are replaced.
-    With an empty benchmark all is clean, and an empty table stays empty.
+    A warning counts the ``unchecked_items``. Null and empty texts are clean. Rows without an id are checked
+    like the others; items without one count as one item. Repeated rows agree, and of equally long overlaps
+    the smaller item id is named. Columns with the names of results are replaced. With an empty benchmark
+    all is clean, and an empty table stays empty.
     """
-    overlaps = find_overlaps(docs, benchmark, seeds).groupBy(*KEY, "item_id")
-    per_item = overlaps.agg(F.max(F.col("end") - F.col("start")).cast("long").alias("size"))
-    findings = per_item.groupBy(*KEY).agg(
-        F.count("*").alias("n_items"),
-        F.max("size").alias("longest_overlap"),
-        F.min(F.struct(-F.col("size"), "item_id")).item_id.alias("item_id"),
-    )
+    windows, tested = _windows_around_hits(docs, benchmark, seeds)
+    asked = materialize(_blinded(windows.select("wording", "words").dropDuplicates(["wording"]), seeds))
+    holders = materialize(_blinded(tested, seeds).join(asked, "blinded", "left_semi").distinct())
+    owners, members = _owners(holders)
+    matches = materialize(asked.join(owners, "blinded").drop("blinded").distinct())
+    findings = _findings(materialize(windows.drop("words").join(matches, "wording")), members)
     counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_items", "longest_overlap")}
     return attach(docs, materialize(findings)).withColumns(counts | {"contaminated": counts["n_items"] > 0})
 
 
-def _short_lengths(items: DataFrame, seeds: SpacedSeeds) -> list[int]:
-    """The lengths at which items are matched whole. Warns of the items that are too short even for that."""
+def unchecked_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """``item_id, n_words`` of the items under ``seeds.min_words``, null and empty ones among them."""
+    return _item_lengths(benchmark).where(F.col("n_words") < seeds.min_words)
 
+
+def _item_lengths(benchmark: DataFrame) -> DataFrame:
     def count_words(rows: pa.RecordBatch) -> list:
-        return [np.diff(arrays.plain_words(rows["text"]).bounds)]
+        return [rows["item_id"], np.diff(arrays.plain_words(rows["text"]).bounds)]
+
+    items = benchmark.select("item_id", valid_text().alias("text"))
+    return map_chunks(items, "text", count_words, f"item_id {items.dtypes[0][1]}, n_words long")
+
 
-    sizes = map_chunks(items.select("text"), "text", count_words, "size long")
-    counts = dict(sizes.where(F.col("size") < seeds.window).groupBy("size").count().collect())
+def _widths(benchmark: DataFrame, seeds: SpacedSeeds) -> list[int]:
+    """The widths of the items' windows. Warns of the items that are too short to have one."""
+    counts = dict(_item_lengths(benchmark).groupBy(F.least("n_words", F.lit(seeds.window))).count().collect())
     if unchecked := sum(count for size, count in counts.items() if size < seeds.min_words):
         warnings.warn(f"Benchmark items under {seeds.min_words} words left unchecked: {unchecked}")
-    return sorted(size for size in counts if size >= seeds.min_words)
+    return sorted({seeds.window, *(size for size in counts if size >= seeds.min_words)})
+
+
+def _windows_around_hits(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' ``start, end, words, wording`` and the items' ``item, words`` that share a seed."""
+    items = benchmark.select("item_id", valid_text().alias("text"))
+    hash_items = functools.partial(_seed_hits, seeds=seeds, widths=_widths(benchmark, seeds))
+    tests = materialize(
+        map_chunks(items, "text", hash_items, f"item_id {items.dtypes[0][1]}, {_SEED_COLUMNS}")
+    )
+    hash_docs = functools.partial(hash_items, known=_seed_filter(tests))
+    texts = docs.select(*key_columns(), valid_text().alias("text"))
+    hits = materialize(map_chunks(texts, "text", hash_docs, f"row_id long, version int, {_SEED_COLUMNS}"))
+    shared = materialize(hits.select("seed").distinct().join(tests.select("seed").distinct(), "seed"))
+
+    def around(placed: DataFrame, *keys: str) -> DataFrame:
+        first = F.when(F.col("width") == seeds.window, 0).otherwise(seeds.margin)
+        shifts = F.explode(F.sequence(first, F.lit(seeds.margin)))
+        found = placed.join(shared, "seed", "left_semi").withColumn("shift", shifts)
+        found = found.selectExpr(
+            *keys, f"position - {seeds.margin} + shift AS start", "slice(context, shift + 1, width) AS words"
+        )
+        return found.where("words[0] IS NOT NULL AND element_at(words, -1) IS NOT NULL").distinct()
+
+    windows = around(hits, *KEY).selectExpr("*", "start + size(words) AS end", "xxhash64(words) AS wording")
+    return materialize(windows), around(tests, "struct(item_id) AS item").drop("start")
+
+
+def _blinded(windows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Replace the ``words`` by a hash of them for each choice of places that is ignored."""
+    widths = range(seeds.window + 1)
+    choices = ([sum(1 << place for place in places) for places in seeds.tolerated(width)] for width in widths)
+    by_width = ", ".join(f"array({', '.join(f'{bits}L' for bits in own)})" for own in choices)
+    words = (f"if(getbit(ignored, {place}) = 1, 0, get(words, {place}))" for place in range(seeds.window))
+    spread = windows.selectExpr("*", f"explode(array({by_width})[size(words)]) AS ignored")
+    return spread.withColumn("blinded", F.expr(f"xxhash64({', '.join(words)})")).drop("words", "ignored")
+
+
+def _owners(holders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Whom each blinded hash stands for, and the ``item, group`` of the items that are in a group.
+
+    A group is all items that have just the same crowded hashes. A crowded hash stands for its groups, with a
+    null ``item``; any other for its few items, each with its group if it has one.
+    """
+    crowded = materialize(holders.groupBy("blinded").count().where(F.col("count") > _FEW_ITEMS))
+    common, rare = (holders.join(crowded, "blinded", how) for how in ("left_semi", "left_anti"))
+    members = materialize(common.groupBy("item").agg(F.bit_xor("blinded").alias("group")))
+    groups = common.join(members, "item").drop("item").distinct()
+    owners = rare.join(members, "item", "left").unionByName(groups, allowMissingColumns=True)
+    return materialize(owners), members
+
+
+def _findings(spans: DataFrame, members: DataFrame) -> DataFrame:
+    """Sum up the matching windows of each document. What matches a group matches each of its items too."""
+    size = F.max(F.col("end") - F.col("start")).cast("long").alias("size")
+    of_groups = materialize(merge_spans(spans.where("item IS NULL"), [*KEY, "group"]))
+    own = spans.where("item IS NOT NULL").drop("wording").withColumn("count", F.lit(1))
+    inherited = own.select(*KEY, "item", "group").distinct().join(of_groups, [*KEY, "group"])
+    both, counted = own.unionByName(inherited.withColumn("count", F.lit(0))), F.min("count").alias("count")
+    items = merge_spans(both, [*KEY, "item"], counted).groupBy(*KEY, "item").agg(size, counted)
+    leaders = members.groupBy("group").agg(F.min("item").alias("item"), F.count("*").alias("count"))
+    groups = of_groups.groupBy(*KEY, "group").agg(size).join(materialize(leaders), "group").drop("group")
+    by_document = items.unionByName(groups).groupBy(*KEY)
+    return by_document.agg(
+        F.sum("count").alias("n_items"),
+        F.max("size").alias("longest_overlap"),
+        F.min(F.struct(-F.col("size"), "item.item_id")).item_id.alias("item_id"),
+    )
 
 
 def _seed_filter(tests: DataFrame) -> Broadcast:
@@ -145,16 +209,16 @@ def _may_be_known(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _seed_hits(
-    rows: pa.RecordBatch, seeds: SpacedSeeds, lengths: Sequence[int], known: Broadcast | None = None
+    rows: pa.RecordBatch, seeds: SpacedSeeds, widths: Sequence[int], known: Broadcast | None = None
 ) -> list:
     """Each placement of a mask with its hash and the words around it, null beyond the text's ends.
 
-    Each of the ``lengths`` adds a mask without gaps. In items, hashed without ``known``, it must span all.
+    In items, which are hashed without ``known``, the mask of a narrow window must span the whole text.
     """
     words = arrays.plain_words(rows["text"])
     padded = np.concatenate([words.hashes, np.zeros(max(seeds.window, *map(len, seeds.masks)), np.uint64)])
-    masks, found = [(mask, 0) for mask in seeds.masks] + [("1" * size, size) for size in lengths], []
-    for number, (mask, whole) in enumerate(masks):
+    masks, found = [(mask, width) for width in widths for mask in seeds.masks_for(width)], []
+    for number, (mask, width) in enumerate(masks):
         hashes = np.full(len(words.hashes), number, np.uint64)
         for place in (place for place, sign in enumerate(mask) if sign == "1"):
             hashes += padded[place : place + len(hashes)]
@@ -162,13 +226,13 @@ def _seed_hits(
         starts = np.arange(len(hashes)) if known is None else _may_be_known(hashes, known.value)
         row = arrays.owners(words.bounds, starts)
         fits = starts + len(mask) <= words.bounds[row + 1]
-        if whole and known is None:
-            fits &= np.diff(words.bounds)[row] == whole
-        found.append((hashes[starts[fits]], starts[fits], row[fits], np.full(fits.sum(), whole)))
-    hashes, starts, row, wholes = map(np.concatenate, zip(*found))
+        if width < seeds.window and known is None:
+            fits &= np.diff(words.bounds)[row] == width
+        found.append((hashes[starts[fits]], starts[fits], row[fits], np.full(fits.sum(), width)))
+    hashes, starts, row, own_widths = map(np.concatenate, zip(*found))
     around = starts[:, None] + np.arange(-seeds.margin, seeds.window)
     outside = (around < words.bounds[row, None]) | (around >= words.bounds[row + 1, None])
     context = pa.array(padded.take(around.ravel(), mode="clip").view(np.int64), mask=outside.ravel())
     contexts = pa.ListArray.from_arrays(np.arange(len(row) + 1) * around.shape[1], context)
     keys = rows.drop_columns("text").take(row).columns
-    return [*keys, hashes.view(np.int64), starts - words.bounds[row], contexts, wholes]
+    return [*keys, hashes.view(np.int64), starts - words.bounds[row], contexts, own_widths]

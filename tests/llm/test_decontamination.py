@@ -6,10 +6,11 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfrank.llm import decontamination, queries
-from shelfrank.llm.decontamination import SpacedSeeds, flag_contamination
+from shelfrank.llm.decontamination import SpacedSeeds, flag_contamination, unchecked_items
 from tests.llm.corpus import SAMPLE_DIR, frame, prose, sample_texts, with_swaps
 
 ITEMS = "item_id long, text string"
+FINDINGS = ["n_items", "longest_overlap", "item_id"]
 
 
 def windows(text):
@@ -63,11 +64,49 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         SpacedSeeds(masks=("1111111",))
 
 
-def test_short_items_are_found_where_they_are_quoted_whole(spark):
-    items = {size: prose(size, f"item {size}") for size in range(1, 14)}
-    docs = [(n, f"{prose(n % 3, n)} {item.upper()}? {prose(n % 2, 0)}") for n, item in items.items()]
-    docs += [(100 + size, with_swaps(items[size], [size - 1])) for size in range(3, 13)]
+def test_short_items_tolerate_substitutions_in_proportion(spark):
+    items = {size: prose(size, f"item {size}") for size in range(1, 13)}
+    cases = [
+        (n, swaps) for n in items for count in range(3) for swaps in itertools.combinations(range(n), count)
+    ]
+    docs = [
+        (
+            number,
+            f"{prose(number % 3, number)} {with_swaps(items[size], swaps).upper()}? {prose(number % 2, 0)}",
+        )
+        for number, (size, swaps) in enumerate(cases)
+    ]
+    benchmark = frame(spark, items.items(), ITEMS)
     with pytest.warns(UserWarning, match="under 3 words left unchecked: 2"):
-        flagged = flag_contamination(frame(spark, docs), frame(spark, items.items(), ITEMS))
-    found = flagged.where("contaminated").select("doc_id", "n_items", "longest_overlap", "item_id").collect()
-    assert sorted(found) == [(size, 1, size, size) for size in range(3, 14)]
+        flagged = flag_contamination(frame(spark, docs), benchmark)
+    expected = [(n, 1, size, size) for n, (size, swaps) in enumerate(cases) if size >= (3, 7, 13)[len(swaps)]]
+    assert sorted(flagged.where("contaminated").select("doc_id", *FINDINGS).collect()) == expected
+    assert sorted(unchecked_items(benchmark).collect()) == [(1, 1), (2, 2)]
+
+
+def findings_by_brute_force(text, items):
+    own, overlaps = windows(text), []
+    for item_id, tested in items.items():
+        starts = np.flatnonzero(((own[:, None] == tested).sum(2) >= 11).any(1))
+        covered = "".join(" x"[any(0 <= at - start < 13 for start in starts)] for at in range(len(own) + 12))
+        overlaps += [(-max(map(len, covered.split())), item_id)] if len(starts) else []
+    return (len(overlaps), -min(overlaps)[0], min(overlaps)[1]) if overlaps else (0, 0, None)
+
+
+def test_a_prompt_that_all_share_costs_no_pairs(spark, monkeypatch):
+    staged, materialize = [], decontamination.materialize
+    monkeypatch.setattr(
+        decontamination, "materialize", lambda rows: staged.append(materialize(rows)) or staged[-1]
+    )
+    prompt, footer, totals = prose(16, "prompt"), prose(20, "footer"), []
+    for count in (30, 60):
+        items = {n: f"{prompt} {prose(15, f'item {n}')} {footer * (n % 2)}" for n in range(count)}
+        texts = [f"{prose(3, n)} {prompt} {prose(5, -n)}" for n in range(5 * count)]
+        texts += [items[7], with_swaps(items[8], [3, 20]), f"{prose(15, 'item 9')} and {prompt}", footer]
+        texts += [f"{prose(15, 'item 4')} {prose(9, 0)} {footer}", prose(40, "clean")]
+        flagged = flag_contamination(frame(spark, enumerate(texts)), frame(spark, items.items(), ITEMS))
+        tested = {item_id: windows(text) for item_id, text in items.items()}
+        expected = [findings_by_brute_force(text, tested) for text in texts]
+        assert flagged.orderBy("doc_id").select(*FINDINGS).collect() == expected
+        totals.append(sum(staged.pop().count() for _ in range(len(staged))))
+    assert totals[1] < 2.1 * totals[0]
