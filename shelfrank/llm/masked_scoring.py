@@ -2,8 +2,8 @@
 
 Every word is predicted from its neighbours on both sides: a window network gives the probability of the
 word's frequency class, and the corpus counts give that of the word within its class. The counts cover
-every word of every document. The network learns from every document too: tasks train copies of it on
-their own rows, and the copies are averaged several times per pass.
+every word of every document. The network learns from every document too: a hash deals the rows to copies
+of it, which tasks train apart, and the copies are averaged several times per pass.
 """
 
 import functools
@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.scores import bucket
 from shelfrank.llm import arrays
 from shelfrank.llm.frames import KEY, attach, chunks, key_columns, map_chunks, materialize, valid_text
 from shelfrank.llm.window_network import WindowNetwork
@@ -33,7 +34,9 @@ class Training:
     """How a model is fitted.
 
     Tasks know at most ``frequent_words`` words, of which ``input_words`` have embeddings of their own;
-    the counts of all other words stay in a table. A pass hides ``mask_rate`` of the words of each text.
+    the counts of all other words stay in a table. A pass hides ``mask_rate`` of the words of each text,
+    and each further pass the next such share, until all have had their turn. Between two averagings a copy
+    reads about ``words_per_copy`` words.
     """
 
     frequent_words: int = 1 << 18
@@ -43,6 +46,7 @@ class Training:
     mask_rate: float = 0.15
     passes: int = 1
     averagings_per_pass: int = 3
+    words_per_copy: int = 1 << 20
     batch_size: int = 512
     learning_rate: float = 0.05
     seed: int = 0
@@ -62,7 +66,7 @@ class MaskedModel:
 def fit_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count the words of all texts, without case and punctuation, and train the network on all of them.
 
-    Reruns over the same partitions give the same model. A table without words gives an untrained one.
+    The model does not depend on how the rows are partitioned. A table without words gives an untrained one.
     """
     texts = docs.select(valid_text().alias("text"))
     counts = map_chunks(texts, "text", _count_words, "word long, count long", chunk_bytes=1 << 23)
@@ -76,10 +80,14 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
 
     network = WindowNetwork(1 + training.classes + training.input_words, training.classes, training.radius)
     parameters = network.initial(class_counts, training.seed)
-    for step in range(training.passes * training.averagings_per_pass):
-        turn = F.pmod(F.xxhash64("text"), training.averagings_per_pass) == step % training.averagings_per_pass
+    turns, draw = training.averagings_per_pass, F.xxhash64("doc_id", "text")
+    words = counts.agg(F.sum("count")).first()[0] or 1
+    copies = math.ceil(words / turns / training.words_per_copy)
+    for step in range(training.passes * turns):
+        own = docs.where(F.pmod(draw, turns) == step % turns)
+        own = own.select(draw.alias("draw"), valid_text().alias("text"))
+        rows = own.repartitionById(copies, bucket(copies, "draw")).sortWithinPartitions("draw")
         train = functools.partial(_train, network, parameters, lexicon, training, step)
-        rows = docs.where(turn).select(valid_text().alias("text"))
         sums = _add_up(materialize(rows.mapInArrow(train, "sums binary")))
         if sums is not None:
             parameters = parameters + (sums[1:] / _FIXED_POINT / sums[0]).astype(np.float32)
@@ -174,11 +182,13 @@ def _train(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """AdaGrad on a task's rows. Gives the number of updates, then the parameters' change times it."""
-    random = np.random.default_rng([training.seed, step])
+    passes_done, turn = divmod(step, training.averagings_per_pass)
+    random, places = (np.random.default_rng([training.seed, *key]) for key in ((step, 0), (turn, 1)))
     parameters, squares, updates = start.copy(), np.full_like(start, 1e-4), 0
     for rows in chunks(batches, "text"):
         _, slots, contexts = _encode(rows["text"], lexicon.value, network.radius)
-        masked = random.permutation(np.flatnonzero(random.random(len(slots)) < training.mask_rate))
+        waits = (places.random(len(slots)) - passes_done * training.mask_rate) % 1
+        masked = random.permutation(np.flatnonzero(waits < training.mask_rate))
         for first in range(0, len(masked), training.batch_size):
             some = masked[first : first + training.batch_size]
             gradient = network.gradient(parameters, contexts[some], lexicon.value["classes"][slots[some]])

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfrank.llm import masked_scoring
@@ -51,7 +52,7 @@ def test_an_untrained_model_scores_by_the_counts_of_all_words(spark, frequent_wo
 def test_held_out_text_scores_far_above_its_shuffled_words(spark, monkeypatch):
     monkeypatch.setattr(masked_scoring, "_COPIES_PER_SUM", 2)
     docs = frame(spark, [(seed, phrased(seed)) for seed in range(600)])
-    model = fit_masked_model(docs, Training(mask_rate=0.5, batch_size=64))
+    model = fit_masked_model(docs, Training(mask_rate=0.5, words_per_copy=11_000, batch_size=64))
     fluent = phrased("held out")
     shuffled = " ".join(random.Random(0).sample(fluent.split(), 160))
     first, second, third, fourth = PHRASES[0].split()
@@ -60,3 +61,21 @@ def test_held_out_text_scores_far_above_its_shuffled_words(spark, monkeypatch):
     scores = scores_of(spark, [fluent, shuffled, PHRASES[0], wrong_left, wrong_right], model)
     assert math.exp(-scores[0] / 160) < 1.5 < 32 < math.exp(-scores[1] / 160)
     assert scores[2] > max(scores[3:])
+
+
+def test_a_trained_model_is_the_same_on_any_partitions_and_scores_word_by_word(spark):
+    docs, training = frame(spark, [(n, phrased(n)) for n in range(60)]), Training(
+        words_per_copy=2000, passes=2
+    )
+    model, other = (fit_masked_model(docs.repartition(parts), training) for parts in (1, 8))
+    assert np.array_equal(model.parameters, other.parameters)
+
+    text, lexicon = phrased("new").split(), model.lexicon.value
+    slots = [masked_scoring._encode(pa.array([word]), lexicon, 2)[1][0] for word in text]
+    vectors, inner, inner_bias, outer, bias = model.network._layers(model.parameters.astype(float))
+    inputs, total = [0, 0, *lexicon["inputs"][slots], 0, 0], 0
+    for place, slot in enumerate(slots):
+        around = np.concatenate([vectors[inputs[place + step]] for step in (0, 1, 3, 4)])
+        odds = np.exp((around @ inner + inner_bias).clip(0) @ outer + bias)
+        total += math.log(odds[lexicon["classes"][slot]] / odds.sum()) + lexicon["within_class"][slot]
+    assert outer.any() and scores_of(spark, [" ".join(text)], model) == pytest.approx([total], abs=1e-3)
