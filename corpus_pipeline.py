@@ -24,14 +24,14 @@ from shelfrank.session import build_session
 from shelfrank.sources.scratch import scratch_path, scratch_scope
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """Id and text, with all other columns out of the operators' reach."""
-    others = docs.drop("doc_id", "text").columns
-    return docs.select("doc_id", "text", F.struct(*map(_quoted, others)).alias("others"))
+def _packed(docs: DataFrame, *shown: str) -> DataFrame:
+    """Id, text and the ``shown`` columns, with all others out of the operators' reach."""
+    others = docs.drop("text").columns
+    return docs.select("doc_id", "text", *shown, F.struct(*map(_quoted, others)).alias("others"))
 
 
-def _unpacked(rows: DataFrame, like: DataFrame) -> DataFrame:
-    return rows.select("doc_id", "text", "others.*").select(*map(_quoted, like.columns))
+def _unpacked(rows: DataFrame, like: DataFrame, *added: str) -> DataFrame:
+    return rows.select("text", "others.*", *added).select(*map(_quoted, like.columns), *added)
 
 
 def _quoted(name: str) -> str:
@@ -79,10 +79,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents until the sources, null among them, have their weights.
 
-    Adds, or replaces, each row's ``size`` in words and the number of its ``copy``.
+    Adds, or replaces, each row's ``size`` in words and the number of its ``copy``; all other columns stay.
+    Null and empty texts have size 0 and are drawn like the others.
     """
-    mixed = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), budget=1.5, max_rate=2)
-    return mixed.drop("source_size", "target", "rate", "copies")
+    own, weights = docs.drop("size", "copy"), cyclic_weights(docs, SOURCE_WEIGHTS)
+    mixed = mix_sources(_packed(own, "source"), weights, budget=1.5, max_rate=2)
+    return _unpacked(mixed, own, "size", "copy")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -7,6 +7,7 @@ from tests.llm.corpus import SAMPLE_DIR, frame, prose, sample_table, with_swaps
 
 DDL = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ["score", "kept", "spans", "others", "row_id", "rank", "item_id", "a.b"]
+CLASHING += ["target", "rate", "copies", "source_size"]
 
 
 @pytest.fixture
@@ -39,6 +40,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert {row.doc_id for row in mixed} == left and {row["copy"] for row in mixed} == {1, 2}
 
 
+@pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES[1:])
+def test_a_later_stage_alone_keeps_null_and_empty_texts_and_all_columns(spark, data_dir, name, apply_stage):
+    texts = {1: None, 2: "", 3: prose(60, 3), None: None}
+    rows = [(n, text, None, None, None) for n, text in texts.items()]
+    docs = frame(spark, rows * 2, DDL)
+    kept = apply_stage(spark, docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine"))), data_dir).collect()
+    assert {row.doc_id: row.text for row in kept} == texts
+    assert {row[column] for row in kept for column in CLASHING} == {"mine"}
+
+
+def test_repeated_rows_of_nothing_but_id_and_text_become_one(spark, data_dir):
+    docs = frame(spark, [(1, prose(30, 1))] * 2)
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, data_dir).collect() == docs.take(1)
+
+
 def test_no_documents_give_no_mix(spark, data_dir):
     frame(spark, [], DDL).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
