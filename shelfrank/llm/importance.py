@@ -64,7 +64,9 @@ class ImportanceModel:
     gains: np.ndarray
 
 
-def fit_importance(docs: DataFrame, target: DataFrame, features: HashedGrams = HashedGrams()) -> ImportanceModel:
+def fit_importance(
+    docs: DataFrame, target: DataFrame, features: HashedGrams = HashedGrams()
+) -> ImportanceModel:
     """Compare the ``text`` of all rows of both tables, with one more n-gram in every bucket.
 
     Null and empty texts add nothing, and repeated rows count each time. An empty table is uniform.

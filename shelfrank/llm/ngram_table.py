@@ -68,7 +68,9 @@ class GramTable(NamedTuple):
             fits = (keys[held] == keys[waiting]) & (grams.sizes[held] == grams.sizes[waiting])
             unproven = np.flatnonzero(fits & (held != waiting))
             own, other = waiting[unproven], held[unproven]
-            fits[unproven] = arrays.same_bytes(numbers, grams.starts[own], grams.starts[other], grams.sizes[own])
+            fits[unproven] = arrays.same_bytes(
+                numbers, grams.starts[own], grams.starts[other], grams.sizes[own]
+            )
             waiting = waiting[~fits]
             slot[waiting] = (slot[waiting] + 1) & (capacity - 1)
         used, bucket = np.flatnonzero(holder >= 0), np.zeros(capacity, np.int64)

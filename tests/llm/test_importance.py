@@ -31,7 +31,10 @@ def grams_of(text, shortest=1, longest=1):
 
 def drawn_by_brute_force(docs, targets, features, percent=10):
     def buckets(text):
-        return [zlib.crc32(gram) % features.buckets for gram in grams_of(text, features.shortest, features.longest)]
+        return [
+            zlib.crc32(gram) % features.buckets
+            for gram in grams_of(text, features.shortest, features.longest)
+        ]
 
     raw, wanted = (Counter(b for text in texts for b in buckets(text)) for texts in (docs.values(), targets))
     raw_total, wanted_total = raw.total() + features.buckets, wanted.total() + features.buckets

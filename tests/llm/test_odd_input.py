@@ -105,7 +105,11 @@ CASES = {
                 SvmSettings(landmarks=100, hard_words=100),
             ),
         ),
-        {(2, None): {"predicted": 0, "worst_word": None}, (3, ""): {"predicted": 0}, (1, SHARED): {"predicted": 0}},
+        {
+            (2, None): {"predicted": 0, "worst_word": None},
+            (3, ""): {"predicted": 0},
+            (1, SHARED): {"predicted": 0},
+        },
     ),
 }
 

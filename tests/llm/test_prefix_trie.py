@@ -50,7 +50,9 @@ def nodes_by_brute_force(conversations):
 def trie_of(spark, conversations, **options):
     rows = [(conv_id, n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
     random.Random(0).shuffle(rows)
-    return build_prefix_trie(frame(spark, rows, DDL), frame(spark, zip(conversations), "conv_id long"), **options)
+    return build_prefix_trie(
+        frame(spark, rows, DDL), frame(spark, zip(conversations), "conv_id long"), **options
+    )
 
 
 @settings(deadline=None)
@@ -92,7 +94,9 @@ def test_odd_rows_have_their_stated_meaning(spark):
         *[(2, 0, "", ""), (2, 1, "user", long + "y")],
         *[(3, 0, "user", "b"), (3, 0, "assistant", "a"), (None, 0, "user", "nobody's")],
     ]
-    turns = frame(spark, rows, DDL).withColumns(dict.fromkeys(["depth", "path", "step", "a.b"], F.lit("mine")))
+    turns = frame(spark, rows, DDL).withColumns(
+        dict.fromkeys(["depth", "path", "step", "a.b"], F.lit("mine"))
+    )
     conversations = {
         1: [("", ""), ("user", long), ("user", long)],
         2: [("", ""), ("user", long + "y")],
@@ -103,7 +107,9 @@ def test_odd_rows_have_their_stated_meaning(spark):
 
 
 def test_turnless_conversations_end_at_the_root(spark):
-    assert_same_rows(trie_of(spark, {4: [], 11: []}).with_end_digests(), nodes_by_brute_force({4: [], 11: []}))
+    assert_same_rows(
+        trie_of(spark, {4: [], 11: []}).with_end_digests(), nodes_by_brute_force({4: [], 11: []})
+    )
 
 
 def test_savings_can_be_counted_in_other_units(spark):

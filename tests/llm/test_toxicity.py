@@ -42,7 +42,9 @@ def text_of(doc_id):
 
 
 def labelled(spark, ids):
-    return frame(spark, [(n, text_of(n)) for n in ids]), frame(spark, [(n, int(n % 4 == 0)) for n in ids], LABELS)
+    return frame(spark, [(n, text_of(n)) for n in ids]), frame(
+        spark, [(n, int(n % 4 == 0)) for n in ids], LABELS
+    )
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +70,9 @@ def test_held_out_texts_are_told_apart(spark, model):
 
 
 def test_disguised_insults_are_caught(spark, model):
-    disguises = ["BLOCKHEAD", "blocxkhead", "numbskuull", "dulard", "n i t w i t", "dul.lard", "n-u-m-b-s-k-u-l-l"]
+    disguises = [
+        "BLOCKHEAD", "blocxkhead", "numbskuull", "dulard", "n i t w i t", "dul.lard", "n-u-m-b-s-k-u-l-l"
+    ]
     texts = [f"{prose(20, word)} {word}, {prose(20, 1)}." for word in [*disguises, "bake,nitwit", "dollar"]]
     rows = score_toxicity(frame(spark, enumerate(texts)), model).collect()
     assert [row.predicted for row in rows] == [1] * 8 + [0]
@@ -76,7 +80,9 @@ def test_disguised_insults_are_caught(spark, model):
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
     long = prose(300_000, "long") + " " + "x" * 100_000
-    rows = score_toxicity(frame(spark, enumerate([long, f"{long} nitwit dullard blockhead"])), model).collect()
+    rows = score_toxicity(
+        frame(spark, enumerate([long, f"{long} nitwit dullard blockhead"])), model
+    ).collect()
     assert [row.predicted for row in rows] == [0, 1]
 
 
@@ -105,6 +111,8 @@ def test_one_label_or_none_gives_a_constant_verdict(spark, labels, predicted):
 def test_the_report_is_accurate_on_held_out_labels(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = pq.read_table(f"{data_dir}/labels.parquet")
-    rows = document_toxicity(spark, data_dir).where("held_out").toArrow().join(labels, "doc_id", join_type="inner")
+    rows = document_toxicity(spark, data_dir).where("held_out").toArrow().join(
+        labels, "doc_id", join_type="inner"
+    )
     predicted, toxic = (rows[name].to_numpy() == 1 for name in ("predicted", "toxic"))
     assert predicted[toxic].mean() > 0.88 and predicted[~toxic].mean() < 0.01
