@@ -18,7 +18,7 @@ from shelfrank.llm.importance import HashedGrams, fit_importance, resample
 from shelfrank.llm.ngram_table import Grams, GramTable, xxhash64
 from shelfrank.llm.queries import benchmark_like_sample
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import SAMPLE_DIR, frame, prose, sample_texts
+from tests.llm.corpus import SAMPLE_DIR, frame, prose, run_statement, sample_table, sample_texts
 
 TEXTS = st.lists(st.lists(st.sampled_from(["a", "B", "É", "😀", " ", "_.", "\0", "longword"])).map("".join))
 
@@ -69,9 +69,13 @@ def test_colliding_keys_never_merge_two_grams(texts, mask):
     assert table.bucket[table.slot].tolist() == [zlib.crc32(gram) % 97 for gram in spelled]
 
 
-def test_the_report_equals_brute_force(spark):
+def test_the_report_equals_brute_force_and_its_statement(spark):
     expected = drawn_by_brute_force(sample_texts(), sample_texts("benchmark").values(), HashedGrams(1, 1))
-    assert_same_rows(benchmark_like_sample(spark, SAMPLE_DIR), expected)
+    found, tables = benchmark_like_sample(spark, SAMPLE_DIR).toArrow(), ("documents", "benchmark")
+    assert_same_rows(found, expected)
+    assert_same_rows(
+        found, run_statement("benchmark_like_sample", **{name: sample_table(name) for name in tables})
+    )
 
 
 def test_the_draw_leans_towards_the_target(spark):

@@ -15,7 +15,7 @@ from shelfrank.llm.double_array import FREE, ROOT, DoubleArray
 from shelfrank.llm.prefix_trie import build_prefix_trie
 from shelfrank.llm.queries import conversation_prefixes
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import SAMPLE_DIR, frame, sample_table
+from tests.llm.corpus import SAMPLE_DIR, frame, run_statement, sample_table
 
 DDL = "conv_id long, turn long, role string, text string"
 
@@ -122,4 +122,8 @@ def test_the_report_covers_the_sample_conversations(spark):
     conversations = defaultdict(list)
     for row in sample_table("conversations").sort_by("turn").to_pylist():
         conversations[row["conv_id"]].append((row["role"], row["text"]))
-    assert_same_rows(conversation_prefixes(spark, SAMPLE_DIR), nodes_by_brute_force(conversations))
+    found = conversation_prefixes(spark, SAMPLE_DIR).toArrow()
+    assert_same_rows(found, nodes_by_brute_force(conversations))
+    assert_same_rows(
+        found, run_statement("conversation_prefixes", conversations=sample_table("conversations"))
+    )

@@ -1,9 +1,12 @@
+import re
+from collections import Counter
+
 import pytest
 
 from shelfrank.llm import queries
 from shelfrank.llm.quality import apply_quality_rules
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import SAMPLE_DIR, frame, prose, run_statement, sample_table, words
+from tests.llm.corpus import SAMPLE_DIR, frame, prose, run_statement, sample_table, sample_texts, words
 
 # Made-up texts, most of them spoilt on purpose.
 CLEAN = " of ".join(words(30, 1))
@@ -68,3 +71,22 @@ def test_filtering_measures_each_text_once_without_shuffle_or_python(spark, caps
     plan = capsys.readouterr().out
     assert plan.count("split(") == 1
     assert not any(node in plan for node in ("Exchange", "Python", "Arrow"))
+
+
+def counts_by_brute_force(text):
+    found = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    windows = [tuple(found[at : at + 5]) for at in range(len(found) - 4)]
+    times = Counter(windows)
+    repeated = {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(5)}
+    counts = len(found), sum(map(len, found)), len(
+        re.findall("[#*$%&|<>]", text)
+    ), len(lines) - len(set(lines))
+    return *counts, len(repeated), len(found) < 10 or 100 * len(repeated) > 20 * len(found)
+
+
+def test_counts_equal_those_of_plain_python(spark):
+    texts = [*ODD_TEXTS, *sample_texts().values()]
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    found = apply_quality_rules(frame(spark, enumerate(texts))).select("doc_id", *names)
+    assert_same_rows(found, [(n, *counts_by_brute_force(text or "")) for n, text in enumerate(texts)])

@@ -80,9 +80,8 @@ def test_disguised_insults_are_caught(spark, model):
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
     long = prose(300_000, "long") + " " + "x" * 100_000
-    rows = score_toxicity(
-        frame(spark, enumerate([long, f"{long} nitwit dullard blockhead"])), model
-    ).collect()
+    docs = frame(spark, enumerate([long, f"{long} nitwit dullard blockhead"]))
+    rows = score_toxicity(docs, model).collect()
     assert [row.predicted for row in rows] == [0, 1]
 
 
