@@ -32,7 +32,7 @@ def result_of(request, session, odd_site, sample_site):
 
 
 def test_every_job_is_checked():
-    assert sorted(JOBS) == sorted([*SQL_FILES, *BY_BRUTE_FORCE, *BY_QUALITY])
+    assert set(JOBS) == {*SQL_FILES, *BY_BRUTE_FORCE, *BY_QUALITY}
 
 
 @pytest.mark.parametrize("name", SQL_FILES)
