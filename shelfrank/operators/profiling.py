@@ -140,10 +140,8 @@ def profile(ratings: DataFrame) -> DataFrame:
     """One wide row: size, star distribution, sparsity, and activity per user and per book."""
     summaries = stage(_summaries(ratings))
     counts = summaries.where("stars IS NOT NULL").selectExpr("stars AS rating", "rows AS rating_count")
-    overall = counts.selectExpr(
-        "struct(sum(rating_count) AS n, sum(rating * rating_count) AS total)"
-    ).scalar()
-    shares = counts.withColumn("overall", overall).selectExpr(
+    overall = counts.selectExpr("struct(sum(rating_count) AS n, sum(rating * rating_count) AS total)")
+    shares = counts.withColumn("overall", overall.scalar()).selectExpr(
         "*", "rating_count / overall.n AS share", "overall.total / overall.n AS mean"
     )
     squares = "if(count(*) > 1, sum(rating_count * pow(rating - mean, 2)), 0)"

@@ -87,14 +87,15 @@ def _others(pairs: DataFrame, rule: MatchRule) -> DataFrame:
 
 
 def _search_in_slices(queries: DataFrame, targets: DataFrame, rule: MatchRule) -> DataFrame:
+    def mean_length(cells: DataFrame) -> float:
+        return cells.groupBy("id").count().agg(F.avg("count")).first()[0] or 0
+
     bases, (longest,), query_length, target_length = concurrently(
         queries.sparkSession,
         lambda: stage(_first_bases(queries, targets, rule)),
         targets.groupBy("feature").count().agg(F.max("count")).first,
-        *(
-            rows.groupBy("id").count().selectExpr("coalesce(avg(count), 0)").first
-            for rows in (queries, targets)
-        ),
+        partial(mean_length, queries),
+        partial(mean_length, targets),
     )
     shorter = "id" if query_length <= target_length else "match_id"
     steps = int(math.log(max((longest or 0) / (_FIRST_SLICE_POSTINGS * rule.k), 1), _SLICE_GROWTH))
@@ -195,9 +196,8 @@ def _survivors(
         .withColumn("upper", F.expr(f"lower + greatest(rest, 0) + {_MARGIN}D"))
         .where("upper >= base")
     )
-    so_far = Window.partitionBy("task", "id").orderBy(F.desc("lower")).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+    best_first = Window.partitionBy("task", "id").orderBy(F.desc("lower"))
+    so_far = best_first.rowsBetween(Window.unboundedPreceding, 0)
     ranked = sums.withColumn("last", F.nth_value("lower", rule.k).over(so_far))
     return stage(ranked.where("last IS NULL OR upper >= last").select("task", "id", "match_id"))
 

@@ -54,9 +54,8 @@ class BucketedTable:
         if not count:
             return self._scan(count)
         keys = wanted.select(*(F.col(key).try_cast(self.schema[key].dataType) for key in self.keys)).dropna()
-        numbers, low, high = keys.agg(
-            F.collect_set(self._bucket(count)), F.min(leading), F.max(leading)
-        ).first()
+        reach = keys.agg(F.collect_set(self._bucket(count)), F.min(leading), F.max(leading))
+        numbers, low, high = reach.first()
         return self._scan(count, sorted(numbers)).where(leading.between(low, high))
 
     def matching(self, wanted: DataFrame) -> DataFrame:

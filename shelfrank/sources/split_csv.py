@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,7 @@ _MAX_BLOCKS = 1 << 20
 _FIELD = r'(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?'
 _LEFT_OPEN = rf'\A(?:{_FIELD},)*"(?:[^"]|"")*\z'
 
+_DIALECT = {"escape": '"', "lineSep": "\n"}
 _BLOCKS = "file long, block long, key long, from_outside long, from_inside long"
 _PIECES = "file long, block long, opens boolean, closes boolean, is_header boolean, text binary"
 
@@ -52,21 +53,15 @@ def read_quoted_csv(spark: SparkSession, path: str, wanted: Collection[str] | No
         return spark.range(0).select()
     fields = [f"field_{place}" for place in range(len(header))]
     block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(_DEFAULT_BLOCK_BYTES)))
-
-    def parsed(text: Column) -> Column:
-        ddl = ", ".join(f"{field} string" for field in fields)
-        record = F.regexp_replace(text.cast("string"), r"\r?\n\z", "")
-        return F.from_csv(record, ddl, {"escape": '"', "lineSep": "\n"})
-
+    text = F.regexp_replace(F.col("text").cast("string"), r"\r?\n\z", "")
+    record = F.from_csv(text, ", ".join(f"{field} string" for field in fields), _DIALECT)
     lines = _lines(spark, path, max(block_bytes, math.ceil(size / _MAX_BLOCKS)))
     is_whole, kept = F.col("opens") & F.col("closes"), [f"record.{fields[place]}" for place in chosen]
     pieces = _pieces(lines, _blocks_inside_quotes(lines)).withColumns(
-        {"record": F.when(is_whole, parsed(F.col("text"))), "text": F.when(~is_whole, F.col("text"))}
+        {"record": F.when(is_whole, record), "text": F.when(~is_whole, F.col("text"))}
     )
     pieces = stage(pieces.select(*pieces.drop("record").columns, *kept), spark)
-    stitched = _stitched(pieces.where(~is_whole), path).withColumn(
-        "record", parsed(F.col("text"))
-    ).select(*kept)
+    stitched = _stitched(pieces.where(~is_whole), path).withColumn("record", record).select(*kept)
     whole = pieces.where(is_whole & ~F.col("is_header")).select(stitched.columns)
     return whole.union(stitched).toDF(*chosen.values())
 
@@ -160,9 +155,8 @@ def _stitched(pieces: DataFrame, path: str) -> DataFrame:
     numbers = stage(
         pieces.select(*place, "opens", F.length("text").alias("size")).withColumn("number", number)
     )
-    if not numbers.groupBy("file", "number").sum("size").where(
-        f"`sum(size)` > {_MAX_RECORD_BYTES}"
-    ).isEmpty():
+    sizes = numbers.groupBy("file", "number").agg(F.sum("size").alias("size"))
+    if not sizes.where(F.col("size") > _MAX_RECORD_BYTES).isEmpty():
         raise ValueError(f"A record in {path} has over {_MAX_RECORD_BYTES} bytes; is a quote left open?")
     records = pieces.join(numbers.select(*place, "number"), place).groupBy("file", "number")
     text = F.expr("listagg(text) WITHIN GROUP (ORDER BY block, serial) AS text")

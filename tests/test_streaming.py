@@ -1,6 +1,7 @@
 """Streams give the same result however the feed is cut, ordered, redelivered or interrupted."""
 
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -91,9 +92,6 @@ def test_chained_queries_follow_a_feed_that_is_polled(spark, tmp_path):
             query.processAllAvailable()
             query.stop()
 
-    books, _ = concurrently(
-        spark, lambda: stream_book_popularity(
-            spark, str(tmp_path), work_dir=str(work), poll_seconds=1
-        ), stop_once_done
-    )
+    polling = partial(stream_book_popularity, spark, str(tmp_path), work_dir=str(work), poll_seconds=1)
+    books, _ = concurrently(spark, polling, stop_once_done)
     assert_same_rows(books, [(9, 1, 4.0, START)])
