@@ -64,8 +64,8 @@ class InsultSvm:
     def table(self) -> np.ndarray:
         return self.kernel.fold(pa.array(self.landmarks, pa.string()), self.weights)
 
-    def margins(self, words: pa.Array, table: np.ndarray | None = None) -> np.ndarray:
-        return self.kernel.against(words, self.table() if table is None else table) + self.bias
+    def margins(self, words: pa.Array, table: np.ndarray) -> np.ndarray:
+        return self.kernel.against(words, table) + self.bias
 
 
 def fit_insult_svm(sample: Sentences, is_toxic: np.ndarray, settings: SvmSettings) -> InsultSvm:
@@ -83,7 +83,7 @@ def fit_insult_svm(sample: Sentences, is_toxic: np.ndarray, settings: SvmSetting
     margins = _first_guess(sample.vocabulary, toxic_texts, clean_texts, kernel)
     hard = _highest(np.flatnonzero(clean_texts), clean_texts, settings.hard_words)
     for _ in range(settings.passes):
-        scores = np.where(in_toxic == can_offend, margins[sample.words], -np.inf)
+        scores = np.where(in_toxic == can_offend, margins.astype(np.float32)[sample.words], -np.inf)
         witnesses, worst = _best_of_each(sample.sentences, scores), _best_of_each(sample.texts, scores)
         accused = np.union1d(worst, witnesses[scores[witnesses] > 0])
         charges = _text_counts(sample, accused[can_offend[accused]])
@@ -96,14 +96,14 @@ def fit_insult_svm(sample: Sentences, is_toxic: np.ndarray, settings: SvmSetting
         examples = [*sample.vocabulary.take(np.concatenate([hard, insults])).to_pylist(), *variants]
         votes = np.concatenate([-clean_texts[hard], charges[insults], shares * settings.variant_share])
         svm = _fit_on_landmarks(pa.array(examples), votes, sample.vocabulary.take(landmarks), settings)
-        margins = svm.margins(sample.vocabulary)
+        margins = svm.margins(sample.vocabulary, svm.table())
     return svm
 
 
 def _text_counts(sample: Sentences, occurrences: np.ndarray) -> np.ndarray:
     """For each word, in how many texts it has one of the occurrences."""
     count = len(sample.vocabulary)
-    pairs = np.sort(sample.texts[occurrences] * count + sample.words[occurrences])
+    pairs = np.sort(sample.texts[occurrences] * np.int64(count) + sample.words[occurrences])
     return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % count, minlength=count)
 
 

@@ -8,13 +8,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays
 from shelfrank.llm.frames import chunks, materialize, private_name, valid_text
 from shelfrank.llm.insult_svm import InsultSvm, Sentences, SvmSettings, fit_insult_svm
-from shelfrank.operators.ranking import top_k
 
 _SENTENCE_END = r"[.!?]+\s+|\n"
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -60,10 +59,9 @@ def fit_toxicity_model(
     """
     known = labels.where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
     known = materialize(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
-    sample = _sample(docs, known, texts_per_label, chars_per_label)
-    texts, is_toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-    sizes = dict(known.groupBy("toxic").count().collect())
-    return _fit(texts, is_toxic, np.array([sizes.get(False, 0), sizes.get(True, 0)]), settings)
+    counts = dict(known.groupBy("toxic").count().collect())
+    sizes = np.array([counts.get(False, 0), counts.get(True, 0)])
+    return _fit(*_sample(docs, known, sizes, texts_per_label, chars_per_label), sizes, settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -71,7 +69,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Every word of a text of any length is judged, without regard to case. Letters that are spelled out
     ('f o o l') or parted by signs ('fo.ol') are read together; other strays and gaps are left to the
-    kernel. Of equally bad words the first is named, and none if all are clearly harmless. Null and empty
+    kernel. Of equally bad words the first is named, and none unless it is an insult. Null and empty
     texts score like one harmless word. Only the text counts, so repeated rows agree. Columns with the
     names of results are replaced, and an empty table stays empty. Nothing is shuffled.
     """
@@ -90,28 +88,53 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn(name, judge(valid_text())).withColumns(results).drop(name)
 
 
-def _sample(docs: DataFrame, known: DataFrame, texts: int, chars: int) -> pa.Table:
-    """Ids are drawn first, so only texts of the sample are ever shuffled."""
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    drawn = F.broadcast(top_k(known, ["toxic"], order, texts).drop("rank"))
-    found = docs.select("doc_id", "text").join(drawn, "doc_id").withColumn("text", valid_text()).distinct()
-    found = materialize(found.withColumns({"version": F.xxhash64("text"), "size": F.length("text")}))
-    sizes = top_k(found.drop("text").where(F.col("size") <= chars), ["toxic"], [*order, "version"], texts)
-    filled = F.sum("size").over(Window.partitionBy("toxic").orderBy("rank"))
-    fitting = sizes.withColumn("filled", filled).where(F.col("filled") <= chars)
-    chosen = found.join(F.broadcast(fitting), ["doc_id", "version"], "left_semi")
-    return chosen.toArrow().sort_by([("doc_id", "ascending"), ("version", "ascending")])
+def _sample(
+    docs: DataFrame, known: DataFrame, sizes: np.ndarray, texts: int, chars: int
+) -> tuple[pa.Array, np.ndarray]:
+    """The texts and their labels. Ids are drawn first, so only the sample's own texts are ever shuffled."""
+    draw, key = F.xxhash64("doc_id"), ["doc_id", "version"]
+    # Hashes are uniform, so the lowest lie well within this share of a label, which bounds the broadcast.
+    shares = F.lit(((2 * texts + 64) / sizes.clip(1)).tolist())
+    drawn = F.broadcast(known.where(draw / 2.0**64 + 0.5 <= shares[F.col("toxic").cast("int")]))
+    found = docs.select("doc_id", "text").join(drawn, "doc_id").withColumn("text", valid_text())
+    found = found.withColumn("version", F.xxhash64("text"))
+    listed = found.select(*key, "toxic", draw.alias("draw"), F.length("text").alias("size")).distinct()
+    listed = listed.where(F.col("size") <= chars).toArrow().to_pandas().sort_values(["draw", *key])
+    by_label = listed.groupby("toxic")["size"]
+    fitting = listed[(by_label.cumcount() < texts) & (by_label.cumsum() <= chars)]
+    if fitting.empty:
+        return pa.array([], pa.string()), np.zeros(0, bool)
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({name: fitting[name] for name in key})))
+    chosen = found.join(wanted, key, "left_semi").distinct().toArrow()
+    chosen = chosen.sort_by([(name, "ascending") for name in key])
+    return chosen["text"].combine_chunks(), chosen["toxic"].to_numpy()
 
 
 def _fit(texts: pa.Array, is_toxic: np.ndarray, sizes: np.ndarray, settings: SvmSettings) -> ToxicityModel:
     """``sizes`` counts all clean and toxic labels, so that scores follow their shares, not the sample's."""
-    sentences = pc.split_pattern_regex(texts, _SENTENCE_END)
-    vocabulary, words, owners = _read_words(sentences.flatten())
-    sample = Sentences(vocabulary, words, owners, pc.list_parent_indices(sentences).to_numpy()[owners])
-    svm = fit_insult_svm(sample, is_toxic, settings)
-    labels = is_toxic.astype(np.int64)
+    parts = [rows["text"] for rows in chunks([pa.record_batch({"text": texts})], "text")] or [texts]
+    svm = fit_insult_svm(_read_sentences(parts), is_toxic, settings)
+    labels, table = is_toxic.astype(np.int64), svm.table()
+    evidence = np.concatenate([_evidence(part, svm, table)[0] for part in parts])
     weights = sizes / max(sizes.sum(), 1) * len(labels) / np.bincount(labels, minlength=2).clip(1)
-    return ToxicityModel(svm, _calibrate(_evidence(texts, svm)[0], labels, weights[labels]))
+    return ToxicityModel(svm, _calibrate(evidence, labels, weights[labels]))
+
+
+def _read_sentences(parts: list[pa.Array]) -> Sentences:
+    """Texts are read part by part, so that little more than three numbers per word is ever held."""
+    words, word_counts, sentence_counts = [], [], []
+    for texts in parts:
+        sentences = pc.split_pattern_regex(texts, _SENTENCE_END)
+        vocabulary, codes, owners = _read_words(sentences.flatten())
+        words.append(pa.DictionaryArray.from_arrays(codes, vocabulary))
+        word_counts.append(np.bincount(owners, minlength=len(sentences.flatten())))
+        sentence_counts.append(sentences.value_lengths().to_numpy())
+    merged = pa.chunked_array(words).unify_dictionaries().combine_chunks()
+    sentences, texts = (
+        np.arange(len(counts), dtype=np.int32).repeat(counts)
+        for counts in map(np.concatenate, (word_counts, sentence_counts))
+    )
+    return Sentences(merged.dictionary, merged.indices.to_numpy(), sentences, texts[sentences])
 
 
 def _read_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -147,10 +170,12 @@ def _readings(token: str) -> list[str]:
     """The signs in a token may part words or hide one, so its letters are read both ways."""
     parts, step = _LETTERS.findall(token), _PIECE_LETTERS // 2
     words = parts if len(parts) < 2 else [*parts, "".join(parts)]
-    return [word[at : at + _PIECE_LETTERS] for word in words for at in range(0, max(len(word) - step, 1), step)]
+    return [
+        word[at : at + _PIECE_LETTERS] for word in words for at in range(0, max(len(word) - step, 1), step)
+    ]
 
 
-def _evidence(texts: pa.Array, svm: InsultSvm, table: np.ndarray | None = None) -> tuple[np.ndarray, pa.Array]:
+def _evidence(texts: pa.Array, svm: InsultSvm, table: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Per text: its highest margins, from -1 up, the logarithm of its length and a 1; and its worst word."""
     vocabulary, words, owners = _read_words(texts)
     margins = svm.margins(vocabulary, table)[words]
@@ -158,8 +183,9 @@ def _evidence(texts: pa.Array, svm: InsultSvm, table: np.ndarray | None = None)
     suspects = suspects[np.lexsort((-margins[suspects], owners[suspects]))]
     places = np.arange(len(suspects)) - np.searchsorted(owners[suspects], owners[suspects])
     highest, worst = np.full((len(texts), _WORST_WORDS), -1.0), np.full(len(texts), -1)
-    leading, first = suspects[places < _WORST_WORDS], suspects[places == 0]
-    highest[owners[leading], places[places < _WORST_WORDS]], worst[owners[first]] = margins[leading], words[first]
+    leading, first = suspects[places < _WORST_WORDS], suspects[(places == 0) & (margins[suspects] > 0)]
+    highest[owners[leading], places[places < _WORST_WORDS]] = margins[leading]
+    worst[owners[first]] = words[first]
     lengths = np.log(np.bincount(owners, minlength=len(texts)).clip(1))
     evidence = np.column_stack([highest, lengths, np.ones(len(texts))])
     return evidence, vocabulary.take(pa.array(worst, mask=worst < 0))
