@@ -1,38 +1,37 @@
-"""Latent factors of users and books, learned by Spark's alternating least squares."""
+"""Latent factors of users and books, learned by alternating least squares."""
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import bucket
 from shelfrank.operators.cleaning import PAIR
-from shelfrank.operators.combining import stack
-from shelfrank.operators.ranking import number_rows
 from shelfrank.operators.splits import SEED
 from shelfrank.search.factors import largest_products
-from shelfrank.search.tiles import Queries, Vectors, each_below
-from shelfrank.session import concurrently, tasks_for
+from shelfrank.search.tiles import Queries, Vectors
+from shelfrank.session import tasks_for
 from shelfrank.sources.bundles import load_bundle, save_bundle
 from shelfrank.sources.scratch import stage
 
+# Each pair carries a vector, so a task gets fewer of them than of ordinary rows.
+_PAIRS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class FactorSettings:
     """With an ``interest`` weight a pair is a sign of interest; without, its rating is the target.
 
-    ``task_pairs`` is the most pairs of one id that a task is given.
+    ``task_pairs`` is about the most pairs of one id that a task is given, which has no effect on the factors.
     """
 
     rank: int
     penalty: float
     sweeps: int = 8
     interest: float | None = None
-    task_pairs: int = 500_000
+    task_pairs: int = _PAIRS_PER_TASK
 
 
 @dataclass(frozen=True)
@@ -44,52 +43,25 @@ class FactorModel:
 
     @classmethod
     def fit(cls, pairs: DataFrame, settings: FactorSettings) -> "FactorModel":
-        """ALS solves each id in one task, so an id with too many pairs is trained under aliases.
-
-        Each alias gets a random part of the pairs. The id's own factors are then solved exactly, from
-        the normal equations of all its pairs.
-        """
-        spark = pairs.sparkSession
-        size = pairs.count()
-        if not size:
+        """Start from users' vectors that a hash of their ids gives, then solve books and users in turn."""
+        if pairs.isEmpty():
             raise ValueError("There is no train pair to learn factors from")
-        aliases = concurrently(spark, *(partial(_aliases, pairs, side, settings.task_pairs) for side in PAIR))
-        renamed = pairs
-        for side, known in zip(PAIR, aliases):
-            renamed = (
-                renamed.join(known.where("part = 0"), side)
-                .withColumn(f"{side}_alias", F.col("alias") + bucket(F.col("parts"), F.lit(side), *PAIR))
-                .drop("alias", "part", "parts")
-            )
-        is_implicit = settings.interest is not None
-        blocks = tasks_for(spark, size)
-        learned = ALS(
-            rank=settings.rank,
-            regParam=settings.penalty,
-            maxIter=settings.sweeps,
-            implicitPrefs=is_implicit,
-            alpha=settings.interest or 0.0,
-            userCol="user_id_alias",
-            itemCol="book_id_alias",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=SEED,
-        ).fit(renamed.withColumn("rating", F.lit(1.0)) if is_implicit else renamed)
-        names = [f"{side}_alias" for side in PAIR]
-        found = [
-            stage(rows.selectExpr(f"id AS {name}", "CAST(features AS array<double>) AS factors"))
-            for name, rows in zip(names, (learned.userFactors, learned.itemFactors))
-        ]
-
-        def combined(own: int) -> DataFrame:
-            side, known = PAIR[own], aliases[own].withColumnRenamed("alias", names[own])
-            whole, split = known.where("parts = 1").join(found[own], names[own]), known.where("parts > 1")
-            if not split.isEmpty():
-                evidence = renamed.join(split, side, "left_semi").join(found[1 - own], names[1 - own])
-                whole = stack([whole, solve_factors(evidence, side, found[1 - own], settings)])
-            return stage(whole.select(side, "factors"))
-
-        return cls(*concurrently(spark, partial(combined, 0), partial(combined, 1)))
+        dealt = pairs.select(*PAIR, "rating")
+        for side in PAIR:
+            parts = stage(pairs.groupBy(side).agg(F.ceil(F.count("*") / settings.task_pairs).alias("parts")))
+            dealt = dealt.join(parts, side).withColumn(
+                f"{side}_part", bucket(F.col("parts"), *PAIR)
+            ).drop("parts")
+        dealt, scale = stage(dealt), (3 / settings.rank) ** 0.5 / 2**63
+        tasks = tasks_for(pairs.sparkSession, dealt.count(), _PAIRS_PER_TASK)
+        start = F.array(
+            *(F.xxhash64(F.lit(SEED + place), "user_id") * scale for place in range(settings.rank))
+        )
+        factors = {"user_id": pairs.select("user_id").distinct().withColumn("factors", start)}
+        for side, other in [PAIR[::-1], PAIR] * settings.sweeps:
+            evidence = dealt.join(factors[other], other).repartition(tasks, side, f"{side}_part")
+            factors[side] = stage(solve_factors(evidence, side, factors[other], settings))
+        return cls(factors["user_id"], factors["book_id"])
 
     def with_product(self, pairs: DataFrame) -> DataFrame:
         """Add ``product``, the inner product of the two vectors; null if either is unknown."""
@@ -125,31 +97,23 @@ def solve_factors(evidence: DataFrame, side: str, others: DataFrame, settings: F
     The normal equations are summed on the map side, so an id may have any number of rows. ``others``
     holds the factors of the whole other side, on which a lack of interest counts too.
     """
-    rank, interest = settings.rank, settings.interest
-    squares = ", ".join(f"sum(factors[{i}] * factors[{j}])" for i in range(rank) for j in range(rank))
+    rank, penalty, interest = settings.rank, settings.penalty, settings.interest
+    rows, columns = np.triu_indices(rank)
+    squares = ", ".join(f"sum(factors[{i}] * factors[{j}])" for i, j in zip(rows, columns))
     target = "rating" if interest is None else f"{1 + interest}D"
     pulls = ", ".join(f"sum({target} * factors[{i}])" for i in range(rank))
     overall = 0 if interest is None else np.array(others.selectExpr(f"array({squares})").first()[0])
 
     @F.arrow_udf("array<double>")
     def solve(own: pa.Array, pull: pa.Array, counts: pa.Array) -> pa.Array:
-        matrices = overall + np.array(own.to_pylist()) * (1 if interest is None else interest)
-        ridges = settings.penalty * counts.to_numpy()[:, None, None] * np.eye(rank)
-        solved = np.linalg.solve(
-            matrices.reshape(ridges.shape) + ridges, np.array(pull.to_pylist())[..., None]
-        )
-        return pa.array(solved[..., 0].tolist())
+        halves = own.flatten().to_numpy().reshape(-1, len(rows)) * (1 if interest is None else interest)
+        matrices = np.zeros((len(own), rank, rank))
+        matrices[:, rows, columns] = matrices[:, columns, rows] = overall + halves
+        matrices += penalty * counts.to_numpy()[:, None, None] * np.eye(rank)
+        solved = np.linalg.solve(matrices, pull.flatten().to_numpy().reshape(-1, rank, 1))
+        return pa.ListArray.from_arrays(np.arange(len(own) + 1) * rank, solved.ravel())
 
     sums = evidence.groupBy(side).agg(
         F.expr(f"array({squares}) AS own"), F.expr(f"array({pulls}) AS pull"), F.count("*").alias("pairs")
     )
     return sums.select(side, solve("own", "pull", "pairs").alias("factors"))
-
-
-def _aliases(pairs: DataFrame, side: str, most: int) -> DataFrame:
-    """One row per id and ``part`` of its ``parts``, with consecutive 32-bit numbers as ``alias``."""
-    parts = pairs.groupBy(side).agg(F.ceil(F.count("*") / most).alias("parts"))
-    numbered, count = number_rows(parts.withColumn("part", each_below(F.col("parts"))), [side, "part"])
-    if count >= 2**31:
-        raise ValueError(f"ALS takes 32-bit ids, but there are {count} values of {side}")
-    return numbered.selectExpr(side, "parts", "part", "int(position) AS alias")

@@ -1,9 +1,10 @@
 """Learned models give the same results after saving and loading."""
 
+import numpy as np
 import pytest
 
 from shelfrank.models.baseline import BiasModel
-from shelfrank.models.factors import FactorModel, FactorSettings, solve_factors
+from shelfrank.models.factors import FactorModel, FactorSettings
 from shelfrank.models.reranker import Reranker
 from shelfrank.plans import learning
 from shelfrank.plans.inputs import Inputs
@@ -22,27 +23,32 @@ def test_saved_biases_predict_the_same(spark, odd_site, tmp_path):
 
 
 def test_saved_factors_give_the_same_lists_whatever_the_tile_size(spark, sample_site, tile_cells, tmp_path):
-    lists = rows_of(learning.latent_factor_recommend(spark, sample_site.data_dir))
+    lists = rows_of(learning.latent_factor_recommend(spark, sample_site.data_dir, model_dir=str(tmp_path)))
     tile_cells(500)
-    learning.latent_factor_recommend(spark, sample_site.data_dir, model_dir=str(tmp_path))
     model = FactorModel.load(spark, VersionedFolder(spark, str(tmp_path)).current())
     train, _ = Inputs(spark, sample_site.data_dir).holdout()
     assert_same_rows(model.best_unread(train, 10), lists)
 
 
-def test_factors_learned_under_aliases_are_as_good(spark, sample_site):
-    train, _ = Inputs(spark, sample_site.data_dir).holdout()
-    model = FactorModel.fit(train, FactorSettings(16, 0.1, interest=5.0, task_pairs=62))
-    quality.latent_factor_recommend(rows_of(model.best_unread(train, 10)), sample_site)
+def test_splitting_an_ids_pairs_does_not_change_the_factors(spark, odd_site):
+    pairs = Inputs(spark, odd_site.data_dir).pairs
+    whole, split = (FactorModel.fit(pairs, FactorSettings(3, 0.1, 2, 5.0, most)) for most in (10_000, 7))
+    assert_same_rows(split.users, whole.users)
+    assert_same_rows(split.books, whole.books)
 
 
 @pytest.mark.parametrize("interest", [None, 5.0])
-def test_summed_normal_equations_give_what_als_solves_in_one_task(spark, odd_site, interest):
-    pairs, settings = Inputs(spark, odd_site.data_dir).pairs, FactorSettings(3, 0.1, 1, interest)
-    model = FactorModel.fit(pairs, settings)
-    solved = solve_factors(pairs.join(model.books, "book_id"), "user_id", model.books, settings)
-    expected = dict(model.users.collect())
-    assert all(factors == pytest.approx(expected[user], abs=1e-4) for user, factors in solved.collect())
+def test_each_users_factors_minimize_their_penalized_error(spark, odd_site, interest):
+    model = FactorModel.fit(Inputs(spark, odd_site.data_dir).pairs, FactorSettings(3, 0.1, 1, interest))
+    books, vectors = map(np.array, zip(*model.books.collect()))
+    histories = bf.histories(odd_site.pairs)
+    for user, factors in model.users.collect():
+        stars = np.array([histories[user].get(book, 0) for book in books])
+        targets, weights = (stars, stars > 0) if interest is None else (stars > 0, 1 + interest * (stars > 0))
+        slope = weights * (
+            vectors @ factors - targets
+        ) @ vectors + 0.1 * len(histories[user]) * np.array(factors)
+        assert np.abs(slope).max() < 1e-9
 
 
 def test_saved_biases_and_factors_predict_the_same(spark, odd_site, tmp_path):
