@@ -4,6 +4,7 @@ They are ordinary partitioned tables. The partition column carries the number of
 in ``bucket_of_64=17``, and rows without a key lie in bucket -1.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,14 @@ from shelfrank.sources.tables import empty_table
 _PREFIX = "bucket_of_"
 _UNKEYED = -1
 
+# Beyond the most buckets, listing them would cost more than it spares; row groups then narrow a lookup.
+_FEWEST_BUCKETS, _MOST_BUCKETS = 4, 4096
+_BUCKET_ROWS = 300_000
+
+
+def buckets_for(rows: int) -> int:
+    return min(max(math.ceil(rows / _BUCKET_ROWS), _FEWEST_BUCKETS), _MOST_BUCKETS)
+
 
 class BucketedTable:
     """The rows under ``path``, to be looked up by ``keys``. Rows are only ever added."""
@@ -24,6 +33,7 @@ class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
         self.spark, self.path, self.keys = spark, path, list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self._count = None
 
     def append(self, rows: DataFrame, buckets: int | None = None) -> None:
         """The first rows fix the number of buckets: as given, or the session's shuffle partitions."""
@@ -68,8 +78,10 @@ class BucketedTable:
         return F.when(has_key, bucket(count, *self.keys)).otherwise(_UNKEYED)
 
     def _bucket_count(self) -> int | None:
-        names = (name for name in files.child_names(self.spark, self.path) if name.startswith(_PREFIX))
-        return next((int(name.removeprefix(_PREFIX).partition("=")[0]) for name in names), None)
+        if self._count is None:
+            names = (name for name in files.child_names(self.spark, self.path) if name.startswith(_PREFIX))
+            self._count = next((int(name.removeprefix(_PREFIX).partition("=")[0]) for name in names), None)
+        return self._count
 
     def _scan(self, count: int | None, numbers: list[int] | None = None) -> DataFrame:
         if not count:
