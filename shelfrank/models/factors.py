@@ -98,22 +98,28 @@ def solve_factors(evidence: DataFrame, side: str, others: DataFrame, settings: F
     holds the factors of the whole other side, on which a lack of interest counts too.
     """
     rank, penalty, interest = settings.rank, settings.penalty, settings.interest
-    rows, columns = np.triu_indices(rank)
-    squares = ", ".join(f"sum(factors[{i}] * factors[{j}])" for i, j in zip(rows, columns))
     target = "rating" if interest is None else f"{1 + interest}D"
-    pulls = ", ".join(f"sum({target} * factors[{i}])" for i in range(rank))
-    overall = 0 if interest is None else np.array(others.selectExpr(f"array({squares})").first()[0])
+    overall = 0
+    if interest is not None:
+        overall = np.array(_equations(others, rank, "0D").first()[0]).reshape(rank, -1)[:, :rank]
 
     @F.arrow_udf("array<double>")
-    def solve(own: pa.Array, pull: pa.Array, counts: pa.Array) -> pa.Array:
-        halves = own.flatten().to_numpy().reshape(-1, len(rows)) * (1 if interest is None else interest)
-        matrices = np.zeros((len(own), rank, rank))
-        matrices[:, rows, columns] = matrices[:, columns, rows] = overall + halves
-        matrices += penalty * counts.to_numpy()[:, None, None] * np.eye(rank)
-        solved = np.linalg.solve(matrices, pull.flatten().to_numpy().reshape(-1, rank, 1))
-        return pa.ListArray.from_arrays(np.arange(len(own) + 1) * rank, solved.ravel())
-
-    sums = evidence.groupBy(side).agg(
-        F.expr(f"array({squares}) AS own"), F.expr(f"array({pulls}) AS pull"), F.count("*").alias("pairs")
-    )
-    return sums.select(side, solve("own", "pull", "pairs").alias("factors"))
+    def solve(equations: pa.Array) -> pa.Array:
+        sums = equations.flatten().to_numpy().reshape(-1, rank, rank + 2)
+        squares, pulls, counts = np.split(sums, [rank, rank + 1], axis=2)
+        matrices = overall + squares * (1 if interest is None else interest) + penalty * counts * np.eye(rank)
+        solved = np.linalg.solve(matrices, pulls)
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * rank, solved.ravel())
+
+    return _equations(evidence, rank, target, side).select(side, solve("equations").alias("factors"))
+
+
+def _equations(rows: DataFrame, rank: int, target: str, *keys: str) -> DataFrame:
+    """Per key, for one factor after the other: its sums with all factors and the target, and the row count.
+
+    Each factor gets a row of its own, which keeps the aggregate narrow enough for generated code.
+    """
+    terms = ", ".join(f"sum(own * {other})" for other in [*(f"factors[{i}]" for i in range(rank)), target])
+    lines = rows.selectExpr("*", "posexplode(factors) AS (place, own)").groupBy(*keys, "place")
+    summed = lines.agg(F.expr(f"array({terms}, count(*)) AS terms")).groupBy(*keys)
+    return summed.agg(F.expr("flatten(sort_array(collect_list(struct(place, terms))).terms) AS equations"))
