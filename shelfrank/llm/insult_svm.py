@@ -36,8 +36,8 @@ class Sentences(NamedTuple):
 class SvmSettings:
     """Each of the ``passes`` adds the worst ``hard_words`` of the clean sentences and fits anew.
 
-    ``cost`` weighs the squared hinge loss. Each insult also counts in spellings with one character
-    inserted, which together have ``variant_share`` of its weight.
+    A fit holds the ``max_insults`` commonest witnesses, and ``cost`` weighs its squared hinge loss. Those
+    among the landmarks also count with one character inserted, in all with ``variant_share`` of their weight.
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -45,11 +45,12 @@ class SvmSettings:
     cost: float = 3.0
     passes: int = 4
     hard_words: int = 1000
+    max_insults: int = 4000
     variant_share: float = 0.3
 
     def __post_init__(self):
-        if min(self.landmarks - 1, self.passes, self.hard_words) < 1 or self.cost <= 0:
-            raise ValueError(f"Need two landmarks, a pass, a hard word and a positive cost, not {self}")
+        if min(self.landmarks - 1, self.passes, self.hard_words, self.max_insults) < 1 or self.cost <= 0:
+            raise ValueError(f"Need two landmarks, and a positive cost and counts, not {self}")
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ def fit_insult_svm(sample: Sentences, is_toxic: np.ndarray, settings: SvmSetting
         charges = _text_counts(sample, accused[can_offend[accused]])
         suspects = np.setdiff1d(sample.words[witnesses[~in_toxic[witnesses]]], hard)
         hard = np.concatenate([hard, _highest(suspects, margins, settings.hard_words)])
-        insults = _highest(np.flatnonzero(charges), charges, len(is_toxic))
+        insults = _highest(np.flatnonzero(charges), charges, settings.max_insults)
         leading = insults[: settings.landmarks // 2]
         landmarks = np.union1d(leading, _highest(hard, margins, settings.landmarks - len(leading)))
         variants, shares = _variants(sample.vocabulary.take(leading).to_pylist(), charges[leading])
