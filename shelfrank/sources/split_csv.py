@@ -117,9 +117,8 @@ def _blocks_inside_quotes(lines: DataFrame) -> np.ndarray:
     so_far = Window.partitionBy("file").orderBy("block")
     flips = F.count_if(F.col("from_outside") > F.col("from_inside")).over(so_far)
     anchor = F.last(F.expr("if(from_outside = from_inside, from_outside + flips, NULL)"), True).over(so_far)
-    ended = blocks.withColumn("flips", flips).withColumn(
-        "end", (F.coalesce(anchor, F.lit(0)) + F.col("flips")) % 2
-    )
+    end = (F.coalesce(anchor, F.lit(0)) + F.col("flips")) % 2
+    ended = blocks.withColumn("flips", flips).withColumn("end", end)
     inside = ended.withColumn("start", F.lag("end").over(so_far)).where("start = 1")
     return inside.select("key").toArrow()["key"].to_numpy()
 
