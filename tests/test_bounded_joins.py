@@ -79,7 +79,6 @@ def test_profiles_take_fewer_products_and_bytes_than_the_grid(spark, tmp_path, m
         assert_same_rows(found[0].drop("shared"), best_by_brute_force(tastes, books, rule.k))
         assert products["bounds"]
         shares.append((products.total() / overlaps(tastes, books), joined / tiled))
-        print(count, products, overlaps(tastes, books), joined, tiled)
     assert all(large < small < 1 for small, large in zip(*shares))
 
 
@@ -118,7 +117,6 @@ def test_neighbors_among_zipf_readers_are_exact_with_few_products(spark, tile_ce
     with counted_products() as products:
         found = nearest_neighbors(as_vectors(spark, vectors), SIGNED, count)
     assert_same_rows(found.drop("shared"), best_by_brute_force(vectors, vectors, SIGNED.k, skip_self=True))
-    print(count, products, overlaps(vectors, vectors))
     assert 0 < products.total() < 0.05 * overlaps(vectors, vectors)
 
 
@@ -151,7 +149,6 @@ def test_a_reader_of_20000_rarely_read_books_is_not_paired_up(spark, tmp_path):
     )
     exact = {(a, b): light.get((a, b), 0) + heavy[a] * heavy[b] for a, b in {*light, *by_heavy, *found}}
     strong = [pair for pair, similarity in exact.items() if similarity >= 0.3]
-    print(products, len(strong), len(found), np.mean([pair in found for pair in strong]))
     assert len(strong) > 5000 and np.mean([pair in found for pair in strong]) > 0.99
     assert max(abs(estimate - exact[pair]) for pair, estimate in found.items()) < 1e-9
     assert products["bounds"] < 5 * books

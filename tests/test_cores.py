@@ -32,7 +32,6 @@ def test_a_chain_of_1000_users_takes_few_passes(spark, monkeypatch):
     pairs = chain_on_a_core(1000)
     core, layers = peeled(pairs, 3)
     assert_same_rows(cores.k_core(spark.createDataFrame(pairs, "user_id long, book_id long"), 3), core)
-    print(len(passes), layers)
     assert len(core) == 25 and layers >= 500 and len(passes) <= 12
 
 
