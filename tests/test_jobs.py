@@ -25,8 +25,8 @@ def result_of(request, session, odd_site, sample_site):
             return JOBS[name](session, site.data_dir).toArrow()
 
     selected = [item for item in request.session.items if "result_of" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    running = {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in selected)}
+    pool, names = ThreadPoolExecutor(4), dict.fromkeys(item.callspec.params["name"] for item in selected)
+    running = {name: pool.submit(run, name) for name in names}
     yield lambda name: running[name].result()
     pool.shutdown(cancel_futures=True)
 
