@@ -41,6 +41,7 @@ _JOINED_PER_ROW = 4
 _TILED_PER_ROW = 100
 
 _TASK_POSTINGS = 4_000_000
+_PLACE = ["task", "lane", "lanes"]
 
 # Lets two tables that are partitioned alike join on further keys without another shuffle.
 _JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
@@ -148,7 +149,7 @@ def _search_slice(
         demands.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(double(count) * length), 0)").first,
         postings.cells.count,
     )
-    needs = stage(reads.groupBy("task", "lane", "lanes", *BLOCK, "pieces", "size").count())
+    needs = stage(reads.groupBy(*_PLACE, *BLOCK, "pieces", "size").count())
     fetched, compared = needs.selectExpr("coalesce(sum(size), 0)", "coalesce(sum(size * count), 0)").first()
     vectors = Vectors(targets, target_cells)
     if _is_join_cheaper(fetched, compared, 2 * query_cells * shard_count(vectors), all_products):
@@ -183,10 +184,10 @@ def _survivors(
     under the cutoff and under the rest of the last.
     """
     in_lane = bucket(F.col("lanes"), F.lit("lane"), "match_id") == F.col("lane")
-    fetched = postings.fetch(needs).where(in_lane).drop("lanes")
+    fetched = postings.fetch(needs).where(in_lane)
     ours, theirs = (rows.drop("size", "pieces").repartitionById(tasks, "task") for rows in (reads, fetched))
     sums = (
-        _others(postings.products(ours.join(theirs, ["task", "lane", *BLOCK])), rule)
+        _others(postings.products(ours.join(theirs, [*_PLACE, *BLOCK])), rule)
         .groupBy("task", "id", "match_id")
         .agg(
             F.sum("product").alias("lower"),
