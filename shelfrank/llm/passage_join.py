@@ -1,8 +1,10 @@
 """An exact Jaccard join of all passages in some stretches of text.
 
 Similar passages share one of their rarest shingles, as in ``set_join``. Consecutive passages with the same
-rare shingle travel as one *run*. The runs of a shingle meet in tiles of bounded size, where each passage
-is compared with the earlier wordings until one is similar or none is left.
+rare shingle travel as one *run*. A shingle's distinct wordings are cut into blocks, earliest first. Its
+open runs meet the first block, then ever more blocks at once, in tiles of bounded size, and leave as soon
+as all their passages are cut. Filled-in templates thus cost one tile per run, and only a passage without
+any partner is compared with all earlier wordings of its rare shingles.
 """
 
 import functools
@@ -14,15 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays
-from shelfrank.llm.frames import KEY, arrow_schema, map_chunks, materialize
+from shelfrank.llm.frames import KEY, arrow_schema, map_chunks, materialize, merge_spans
+from shelfrank.operators.combining import stack
+from shelfrank.operators.ranking import running_totals
+from shelfrank.session import tasks_for
 
 # ``size`` is that of a run's smallest shingle set, and ``room`` that of the largest partner it can have.
 _RUNS = (
-    "shingle long, row_id long, version int, offset int, start int, end int, size int, room int, open boolean"
+    "shingle long, row_id long, version int, offset int, start int, end int, size int, room int, "
+    "open boolean, wording long"
 )
 _REPEATS = "row_id long, version int, start int, end int, source_id long"
+_PLACE = [*KEY, "start", "end", "offset"]
+_TILE = ["shingle", "row", "column"]
 
 _BLOCK_RUNS = 1024
+_TASK_RUNS = 4096
+# After each wave, a run has met so many times as many blocks as before it.
+_WAVE_GROWTH = 4
 _PASSAGES_AT_ONCE = 512
 
 
@@ -35,14 +46,20 @@ def similar_passages(stretches: DataFrame, min_words: int, shingle_words: int, m
     sizes = {"min_words": min_words, "shingle_words": shingle_words, "min_percent": min_percent}
     counted = _with_counts(stretches, shingle_words)
     runs = materialize(map_chunks(counted, "data", functools.partial(_rare_runs, **sizes), _RUNS))
-    worded = _contested(runs).join(stretches.drop("spans"), [*KEY, "offset"])
-    worded = worded.withColumn("data", F.expr("substring(data, start - offset + 1, end - start)"))
     schema = arrow_schema(_REPEATS)
 
     def match(tile: pa.Table) -> pa.Table:
         return pa.table(_match(tile, **sizes), schema=schema)
 
-    return materialize(_tiles(worded).groupBy("shingle", "row", "column").applyInArrow(match, _REPEATS))
+    blocks = _in_blocks(_contested(runs))
+    seekers, sources, wave, found = blocks.where("is_row"), blocks.where("NOT is_row"), range(1), []
+    while True:
+        tiles = _tiles(seekers, sources, stretches, wave).groupBy(*_TILE)
+        found.append(materialize(tiles.applyInArrow(match, _REPEATS)))
+        wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
+        seekers = _unsettled(seekers.where(F.col("block") >= wave.start), stack(found))
+        if seekers.isEmpty():
+            return stack(found)
 
 
 def _with_counts(stretches: DataFrame, shingle_words: int) -> DataFrame:
@@ -97,6 +114,7 @@ def _rare_runs(rows: pa.RecordBatch, min_words: int, shingle_words: int, min_per
     first, counts = passage[heads], np.diff(heads, append=len(rank))
     row = arrays.owners(words.bounds, first)
     shift = (rows["offset"].to_numpy() - words.byte_bounds[:-1])[row]
+    wordings = arrays.mix(arrays.window_hashes(words.hashes, min_words)[passage])
     return [
         shingles[rank[heads]].view(np.int64),
         *rows.select([*KEY, "offset"]).take(row).columns,
@@ -105,6 +123,7 @@ def _rare_runs(rows: pa.RecordBatch, min_words: int, shingle_words: int, min_per
         np.minimum.reduceat(size, heads),
         np.maximum.reduceat(room, heads),
         is_open[heads],
+        np.add.reduceat(wordings, heads).view(np.int64),
     ]
 
 
@@ -134,25 +153,64 @@ def _contested(runs: DataFrame) -> DataFrame:
     place = F.struct(*KEY, "start")
     limits = F.min("size").alias("least"), F.max("room").alias("most")
     suits = F.expr("least <= room AND size <= most")
-    blocks = F.ceil(F.count("*") / _BLOCK_RUNS)
-    held = runs.groupBy("shingle").agg(*limits, F.min(place).alias("earliest"), blocks.alias("columns"))
+    held = runs.groupBy("shingle").agg(*limits, F.min(place).alias("earliest"), F.count("*").alias("holders"))
     seekers = runs.where("open").join(materialize(held.where("least <= most")), "shingle")
-    seekers = materialize(seekers.where(suits & (place > F.col("earliest"))).select(*runs.columns, "columns"))
-    sought = seekers.groupBy("shingle", "columns").agg(
-        *limits, F.max(place).alias("latest"), blocks.alias("rows")
-    )
-    sides = seekers.drop("columns").withColumn("is_row", F.lit(True))
+    seekers = materialize(seekers.where(suits & (place > F.col("earliest"))).select(*runs.columns, "holders"))
+    sought = seekers.groupBy("shingle", "holders").agg(*limits, F.max(place).alias("latest"))
+    sides = seekers.drop("holders").withColumn("is_row", F.lit(True))
     sides = sides.unionByName(runs.withColumn("is_row", F.lit(False))).join(materialize(sought), "shingle")
     met = sides.where(F.col("is_row") | (suits & (place < F.col("latest"))))
-    return materialize(met.select("shingle", *KEY, "offset", "start", "end", "is_row", "rows", "columns"))
+    return materialize(met.select("shingle", *_PLACE, "is_row", "wording", "holders"))
+
+
+def _in_blocks(runs: DataFrame) -> DataFrame:
+    """Add a source's ``block``, and for a row the last block with a source ahead of it.
+
+    Where a shingle's runs fill several blocks, only the earliest of each wording stays a source. They are
+    numbered by a range sort, which spreads even one shingle over many tasks.
+    """
+    columns, is_crowded = ["shingle", *_PLACE, "is_row"], F.col("holders") > _BLOCK_RUNS
+    sparse, crowded = runs.where(~is_crowded).selectExpr(*columns, "0L AS block"), runs.where(is_crowded)
+    if crowded.isEmpty():
+        return sparse
+    wordings = crowded.where("NOT is_row").groupBy("shingle", "wording", "is_row")
+    earliest = wordings.agg(F.min(F.struct(*_PLACE)).alias("run")).select("shingle", "run.*", "is_row")
+    sides = stack([crowded.where("is_row").select(columns), earliest])
+    sides = materialize(sides.withColumn("sources", F.expr("int(NOT is_row)")))
+    counted = materialize(running_totals(sides, ["shingle", *_PLACE, "sources"], "sources")[0])
+    starts = materialize(counted.groupBy("shingle").agg(F.min("before").alias("others")))
+    block = f"floor((before - others - int(is_row)) / {_BLOCK_RUNS}) AS block"
+    numbered = counted.join(starts, "shingle").selectExpr(*columns, block).where("block >= 0")
+    return stack([sparse, materialize(numbered)])
+
+
+def _tiles(seekers: DataFrame, sources: DataFrame, stretches: DataFrame, wave: range) -> DataFrame:
+    """The runs with their ``data``, once for every tile in which a row meets one of the wave's blocks."""
+    last = F.least("block", F.lit(wave[-1]))
+    demands = seekers.groupBy("shingle").agg(
+        F.ceil(F.count("*") / _BLOCK_RUNS).alias("rows"), F.max(last).alias("last")
+    )
+    met = stack([seekers, sources.where(F.col("block").between(wave[0], wave[-1]))])
+    met = met.join(materialize(demands), "shingle").where("is_row OR block <= last")
+    columns, rows = F.sequence(F.lit(wave[0]), last), F.expr("sequence(0, rows - 1)")
+    met = met.withColumn("own_row", F.pmod(F.xxhash64(*KEY, "start"), "rows"))
+    met = met.withColumn("other", F.explode(F.when(F.col("is_row"), columns).otherwise(rows)))
+    tile = "if(is_row, own_row, other) AS row", "if(is_row, other, block) AS column"
+    seats = materialize(met.selectExpr("shingle", *tile, "is_row", *_PLACE))
+    worded = seats.join(stretches.drop("spans"), [*KEY, "offset"]).selectExpr(
+        *_TILE, "is_row", *KEY, "start", "substring(data, start - offset + 1, end - start) AS data"
+    )
+    tasks = tasks_for(seats.sparkSession, seats.count(), _TASK_RUNS)
+    return worded.repartition(tasks, *_TILE)
 
 
-def _tiles(runs: DataFrame) -> DataFrame:
-    """Each run once for every tile of its block, so that all rows of a shingle meet all its columns."""
-    blocks = runs.withColumn("block", F.pmod(F.xxhash64(*KEY, "start"), F.expr("if(is_row, rows, columns)")))
-    met = blocks.withColumn("other", F.expr("explode(sequence(0, if(is_row, columns, rows) - 1))"))
-    tile = "if(is_row, block, other) AS row", "if(is_row, other, block) AS column"
-    return met.selectExpr("shingle", *tile, "is_row", *KEY, "start", "data")
+def _unsettled(seekers: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The runs that the repeats do not cover whole."""
+    if seekers.isEmpty():
+        return seekers
+    cuts = merge_spans(repeats, KEY).toDF("cut_id", "cut_version", "cut_start", "cut_end")
+    covers = F.expr("row_id = cut_id AND version = cut_version AND cut_start <= start AND end <= cut_end")
+    return materialize(seekers.join(cuts, covers, "left_anti"))
 
 
 def _match(tile: pa.Table, min_words: int, shingle_words: int, min_percent: int) -> list:

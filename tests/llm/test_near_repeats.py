@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
+from shelfrank.llm import passage_join
 from shelfrank.llm.compact_windows import compact_windows
 from shelfrank.llm.near_repeats import remove_near_repeats
 from tests.llm.corpus import frame, prose, sample_texts, with_swaps
@@ -125,3 +127,26 @@ def test_crowded_signatures_lose_no_similar_passage(spark, monkeypatch):
     verbatim, similar = brute_force(texts, 16, 4)
     cut = remove_near_repeats(frame(spark, texts.items()), min_words=16, shingle_words=4)
     assert verbatim < removed_words(cut.collect()) == similar
+
+
+def test_filled_in_templates_put_bytes_into_tiles_in_proportion_to_their_number(spark, monkeypatch):
+    waves, tiles, sizes = [], passage_join._tiles, {}
+    monkeypatch.setattr(passage_join, "_BLOCK_RUNS", 64)
+    monkeypatch.setattr(passage_join, "_tiles", lambda *given: waves.append(tiles(*given)) or waves[-1])
+    draw, template = random.Random(3), prose(54, "template")
+    texts = [with_swaps(template, [p for p in range(0, 54, 6) if draw.random() < 0.5]) for _ in range(1200)]
+    stretches = frame(spark, enumerate(texts)).selectExpr(
+        "doc_id AS row_id",
+        "0 AS version",
+        "binary(text) AS data",
+        "0 AS offset",
+        "CAST(array() AS array<struct<start: int, end: int>>) AS spans",
+    )
+    for count in (1200, 300):
+        found = passage_join.similar_passages(stretches.where(f"row_id < {count}"), 50, 5, 80).collect()
+        sizes[count] = sum(wave.selectExpr("sum(length(data))").first()[0] for wave in waves)
+        waves.clear()
+    rows = [Row(doc_id=span.row_id, text=texts[span.row_id], spans=[span]) for span in found]
+    verbatim, similar = brute_force(dict(enumerate(texts[:300])))
+    assert verbatim < removed_words(rows) == similar
+    assert sizes[1200] <= 5 * sizes[300]
