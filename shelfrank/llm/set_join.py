@@ -1,8 +1,12 @@
 """An exact Jaccard join that finds the links which a set of components still lacks.
 
 Similar sets share one of their rarest items (Chaudhuri, Ganti and Kaushik, 2006). Sets that share such
-an item with no other component are settled at once; that disposes of common boilerplate. The others
-fall into regions, which are compared in tiles of bounded size. Within a region's largest component
+an item with no other component, or with no set of a fitting size, are settled at once; that disposes of
+common boilerplate. The others fall into regions, which shared items connect.
+
+Sets are compared in *meetings*, in tiles of bounded size. A region is either one meeting, or has one for the
+holders of each shared item, whichever copies less: the first suits variants of one text, which share many
+items, and the second a wide web of texts. The links are the same. Within a meeting's largest component
 nothing is compared, so a huge group of near copies costs only what its few outsiders need.
 """
 
@@ -13,11 +17,14 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import arrays
 from shelfrank.llm.frames import KEY, materialize
+from shelfrank.operators.combining import stack
 from shelfrank.operators.graph import component_roots, relabel
 
 # A set takes at least this much room in a block, which bounds the number of sets in it.
 _LEAST_ROOM = 256
 
+_MEETING = ["region", "by_item", "item"]
+
 
 def links_between_components(sets: DataFrame, min_percent: int, block_items: int = 1 << 17) -> DataFrame:
     """Staged ``high, low`` edges that connect all components with sets of ``min_percent`` similarity.
@@ -29,54 +36,93 @@ def links_between_components(sets: DataFrame, min_percent: int, block_items: int
     if contested.isEmpty():
         return contested.selectExpr("component AS high", "low")
     edges = contested.where("low < component").selectExpr("component AS high", "low").distinct()
-    rivals = sets.join(contested, KEY, "left_semi").withColumn("region", F.col("component"))
-    rivals = materialize(relabel(rivals, "region", component_roots(materialize(edges))))
+    roots = component_roots(materialize(edges))
+    holders = relabel(contested.withColumn("region", F.col("component")), "region", roots)
 
     def link(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, min_percent)
 
-    tiles = _tiles(rivals, block_items).groupBy("tile")
+    tiles = _tiles(_meetings(holders, block_items), sets).groupBy("tile")
     return materialize(tiles.applyInArrow(link, "high long, low long"))
 
 
 def _contested(sets: DataFrame, min_percent: int) -> DataFrame:
-    """The sets that share a rare item across components, with the lowest component that has it."""
+    """The rare items that sets share across components, with ``low``, the lowest that has each."""
     items = sets.select(*KEY, "component", F.size("items").alias("size"), F.explode("items").alias("item"))
     common = materialize(items.groupBy("item").count().where("count > 1"))
     # Items that one set alone holds are the rarest and can be left out when counting from the other end.
     from_commonest = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.desc("count"), "item"))
     ranked = items.join(common, "item").withColumn("place", from_commonest)
-    # The rarest common item has as many places behind it as the overlap needs; the smaller set needs more.
-    suits_smaller = F.expr(f"{100 + min_percent}L * place >= {2 * min_percent}L * size AS suits_smaller")
+    # The place of the rarest common item bounds the overlap, and so the size that a partner can ``reach``.
+    reach = F.expr(f"{100 + min_percent}L * place div {min_percent} - size AS reach")
     rare = ranked.where(f"100L * place >= {min_percent}L * size")
-    rare = materialize(rare.select("item", *KEY, "component", suits_smaller))
+    rare = materialize(rare.select("item", *KEY, "component", "size", reach))
+    # The smaller set of a pair reaches at least its own size.
     holders = rare.groupBy("item").agg(
         F.min("component").alias("low"),
-        ((F.min("component") < F.max("component")) & F.max("suits_smaller")).alias("is_contested"),
+        F.max("component").alias("high"),
+        F.expr("min(size) FILTER (WHERE size <= reach) AS least"),
+        F.expr("max(reach) FILTER (WHERE size <= reach) AS most"),
     )
-    shared = rare.join(materialize(holders.where("is_contested")), "item")
-    return materialize(shared.select(*KEY, "component", "low").distinct())
+    shared = rare.join(materialize(holders.where("low < high AND least <= most")), "item")
+    fitting = shared.where("least <= reach AND size <= most")
+    room = F.greatest("size", F.lit(_LEAST_ROOM)).alias("room")
+    return materialize(fitting.select("item", *KEY, "component", room, "low"))
+
+
+def _meetings(holders: DataFrame, block_items: int) -> DataFrame:
+    """A row for each set and meeting of it, with the meeting's layout."""
+    members = holders.select("region", *KEY, "component", "room").distinct()
+    whole = materialize(members.selectExpr("*", "false AS by_item", "0L AS item"))
+    layouts = _layouts(whole, block_items)
+    wide = layouts.where("rows > 1").selectExpr("region", "load AS whole_load")
+    if wide.isEmpty():
+        return whole.join(layouts, _MEETING)
+    apart = _by_item(holders.join(wide, "region", "left_semi")).select(whole.columns)
+    parts = _layouts(apart, block_items)
+    loads = parts.groupBy("region").agg(F.sum("load").alias("load")).join(wide, "region")
+    split = materialize(loads.where("load < whole_load").select("region"))
+    chosen = stack([layouts.join(split, "region", "left_anti"), parts.join(split, "region", "left_semi")])
+    return stack([whole, apart]).join(materialize(chosen), _MEETING)
+
+
+def _by_item(holders: DataFrame) -> DataFrame:
+    """The holders of one item out of all that the very same sets hold, as told by a 128-bit hash."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(half), *KEY)).alias(half) for half in ("left", "right"))
+    items = holders.groupBy("item").agg(*hashes).groupBy("left", "right").agg(F.min("item").alias("item"))
+    kept = holders.join(materialize(items.select("item")), "item")
+    return materialize(kept.withColumn("by_item", F.lit(True)))
+
+
+def _layouts(members: DataFrame, block_items: int) -> DataFrame:
+    """Per meeting: its ``largest`` component, which fills ``more`` blocks behind the others' ``rows``.
+
+    ``load`` is the room that all its tiles take.
+    """
+    components = members.groupBy(*_MEETING, "component").agg(F.sum("room").alias("room"))
+    inside, outside = F.max("room").cast("double"), (F.sum("room") - F.max("room")).cast("double")
+    rows, more = F.ceil(outside / block_items), F.ceil(inside / block_items)
+    layouts = components.groupBy(*_MEETING).agg(
+        F.max(F.struct("room", "component")).component.alias("largest"),
+        rows.alias("rows"),
+        more.alias("more"),
+        (outside * (rows + more) + inside * rows).alias("load"),
+    )
+    return materialize(layouts)
 
 
-def _tiles(rivals: DataFrame, block_items: int) -> DataFrame:
+def _tiles(meetings: DataFrame, sets: DataFrame) -> DataFrame:
     """Each set once for every ``tile`` of its block, marked ``is_row`` where that is the lower of the two.
 
-    The largest component of a region fills the last blocks, which are columns only.
+    The blocks of the largest component are columns only.
     """
-    room = F.greatest(F.size("items"), F.lit(_LEAST_ROOM))
-    components = rivals.groupBy("region", "component").agg(F.sum(room).alias("room"))
-    regions = components.groupBy("region").agg(
-        F.max(F.struct("room", "component")).component.alias("largest"),
-        F.ceil((F.sum("room") - F.max("room")) / block_items).alias("rows"),
-        F.ceil(F.max("room") / block_items).alias("more"),
-    )
-    blocks = rivals.join(materialize(regions), "region").withColumn(
+    blocks = meetings.where("rows > 0").join(sets.select(*KEY, "items"), KEY).withColumn(
         "block",
         F.expr("if(component = largest, rows + pmod(xxhash64(row_id), more), pmod(xxhash64(row_id), rows))"),
     )
     met = blocks.withColumn("other", F.expr("explode(sequence(0, rows - 1 + if(block < rows, more, 0)))"))
-    # A key of its own keeps Spark from leaving all tiles of a region in the partition of that region.
-    tile = "concat_ws(' ', region, least(block, other), greatest(block, other)) AS tile"
+    # A key of its own keeps Spark from leaving all tiles of a meeting in the partition of that meeting.
+    tile = "concat_ws(' ', region, item, least(block, other), greatest(block, other)) AS tile"
     return met.selectExpr(tile, "block <= other AS is_row", "component", "items")
 
 

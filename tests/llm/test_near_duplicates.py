@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from shelfrank.llm import arrays, queries
+from shelfrank.llm import arrays, queries, set_join
 from shelfrank.llm.near_duplicates import MinMaxHash, group_near_duplicates
 from shelfrank.llm.set_join import links_between_components
 from shelfrank.operators.graph import component_roots
@@ -63,6 +63,23 @@ def test_the_exact_join_links_across_tiles(spark):
     assert_same_rows(component_roots(links_between_components(given, 80, block_items=2000)), expected)
 
 
+def test_a_wide_region_is_compared_only_where_its_sets_share_an_item(spark, monkeypatch):
+    copies, tiles = [], set_join._tiles
+    monkeypatch.setattr(set_join, "_tiles", lambda *given: copies.append(tiles(*given)) or copies[-1])
+    for count in (100, 400):
+        # Every set shares a rare item with the next, but one in ten is a little too far from it.
+        starts = itertools.accumulate(3 if node % 10 == 0 else 2 for node in range(count))
+        sets = {node: {*range(start, start + 4), *range(-16, 0)} for node, start in enumerate(starts)}
+        rows = [(node, 0, node, sorted(items)) for node, items in sets.items()]
+        given = frame(spark, rows, "row_id long, version int, component long, items array<long>")
+        labels = lowest_linked(sets, {node: node for node in sets})
+        assert len(set(labels.values())) == count // 10
+        found = component_roots(links_between_components(given, 80, block_items=512))
+        assert_same_rows(found, [(node, root) for node, root in labels.items() if root != node])
+        # A meeting of two takes three seats: the outsider alone, and both together.
+        assert copies[-1].count() <= 3 * count
+
+
 def test_minima_and_maxima_estimate_the_similarity_without_bias():
     items = arrays.mix(np.arange(1, 401, dtype=np.uint64))
     hashing = MinMaxHash(bands=2, rows=4000)
