@@ -38,9 +38,19 @@ class BucketedTable:
     def append(self, rows: DataFrame, buckets: int | None = None) -> None:
         """The first rows fix the number of buckets: as given, or the session's shuffle partitions."""
         count = self._bucket_count() or buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        column = f"{_PREFIX}{count}"
-        placed = rows.to(self.schema).withColumn(column, self._bucket(count)).hint("rebalance", column)
-        placed.sortWithinPartitions(column, *self.keys).write.parquet(self.path, "append", column)
+        self._write(rows, count, lambda placed, column: placed.hint("rebalance", column))
+
+    def fill(self, rows: DataFrame, size: int) -> None:
+        """Write a new table of about ``size`` rows, of which no key has many.
+
+        Its buckets are of one size, so each gets a task. Only those that outgrow a task are left for Spark
+        to split.
+        """
+        count = buckets_for(size)
+        if count == _MOST_BUCKETS:
+            self.append(rows, count)
+        else:
+            self._write(rows, count, lambda placed, column: placed.repartitionById(count, column))
 
     def start_with(self, make_rows: Callable[[], DataFrame]) -> None:
         """Add the first rows unless an earlier run has. After a stop, some of them may be there twice."""
@@ -73,6 +83,11 @@ class BucketedTable:
         found = self.around(wanted).join(wanted.select(self.keys), self.keys, "left_semi")
         return found.select(self.schema.names)
 
+    def _write(self, rows: DataFrame, count: int, deal: Callable[[DataFrame, str], DataFrame]) -> None:
+        column = f"{_PREFIX}{count}"
+        placed = deal(rows.to(self.schema).withColumn(column, self._bucket(count)), column)
+        placed.sortWithinPartitions(column, *self.keys).write.parquet(self.path, "append", column)
+
     def _bucket(self, count: int) -> Column:
         has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
         return F.when(has_key, bucket(count, *self.keys)).otherwise(_UNKEYED)

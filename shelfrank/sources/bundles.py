@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from shelfrank.session import concurrently
 from shelfrank.sources import files
-from shelfrank.sources.buckets import BucketedTable, buckets_for
+from shelfrank.sources.buckets import BucketedTable
 from shelfrank.sources.exports import write_json
 
 
@@ -41,7 +41,7 @@ def load_bundle(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame],
 def save_keyed(folder: str, rows: DataFrame, key: str, size: int) -> BucketedTable:
     """Save a table of about ``size`` rows for lookups by a key."""
     spark, table = rows.sparkSession, BucketedTable(rows.sparkSession, folder, rows.schema, [key])
-    table.append(rows, buckets_for(size))
+    table.fill(rows, size)
     files.create(spark, f"{folder}/_layout", json.dumps({"key": key, "schema": rows.schema.jsonValue()}))
     return table
 
