@@ -243,7 +243,7 @@ class ContentModel(Component):
     def _summed_profiles(self, history: DataFrame) -> tuple[DataFrame, Queries]:
         """The users of a history, and the sums of their books' vectors.
 
-        The vectors travel as they are and are added up in the tile. Only a history with more
+        The vectors are left as they are for the search to add up. Only a history with more
         cells than the vocabulary has terms is summed beforehand, which bounds its size.
         """
         longest = self.vectors.settings.max_terms

@@ -62,8 +62,9 @@ _MARGIN = 2 * NOISE
 
 def best_matches(queries: Queries, targets: Vectors, rule: MatchRule) -> DataFrame:
     """Each query's exact best targets by cosine, for vectors without negative weights or bars."""
-    if shard_count(targets) <= _MAX_COPIED_SHARDS:
-        return search_all(queries, targets, rule)
+    if (shards := shard_count(targets)) <= _MAX_COPIED_SHARDS:
+        # A query goes to every shard, so with several it pays to add up its rows before they travel.
+        return search_all(queries if shards == 1 else queries.summed(), targets, rule)
     asked, offered = concurrently(
         targets.cells.sparkSession,
         lambda: stage(_unit_length(replace(queries, rows=queries.rows.repartition("id")).cells().dropna())),

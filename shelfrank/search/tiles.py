@@ -49,6 +49,12 @@ class Queries:
         entered = self.rows.select("id", F.inline("entries"))
         return entered.groupBy("id", "feature").agg(F.sum("weight").alias("weight"))
 
+    def summed(self) -> "Queries":
+        """The same queries as one row each, with no feature twice. Those without entries stay."""
+        entered = self.rows.select("id", F.inline_outer("entries"))
+        cells = entered.groupBy("id", "feature").agg(F.sum("weight").alias("weight"))
+        return Queries(cells.groupBy("id").agg(entries()), self.size, self.barred)
+
 
 @dataclass(frozen=True)
 class Vectors:

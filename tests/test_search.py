@@ -8,6 +8,7 @@ import pytest
 
 from shelfrank.operators.similarity import similarity_matrix
 from shelfrank.plans import content, recommendation, shown_lists, similarity
+from shelfrank.plans.inputs import Inputs
 from shelfrank.search.factors import largest_products
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.neighbors import nearest_neighbors
@@ -141,6 +142,13 @@ def test_lists_do_not_depend_on_the_tile_size(spark, tile_cells, odd_site):
     for_each(spark, check, [*jobs, content.similar_books])
 
 
+def test_profiles_summed_for_a_few_shards_give_the_same_lists(spark, tile_cells, odd_site, monkeypatch):
+    tile_cells(Inputs(spark, odd_site.data_dir).book_vectors().size // 2)
+    monkeypatch.setattr("shelfrank.search.terms._MAX_COPIED_SHARDS", 3)
+    found = recommendation.recommend_content(spark, odd_site.data_dir)
+    assert_same_rows(found, odd_site.recommend_content())
+
+
 def test_diversity_does_not_depend_on_what_counts_as_large(spark, odd_site, monkeypatch):
     for limit, value in (("_SHORT_LIST", 15), ("_SHORT_HISTORY", 5), ("_SMALL_CROWD", 8)):
         monkeypatch.setattr(f"shelfrank.operators.metrics.{limit}", value)
