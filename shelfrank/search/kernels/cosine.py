@@ -91,14 +91,25 @@ class _LongList:
         return targets[: max(at_least, negated.searchsorted(-down_to, "right"))]
 
 
-def _without_spare_copies(postings: Lists, target_count: int, keep: int) -> Lists:
-    """Of targets with equal vectors only the first ``keep``; the others lose every tie to them."""
+def longest_scanned(target_count: int) -> float:
+    """The length above which a posting list is looked up instead of scanned."""
+    return max(_LONG_LIST, target_count * _LONG_SHARE)
+
+
+def fingerprints(postings: Lists, target_count: int) -> np.ndarray:
+    """A hash of each target's cells on these lists."""
     hashes = postings.owners.astype(np.uint64)
     for addend in (1, np.rint(postings.weights * 1e12).astype(np.int64).view(np.uint64), 0):
         hashes = (hashes + addend) * _HASH_FACTOR
         hashes ^= hashes >> 32
     prints = np.zeros(target_count, np.uint64)
     np.add.at(prints, postings.members, hashes)
+    return prints
+
+
+def _without_spare_copies(postings: Lists, target_count: int, keep: int) -> Lists:
+    """Of targets with equal vectors only the first ``keep``; the others lose every tie to them."""
+    prints = fingerprints(postings, target_count)
     order = np.argsort(prints, kind="stable")
     is_needed = np.ones(target_count, bool)
     is_needed[order[keep:]] = prints[order[keep:]] != prints[order[:-keep]]
@@ -116,7 +127,7 @@ class _Scorer:
         if rule.k and tile.postings.lengths.max(initial=0) > _LONG_LIST:
             keep = rule.k + tile.barred.lengths.max(initial=0)
             self.postings = _without_spare_copies(tile.postings, tile.target_count, keep)
-        self.is_long = self.postings.lengths > max(_LONG_LIST, tile.target_count * _LONG_SHARE)
+        self.is_long = self.postings.lengths > longest_scanned(tile.target_count)
         self.long_lists = {
             feature: _LongList(*self.postings.of(feature), tile.target_count)
             for feature in np.flatnonzero(self.is_long)

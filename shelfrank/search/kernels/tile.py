@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 # Scores are compared in whole steps of this size.
 STEP = 1e-9
 
-_OUTPUT_ROWS = 100_000
+OUTPUT_ROWS = 100_000
 _STRIPES_PER_PLACE = 32
 
 
@@ -67,7 +67,7 @@ class Lists:
         return self.members[places], self.weights[places], factors.repeat(lengths)
 
 
-def _codes(values: pa.Array | pa.ChunkedArray, dictionary: pa.Array) -> np.ndarray:
+def codes(values: pa.Array | pa.ChunkedArray, dictionary: pa.Array) -> np.ndarray:
     """Each value's place in the dictionary, or -1."""
     return pc.index_in(values, dictionary).fill_null(-1).to_numpy().astype(np.int64)
 
@@ -86,14 +86,14 @@ class Tile:
         vocabulary = vocabulary.drop_null().sort()
         self.target_ids, self.query_ids = pc.unique(ids).sort(), pc.unique(rows["id"]).drop_null()
         self.target_count, self.query_count = len(self.target_ids), len(self.query_ids)
-        self.cell_targets = _codes(ids, self.target_ids)
-        self.row_queries = _codes(rows["id"], self.query_ids)
+        self.cell_targets = codes(ids, self.target_ids)
+        self.row_queries = codes(rows["id"], self.query_ids)
         self.postings = Lists(
-            _codes(features, vocabulary), self.cell_targets, weights.to_numpy(), len(vocabulary)
+            codes(features, vocabulary), self.cell_targets, weights.to_numpy(), len(vocabulary)
         )
-        askers, asked = self._owners("entries"), _codes(asked_features, vocabulary)
+        askers, asked = self._owners("entries"), codes(asked_features, vocabulary)
         self.queries = Lists(askers, asked, asked_weights.to_numpy(), self.query_count, add=True)
-        barred = _codes(self.flat("barred"), self.target_ids)
+        barred = codes(self.flat("barred"), self.target_ids)
         self.barred = Lists(self._owners("barred"), barred, np.zeros(len(barred)), self.query_count)
         self.everyone = np.arange(self.target_count)
         self._slots = np.zeros(self.target_count, np.int64)
@@ -103,12 +103,12 @@ class Tile:
 
     def _owners(self, column: str) -> np.ndarray:
         """The query of each element of a column of lists."""
-        return self.row_queries.repeat(pc.list_value_length(self.rows[column]).to_numpy())
+        return self.row_queries.repeat(pc.list_value_length(self.rows[column]).fill_null(0).to_numpy())
 
     def bar_own_ids(self) -> None:
         """Bar each query from the target of the same id too."""
         owners = np.concatenate([self.barred.owners, np.arange(self.query_count)])
-        members = np.concatenate([self.barred.members, _codes(self.query_ids, self.target_ids)])
+        members = np.concatenate([self.barred.members, codes(self.query_ids, self.target_ids)])
         self.barred = Lists(owners, members, np.zeros(len(members)), self.query_count)
 
     def query_bases(self) -> np.ndarray:
@@ -170,7 +170,7 @@ def tile_function(search: Callable[..., Iterator[Matches]], **options) -> Callab
             if len(found.targets):
                 pending.append(found)
                 rows += len(found.targets)
-            if rows >= _OUTPUT_ROWS:
+            if rows >= OUTPUT_ROWS:
                 yield _record_batch(tile, pending)
                 pending, rows = [], 0
         if pending:

@@ -1,8 +1,8 @@
 """Exact nearest neighbours among rating vectors, without pairing up all readers of a bestseller.
 
-While all vectors fit a few tiles, blocks of queries are searched against copies of them. Beyond
-that, each tile of queries is sent just the posting lists of its own features, so the traffic grows
-with the number of co-ratings and not with the square of the number of vectors.
+Blocks of queries sweep bands of packed targets, so each cell is written only once. With very many
+shards, each tile of queries is instead sent just the posting lists of its own features, so the traffic
+grows with the number of co-ratings and not with the square of the number of vectors.
 
 A popular feature sends only the heaviest entries of its list. Every target that is sent brings its
 weights on the popular features along, so its score is exact. A target that was not sent shares
@@ -27,6 +27,7 @@ from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
 from shelfrank.search.kernels.tile import tile_function
 from shelfrank.search.postings import list_ends
 from shelfrank.search.projections import complete_lists
+from shelfrank.search.sweeps import band_count, parcel_cells, sweep_cosines
 from shelfrank.search.tiles import (
     MATCH_COLUMNS,
     MAX_TILE_SHARE,
@@ -35,15 +36,15 @@ from shelfrank.search.tiles import (
     cell,
     merge_matches,
     run_tiles,
-    search_all,
     shard_count,
     tile_cells,
 )
-from shelfrank.session import tasks_for
+from shelfrank.session import concurrently, tasks_for
 from shelfrank.sources.scratch import stage
 
-# Up to this many shards, looking in all of them is cheaper than routing the posting lists.
-_MAX_COPIED_SHARDS = 3
+# Up to this many shards, looking in all of them is cheaper than routing the posting lists, which
+# writes a cell for nearly every co-rating.
+_MAX_COPIED_SHARDS = 256
 # A target with more popular features than this is too costly to send along with each of its cells.
 _MAX_CARRIED = 32
 
@@ -57,12 +58,43 @@ def nearest_neighbors(
     """
     asking = asking or vectors
     if max(map(shard_count, (vectors, asking))) <= _MAX_COPIED_SHARDS:
-        return search_all(asking.as_queries(longest=asking.size), vectors, rule, population)
+        return _search_in_bands(asking, vectors, rule, population)
     lists = _PostingLists.build(unit_vectors(vectors.cells), rule)
     parts = _search_by_feature(stage(unit_vectors(asking.cells)), lists, rule, population)
     return merge_matches(stack(parts), rule, population)
 
 
+def _search_in_bands(asking: Vectors, vectors: Vectors, rule: MatchRule, population: int) -> DataFrame:
+    """Sweep the vectors that fit a parcel, and multiply the others by a join."""
+    spark = vectors.cells.sparkSession
+    (queries, query_count, giant_queries), (targets, _, giant_targets) = concurrently(
+        spark, lambda: _split_off_giants(asking.cells), lambda: _split_off_giants(vectors.cells)
+    )
+    is_final = giant_targets is None and band_count(spark, targets.size) == 1
+    parts = [sweep_cosines(queries, query_count, targets, rule, population if is_final else None)]
+    if giant_targets is not None:
+        parts.append(_join_matches(unit_vectors(queries.cells), giant_targets, rule))
+    if not is_final:
+        parts = [merge_matches(stack(parts), rule, population)]
+    if giant_queries is not None:
+        joined = _join_matches(giant_queries, unit_vectors(vectors.cells), rule)
+        parts.append(merge_matches(joined, rule, population))
+    return stack(parts).select(*MATCH_COLUMNS)
+
+
+def _split_off_giants(cells: DataFrame) -> tuple[Vectors, int, DataFrame | None]:
+    """The vectors that fit a parcel and their number, and any others at length 1."""
+    sizes, fits = cells.groupBy("id").count(), F.col("count") <= parcel_cells(cells.sparkSession)
+    size, count, giants = sizes.agg(
+        F.sum(F.when(fits, F.col("count"))), F.count_if(fits), F.count_if(~fits)
+    ).first()
+    if not giants:
+        return Vectors(cells, size or 0), count, None
+    ids = stage(sizes.where(~fits))
+    ordinary, giant = (cells.join(ids, "id", how) for how in ("left_anti", "left_semi"))
+    return Vectors(ordinary, size or 0), count, stage(unit_vectors(giant))
+
+
 @dataclass(frozen=True)
 class _PostingLists:
     """Target cells by the ``kind`` of their vector, and the lists made of the ordinary ones."""

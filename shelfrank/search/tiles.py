@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from shelfrank.functions.scores import best_first, bucket
 from shelfrank.operators.combining import stack
@@ -102,19 +103,23 @@ def as_parcels(packed: DataFrame) -> DataFrame:
     return packed.selectExpr("*", *(f"cells.{name} AS cell_{name}" for name in fields)).drop("cells")
 
 
+def match_schema(query_type: DataType, target_type: DataType) -> str:
+    return (
+        f"id {query_type.simpleString()}, match_id {target_type.simpleString()}, rank int, "
+        "similarity double, shared bigint, overlap bigint"
+    )
+
+
 def run_tiles(
     queries: DataFrame, parcels: DataFrame, tasks: int, function: Callable, barred: DataFrame | None = None
 ) -> DataFrame:
     """Score every tile. Query rows, parcels of target cells and bars all name their ``tile``."""
-    target_type = parcels.schema["cell_id"].dataType.elementType.simpleString()
-    schema = (
-        f"id {queries.schema['id'].dataType.simpleString()}, match_id {target_type}, rank int, "
-        "similarity double, shared bigint, overlap bigint"
-    )
+    target_type = parcels.schema["cell_id"].dataType.elementType
+    schema = match_schema(queries.schema["id"].dataType, target_type)
     cell_lists = [name for name in parcels.columns if name.startswith("cell_")]
     parts = [
         queries.select(*(name for name in ("tile", "id", "entries", "base") if name in queries.columns)),
-        parcels.selectExpr("tile", *cell_lists, f"CAST(NULL AS array<{target_type}>) AS barred"),
+        parcels.select("tile", *cell_lists, F.lit(None).cast(ArrayType(target_type)).alias("barred")),
     ]
     if barred is not None:
         parts.append(barred.groupBy("tile", "id").agg(F.collect_list("barred_id").alias("barred")))
