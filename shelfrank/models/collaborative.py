@@ -189,9 +189,11 @@ class CollaborativeModel(Component):
         askers, history = members.selectExpr("count(*)", "coalesce(sum(rating_count), 0)").first()
         links = "neighbor_id AS feature", "similarity AS weight"
         if self.settings.side == "user":
+            is_everybody = askers == self.histories.totals.users
+            voting = self.neighbors if is_everybody else self.neighbors.join(members, "user_id")
             return Election(
                 members.selectExpr("user_id AS id", "user_mean AS base"),
-                self.neighbors.join(members, "user_id").selectExpr("user_id AS id", *links),
+                voting.selectExpr("user_id AS id", *links),
                 barred,
                 self.matrix.books.selectExpr("book_id AS id", "0D AS base"),
                 cells.selectExpr("book_id AS id", "user_id AS feature", "cell AS weight", "0D AS base"),

@@ -1,16 +1,23 @@
 """Each query's best targets by the votes of its features, without scoring every target for it."""
 
+import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import best_first, bucket
 from shelfrank.operators.combining import stack
 from shelfrank.operators.ranking import number_rows, top_k
+from shelfrank.search.kernels.ballots import gathered_votes, pack_askers, pack_postings
+from shelfrank.search.kernels.packing import tables_of
 from shelfrank.search.kernels.tile import tile_function
 from shelfrank.search.kernels.votes import VoteRule, vote_matches
+from shelfrank.search.sweeps import band_count, block_count, parcel_cells, sweep
 from shelfrank.search.tiles import (
     MAX_TILE_SHARE,
     PARCEL_CELLS,
@@ -19,6 +26,7 @@ from shelfrank.search.tiles import (
     as_parcels,
     each_below,
     entries,
+    match_schema,
     run_grid,
     run_tiles,
     tile_cells,
@@ -26,6 +34,9 @@ from shelfrank.search.tiles import (
 from shelfrank.session import tasks_for
 from shelfrank.sources.scratch import stage
 
+# At most so many of the longest posting lists count once per tile instead of once per asker.
+_SHARED_LISTS = 256
+
 
 @dataclass(frozen=True)
 class Election:
@@ -59,31 +70,78 @@ def best_by_votes(election: Election, rule: VoteRule) -> DataFrame:
 
 
 def _vote_by_feature(election: Election, rule: VoteRule) -> DataFrame:
-    """Send each tile of askers only the posting lists that they vote with.
+    """Give each tile of askers only the posting lists that they vote with.
 
     Targets without a vote stand in the same order for everybody, so a tile needs only as many of
     the first as its busiest asker could have votes or bars on, plus ``n``. Askers with too many
     votes for one tile are handled apart, with the targets dealt into lanes.
     """
     spark = election.askers.sparkSession
-    limit = math.ceil(tile_cells(spark) * MAX_TILE_SHARE)
-    lengths = stage(election.postings.groupBy("feature").agg(F.count("*").alias("work")))
-    rows = stack([election.ballots.join(lengths, "feature"), election.barred, election.askers])
-    askers = stage(
-        rows.groupBy("id")
-        .agg(F.max("base").alias("base"), F.expr("sum(coalesce(work, 1)) AS work"))
-        .withColumn("heavy", F.col("work") > limit)
-    )
-    loads = askers.groupBy("heavy").agg(F.sum("work"), F.max("work")).collect() or [(False, 1, 1)]
+    limit, bands = math.ceil(tile_cells(spark) * MAX_TILE_SHARE), band_count(spark, election.fixed_rows)
+    demands = election.ballots.groupBy("feature").agg(F.count("*").alias("demand"))
+    lengths = election.postings.groupBy("feature").agg(F.count("*").alias("work"))
+    lists = stage(lengths.join(demands, "feature"))
+    longest, shared = _shared_lists(lists, bands * parcel_cells(spark))
+    own_work = f"if(work <= {longest}, work, 1)"
+
+    rows = stack([election.ballots, election.barred, election.askers])
+    bounds = stage(rows.groupBy("id").agg(F.expr(f"count(*) + count(feature) * {longest} AS bound")))
+    most, found = bounds.agg(F.max("bound")).first()[0] or 0, []
     shelf, _ = number_rows(election.targets, [best_first("base"), "id"])
-    found = []
-    for heavy, total, most in loads:
-        lanes = math.ceil(most / limit)
-        blocks = math.ceil(tasks_for(spark, total, tile_cells(spark)) / lanes)
-        head = shelf.where(f"position <= {most + rule.n}")
-        some = askers.where(F.col("heavy") == heavy).select("id", "base")
-        found.append(_vote_in_lanes(election, some, head, blocks, lanes, rule))
-    return stack(found)
+    if most > limit:
+        measures = "max(base) AS base", "sum(coalesce(work, 1)) AS work", f"sum({own_work}) AS own"
+        heavy = stage(
+            rows.join(stage(bounds.where(f"bound > {limit}")), "id", "left_semi")
+            .join(lists, "feature", "left")
+            .groupBy("id")
+            .agg(*map(F.expr, measures))
+            .where(f"own > {limit}")
+        )
+        total, heaviest = heavy.agg(F.sum("work"), F.max("work")).first()
+        if total:
+            lanes, rows = math.ceil(heaviest / limit), rows.join(heavy, "id", "left_anti")
+            blocks = math.ceil(tasks_for(spark, total, tile_cells(spark)) / lanes)
+            head = shelf.where(f"position <= {heaviest + rule.n}")
+            found.append(_vote_in_lanes(election, heavy.select("id", "base"), head, blocks, lanes, rule))
+
+    votes = lists.selectExpr(f"coalesce(sum(demand * {own_work}), 0)").first()[0]
+    blocks = block_count(spark, max(votes, 2 * election.asker_rows), tile_cells(spark))
+    head = shelf.where(f"position <= {min(most, limit) + shared + rule.n}").drop("position")
+    cells = stack([election.postings.join(lists, "feature", "left_semi"), head])
+    return stack([*found, _vote_in_bands(rows, Vectors(cells, election.fixed_rows), blocks, bands, rule)])
+
+
+def _shared_lists(lists: DataFrame, room: int) -> tuple[int, int]:
+    """A length such that all longer lists fit the room together, and a bound on their cells."""
+    lengths = [row.work for row in lists.orderBy(F.desc("work")).take(_SHARED_LISTS + 1)] or [0]
+    count = sum(total <= room for total in itertools.accumulate(lengths[:-1]))
+    return lengths[count], sum(lengths[:count])
+
+
+def _vote_in_bands(rows: DataFrame, targets: Vectors, blocks: int, bands: int, rule: VoteRule) -> DataFrame:
+    """Each block of askers picks its lists out of the packed targets, so no list is written twice."""
+    room = parcel_cells(rows.sparkSession)
+
+    def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in tables_of(batches):
+            yield pa.record_batch({"block": pack_askers(some)})
+
+    def pack_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in tables_of(batches, 2 * room):
+            yield pa.record_batch({"band": some["band"][:1].combine_chunks(), "parcel": pack_postings(some)})
+
+    pieces = math.ceil(targets.size / bands / room)
+    piece = F.when(F.isnull("feature"), bucket(pieces, "id")).otherwise(bucket(pieces, "feature"))
+    banded = targets.cells.withColumn("band", bucket(bands, "id"))
+    dealt = banded.repartitionById(bands * pieces, F.col("band") * pieces + piece)
+    found = sweep(
+        rows.repartitionById(blocks, bucket(blocks, "id")).mapInArrow(pack_block, "block binary"),
+        stage(dealt.mapInArrow(pack_parcels, "band int, parcel binary")),
+        bands,
+        partial(gathered_votes, rule=rule),
+        match_schema(rows.schema["id"].dataType, banded.schema["id"].dataType),
+    )
+    return found if bands == 1 else top_k(found, ["id"], [best_first("similarity"), "match_id"], rule.n)
 
 
 def _vote_in_lanes(
