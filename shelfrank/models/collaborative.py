@@ -15,6 +15,8 @@ from shelfrank.operators.combining import hand_out, stack
 from shelfrank.operators.ranking import top_k
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.kernels.votes import VoteRule
+from shelfrank.search.means import neighbor_means
+from shelfrank.search.tiles import Vectors
 from shelfrank.search.votes import Election, best_by_votes
 from shelfrank.session import concurrently
 from shelfrank.sources.bundles import load_bundle, save_bundle
@@ -119,16 +121,16 @@ class CollaborativeModel(Component):
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Also adds ``basis``: 'rated', 'neighbors', or the name of the mean that was used."""
         own, base = f"{self.settings.side}_id", f"{self.settings.side}_mean"
-        (other,) = (name for name in PAIR if name != own)
+        (other,), totals = (name for name in PAIR if name != own), self.matrix.totals
         # Filtering first lets a small batch of pairs scan the matrix without shuffling it.
         cells = self._rated_cells(self.matrix).join(stage(pairs.select(other).distinct()), other, "left_semi")
-        evidence = (
-            pairs.select(*PAIR)
-            .join(self.neighbors, own)
-            .join(cells.withColumnRenamed(own, "neighbor_id"), ["neighbor_id", other])
-            .groupBy(*PAIR)
-            .agg(F.expr("sum(similarity * cell) / sum(abs(similarity)) AS vote"))
-        )
+        evidence = neighbor_means(
+            pairs.selectExpr(f"{own} AS id", f"{other} AS feature"),
+            self.neighbors.selectExpr(f"{own} AS id", "neighbor_id AS match_id", "similarity"),
+            Vectors(cells.selectExpr(f"{own} AS id", f"{other} AS feature", "cell AS weight"), totals.pairs),
+            self.settings.k,
+            totals.users if self.settings.side == "user" else totals.books,
+        ).toDF(own, other, "vote")
         estimate = clip(F.expr(f"{base} + vote" if self.settings.centered else "vote"))
         rated = cells.selectExpr(*PAIR, "rating AS own_rating")
         known = (
