@@ -1,5 +1,6 @@
 """Latent factors of users and books, learned by alternating least squares."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,18 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scores import bucket
-from shelfrank.operators.cleaning import PAIR
+from shelfrank.models.alternating import PAIRS_PER_PART, PairBlocks, as_dense_parcels
 from shelfrank.operators.splits import SEED
 from shelfrank.search.factors import largest_products
+from shelfrank.search.kernels.equations import dense
+from shelfrank.search.kernels.packing import unpack
 from shelfrank.search.tiles import Queries, Vectors
-from shelfrank.session import tasks_for
 from shelfrank.sources.bundles import load_bundle, save_bundle
 from shelfrank.sources.scratch import stage
 
-# Each pair carries a vector, so a task gets fewer of them than of ordinary rows.
-_PAIRS_PER_TASK = 500_000
-
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -31,7 +29,7 @@ class FactorSettings:
     penalty: float
     sweeps: int = 8
     interest: float | None = None
-    task_pairs: int = _PAIRS_PER_TASK
+    task_pairs: int = PAIRS_PER_PART
 
 
 @dataclass(frozen=True)
@@ -46,22 +44,17 @@ class FactorModel:
         """Start from users' vectors that a hash of their ids gives, then solve books and users in turn."""
         if pairs.isEmpty():
             raise ValueError("There is no train pair to learn factors from")
-        dealt = pairs.select(*PAIR, "rating")
-        for side in PAIR:
-            parts = stage(pairs.groupBy(side).agg(F.ceil(F.count("*") / settings.task_pairs).alias("parts")))
-            dealt = dealt.join(parts, side).withColumn(
-                f"{side}_part", bucket(F.col("parts"), *PAIR)
-            ).drop("parts")
-        dealt, scale = stage(dealt), (3 / settings.rank) ** 0.5 / 2**63
-        tasks = tasks_for(pairs.sparkSession, dealt.count(), _PAIRS_PER_TASK)
+        by_user, by_book = PairBlocks.by_user_and_book(pairs, settings.task_pairs)
+        scale = (3 / settings.rank) ** 0.5 / 2**63
         start = F.array(
             *(F.xxhash64(F.lit(SEED + place), "user_id") * scale for place in range(settings.rank))
         )
-        factors = {"user_id": pairs.select("user_id").distinct().withColumn("factors", start)}
-        for side, other in [PAIR[::-1], PAIR] * settings.sweeps:
-            evidence = dealt.join(factors[other], other).repartition(tasks, side, f"{side}_part")
-            factors[side] = stage(solve_factors(evidence, side, factors[other], settings))
-        return cls(factors["user_id"], factors["book_id"])
+        users = as_dense_parcels(pairs.select("user_id").distinct().withColumn("factors", start))
+        for _ in range(settings.sweeps):
+            books = by_book.solve(users, settings.rank, *_normal_equations(users, settings))
+            users = by_user.solve(books, settings.rank, *_normal_equations(books, settings))
+        sides = by_user.as_rows(users), by_book.as_rows(books)
+        return cls(*(stage(rows.withColumnRenamed("vector", "factors")) for rows in sides))
 
     def with_product(self, pairs: DataFrame) -> DataFrame:
         """Add ``product``, the inner product of the two vectors; null if either is unknown."""
@@ -91,35 +84,35 @@ class FactorModel:
         return cls(**load_bundle(spark, folder)[0])
 
 
-def solve_factors(evidence: DataFrame, side: str, others: DataFrame, settings: FactorSettings) -> DataFrame:
-    """One step of ALS for each id in ``side``, from rows with a ``rating`` and the other id's ``factors``.
+def _normal_equations(others: DataFrame, settings: FactorSettings) -> tuple[Callable, Callable]:
+    """How one step of ALS sums an id's equations, and how it solves them.
 
-    The normal equations are summed on the map side, so an id may have any number of rows. ``others``
-    holds the factors of the whole other side, on which a lack of interest counts too.
+    ``others`` holds the parcels of the whole other side, on which a lack of interest counts too.
     """
     rank, penalty, interest = settings.rank, settings.penalty, settings.interest
-    target = "rating" if interest is None else f"{1 + interest}D"
-    overall = 0
-    if interest is not None:
-        overall = np.array(_equations(others, rank, "0D").first()[0]).reshape(rank, -1)[:, :rank]
+    overall = 0 if interest is None else _sum_of_squares(others).reshape(rank, rank)
 
-    @F.arrow_udf("array<double>")
-    def solve(equations: pa.Array) -> pa.Array:
-        sums = equations.flatten().to_numpy().reshape(-1, rank, rank + 2)
-        squares, pulls, counts = np.split(sums, [rank, rank + 1], axis=2)
-        matrices = overall + squares * (1 if interest is None else interest) + penalty * counts * np.eye(rank)
-        solved = np.linalg.solve(matrices, pulls)
-        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * rank, solved.ravel())
+    def add_up(theirs: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        targets = ratings if interest is None else np.full(ratings.shape, 1 + interest)
+        products = theirs.transpose(0, 2, 1) @ np.dstack([theirs, targets])
+        return np.column_stack([products.reshape(len(theirs), -1), np.full(len(theirs), ratings.shape[1])])
 
-    return _equations(evidence, rank, target, side).select(side, solve("equations").alias("factors"))
+    def solve(sums: np.ndarray) -> np.ndarray:
+        squares, pulls = np.split(sums[:, :-1].reshape(-1, rank, rank + 1), [rank], axis=2)
+        matrices = overall + squares * (1 if interest is None else interest)
+        matrices[:, range(rank), range(rank)] += penalty * sums[:, -1:]
+        return np.linalg.solve(matrices, pulls)[:, :, 0]
 
+    return add_up, solve
 
-def _equations(rows: DataFrame, rank: int, target: str, *keys: str) -> DataFrame:
-    """Per key, for one factor after the other: its sums with all factors and the target, and the row count.
 
-    Each factor gets a row of its own, which keeps the aggregate narrow enough for generated code.
-    """
-    terms = ", ".join(f"sum(own * {other})" for other in [*(f"factors[{i}]" for i in range(rank)), target])
-    lines = rows.selectExpr("*", "posexplode(factors) AS (place, own)").groupBy(*keys, "place")
-    summed = lines.agg(F.expr(f"array({terms}, count(*)) AS terms")).groupBy(*keys)
-    return summed.agg(F.expr("flatten(sort_array(collect_list(struct(place, terms))).terms) AS equations"))
+def _sum_of_squares(parcels: DataFrame) -> np.ndarray:
+    """The sum of each vector's outer product with itself, flattened."""
+
+    def squared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, vectors in (dense(unpack(parcel)) for batch in batches for parcel in batch["parcel"]):
+            terms = (vectors.T @ vectors).ravel()
+            yield pa.record_batch({"place": np.arange(len(terms)), "term": terms})
+
+    sums = parcels.mapInArrow(squared, "place bigint, term double").groupBy("place").sum("term")
+    return np.array([total for _, total in sorted(sums.collect())])
