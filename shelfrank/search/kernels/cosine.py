@@ -100,7 +100,8 @@ def fingerprints(postings: Lists, target_count: int) -> np.ndarray:
     """A hash of each target's cells on these lists."""
     hashes = postings.owners.astype(np.uint64)
     for addend in (1, np.rint(postings.weights * 1e12).astype(np.int64).view(np.uint64), 0):
-        hashes = (hashes + addend) * _HASH_FACTOR
+        hashes += addend
+        hashes *= _HASH_FACTOR
         hashes ^= hashes >> 32
     prints = np.zeros(target_count, np.uint64)
     np.add.at(prints, postings.members, hashes)
@@ -114,9 +115,7 @@ def _without_spare_copies(postings: Lists, target_count: int, keep: int) -> List
     is_needed = np.ones(target_count, bool)
     is_needed[order[keep:]] = prints[order[keep:]] != prints[order[:-keep]]
     kept = is_needed[postings.members]
-    if kept.all():
-        return postings
-    return Lists(postings.owners[kept], postings.members[kept], postings.weights[kept], len(postings.lengths))
+    return postings if kept.all() else postings.only(kept)
 
 
 class _Scorer:

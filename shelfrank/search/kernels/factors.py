@@ -22,11 +22,11 @@ def product_matches(tile: Tile, k: int) -> Iterator[Matches]:
     queries = np.zeros((tile.query_count, width))
     queries[tile.queries.owners, tile.queries.members] = tile.queries.weights
     visit = np.argsort(-np.linalg.norm(targets, axis=1), kind="stable")
-    targets, turn_of = targets[visit], np.argsort(visit)
+    targets, turn_of, barring = targets[visit], np.argsort(visit), tile.barred.owners
     for first in range(0, tile.query_count, _QUERY_BLOCK):
         block = queries[first : first + _QUERY_BLOCK]
         bars = slice(tile.barred.starts[first], tile.barred.ends[first + len(block) - 1])
-        barred = tile.barred.owners[bars] - first, turn_of[tile.barred.members[bars]]
+        barred = barring[bars] - first, turn_of[tile.barred.members[bars]]
         for query, (scores, turns) in enumerate(zip(*_best(block, targets, barred, k)), first):
             picked = np.lexsort((visit[turns], -scores))[: np.isfinite(scores).sum()]
             yield Matches(query, visit[turns[picked]], scores[picked])

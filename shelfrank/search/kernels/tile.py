@@ -1,5 +1,6 @@
 """A tile's Arrow rows as numpy arrays, and its matches as Arrow rows again."""
 
+import copy
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -37,19 +38,34 @@ class Lists:
     def __init__(
         self, owners: np.ndarray, members: np.ndarray, weights: np.ndarray, count: int, add: bool = False
     ):
-        keys = (owners << 32) | members
+        keys = (owners.astype(np.int64) << 32) | members
+        del owners, members
         order = np.argsort(keys)
         # An unknown owner or member has the code -1, which makes the key negative.
         order = order[np.count_nonzero(keys < 0) :]
-        keys, weights = keys[order], weights[order]
+        keys = keys[order]
+        weights = weights[order]
+        del order
         if (repeats := keys[1:] == keys[:-1]).any():
             firsts = np.flatnonzero(np.concatenate([[True], ~repeats]))
             keys, weights = keys[firsts], np.add.reduceat(weights, firsts) if add else weights[firsts]
-        self.owners, self.members, self.weights = keys >> 32, keys & 0xFFFFFFFF, weights
-        self.lengths = np.bincount(self.owners, minlength=count)
+        self._hold(np.bincount(keys >> 32, minlength=count), np.bitwise_and(keys, 0xFFFFFFFF, keys), weights)
+
+    def _hold(self, lengths: np.ndarray, members: np.ndarray, weights: np.ndarray) -> None:
+        self.lengths, self.members, self.weights = lengths, members, weights
         self.ends = self.lengths.cumsum()
         self.starts = self.ends - self.lengths
 
+    @property
+    def owners(self) -> np.ndarray:
+        """The owner of each entry, which is needed too rarely to be kept."""
+        return np.arange(len(self.lengths)).repeat(self.lengths)
+
+    def only(self, kept: np.ndarray) -> "Lists":
+        fewer, lengths = copy.copy(self), np.bincount(self.owners[kept], minlength=len(self.lengths))
+        fewer._hold(lengths, self.members[kept], self.weights[kept])
+        return fewer
+
     def scale_to_unit(self, vectors: np.ndarray) -> None:
         """Give each vector length 1, where ``vectors`` names the vector of every entry."""
         lengths = np.sqrt(np.bincount(vectors, self.weights**2))
@@ -72,6 +88,12 @@ def codes(values: pa.Array | pa.ChunkedArray, dictionary: pa.Array) -> np.ndarra
     return pc.index_in(values, dictionary).fill_null(-1).to_numpy().astype(np.int64)
 
 
+def _narrow_copy(values: pa.ChunkedArray, dictionary: pa.Array | None) -> np.ndarray:
+    """The values or, with a dictionary, their ``codes`` in half the room."""
+    coded = values if dictionary is None else pc.index_in(values, dictionary).fill_null(-1)
+    return coded.to_numpy()
+
+
 class Tile:
     """``postings`` lists targets by feature; ``queries`` lists features, ``barred`` targets, by query.
 
@@ -79,32 +101,40 @@ class Tile:
     """
 
     def __init__(self, batches: Iterable[pa.RecordBatch]):
-        self.rows = rows = pa.Table.from_batches(list(batches))
-        ids, features, weights = (self.flat(f"cell_{name}") for name in ("id", "feature", "weight"))
-        asked_features, asked_weights = self.flat("entries").flatten()
-        vocabulary = pc.unique(pa.chunked_array(features.chunks + asked_features.chunks, features.type))
-        vocabulary = vocabulary.drop_null().sort()
-        self.target_ids, self.query_ids = pc.unique(ids).sort(), pc.unique(rows["id"]).drop_null()
-        self.target_count, self.query_count = len(self.target_ids), len(self.query_ids)
-        self.cell_targets = codes(ids, self.target_ids)
-        self.row_queries = codes(rows["id"], self.query_ids)
-        self.postings = Lists(
-            codes(features, vocabulary), self.cell_targets, weights.to_numpy(), len(vocabulary)
+        rows = pa.Table.from_batches(list(batches))
+        columns = dict(zip(rows.column_names, rows.columns))
+        del rows
+        self.query_ids = pc.unique(columns["id"]).drop_null()
+        self.query_count, row_queries = len(self.query_ids), codes(columns.pop("id"), self.query_ids)
+        self._bases = np.zeros(self.query_count)
+        if (given := columns.pop("base", None)) is not None:
+            self._bases[row_queries[pc.is_valid(given).to_numpy()]] = given.drop_null().to_numpy()
+        lengths = {name: pc.list_value_length(columns[name]) for name in ("entries", "barred")}
+        sizes = {name: counts.fill_null(0).to_numpy() for name, counts in lengths.items()}
+        columns = {name: pc.list_flatten(columns[name]) for name in columns if name != "tile"}
+        columns["feature"], columns["weight"] = columns.pop("entries").flatten()
+        named = [pc.unique(columns[name]) for name in ("cell_feature", "feature")]
+        vocabulary = pc.unique(pa.chunked_array(named, named[0].type)).drop_null().sort()
+        self.target_ids = pc.unique(columns["cell_id"]).sort()
+        self.target_count = len(self.target_ids)
+
+        # Narrow copies take the place of the rows before anything is sorted, and each goes once it is used.
+        dictionaries = dict.fromkeys(["cell_feature", "feature"], vocabulary)
+        dictionaries |= dict.fromkeys(["cell_id", "barred"], self.target_ids)
+        take = {name: _narrow_copy(columns.pop(name), dictionaries.get(name)) for name in list(columns)}.pop
+        del given
+        pa.default_memory_pool().release_unused()
+        targets, self.target_bases = take("cell_id"), np.zeros(self.target_count)
+        self.target_bases[targets] = take("cell_base", 0)
+        self.postings = Lists(take("cell_feature"), targets, take("cell_weight"), len(vocabulary))
+        self.queries = Lists(
+            row_queries.repeat(sizes["entries"]), take("feature"), take("weight"), self.query_count, add=True
         )
-        askers, asked = self._owners("entries"), codes(asked_features, vocabulary)
-        self.queries = Lists(askers, asked, asked_weights.to_numpy(), self.query_count, add=True)
-        barred = codes(self.flat("barred"), self.target_ids)
-        self.barred = Lists(self._owners("barred"), barred, np.zeros(len(barred)), self.query_count)
+        barring = row_queries.repeat(sizes["barred"])
+        self.barred = Lists(barring, take("barred"), np.zeros(len(barring)), self.query_count)
         self.everyone = np.arange(self.target_count)
         self._slots = np.zeros(self.target_count, np.int64)
 
-    def flat(self, column: str) -> pa.ChunkedArray:
-        return pc.list_flatten(self.rows[column])
-
-    def _owners(self, column: str) -> np.ndarray:
-        """The query of each element of a column of lists."""
-        return self.row_queries.repeat(pc.list_value_length(self.rows[column]).fill_null(0).to_numpy())
-
     def bar_own_ids(self) -> None:
         """Bar each query from the target of the same id too."""
         owners = np.concatenate([self.barred.owners, np.arange(self.query_count)])
@@ -113,11 +143,7 @@ class Tile:
 
     def query_bases(self) -> np.ndarray:
         """The ``base`` that one of each query's rows may carry, or 0."""
-        bases = np.zeros(self.query_count)
-        if "base" in self.rows.column_names:
-            given = self.rows["base"]
-            bases[self.row_queries[pc.is_valid(given).to_numpy()]] = given.drop_null().to_numpy()
-        return bases
+        return self._bases
 
     def slots(self, targets: np.ndarray, barred: np.ndarray) -> np.ndarray:
         """For each entry, the one place of its target at which to sum; past the end if barred."""

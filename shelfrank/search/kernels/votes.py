@@ -60,8 +60,7 @@ class _LongList:
 
 def vote_matches(tile: Tile, rule: VoteRule) -> Iterator[Matches]:
     """The best of all targets in the tile for each query, with votes or without."""
-    target_bases = np.zeros(tile.target_count)
-    target_bases[tile.cell_targets] = tile.flat("cell_base").to_numpy()
+    target_bases = tile.target_bases
     by_base = best_places(tile.everyone, tile.everyone, target_bases, None)
     # The last query that had a vote or a bar on each target, so nothing needs clearing in between.
     taken_by = np.full(tile.target_count, -1)
