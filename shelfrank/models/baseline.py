@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import clip
+from shelfrank.models.alternating import PairBlocks, as_dense_parcels
 from shelfrank.operators.combining import side_by_side
 from shelfrank.sources.bundles import load_bundle, save_bundle
 from shelfrank.sources.scratch import stage
@@ -38,16 +40,32 @@ class BiasModel:
         if mean is None:
             raise ValueError("There is no train pair to learn biases from")
 
-        def solve(side: str, known: DataFrame) -> DataFrame:
-            bias = F.sum(F.col("rating") - mean - F.col("bias")) / (F.count("*") + penalty)
-            return stage(known.groupBy(side).agg(bias.alias("bias"), F.count("*").alias("pairs")))
+        by_user, by_book = PairBlocks.by_user_and_book(pairs)
 
-        users = solve("user_id", pairs.withColumn("bias", F.lit(0.0)))
+        def solve(blocks: PairBlocks, others: DataFrame, shift: float = 0.0) -> DataFrame:
+            """Parcels of each id's bias and number of pairs, with the others' biases lowered by ``shift``."""
+
+            def add_up(theirs: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+                errors = (ratings - mean - (theirs[:, :, 0] - shift)).sum(axis=1)
+                return np.column_stack([errors, np.full(len(errors), ratings.shape[1])])
+
+            def finish(sums: np.ndarray) -> np.ndarray:
+                return np.column_stack([sums[:, 0] / (sums[:, 1] + penalty), sums[:, 1]])
+
+            return blocks.solve(others, 2, add_up, finish)
+
+        def biases(blocks: PairBlocks, parcels: DataFrame) -> DataFrame:
+            rows = blocks.as_rows(parcels)
+            return rows.selectExpr(blocks.side, "vector[0] AS bias", "bigint(vector[1]) AS pairs")
+
+        unbiased = as_dense_parcels(pairs.select("book_id").distinct().withColumn("vector", F.lit([0.0])))
+        of_users, shift = solve(by_user, unbiased), 0.0
         while True:
             for _ in range(_SWEEPS_PER_CHECK):
-                earlier = users.selectExpr("user_id", "bias AS earlier")
-                books = solve("book_id", pairs.join(users, "user_id"))
-                users = solve("user_id", pairs.join(books, "book_id"))
+                earlier = biases(by_user, of_users).selectExpr("user_id", "bias AS earlier")
+                of_books, shift = solve(by_book, of_users, shift), 0.0
+                of_users = solve(by_user, of_books)
+            users, books = biases(by_user, of_users), biases(by_book, of_books)
             state = side_by_side(
                 users.join(earlier, "user_id").selectExpr(
                     f"max((pairs + {penalty}D) * abs(bias - earlier)) AS residual",
@@ -57,10 +75,9 @@ class BiasModel:
                 books.selectExpr("sum(bias) AS book_sum", "count(*) AS books"),
             ).first()
             if state.residual <= tolerance * penalty:
-                return cls(mean, users, books)
+                return cls(mean, stage(users), stage(books))
             # At the minimum both sums are equal. Turns alone are slowest to find just that.
             shift = (state.user_sum - state.book_sum) / (state.users + state.books)
-            users = users.withColumn("bias", F.col("bias") - shift)
 
     def with_baseline(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``baseline``; an unknown user or book has no bias."""

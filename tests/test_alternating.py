@@ -1,5 +1,6 @@
 """Learning from blocks of pairs that are dealt only once."""
 
+from shelfrank.models.baseline import BiasModel
 from shelfrank.models.factors import FactorModel, FactorSettings
 from shelfrank.session import with_settings
 from shelfrank.sources.scratch import stage
@@ -28,3 +29,9 @@ def test_factors_picked_from_several_bands_are_the_same(spark):
     whole, banded = (FactorModel.fit(rated_pairs(own), settings) for own in (spark, with_tiles_of(spark, 12)))
     assert_same_rows(banded.users, whole.users)
     assert_same_rows(banded.books, whole.books)
+
+
+def test_learning_biases_does_not_shuffle_the_pairs_in_every_turn(spark, tmp_path):
+    pairs = rated_pairs(spark)
+    written = shuffled_bytes(spark, tmp_path, lambda: BiasModel.fit(pairs))
+    assert written < 40 * PAIRS
