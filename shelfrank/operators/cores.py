@@ -1,13 +1,11 @@
 """The k-core of the graph of users and books, in far fewer passes than it has layers to peel.
 
 A node is a row with one of the two ids, the other being null. A plain pass removes the nodes that are too
-weak and lowers the degrees of their neighbours, so a chain loses only its ends. If a few such passes do not
-finish, the nodes are also gathered into connected *regions* of bounded size, which merge from pass to pass.
-A task peels a region to the end, without a shuffle in between.
+weak and lowers the degrees of their neighbours, so a chain loses only its ends. Once a few such passes have
+failed to halve the number of weak nodes, the nodes are also gathered into connected *regions* of bounded
+size, which merge from pass to pass. A task peels a region to the end, without a shuffle in between.
 """
 
-import itertools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,14 +31,16 @@ def k_core(pairs: DataFrame, k: int, region_pairs: int = _REGION_PAIRS) -> DataF
     ends = stack(pairs.select(side) for side in PAIR).groupBy(*PAIR)
     alone = F.xxhash64(F.isnull("user_id"), *PAIR)
     nodes, stored = stage(ends.agg(F.count("*").alias("degree")).withColumn("region", alone)), None
-    for passes in itertools.count():
+    slow_passes = weak_before = 0
+    while True:
         weak_nodes, degrees = nodes.selectExpr(f"count_if(degree < {int(k)})", "sum(degree)").first()
         if not weak_nodes:
             return _among(pairs, nodes)
         stored = stored or degrees
         if degrees < 0.75 * stored:
             pairs, stored = stage(_among(pairs, nodes)), degrees
-        if passes >= _PLAIN_PASSES:
+        slow_passes, weak_before = slow_passes + (2 * weak_nodes > weak_before), weak_nodes
+        if slow_passes > _PLAIN_PASSES:
             nodes = _merge_regions(pairs, nodes, 2 * region_pairs)
             nodes = _peel_regions(pairs, nodes, k, tasks_for(pairs.sparkSession, degrees // 2))
         nodes = _peel_layer(pairs, nodes, k)
@@ -67,7 +67,8 @@ def _lowered(nodes: DataFrame, *losses: DataFrame) -> DataFrame:
 
 
 def _peel_layer(pairs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
-    weak = nodes.where(f"degree < {int(k)}")
+    # Staged, the weak nodes have a known size, so the pairs need no shuffle to meet a few of them.
+    weak = stage(nodes.where(f"degree < {int(k)}").select(*PAIR))
     losses = (
         pairs.join(weak.select(side), side, "left_semi").selectExpr(other, "-1L AS degree")
         for side, other in (PAIR, PAIR[::-1])

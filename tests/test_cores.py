@@ -48,3 +48,13 @@ def test_the_size_of_regions_does_not_change_the_core(spark, monkeypatch, region
     assert_same_rows(
         cores.k_core(spark.createDataFrame(pairs, "user_id string, book_id long"), 3, region_pairs), core
     )
+
+
+def test_layers_that_shrink_quickly_need_no_regions(spark, monkeypatch):
+    monkeypatch.setattr(cores, "_merge_regions", None)
+    block = [(-user, -book) for user in range(2) for book in range(2)]
+    links = [(node, node // 3, depth) for depth in range(7) for node in range(3**depth, 2 * 3**depth)]
+    tree = [(parent, node) if depth % 2 else (node, parent) for node, parent, depth in links]
+    assert peeled(block + tree, 2)[0] == block
+    pairs = spark.createDataFrame(block + tree, "user_id long, book_id long")
+    assert_same_rows(cores.k_core(pairs, 2), block)
