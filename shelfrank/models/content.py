@@ -15,13 +15,18 @@ from shelfrank.operators.tfidf import TextSettings, fit_vocabulary, vectorize, w
 from shelfrank.search.anchors import RECALL, pairs_above, search_heaviest_terms
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.terms import best_matches
-from shelfrank.search.tiles import Queries, Vectors, entries
+from shelfrank.search.tiles import Queries, Vectors, each_below, entries
+from shelfrank.session import tasks_for
 from shelfrank.sources.bundles import load_bundle, save_bundle
 from shelfrank.sources.scratch import stage
 
 # A list of N is what remains of the POOL_FACTOR * N nearest books once the rated ones are removed.
 POOL_FACTOR = 2
 
+# A task sums about so many cells. The terms of a user with more than so many books are dealt into lanes.
+_CELLS_PER_TASK = 1_000_000
+_BOOKS_PER_LANE = 20_000
+
 
 def _as_vectors(weights: DataFrame, size: int) -> Vectors:
     return Vectors(weights.selectExpr("book_id AS id", "term_id AS feature", "weight"), size)
@@ -152,15 +157,10 @@ class ContentModel(Component):
 
     def profiles(self) -> DataFrame:
         """``user_id, term, weight, book_count``: the mean vector of each user's books."""
-        history = self.history()
-        sizes = stage(history.groupBy("user_id").agg(F.count("*").alias("book_count")))
-        return (
-            history.join(sizes, "user_id")
-            .join(self.vectors.weights, "book_id")
-            .groupBy("user_id", "term", "book_count")
-            .agg(F.sum("weight").alias("total"))
-            .selectExpr("user_id", "term", "total / book_count AS weight", "book_count")
-        )
+        cells = self._cells_by_user(self.history().select(*PAIR))
+        sums = cells.groupBy("user_id", "lane", "term_id", "book_count").agg(F.sum("weight").alias("total"))
+        named = sums.join(F.broadcast(self.vectors.vocabulary.select("term_id", "term")), "term_id")
+        return named.selectExpr("user_id", "term", "total / book_count AS weight", "book_count")
 
     def audiences(self, newcomers: Catalog, n: int) -> DataFrame:
         """``book_id, rank, user_id, similarity``: the ``n`` profiles above 0 nearest to each new book."""
@@ -240,6 +240,27 @@ class ContentModel(Component):
             stars_from_similarity("similarity").alias("predicted_rating"),
         )
 
+    def _cells_by_user(self, pairs: DataFrame) -> DataFrame:
+        """Each pair with every ``term_id, weight`` of its book, partitioned by user and ``lane``.
+
+        A vector travels as one value and is taken apart only where it is summed. All of a user's cells on a
+        term are in one lane, and ``book_count`` is the number of the user's pairs.
+        """
+        vector = F.map_from_entries(F.collect_list(F.struct("term_id", "weight"))).alias("vector")
+        packed = stage(self.vectors.weights.groupBy("book_id").agg(vector))
+        sizes = stage(pairs.groupBy("user_id").agg(F.count("*").alias("book_count")))
+        cells = (sizes.agg(F.sum("book_count")).first()[0] or 0) * self.vectors.size / max(packed.count(), 1)
+        lanes = F.ceil(F.col("book_count") / _BOOKS_PER_LANE)
+        share = F.map_filter("vector", lambda term_id, _: term_id % lanes == F.col("lane"))
+        return (
+            pairs.join(sizes, "user_id")
+            .join(packed, "book_id")
+            .withColumn("lane", each_below(lanes))
+            .withColumn("vector", F.when(lanes == 1, F.col("vector")).otherwise(share))
+            .repartition(tasks_for(pairs.sparkSession, cells, _CELLS_PER_TASK), "user_id", "lane")
+            .selectExpr(*pairs.columns, "book_count", "lane", "explode(vector) AS (term_id, weight)")
+        )
+
     def _summed_profiles(self, history: DataFrame) -> tuple[DataFrame, Queries]:
         """The users of a history, and the sums of their books' vectors.
 
