@@ -2,7 +2,7 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import NEUTRAL_STARS, best_first, clip, stars_from_similarity
@@ -175,16 +175,12 @@ class ContentModel(Component):
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Also adds ``basis``: 'content', 'history_mean' without common terms, or 'neutral'."""
         history = self.history(stage(pairs.select("user_id").distinct()))
-        weights = self.vectors.weights.select("book_id", "term_id", "weight")
-        sums = (
-            history.join(weights, "book_id")
-            .groupBy("user_id", "term_id")
-            .agg(F.sum("weight").alias("plain"), F.expr("sum(weight * rating) AS rated"))
-        )
+        cells = self._cells_by_user(stack([history, pairs.select(*PAIR)]))
+        same_term = Window.partitionBy("user_id", "lane", "term_id")
+        sums = {"plain": "sum(if(rating IS NULL, NULL, weight))", "rated": "sum(weight * rating)"}
         estimates = (
-            pairs.select(*PAIR)
-            .join(weights, "book_id")
-            .join(sums, ["user_id", "term_id"])
+            cells.withColumns({name: F.expr(total).over(same_term) for name, total in sums.items()})
+            .where("rating IS NULL AND plain IS NOT NULL")
             .groupBy(*PAIR)
             .agg(F.expr("sum(weight * rated) / sum(weight * plain) AS estimate"))
         )
