@@ -1,7 +1,8 @@
 """Searching a large catalog while visiting only a few of its shards.
 
 A vector goes only to the shards that own its anchors, a few of its terms. Two vectors are compared,
-whole, if they have an anchor in common.
+whole, if they have an anchor in common. Queries with many anchors, such as profiles, would be copied too
+often, so they stay in their blocks and the shards pass by.
 """
 
 import math
@@ -15,6 +16,7 @@ from shelfrank.operators.combining import stack
 from shelfrank.operators.ranking import top_n
 from shelfrank.search.kernels.cosine import MatchRule, anchored_matches, cosine_matches
 from shelfrank.search.kernels.tile import tile_function
+from shelfrank.search.term_sweeps import sweep_terms
 from shelfrank.search.tiles import (
     Queries,
     Vectors,
@@ -32,6 +34,9 @@ RECALL = 0.95
 
 _PROBE_QUERIES = 1000
 
+# Queries visit the shards while that makes at most so many copies of a cell on average.
+_MAX_COPIES = 8
+
 # Shards are a fraction of a tile, because a query pays for the size of each one that it visits.
 _SHARDS_PER_TILE = 16
 
@@ -47,21 +52,24 @@ def search_heaviest_terms(
     """
     if not 0 < recall <= 1:
         raise ValueError(f"The recall must be above 0 and at most 1, not {recall}")
-    queries = replace(queries, rows=stage(queries.rows))
     heaviest_first = [best_first("weight"), "feature"]
-    asked = _with_depth(queries.cells(), heaviest_first)
     offered = _with_depth(targets.cells, heaviest_first)
-
-    probed = top_n(asked.where("depth = 0").select("id"), [F.xxhash64("id"), "id"], _PROBE_QUERIES)
+    ids = queries.rows.where(F.array_size("entries") > 0).select("id").distinct()
+    probes = _some(queries, stage(top_n(ids, [F.xxhash64("id"), "id"], _PROBE_QUERIES)))
+    probed = _with_depth(probes.cells(), heaviest_first)
     needed = (
-        search_all(_some(queries, stage(probed)), targets, rule)
-        .join(asked, "id")
+        search_all(probes, targets, rule)
+        .join(probed, "id")
         .join(offered.selectExpr("id AS match_id", "feature", "depth AS theirs"), ["match_id", "feature"])
         .groupBy("id", "match_id")
         .agg(F.min(F.greatest("depth", "theirs")).alias("depth"))
     )
-    is_anchor = F.col("depth") <= (needed.agg(F.percentile("depth", recall)).first()[0] or 0) + NOISE
-    asked, offered = asked.where(is_anchor), offered.where(is_anchor)
+    depth = (needed.agg(F.percentile("depth", recall)).first()[0] or 0) + NOISE
+    is_anchor = F.col("depth") <= depth
+    if (probed.agg(F.avg(is_anchor.cast("int") * F.col("size"))).first()[0] or 0) > _MAX_COPIES:
+        return sweep_terms(queries, targets, rule, depth)
+    queries = replace(queries, rows=stage(queries.rows))
+    asked, offered = _with_depth(queries.cells(), heaviest_first).where(is_anchor), offered.where(is_anchor)
     marks = "id", "-1 - feature AS feature", "0D AS weight"
     marked_queries = stack([queries.rows, asked.selectExpr(*marks).groupBy("id").agg(entries())])
     marked_targets = stack([targets.cells, offered.selectExpr(*marks)])
