@@ -114,7 +114,7 @@ def test_an_update_by_a_bestsellers_reader_writes_only_what_it_changes(spark, tm
     assert_refresh_equals_rebuild(spark, stored, rows, [(1, 0, 1.5)])
     written, changed = files_in(tmp_path) - before, {entry[0] for entry in earlier ^ entries()}
     counts = {table: rows_in(written, table) for table in ("sums", "norms", "products", "lists")}
-    assert counts == {"sums": 1, "norms": 9, "products": 9 * 8, "lists": len(changed)}
+    assert counts == {"sums": 1, "norms": 9, "products": 0, "lists": len(changed)}
 
 
 def test_new_books_vanishing_vectors_and_readers_who_turn_heavy(spark, tmp_path, monkeypatch):
@@ -133,3 +133,10 @@ def test_a_very_heavy_readers_update_is_searched_instead_of_joined(spark, tmp_pa
     stored.start_with(lambda: spark.createDataFrame(rows, RATINGS))
     assert rows_in(files_in(tmp_path), "products") <= 12 * 11
     assert_refresh_equals_rebuild(spark, stored, rows, [(-1, 3, 2.0)])
+
+
+def test_the_stored_rows_do_not_grow_with_the_square_of_a_history(spark, tmp_path):
+    rows = [(user, book, 1.0 + (user + book) % 5) for user in range(2) for book in range(300)]
+    stored = StoredNeighbors(spark, str(tmp_path), {"user_id": "bigint", "book_id": "bigint"})
+    stored.start_with(lambda: spark.createDataFrame(rows, RATINGS))
+    assert sum(pq.read_metadata(file).num_rows for file in files_in(tmp_path)) <= 2 * len(rows)
