@@ -51,32 +51,38 @@ class PairBlocks:
     def by_user_and_book(cls, pairs: DataFrame, part_pairs: int = PAIRS_PER_PART) -> list["PairBlocks"]:
         """An id with more than ``part_pairs`` pairs is split over several blocks."""
         spark = pairs.sparkSession
+        users, books = concurrently(spark, *(partial(_measure, pairs, side) for side in PAIR))
+        return concurrently(
+            spark,
+            partial(cls._deal, pairs, users, books, part_pairs),
+            partial(cls._deal, pairs, books, users, part_pairs),
+        )
 
-        def measure(side: str) -> tuple:
-            sizes = stage(pairs.groupBy(side).count())
-            return sizes, *sizes.selectExpr("count(*)", "sum(count)", "max(count)").first()
+    @classmethod
+    def by_side(cls, pairs: DataFrame, side: str, other: str) -> "PairBlocks":
+        """Pairs of any two id columns and a ``rating``, by just one of them."""
+        sides = concurrently(pairs.sparkSession, *(partial(_measure, pairs, name) for name in (side, other)))
+        return cls._deal(pairs, *sides, PAIRS_PER_PART)
 
+    @classmethod
+    def _deal(cls, pairs: DataFrame, ours: tuple, theirs: tuple, part_pairs: int) -> "PairBlocks":
         def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in tables_of(batches):
                 number = rows["number"][:1].combine_chunks()
                 yield pa.record_batch({"number": number, "block": pack_pairs(rows)})
 
-        def deal(side: str, other: str) -> PairBlocks:
-            (sizes, _, total, most), (_, other_ids, _, _) = measured[side], measured[other]
-            count, parted = block_count(spark, total, _PAIRS_PER_BLOCK), pairs.withColumn("parts", F.lit(1))
-            if most > part_pairs:
-                parts = sizes.select(side, F.ceil(F.col("count") / part_pairs).alias("parts"))
-                parted = pairs.join(stage(parts.where("parts > 1")), side, "left").fillna(1, ["parts"])
-            number = (bucket(count, side) + bucket(F.col("parts"), *PAIR)) % count
-            rows = parted.withColumns({"number": number, "is_split": F.col("parts") > 1}).selectExpr(
-                "number", f"{side} AS id", f"{other} AS other", "double(rating) AS rating", "is_split"
-            )
-            packed = rows.repartitionById(count, "number").mapInArrow(pack_block, "number int, block binary")
-            blocks = stage(packed, with_settings(spark, _ONE_FILE_PER_TASK))
-            return cls(side, dict(pairs.dtypes)[side], blocks, count, other_ids, most > part_pairs)
-
-        measured = dict(zip(PAIR, concurrently(spark, *(partial(measure, side) for side in PAIR))))
-        return concurrently(spark, partial(deal, *PAIR), partial(deal, *PAIR[::-1]))
+        spark, (side, sizes, _, total, most), (other, _, other_ids, _, _) = pairs.sparkSession, ours, theirs
+        count, parted = block_count(spark, total, _PAIRS_PER_BLOCK), pairs.withColumn("parts", F.lit(1))
+        if most > part_pairs:
+            parts = sizes.select(side, F.ceil(F.col("count") / part_pairs).alias("parts"))
+            parted = pairs.join(stage(parts.where("parts > 1")), side, "left").fillna(1, ["parts"])
+        number = (bucket(count, side) + bucket(F.col("parts"), side, other)) % count
+        rows = parted.withColumns({"number": number, "is_split": F.col("parts") > 1}).selectExpr(
+            "number", f"{side} AS id", f"{other} AS other", "double(rating) AS rating", "is_split"
+        )
+        packed = rows.repartitionById(count, "number").mapInArrow(pack_block, "number int, block binary")
+        blocks = stage(packed, with_settings(spark, _ONE_FILE_PER_TASK))
+        return cls(side, dict(pairs.dtypes)[side], blocks, count, other_ids, most > part_pairs)
 
     def solve(self, others: DataFrame, width: int, add_up: Callable, finish: Callable) -> DataFrame:
         """This side's parcels, from the staged ones of the other side, whose vectors have that ``width``.
@@ -125,6 +131,12 @@ class PairBlocks:
         return parcels.mapInArrow(unpacked, f"{name} {self.id_type}, vector array<double>")
 
 
+def _measure(pairs: DataFrame, side: str) -> tuple:
+    """The side, each id's ``count`` of pairs, and the number, sum and maximum of those counts."""
+    sizes = stage(pairs.groupBy(side).count())
+    return side, sizes, *sizes.selectExpr("count(*)", "sum(count)", "max(count)").first()
+
+
 def as_dense_parcels(rows: DataFrame) -> DataFrame:
     """Staged parcels from rows of an id and its vector."""
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.models.alternating import PairBlocks, as_dense_parcels
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.combining import stack
 from shelfrank.sources.scratch import stage
@@ -74,19 +75,27 @@ def random_walk_shares(
 
     The shares are proportional to the solution of x = 1 + follow * inflow(x). If one step changes
     no value by more than r, every value is within a relative r of it, and every share within 2r.
+    The links are dealt into blocks once, and a step writes only a value per node.
     """
     if not 0 <= follow < 1:
         raise ValueError(f"The chance to follow a link must be from 0 to below 1, not {follow}")
+    if nodes.isEmpty():
+        return nodes.selectExpr("id", "0D AS score")
     stays = nodes.selectExpr("id", "id AS next_id", "0D AS weight")
-    moves = stage(stack([links.select(*stays.columns), stays]))
+    moves = stage(stack([links.select(*stays.columns), stays]).toDF("source", "id", "rating"))
+    arrivals = PairBlocks.by_side(moves, "id", "source")
+
+    def inflow(theirs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return (theirs[:, :, 0] * weights).sum(axis=1, keepdims=True)
+
     values, change = nodes.select("id", F.lit(1 / (1 - follow)).alias("x0")), np.inf
     while change > tolerance / 2.5:
+        parcels, steps = as_dense_parcels(values.select("id", F.array("x0"))), [values]
         for step in range(1, _STEPS_PER_PASS + 1):
-            earlier = (F.expr(f"max(if(id = next_id, x{i}, NULL)) AS x{i}") for i in range(step))
-            inflow = F.expr(f"1 + {follow}D * sum(weight * x{step - 1}) AS x{step}")
-            arrived = moves.join(values, "id").groupBy("next_id")
-            values = arrived.agg(*earlier, inflow).withColumnRenamed("next_id", "id")
-        values, change = _extrapolate(stage(values))
+            parcels = arrivals.solve(parcels, 1, inflow, lambda sums: 1 + follow * sums)
+            steps.append(arrivals.as_rows(parcels).selectExpr("id", f"vector[0] AS x{step}"))
+        trail = stack(steps).groupBy("id").agg(*(F.max(f"x{i}").alias(f"x{i}") for i in range(len(steps))))
+        values, change = _extrapolate(stage(trail))
     return values.select("id", (F.col("x0") / values.agg(F.sum("x0")).scalar()).alias("score"))
 
 
