@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.scores import NOISE
 from shelfrank.operators.combining import stack
 from shelfrank.operators.similarity import as_matrix_entries, exact_scores, similarity_matrix
 from shelfrank.search.postings import Postings
@@ -33,11 +34,6 @@ def strong_similarities(vectors: DataFrame, threshold: float) -> DataFrame:
     sample = vectors.where(draw < F.col("chance")).selectExpr("id", "feature", "weight / chance AS weight")
     crowded = stage(sample.groupBy("feature").count().where(f"count > {_HEAVY_CELLS}"))
     heavy, light = (sample.join(crowded, "feature", how) for how in ("left_semi", "left_anti"))
-    sums = similarity_matrix(light).drop("shared")
-    if not crowded.isEmpty():
-        products = stack([sums, _heavy_products(stage(heavy), threshold + _CLEARANCE)])
-        sums = products.groupBy("id_a", "id_b").agg(F.sum("similarity").alias("similarity"))
-
     summaries = stack([vectors, heavy.selectExpr("id", "abs(weight) AS heavy")]).groupBy("id")
     summaries = stage(
         summaries.agg(
@@ -47,7 +43,13 @@ def strong_similarities(vectors: DataFrame, threshold: float) -> DataFrame:
             F.expr("coalesce(max(heavy), 0) AS peak"),
         )
     )
-    found = sums.where(F.col("similarity") >= threshold - summaries.selectExpr("max(norm * norm)").scalar())
+    # The heavy products that are taken, and the bound on the others, each add at most the norms' product.
+    reach = F.expr(f"greatest(similarity, 0) + 2 * note_a * note_b + {NOISE}D")
+    sums = similarity_matrix(light, summaries.selectExpr("id", "norm AS note").where("note > 0"))
+    found = sums.where(reach >= threshold).select("id_a", "id_b", "similarity")
+    if not crowded.isEmpty():
+        products = stack([found, _heavy_products(stage(heavy), threshold + _CLEARANCE)])
+        found = products.groupBy("id_a", "id_b").agg(F.sum("similarity").alias("similarity"))
     for side in "ab":
         described = summaries.selectExpr(
             f"id AS id_{side}", f"struct(size, id, chance, norm, peak) AS {side}"
