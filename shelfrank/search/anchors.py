@@ -58,7 +58,7 @@ def search_heaviest_terms(
     probes = _some(queries, stage(top_n(ids, [F.xxhash64("id"), "id"], _PROBE_QUERIES)))
     probed = _with_depth(probes.cells(), heaviest_first)
     needed = (
-        search_all(probes, targets, rule)
+        sweep_terms(replace(probes, count=_PROBE_QUERIES), targets, rule)
         .join(probed, "id")
         .join(offered.selectExpr("id AS match_id", "feature", "depth AS theirs"), ["match_id", "feature"])
         .groupBy("id", "match_id")

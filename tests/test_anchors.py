@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shelfrank.search import tiles
 from shelfrank.search.kernels.cosine import MatchRule
 from tests import brute_force as bf
 from tests.helpers import assert_same_rows, rows_of
@@ -36,3 +37,17 @@ def test_profiles_get_the_same_lists_without_being_copied(spark, tmp_path, monke
     recommend()
     assert len(found[0]) == 5000
     assert_same_rows(*found)
+
+
+def test_no_tile_holds_the_whole_catalog_for_the_probe(spark, monkeypatch):
+    vectors, run_tiles, sizes = model_of(spark).vectors, tiles.run_tiles, []
+
+    def measured(queries, parcels, *others):
+        cells = parcels.selectExpr("tile", "size(cell_id) AS size").groupBy("tile").sum("size")
+        sizes.extend(size for _, size in cells.collect())
+        return run_tiles(queries, parcels, *others)
+
+    monkeypatch.setattr(tiles, "run_tiles", measured)
+    vectors.weights.sparkSession.conf.set(tiles.TILE_CELLS_SETTING, str(vectors.size))
+    assert len(rows_of(vectors.probably_similar_books(1))) == 200
+    assert max(sizes, default=0) < vectors.size / 2
