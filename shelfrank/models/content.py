@@ -13,6 +13,7 @@ from shelfrank.operators.combining import hand_out, stack
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.tfidf import TextSettings, fit_vocabulary, vectorize, weigh_terms
 from shelfrank.search.anchors import RECALL, pairs_above, search_heaviest_terms
+from shelfrank.search.histories import can_look_up, likeness_estimates
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.term_sweeps import sweep_sums
 from shelfrank.search.terms import best_matches, unbarred_matches
@@ -172,15 +173,7 @@ class ContentModel(Component):
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Also adds ``basis``: 'content', 'history_mean' without common terms, or 'neutral'."""
         history = self.history(stage(pairs.select("user_id").distinct()))
-        cells = self._cells_by_user(stack([history, pairs.select(*PAIR)]))
-        same_term = Window.partitionBy("user_id", "lane", "term_id")
-        sums = {"plain": "sum(if(rating IS NULL, NULL, weight))", "rated": "sum(weight * rating)"}
-        estimates = (
-            cells.withColumns({name: F.expr(total).over(same_term) for name, total in sums.items()})
-            .where("rating IS NULL AND plain IS NOT NULL")
-            .groupBy(*PAIR)
-            .agg(F.expr("sum(weight * rated) / sum(weight * plain) AS estimate"))
-        )
+        estimates = self._estimates(stack([history, pairs.select(*PAIR)]))
         means = stage(history.groupBy("user_id").agg(F.avg("rating").alias("history_mean")))
         known = (
             pairs.join(means, "user_id", "left")
@@ -232,6 +225,34 @@ class ContentModel(Component):
             stars_from_similarity("similarity").alias("predicted_rating"),
         )
 
+    def _estimates(self, pairs: DataFrame) -> DataFrame:
+        """The ``estimate`` of the pairs without a rating. Users too long for a block are summed in lanes."""
+        if not can_look_up(pairs, self.vectors.targets):
+            return self._estimates_in_lanes(pairs)
+        sizes, cells, longest = self._measure(pairs)
+        if longest <= _BOOKS_PER_LANE:
+            return likeness_estimates(pairs, cells, self.vectors.targets)
+        well_read = stage(sizes.where(f"count > {_BOOKS_PER_LANE}"))
+        short, long = (pairs.join(well_read, "user_id", how) for how in ("left_anti", "left_semi"))
+        return stack([likeness_estimates(short, cells, self.vectors.targets), self._estimates_in_lanes(long)])
+
+    def _estimates_in_lanes(self, pairs: DataFrame) -> DataFrame:
+        same_term = Window.partitionBy("user_id", "lane", "term_id")
+        sums = {"plain": "sum(if(rating IS NULL, NULL, weight))", "rated": "sum(weight * rating)"}
+        return (
+            self._cells_by_user(pairs)
+            .withColumns({name: F.expr(total).over(same_term) for name, total in sums.items()})
+            .where("rating IS NULL AND plain IS NOT NULL")
+            .groupBy(*PAIR)
+            .agg(F.expr("sum(weight * rated) / sum(weight * plain) AS estimate"))
+        )
+
+    def _measure(self, pairs: DataFrame) -> tuple[DataFrame, float, int]:
+        """Each user's ``count`` of pairs, about how many cells their books have, and the highest count."""
+        sizes = stage(pairs.groupBy("user_id").count())
+        total, longest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+        return sizes, total * self.vectors.size / max(self.vectors.books.count(), 1), longest
+
     def _cells_by_user(self, pairs: DataFrame) -> DataFrame:
         """Each pair with every ``term_id, weight`` of its book, partitioned by user and ``lane``.
 
