@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfrank.functions.scores import bucket
-from shelfrank.search.kernels.histories import likeness_means, pack_books, pack_pairs
+from shelfrank.search.kernels.histories import likeness_means, pack_books, pack_pairs, summed_profiles
 from shelfrank.search.kernels.packing import tables_of
 from shelfrank.search.sweeps import band_count, block_count, parcel_cells, sweep
 from shelfrank.search.tiles import Vectors
@@ -31,6 +32,12 @@ def likeness_estimates(pairs: DataFrame, cells: float, books: Vectors) -> DataFr
     return _look_up(rows, block_count(spark, cells, parcel_cells(spark)), books, likeness_means, schema)
 
 
+def profile_blocks(history: DataFrame, blocks: int, books: Vectors, barring: bool) -> DataFrame:
+    """The sums of each user's books as packed queries, with one ``block`` in each of so many partitions."""
+    pairs = history.select("user_id", "book_id")
+    return _look_up(pairs, blocks, books, partial(summed_profiles, barring=barring), "block binary")
+
+
 def _look_up(pairs: DataFrame, blocks: int, books: Vectors, function: Callable, schema: str) -> DataFrame:
     def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in tables_of(batches):

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfrank.search.kernels.packing import pack, spans
+from shelfrank.search.kernels.terms import pack_terms
 from shelfrank.search.kernels.tile import Lists, codes
 
 _CHUNK_CELLS = 1 << 17
@@ -37,6 +38,22 @@ def _vectors_of(books: pa.Array, parcels: Iterator[list[pa.Array]]) -> Lists:
     return Lists(*map(np.concatenate, zip(*picked)), len(books))
 
 
+def summed_profiles(
+    block: list[pa.Array], parcels: Iterator[list[pa.Array]], barring: bool
+) -> Iterator[pa.RecordBatch]:
+    """The users as one ``block`` of queries, each the sum of its books, which may be barred for it."""
+    users, books, owners, members = block
+    vectors, read = _vectors_of(books, parcels), members.to_numpy()
+    lengths = vectors.lengths[read]
+    cells = spans(vectors.starts[read], lengths)
+    terms, weights = vectors.members[cells].astype(np.int32), vectors.weights[cells]
+    entries = pa.StructArray.from_arrays([terms, weights], ["feature", "weight"])
+    lists = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), entries)
+    rows = {"id": users.take(owners), "entries": lists}
+    bars = {"barred_id": books.take(members)} if barring else {}
+    yield pa.record_batch({"block": pack_terms(pa.table(rows | bars))})
+
+
 def likeness_means(block: list[pa.Array], parcels: Iterator[list[pa.Array]]) -> Iterator[pa.RecordBatch]:
     """The ``estimate`` of each distinct pair without a rating whose book shares a term with a rated one."""
     users, books, owners, members, ratings = block

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import bucket
 from shelfrank.operators.combining import stack
+from shelfrank.search.histories import profile_blocks
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.kernels.packing import tables_of
 from shelfrank.search.kernels.terms import pack_terms, term_matches
 from shelfrank.search.sweeps import band_count, block_count, meet_bands, parcel_cells, sweep
 from shelfrank.search.tiles import MATCH_COLUMNS, MAX_TILE_SHARE, Queries, Vectors, merge_matches, tile_cells
+from shelfrank.session import concurrently
 from shelfrank.sources.scratch import stage
 
 # So many places of a list take the room of one cell.
@@ -37,6 +39,25 @@ def sweep_pools(queries: Queries, targets: Vectors, rule: MatchRule, n: int) ->
     return _lists_by_band(queries, targets, rule, shown=n)
 
 
+def sweep_history_pools(
+    history: DataFrame, readers: int, cells: float, books: Vectors, rule: MatchRule, n: int, barring: bool
+) -> DataFrame:
+    """``sweep_pools`` for the sums of the ``readers``' books, whose vectors have about so many ``cells``.
+
+    Only ``user_id, book_id`` is dealt. A profile is summed and searched in one task, and never written.
+    """
+    spark = history.sparkSession
+    room = math.ceil(tile_cells(spark) * MAX_TILE_SHARE)
+    blocks = block_count(spark, max(cells, readers * rule.k / _PLACES_PER_CELL), room)
+    queries, parcels = concurrently(
+        spark,
+        partial(profile_blocks, history, blocks, books, barring),
+        lambda: stage(_packed(books.cells, max(1, math.ceil(books.size / room)), "parcel")),
+    )
+    schema = _schema(history.selectExpr("user_id AS id"), books.cells)
+    return sweep(queries, parcels, 1, partial(term_matches, rule=rule, shown=n), schema)
+
+
 def sweep_sums(queries: Queries, targets: Queries, rule: MatchRule) -> DataFrame:
     """Each query's best among far more targets, whose rows add up like those of queries.
 

@@ -81,10 +81,14 @@ def best_matches(queries: Queries, targets: Vectors, rule: MatchRule) -> DataFra
     return distinct_matches(stack([found, _others(zeros, rule)]), rule)
 
 
+def fits_one_sweep(targets: Vectors) -> bool:
+    bands = band_count(targets.cells.sparkSession, targets.size)
+    return bands == 1 and shard_count(targets) <= _MAX_COPIED_SHARDS
+
+
 def unbarred_matches(queries: Queries, targets: Vectors, rule: MatchRule, n: int) -> DataFrame:
     """The first ``n`` of each query's ``best_matches`` that are not barred, and their ``place`` among all."""
-    bands = band_count(targets.cells.sparkSession, targets.size)
-    if bands == 1 and shard_count(targets) <= _MAX_COPIED_SHARDS:
+    if fits_one_sweep(targets):
         return sweep_pools(queries, targets, rule, n)
     pool = best_matches(replace(queries, barred=None), targets, rule).withColumnRenamed("rank", "place")
     if queries.barred is not None:

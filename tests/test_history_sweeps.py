@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfrank.models.content import BookVectors, ContentModel
 from shelfrank.search.tiles import TILE_CELLS_SETTING
 from tests.helpers import assert_same_rows
 from tests.test_profiles import model_of
@@ -20,3 +21,22 @@ def test_predictions_shuffle_no_vector_per_pair(spark, tmp_path, monkeypatch, ce
     joined = shuffled_bytes(spark, tmp_path, lambda: found.append(model.predict(asked).toArrow()))
     assert_same_rows(*found)
     assert len(found[0]) == 5000 and written < 0.6 * joined
+
+
+def test_lists_shuffle_no_vector_per_pair(spark, tmp_path, monkeypatch):
+    plain, found = model_of(spark), []
+    books = plain.vectors.books.selectExpr("book_id", "4D AS average_rating")
+    pairs = plain.pairs.where("user_id % 50 = 0 OR book_id >= 20")
+    model = ContentModel(BookVectors(**vars(plain.vectors) | {"books": books}), pairs)
+
+    def recommend():
+        found.append(model.candidates(books.sparkSession.range(510).toDF("user_id"), 10).toArrow())
+
+    written = shuffled_bytes(spark, tmp_path, recommend)
+    monkeypatch.setattr("shelfrank.models.content._BOOKS_PER_LANE", 9)
+    recommend()
+    monkeypatch.setattr("shelfrank.models.content.can_look_up", lambda *_: False)
+    joined = shuffled_bytes(spark, tmp_path, recommend)
+    assert_same_rows(found[0], found[2])
+    assert_same_rows(found[1], found[2])
+    assert len(found[0]) == 5100 and written < joined / 2
