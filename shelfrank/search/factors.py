@@ -1,53 +1,55 @@
-"""The highest inner products of dense vectors, where a query visits only the shards that could matter."""
+"""The highest inner products of dense vectors, where a query reads only the targets that could matter."""
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scores import NOISE
+from shelfrank.functions.scores import bucket
 from shelfrank.operators.combining import stack
-from shelfrank.operators.ranking import running_totals, top_k
-from shelfrank.search.kernels.factors import product_matches
-from shelfrank.search.kernels.tile import tile_function
-from shelfrank.search.tiles import (
-    MATCH_COLUMNS,
-    Queries,
-    Vectors,
-    run_grid,
-    run_visits,
-    shard_count,
-    tile_cells,
-)
+from shelfrank.operators.ranking import top_k
+from shelfrank.search.kernels.factors import pack_factors, product_matches
+from shelfrank.search.kernels.packing import tables_of
+from shelfrank.search.sweeps import band_count, block_count, parcel_cells, sweep
+from shelfrank.search.tiles import MATCH_COLUMNS, Queries, Vectors
 from shelfrank.sources.scratch import stage
 
-_GROWTH_PER_PASS = 4
-
 
 def largest_products(queries: Queries, targets: Vectors, k: int) -> DataFrame:
-    """Each dense query's ``k`` targets with the highest inner product.
+    """Each dense query's ``k`` targets with the highest inner product. Features count from 0.
 
-    Shards hold ever shorter targets, and a query stops where the two lengths cannot reach its list.
+    Both sides are dealt once. Parcels hold ever shorter targets, so the first ones settle most lists.
     """
-    search = tile_function(product_matches, k=k)
-    if shard_count(targets) == 1:
-        return run_grid(queries, targets, search).select(*MATCH_COLUMNS)
-    budget = tile_cells(targets.cells.sparkSession)
-    measures = F.count("*").alias("size"), F.expr("sqrt(sum(weight * weight)) AS length")
-    laid, total = running_totals(targets.cells.groupBy("id").agg(*measures), [-F.col("length"), "id"], "size")
-    homes = stage(laid.selectExpr("id", f"before div {budget} AS shard", "length"))
-    longest = homes.groupBy("shard").agg(F.max("length").alias("top"))
-    asking = stage(queries.cells().groupBy("id").agg(*measures).withColumn("base", F.lit(-math.inf)))
-    found, start = [], 0
-    while start * budget < total:
-        end = max(1, _GROWTH_PER_PASS * start)
-        ahead = asking.withColumn("shard", F.explode(F.sequence(F.lit(start), F.lit(end - 1))))
-        visits = stage(ahead.join(longest, "shard").where(f"length * top >= base - {NOISE}D"))
-        if found and visits.isEmpty():
-            break
-        more = run_visits(queries.rows, targets.cells, homes, visits, search, queries.barred)
-        found = [stage(top_k(stack([*found, more]), ["id"], [-F.col("similarity"), "match_id"], k))]
-        bases = found[0].where(f"rank = {k}").selectExpr("id", "similarity AS base")
-        going_on = asking.drop("base").join(visits.where(f"shard = {end - 1}"), "id", "left_semi")
-        asking, start = going_on.join(bases, "id", "left").fillna({"base": -math.inf}), end
-    return found[0].select(*MATCH_COLUMNS)
+    spark = targets.cells.sparkSession
+    room, bands = parcel_cells(spark), band_count(spark, targets.size)
+    vectors = stage(targets.as_queries().rows)
+    rows = queries.rows if queries.barred is None else stack([queries.rows, queries.barred])
+    last = stack([queries.rows, vectors]).agg(F.max(F.array_max("entries.feature"))).first()[0]
+    width = (last or 0) + 1
+
+    def packed(dealt: DataFrame, name: str) -> DataFrame:
+        def pack_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in tables_of(batches):
+                yield pa.record_batch({name: pack_factors(some, width)})
+
+        filled = dealt.withColumn("entries", F.expr("coalesce(entries, array())"))
+        return filled.mapInArrow(pack_part, f"{name} binary")
+
+    blocks = block_count(spark, queries.size, room)
+    length = F.expr("aggregate(entries.weight, 0D, (total, weight) -> total + weight * weight)")
+    shards = max(1, math.ceil(targets.size / room))
+    parcels = packed(vectors.repartitionByRange(shards, -length, "id"), "parcel")
+    ours, theirs = (dict(side.dtypes)["id"] for side in (rows, vectors))
+    found = sweep(
+        packed(rows.repartitionById(blocks, bucket(blocks, "id")), "block"),
+        stage(parcels.withColumn("band", F.spark_partition_id() % bands)),
+        bands,
+        partial(product_matches, width=width, k=k),
+        f"id {ours}, match_id {theirs}, rank int, similarity double",
+    )
+    if bands > 1:
+        found = top_k(found, ["id"], [-F.col("similarity"), "match_id"], k)
+    return found.withColumn("shared", F.expr("0L")).select(*MATCH_COLUMNS)

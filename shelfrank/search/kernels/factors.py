@@ -3,55 +3,93 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from shelfrank.search.kernels.tile import Matches, Tile
+from shelfrank.search.kernels.packing import pack
+from shelfrank.search.kernels.tile import OUTPUT_ROWS, codes
 
 _QUERY_BLOCK = 1024
 _TARGET_SLAB = 256
 
 
-def product_matches(tile: Tile, k: int) -> Iterator[Matches]:
+def pack_factors(rows: pa.Table, width: int) -> pa.Array:
+    """Dense vectors from rows of ``entries`` that add up, longest first, and any bars by their place."""
+    entered = rows.filter(pc.list_value_length(rows["entries"]).to_numpy() > 0)
+    ids = pc.unique(entered["id"]).sort()
+    owners = codes(entered["id"], ids).repeat(pc.list_value_length(entered["entries"]).to_numpy())
+    features, weights = (column.to_numpy() for column in pc.list_flatten(entered["entries"]).flatten())
+    vectors = np.bincount(owners * width + features, weights, len(ids) * width).reshape(len(ids), width)
+    order, bars = np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable"), []
+    if "barred_id" in rows.column_names:
+        barring = rows.select(["id", "barred_id"]).drop_null()
+        owners = codes(barring["id"], ids.take(order))
+        by_owner = np.argsort(owners)
+        bars = [owners[by_owner], barring["barred_id"].take(by_owner)]
+    return pack(ids.take(order), vectors[order].ravel(), *bars)
+
+
+def product_matches(
+    block: list[pa.Array], shards: Iterator[list[pa.Array]], width: int, k: int
+) -> Iterator[pa.RecordBatch]:
     """The ``k`` highest inner products of each query, of any sign.
 
-    Targets are visited from the longest to the shortest, and a query drops out once the product
+    A shard's targets are visited from the longest to the shortest, and a query drops out once the product
     of the two lengths can no longer reach its list (Teflioudi et al., SIGMOD 2015).
     """
-    width = len(tile.postings.lengths)
-    targets = np.zeros((tile.target_count, width))
-    targets[tile.postings.members, tile.postings.owners] = tile.postings.weights
-    queries = np.zeros((tile.query_count, width))
-    queries[tile.queries.owners, tile.queries.members] = tile.queries.weights
-    visit = np.argsort(-np.linalg.norm(targets, axis=1), kind="stable")
-    targets, turn_of, barring = targets[visit], np.argsort(visit), tile.barred.owners
-    for first in range(0, tile.query_count, _QUERY_BLOCK):
-        block = queries[first : first + _QUERY_BLOCK]
-        bars = slice(tile.barred.starts[first], tile.barred.ends[first + len(block) - 1])
-        barred = barring[bars] - first, turn_of[tile.barred.members[bars]]
-        for query, (scores, turns) in enumerate(zip(*_best(block, targets, barred, k)), first):
-            picked = np.lexsort((visit[turns], -scores))[: np.isfinite(scores).sum()]
-            yield Matches(query, visit[turns[picked]], scores[picked])
-
-
-def _best(queries: np.ndarray, targets: np.ndarray, barred: tuple, k: int):
-    """Scores and row numbers, unsorted, of each query's best among targets of falling length."""
-    barring, barred_rows = barred
-    lengths = np.linalg.norm(queries, axis=1)
-    best = np.full((len(queries), k), -np.inf)
-    best_rows, to_beat = np.zeros(best.shape, np.int64), best[:, 0].copy()
+    ids, values, *bars = block
+    queries, listed = values.to_numpy().reshape(len(ids), width), None
+    scores, places = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
+    for target_ids, values in shards:
+        targets = values.to_numpy().reshape(len(target_ids), width)
+        barring, barred = (bars[0].to_numpy(), codes(bars[1], target_ids)) if bars else np.zeros((2, 0), int)
+        barring, barred = barring[barred >= 0], barred[barred >= 0]
+        # A target is known by its place in this shard or, after those, among the ones that are on a list.
+        is_filled, earlier = np.isfinite(scores), target_ids[:0] if listed is None else listed
+        is_listed = np.bincount(places[is_filled], minlength=len(earlier)) > 0
+        places[is_filled] = (is_listed.cumsum() - 1 + len(target_ids))[places[is_filled]]
+        places[~is_filled] = 0
+        listed = pa.concat_arrays([target_ids, earlier.filter(is_listed)])
+        for first in range(0, len(ids), _QUERY_BLOCK):
+            some = slice(first, first + _QUERY_BLOCK)
+            own = slice(*barring.searchsorted([some.start, some.stop]))
+            _improve(scores[some], places[some], queries[some], targets, (barring[own] - first, barred[own]))
+    by_id = np.argsort(pc.sort_indices(listed).to_numpy())
+    for first in range(0, len(ids), step := OUTPUT_ROWS // k + 1):
+        some = slice(first, first + step)
+        order = np.lexsort((by_id[places[some]], -scores[some]))
+        ranked, matches = (np.take_along_axis(values[some], order, axis=1) for values in (scores, places))
+        rows, ranks = kept = np.nonzero(np.isfinite(ranked))
+        yield pa.record_batch(
+            {
+                "id": ids.take(first + rows),
+                "match_id": listed.take(matches[kept]),
+                "rank": ranks.astype(np.int32) + 1,
+                "similarity": ranked[kept],
+            }
+        )
+
+
+def _improve(
+    best: np.ndarray, best_rows: np.ndarray, queries: np.ndarray, targets: np.ndarray, barred: tuple
+) -> None:
+    """Update the scores and row numbers, unsorted, of each query's best by targets of falling length."""
+    (barring, barred_rows), k = barred, best.shape[1]
+    lengths, to_beat = np.linalg.norm(queries, axis=1), best.min(axis=1)
     for start in range(0, len(targets), _TARGET_SLAB):
         slab = targets[start : start + _TARGET_SLAB]
         is_active = lengths * np.linalg.norm(slab[0]) > to_beat
         if not is_active.any():
             break
-        products = queries[is_active] @ slab.T
+        # With a row per target, the highest product of all queries is found in a few long passes.
+        products = slab @ queries[is_active].T
         inside = is_active[barring] & (barred_rows >= start) & (barred_rows < start + len(slab))
-        products[is_active.cumsum()[barring[inside]] - 1, barred_rows[inside] - start] = -np.inf
-        gains = products.max(axis=1) > to_beat[is_active]
-        gaining, products = np.flatnonzero(is_active)[gains], products[gains]
+        products[barred_rows[inside] - start, is_active.cumsum()[barring[inside]] - 1] = -np.inf
+        gains = products.max(axis=0) > to_beat[is_active]
+        gaining, products = np.flatnonzero(is_active)[gains], products.T[gains]
         slab_rows = np.broadcast_to(np.arange(start, start + len(slab)), products.shape)
         scores, rows = np.hstack([best[gaining], products]), np.hstack([best_rows[gaining], slab_rows])
         kept = np.argpartition(scores, -k, axis=1)[:, -k:]
         best[gaining] = np.take_along_axis(scores, kept, axis=1)
         best_rows[gaining] = np.take_along_axis(rows, kept, axis=1)
         to_beat[gaining] = best[gaining].min(axis=1)
-    return best, best_rows
