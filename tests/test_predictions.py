@@ -1,5 +1,6 @@
 """Predictions from neighbours among more cells than fit a tile."""
 
+import pyarrow.compute as pc
 import pytest
 
 from shelfrank.models.collaborative import CollaborativeModel, NeighborSettings
@@ -29,3 +30,32 @@ def test_predicting_shuffles_no_row_per_pair_and_neighbor(spark, tmp_path, monke
     written = shuffled_bytes(spark, tmp_path, lambda: found.append(model.predict(asked).toArrow()))
     assert_same_rows(found[0], expected)
     assert written < 200 * len(expected)
+
+
+def ring_model(spark, books):
+    """200 users, each with a fifth of the books and with the next 20 users for neighbours."""
+    spark = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    grid = spark.range(200 * books).selectExpr(
+        f"id div {books} AS user_id", f"id % {books} AS book_id", "xxhash64(id) AS draw"
+    )
+    rated = grid.where("draw % 5 = 0").selectExpr(
+        "user_id", "book_id", "1 + pmod(draw, 4001) / 1000 AS rating"
+    )
+    neighbors = spark.range(4000).selectExpr(
+        "id div 20 AS user_id",
+        "(id div 20 + 1 + id % 20) % 200 AS neighbor_id",
+        "int(1 + id % 20) AS rank",
+        "sin(id + 1) AS similarity",
+    )
+    model = CollaborativeModel(RatingMatrix.build(stage(rated)), neighbors, NeighborSettings(k=20))
+    asked = spark.range(books).selectExpr("id % 201 AS user_id", "id AS book_id")
+    return spark, model, stage(asked)
+
+
+def test_asking_about_every_book_does_not_shuffle_the_matrix_to_filter_it(spark, tmp_path):
+    (spark, model, asked), found = ring_model(spark, 3000), []
+    spark.conf.set(TILE_CELLS_SETTING, "100000")
+    written = shuffled_bytes(spark, tmp_path, lambda: found.append(model.predict(asked).toArrow()))
+    few = model.predict(asked.where("book_id < 300")).toArrow()
+    assert_same_rows(found[0].filter(pc.field("book_id") < 300), few)
+    assert written < 40 * model.matrix.totals.pairs
