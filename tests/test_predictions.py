@@ -59,3 +59,17 @@ def test_asking_about_every_book_does_not_shuffle_the_matrix_to_filter_it(spark,
     few = model.predict(asked.where("book_id < 300")).toArrow()
     assert_same_rows(found[0].filter(pc.field("book_id") < 300), few)
     assert written < 40 * model.matrix.totals.pairs
+
+
+def test_several_neighbor_counts_cost_hardly_more_than_one(spark, tmp_path):
+    (spark, model, asked), counts, found = ring_model(spark, 500), (20, 1, 6), []
+    alone = {k: model.with_fewer_neighbors(k).predict(asked).collect() for k in counts}
+    expected = [(*row[:2], k, *row[2:]) for k in counts for row in alone[k]]
+    assert_same_rows(model.predict_by_count(asked, counts), expected)
+    spark.conf.set(TILE_CELLS_SETTING, "15000")
+    once = shuffled_bytes(spark, tmp_path, lambda: model.predict(asked).toArrow())
+    written = shuffled_bytes(
+        spark, tmp_path, lambda: found.append(model.predict_by_count(asked, counts).toArrow())
+    )
+    assert_same_rows(found[0], expected)
+    assert written < 1.2 * once
