@@ -16,10 +16,10 @@ positive matches.
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scores import bucket, rank_key
+from shelfrank.functions.scores import best_first, bucket, rank_key
 from shelfrank.operators.combining import stack
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.similarity import unit_vectors
@@ -27,7 +27,7 @@ from shelfrank.search.kernels.cosine import MatchRule, cosine_matches
 from shelfrank.search.kernels.tile import tile_function
 from shelfrank.search.postings import list_ends
 from shelfrank.search.projections import complete_lists
-from shelfrank.search.sweeps import band_count, parcel_cells, sweep_cosines
+from shelfrank.search.sweeps import BandedTargets, parcel_cells, sweep_cosines
 from shelfrank.search.tiles import (
     MATCH_COLUMNS,
     MAX_TILE_SHARE,
@@ -47,6 +47,8 @@ from shelfrank.sources.scratch import stage
 _MAX_COPIED_SHARDS = 256
 # A target with more popular features than this is too costly to send along with each of its cells.
 _MAX_CARRIED = 32
+# A band first gives its expected share of a list, and so many standard deviations more.
+_SPARE_DEVIATIONS = 3
 
 
 def nearest_neighbors(
@@ -70,18 +72,55 @@ def _search_in_bands(asking: Vectors, vectors: Vectors, rule: MatchRule, populat
     (queries, query_count, giant_queries), (targets, _, giant_targets) = concurrently(
         spark, lambda: _split_off_giants(asking.cells), lambda: _split_off_giants(vectors.cells)
     )
-    is_final = giant_targets is None and band_count(spark, targets.size) == 1
-    parts = [sweep_cosines(queries, query_count, targets, rule, population if is_final else None)]
-    if giant_targets is not None:
-        parts.append(_join_matches(unit_vectors(queries.cells), giant_targets, rule))
-    if not is_final:
-        parts = [merge_matches(stack(parts), rule, population)]
+    banded = BandedTargets.pack(targets)
+    if giant_targets is None and banded.bands == 1:
+        parts = [sweep_cosines(queries, query_count, banded, rule, population)]
+    else:
+        parts = _merge_bands(queries, query_count, banded, giant_targets, rule, population)
     if giant_queries is not None:
         joined = _join_matches(giant_queries, unit_vectors(vectors.cells), rule)
         parts.append(merge_matches(joined, rule, population))
     return stack(parts).select(*MATCH_COLUMNS)
 
 
+def _merge_bands(
+    queries: Vectors,
+    count: int,
+    targets: BandedTargets,
+    giants: DataFrame | None,
+    rule: MatchRule,
+    population: int,
+) -> list[DataFrame]:
+    """The exact lists of disjoint sets of the queries, without shuffling a whole list from every band.
+
+    Bands are dealt by hash, so each holds about the same share of a list and gives only a little more.
+    A query asks again, for whole lists, if a band's last match came before the end of the merged list, or
+    if a band had too few positive and zero scores to rule out negative matches.
+    """
+
+    def offers(asking: Vectors, askers: int, of_bands: MatchRule, of_giants: MatchRule) -> DataFrame:
+        joined = [] if giants is None else [_join_matches(unit_vectors(asking.cells), giants, of_giants)]
+        return stack([sweep_cosines(asking, askers, targets, of_bands, None), *joined])
+
+    mean = rule.k / targets.bands
+    share = math.ceil(mean + _SPARE_DEVIATIONS * math.sqrt(mean * (1 - 1 / targets.bands))) + 1
+    if share >= rule.k or share >= targets.smallest_band():
+        return [merge_matches(offers(queries, count, rule, rule), rule, population)]
+
+    offered = offers(queries, count, replace(rule, k=share), replace(rule, signed=False))
+    marked = offered.selectExpr("id", "match_id", "similarity", "shared", f"rank <=> {share} AS is_last")
+    merged = top_k(marked, ["id"], [best_first("similarity"), "match_id"], rule.k)
+    doubt = F.expr(f"similarity < 0 OR (is_last AND rank < {rule.k})")
+    found = stage(merged.select(*MATCH_COLUMNS, F.max(doubt).over(Window.partitionBy("id")).alias("is_open")))
+    parts = [found.where("NOT is_open").drop("is_open")]
+    unsettled = stage(found.where("is_open AND rank = 1").select("id"))
+    if askers := unsettled.count():
+        cells = stage(queries.cells.join(unsettled, "id", "left_semi"))
+        whole = offers(Vectors(cells, cells.count()), askers, rule, rule)
+        parts.append(merge_matches(whole, rule, population))
+    return parts
+
+
 def _split_off_giants(cells: DataFrame) -> tuple[Vectors, int, DataFrame | None]:
     """The vectors that fit a parcel and their number, and any others at length 1."""
     sizes, fits = cells.groupBy("id").count(), F.col("count") <= parcel_cells(cells.sparkSession)

@@ -8,13 +8,17 @@ is that of a block and a parcel, and a query's list leaves its task once per ban
 import itertools
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from shelfrank.functions.scores import bucket
+from shelfrank.operators.combining import stack
 from shelfrank.search.kernels.cosine import MatchRule
 from shelfrank.search.kernels.packing import tables_of, unpack
 from shelfrank.search.kernels.sweep import pack_vectors, swept_matches
@@ -64,30 +68,55 @@ def meet_bands(blocks: DataFrame, banded: DataFrame, function: Callable, schema:
     return met.select(F.when(is_first, F.col("block")).alias("block"), "parcel").mapInArrow(meet, schema)
 
 
+@dataclass(frozen=True)
+class BandedTargets:
+    """Staged ``parcels`` of whole vectors, dealt into ``bands`` by a hash of the id and cut by its range."""
+
+    parcels: DataFrame
+    bands: int
+    id_type: DataType
+
+    @classmethod
+    def pack(cls, targets: Vectors) -> "BandedTargets":
+        spark = targets.cells.sparkSession
+        bands = band_count(spark, targets.size)
+        shards = max(1, math.ceil(targets.size / bands / parcel_cells(spark)))
+
+        def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cells in tables_of(batches):
+                count, parcel = len(pc.unique(cells["id"])), pack_vectors(cells, by_feature=True)
+                yield pa.record_batch({"vectors": [count], "parcel": parcel})
+
+        def of_band(band: int) -> DataFrame:
+            cells = targets.cells if bands == 1 else targets.cells.where(bucket(bands, "id") == band)
+            ranged = cells.repartitionByRange(shards, "id").withColumn("part", F.spark_partition_id())
+            packed = ranged.mapInArrow(pack_shard, "vectors bigint, parcel binary")
+            return packed.withColumn("band", F.lit(band))
+
+        return cls(stage(stack(map(of_band, range(bands)))), bands, targets.cells.schema["id"].dataType)
+
+    def smallest_band(self) -> int:
+        """The fewest vectors that any band holds."""
+        sizes = dict(self.parcels.groupBy("band").sum("vectors").collect())
+        return min(sizes.get(band, 0) for band in range(self.bands))
+
+
 def sweep_cosines(
-    queries: Vectors, query_count: int, targets: Vectors, rule: MatchRule, population: int | None
+    queries: Vectors, query_count: int, targets: BandedTargets, rule: MatchRule, population: int | None
 ) -> DataFrame:
     """Each query's matches in each band. Give the ``population`` only if one band holds all targets."""
-    spark = targets.cells.sparkSession
+    spark = queries.cells.sparkSession
 
     def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells in tables_of(batches):
             yield pa.record_batch({"block": pack_vectors(cells, by_feature=False)})
 
-    def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells in tables_of(batches):
-            band = cells["band"][:1].combine_chunks()
-            yield pa.record_batch({"band": band, "parcel": pack_vectors(cells, by_feature=True)})
-
     blocks = block_count(spark, max(2 * queries.size, query_count * rule.k), tile_cells(spark))
     dealt = queries.cells.repartitionById(blocks, bucket(blocks, "id"))
-    ranged = targets.cells.repartitionByRange(max(1, math.ceil(targets.size / parcel_cells(spark))), "id")
-    number = F.spark_partition_id()
-    places = {"band": (number / _PARCELS_PER_BAND).cast("int"), "part": number % _PARCELS_PER_BAND}
     return sweep(
-        dealt.withColumn("part", number).mapInArrow(pack_block, "block binary"),
-        stage(ranged.withColumns(places).mapInArrow(pack_shard, "band int, parcel binary")),
-        band_count(spark, targets.size),
+        dealt.withColumn("part", F.spark_partition_id()).mapInArrow(pack_block, "block binary"),
+        targets.parcels.select("band", "parcel"),
+        targets.bands,
         partial(swept_matches, rule=rule, population=population),
-        match_schema(queries.cells.schema["id"].dataType, targets.cells.schema["id"].dataType),
+        match_schema(queries.cells.schema["id"].dataType, targets.id_type),
     )

@@ -67,3 +67,32 @@ def test_ties_on_a_bestseller_go_to_the_smaller_text_id_across_shards(spark):
     named = targets.cells.withColumns({name: F.format_string("é%04d", name) for name in ("id", "feature")})
     expected = [(f"é{a:04}", f"é{b:04}", *rest) for a, b, *rest in exact_matches(bf.unit(vectors), SIGNED)]
     assert_same_rows(nearest_neighbors(Vectors(named, targets.size), SIGNED, 2400).drop("shared"), expected)
+
+
+def test_a_band_shuffles_only_its_share_of_each_list(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfrank.search.sweeps._PARCELS_PER_BAND", 1)
+    rule, vectors, found = MatchRule(50, signed=True, skip_self=True), random_vectors(1500, [0.3] * 20), []
+    # Each staged file is read by a task of its own, as large files are.
+    spark = with_settings(spark, {"spark.sql.files.openCostInBytes": "1g"})
+    targets = as_vectors(with_tiles_of(spark, np.count_nonzero(vectors) * 2 // 5), vectors)
+
+    def search():
+        found.append(nearest_neighbors(targets, rule, len(vectors)).drop("shared").toArrow())
+
+    written = shuffled_bytes(spark, tmp_path, search)
+    assert_same_rows(found[0], exact_matches(vectors, rule))
+    assert written < 50 * len(found[0])
+
+
+def test_lists_that_a_bands_share_leaves_open_are_completed(spark, monkeypatch):
+    monkeypatch.setattr("shelfrank.search.sweeps._PARCELS_PER_BAND", 1)
+    monkeypatch.setattr("shelfrank.search.neighbors._SPARE_DEVIATIONS", 0)
+    rule, vectors = MatchRule(12, signed=True, skip_self=True), np.zeros((150, 202))
+    vectors[:, :2] = np.random.default_rng(2).uniform(0.1, 1, (150, 2))
+    # The first five oppose all others, and the last is too large for a parcel.
+    vectors[:5] *= -1
+    vectors[-1, 2:] = 0.001
+    expected = exact_matches(bf.unit(vectors), rule)
+    assert any(score < 0 for *_, score in expected)
+    found = nearest_neighbors(as_vectors(with_tiles_of(spark, 200), vectors), rule, len(vectors))
+    assert_same_rows(found.drop("shared"), expected)
